@@ -78,12 +78,12 @@ def estimator_number(catalog: ModelCatalog) -> Column:
 def logged_type(catalog: ModelCatalog) -> Column:
     """The model type under which a task's run is logged."""
     types = F.lit([estimator.logged_type for estimator in catalog.estimators])
-    return F.coalesce(F.element_at(types, estimator_number(catalog)), "model_type")
+    return F.coalesce(F.try_element_at(types, estimator_number(catalog)), "model_type")
 
 
 def settings(catalog: ModelCatalog) -> Column:
     """The settings of a task's estimator, as text."""
-    return F.element_at(F.lit([repr(estimator) for estimator in catalog.estimators]), estimator_number(catalog))
+    return F.try_element_at(F.lit([repr(estimator) for estimator in catalog.estimators]), estimator_number(catalog))
 
 
 def fit_tasks(
@@ -114,7 +114,7 @@ def fit_tasks(
 
     def models_of(fitted: DataFrame) -> DataFrame:
         inputs = F.array(*(F.lit(list(e.features)).cast("array<string>") for e in catalog.estimators))
-        stored = {"feature_cols": F.element_at(inputs, F.col("estimator")), "trees": F.lit(None).cast(TREES)}
+        stored = {"feature_cols": F.try_element_at(inputs, "estimator"), "trees": F.lit(None).cast(TREES)}
         fitted = fitted.where(F.col("outcome") == OK).withColumns({"logged_type": logged_type(catalog), **stored})
         return fitted.drop("estimator", "row_no", "epoch_day", "y", "yhat")
 
