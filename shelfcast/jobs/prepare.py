@@ -68,8 +68,8 @@ def prepare_again(series: DataFrame, calendar: DataFrame, sales: DataFrame, scop
     settings = panel.properties()
     if settings.get("fill") != "series":
         raise ValueError(f"{panel.path} holds no panel that was filled series by series")
-    calendar, sales = (rows.join(series, SERIES, "left_semi") for rows in (calendar, sales))
-    panel.merge(panels.build_panel(calendar, sales, scope, datetime.date.fromisoformat(settings["cutoff"])).rows)
+    cutoff = datetime.date.fromisoformat(settings["cutoff"])
+    panel.merge(panels.build_panel(calendar, sales, scope.narrowed_to(series), cutoff).rows)
 
 
 def refresh_panel(source: Warehouse, plan: DataFrame, corrections: DataFrame, work: Warehouse) -> DataFrame:

@@ -4,6 +4,7 @@ MLlib fits one model per Spark job, which cannot serve millions of short series.
 and a task grows all trees of one forest together, level by level, in array operations.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import zip_longest
@@ -16,7 +17,7 @@ from shelfcast.models.base import Inputs
 from shelfcast.models.trees import LEAF, Trees
 
 # Trees grow in batches of about this many rows in all, which bounds a task's memory.
-BATCH_ROWS = 30_000
+BATCH_ROWS = 60_000
 # A histogram with more cells than this for each entry is slower to scan than the entries are to sort.
 MAX_CELLS_PER_ENTRY = 24
 
@@ -42,18 +43,12 @@ class RandomForest:
     is_costly = True
 
     def fit(self, inputs: Inputs, y: np.ndarray, weight: np.ndarray) -> Trees:
-        bins = _bin(inputs.matrix(self.features))
-        random, owner_ends = np.random.default_rng(self.seed), np.cumsum(weight)
-        batch_trees = max(1, BATCH_ROWS // len(y))
-        batches = []
-        for grown in range(0, self.n_trees, batch_trees):
-            shape = (min(batch_trees, self.n_trees - grown), len(y))
-            if owner_ends[-1] == len(y):
-                draws = random.integers(len(y), size=shape) + len(y) * np.arange(shape[0])[:, None]
-                times_drawn = np.bincount(draws.ravel(), minlength=draws.size).reshape(shape)
-            else:
-                times_drawn = random.multinomial(int(owner_ends[-1]), weight / owner_ends[-1], shape[0])
-            batches.append(list(self._grow(bins, y, times_drawn)))
+        bins, random = _bin(inputs.matrix(self.features)), np.random.default_rng(self.seed)
+        n_batches = min(self.n_trees, math.ceil(self.n_trees * len(y) / BATCH_ROWS))
+        batches = [
+            list(self._grow(bins, y, _bootstrap(random, weight, len(trees))))
+            for trees in np.array_split(range(self.n_trees), n_batches)
+        ]
         feature, value = zip(*(part for level in zip_longest(*batches) for part in level if part))
         return Trees.from_levels(self.features, self.n_trees, np.concatenate(feature), np.concatenate(value))
 
@@ -65,16 +60,16 @@ class RandomForest:
             # Measured from one of a node's own labels, those of a pure node are exactly zero.
             labels, origin = y[row], np.empty(n_nodes)
             origin[node] = labels
-            offset = labels - origin[node]
+            offset = (labels - origin[node]) * weight
             size = np.bincount(node, weight)
-            mean_offset = np.bincount(node, weight * offset) / size
+            mean_offset = np.bincount(node, offset) / size
             feature, value = np.full(n_nodes, LEAF, np.int16), origin + mean_offset
 
-            is_open = np.bincount(node, np.abs(offset)) > 0
-            is_open &= (size >= 2 * self.min_leaf_rows) & (depth < self.max_depth)
-            residual = weight * (offset - mean_offset[node])
-            node, row, weight, residual = _within(is_open, node, row, weight, residual)
-            left_bin, right_bin = self._best_splits(bins, node, row, weight + 1j * residual, size[is_open])
+            spread = np.bincount(node, np.abs(offset))
+            is_open = (spread > 0) & (size >= 2 * self.min_leaf_rows) & (depth < self.max_depth)
+            node, row, weight, offset = _within(is_open, node, row, weight, offset)
+            residual = (offset - weight * mean_offset[is_open][node]) / (4 * spread[is_open])[node]
+            left_bin, right_bin = self._best_splits(bins, node, row, weight + residual, size[is_open])
 
             splits = left_bin >= 0
             left_bin, right_bin, parents = left_bin[splits], right_bin[splits], np.flatnonzero(is_open)[splits]
@@ -89,42 +84,53 @@ class RandomForest:
             node, n_nodes = 2 * node + goes_right, 2 * len(parents)
 
     def _best_splits(
-        self, bins: _Bins, node: np.ndarray, row: np.ndarray, sums: np.ndarray, size: np.ndarray
+        self, bins: _Bins, node: np.ndarray, row: np.ndarray, amount: np.ndarray, size: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """For each node, the bins on either side of its best split. The first is -1 if it has no split.
 
-        ``sums`` carries weights as its real part and weighted residuals as its imaginary part, so that one
-        pass adds up both.
+        ``amount`` is a row's weight plus its weighted residual. Weights are whole numbers, and a node's
+        residuals are scaled so that no sum of them exceeds a quarter, so one pass adds up both.
         """
         n_features, n_bins, n_nodes = len(bins.of_row), len(bins.value), len(size)
         if not n_nodes:
             return node, node
         entries = bins.of_row.take(row, axis=1)
         entries += node * n_bins
-        cells, cell_sums = _histogram(entries.ravel(), np.tile(sums, n_features), n_nodes * n_bins)
-        starts = np.searchsorted(cells, np.arange(n_nodes + 1) * n_bins)
-        n_cells = np.diff(starts)
+        cells, sums = _histogram(entries.ravel(), np.tile(amount, n_features), n_nodes * n_bins)
+        bounds = np.searchsorted(cells, np.arange(n_nodes + 1) * n_bins)
+        starts, n_cells = bounds[:-1], np.diff(bounds)
 
         # Over one feature of a node the residuals add up to zero and the weights to the node's size. So one
         # running sum over all cells gives the left side of every split, once whole sizes are taken off.
-        running, total = np.cumsum(cell_sums), np.repeat(size, n_cells)
-        left = running.real - np.repeat(n_features * (np.cumsum(size) - size), n_cells)
+        sums[starts[1:]] -= n_features * size[:-1]
+        running, total = np.cumsum(sums), np.repeat(size, n_cells)
+        left = np.rint(running)
+        gain = np.square(running - left)
         left -= total * np.floor(left / total)
-        balance = left * (total - left)
-        allowed = balance >= np.repeat(self.min_leaf_rows * (size - self.min_leaf_rows), n_cells)
-        gain = running.imag**2 / np.maximum(balance, 1) * allowed - ~allowed
+        right = total - left
+        barred = np.minimum(left, right) < self.min_leaf_rows
+        gain = gain * ~barred / np.maximum(left * right, 1) - barred
 
-        best_gain = np.maximum.reduceat(gain, starts[:-1])
+        best_gain = np.maximum.reduceat(gain, starts)
         ties = np.flatnonzero(gain == np.repeat(best_gain, n_cells))
-        best = ties[np.searchsorted(ties, starts[:-1])]
+        best = ties[np.searchsorted(ties, starts)]
         return np.where(best_gain >= 0, cells[best] % n_bins, -1), cells.take(best + 1, mode="clip") % n_bins
 
 
 def _bin(matrix: np.ndarray) -> _Bins:
     values, codes = zip(*(np.unique(column, return_inverse=True) for column in matrix.T))
     sizes = np.array([len(distinct) for distinct in values])
-    first_bins = np.cumsum(sizes) - sizes
-    return _Bins(codes + first_bins[:, None], np.repeat(np.arange(len(sizes)), sizes), np.concatenate(values))
+    of_row = codes + (np.cumsum(sizes) - sizes)[:, None]
+    return _Bins(of_row, np.repeat(np.arange(len(sizes)), sizes), np.concatenate(values))
+
+
+def _bootstrap(random: np.random.Generator, weight: np.ndarray, n_trees: int) -> np.ndarray:
+    """How often each tree draws each row."""
+    n_rows = len(weight)
+    if weight.sum() > n_rows:
+        return random.multinomial(int(weight.sum()), weight / weight.sum(), n_trees)
+    draws = random.integers(n_rows, size=(n_trees, n_rows)) + n_rows * np.arange(n_trees)[:, None]
+    return np.bincount(draws.ravel(), minlength=draws.size).reshape(draws.shape)
 
 
 def _within(chosen: np.ndarray, node: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -140,7 +146,7 @@ def _histogram(entries: np.ndarray, amounts: np.ndarray, n_cells: int) -> tuple[
     if n_cells > MAX_CELLS_PER_ENTRY * len(entries):
         cells, entries = np.unique(entries, return_inverse=True)
         return cells, _histogram(entries, amounts, len(cells))[1]
-    sums = np.zeros(n_cells, complex)
+    sums = np.zeros(n_cells)
     np.add.at(sums, entries, amounts)
-    cells = np.flatnonzero(sums.real > 0)
-    return cells, sums[cells]
+    cells = np.flatnonzero(sums > 0)
+    return cells, sums.take(cells)

@@ -48,11 +48,12 @@ class Trees:
         sizes = pc.list_value_length(trees).fill_null(0).to_numpy()
         firsts, dead_end = np.cumsum(sizes) - sizes, sizes.sum()
         nodes = trees.flatten()
+        fields = dict(zip(nodes.type.names, nodes.flatten()))
         feature, threshold, left, right, leaf_value = (
-            pc.struct_field(nodes, name).cast(pa.float64()).to_numpy(zero_copy_only=False)
+            fields[name].to_numpy(zero_copy_only=False)
             for name in ("feature", "threshold", "left_node", "right_node", "leaf_value")
         )
-        has_threshold = pc.struct_field(nodes, "threshold").is_valid().to_numpy(zero_copy_only=False)
+        has_threshold = fields["threshold"].is_valid().to_numpy(zero_copy_only=False)
         splits = (feature >= 0) & (feature < len(features)) & has_threshold
         value = np.select([splits, np.isnan(feature)], [threshold, leaf_value], np.nan)
 

@@ -23,7 +23,7 @@ from shelfcast.functions.numbers import denoised
 from shelfcast.models.base import Estimator, Inputs
 from shelfcast.models.catalog import ModelCatalog
 from shelfcast.operators import regression
-from shelfcast.operators.joins import cogroup
+from shelfcast.operators.joins import cogroup, matching
 from shelfcast.operators.scoring import score
 from shelfcast.operators.series import SeriesFrame
 from shelfcast.operators.splits import in_validation
@@ -190,7 +190,7 @@ class _SeriesFitter:
 
 def _fit_by_series(rows: DataFrame, tasks: DataFrame, keys: list[str], fitter: _SeriesFitter) -> DataFrame:
     columns = [*keys, "row_no", F.unix_date(DATE).alias("epoch_day"), "y", "weight", *fitter.features]
-    rows = rows.join(tasks.select(keys), keys, "left_semi").select(columns)
+    rows = matching(rows, tasks, keys).select(columns)
     if any(estimator.is_costly for estimator in fitter.estimators):
         # Adaptive execution sizes partitions by bytes, and would give hours of fitting to one task.
         spark = rows.sparkSession
@@ -230,5 +230,5 @@ def _score_in_parts(rows: DataFrame, models: DataFrame, keys: list[str], feature
     task = [*keys, *WINDOW, "asked_type"]
     models = models.withColumns({"asked_type": F.col("model_type"), "model_type": F.col("logged_type")})
     held_out = rows.join(models.select(task), keys).where(in_validation())
-    scored = score(SeriesFrame(held_out.limit(0), held_out), models, ["row_no", DATE, "y"], task, features)
+    scored = score(SeriesFrame(held_out.limit(0), held_out, keys=keys), models, ["row_no", DATE, "y"], task, features)
     return scored.withColumnRenamed("asked_type", "model_type")

@@ -52,6 +52,15 @@ def salted_left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Da
     return joined.drop("left_pile", "right_pile")
 
 
+def matching(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``other``.
+
+    Unlike a semi join, this filter is pushed below windows and computed columns, so the work for other series
+    is never done.
+    """
+    return rows.where(F.struct(*on).isin(other.select(*on).toDF(*on)))
+
+
 def join_with_suffix(left: DataFrame, right: DataFrame, on: Sequence[str], suffix: str) -> DataFrame:
     """A left join in which the right side's clashing columns get a suffix."""
     clashes = {name: name + suffix for name in right.columns if name in left.columns and name not in on}

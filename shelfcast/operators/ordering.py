@@ -83,7 +83,7 @@ class LargeGroups:
             *(F.min(mark).alias(f"{name}_first") for name, mark in placed.items()),
             *(F.max(mark).alias(f"{name}_last") for name, mark in placed.items()),
         )
-        outside = self._marks_outside_blocks(summaries, list(marks), block_rows)
+        outside = self._marks_outside_blocks(materialize(summaries), list(marks), block_rows)
 
         inside = SmallGroups(block).with_neighbours(rows.repartition(*block), position, marks)
         sides = [f"{name}_{side}" for name in marks for side in ("before", "after")]

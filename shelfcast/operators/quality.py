@@ -12,6 +12,9 @@ from shelfcast.functions.numbers import finite, is_finite, is_zero_sales
 from shelfcast.operators.ordering import Groups
 from shelfcast.operators.panel import fill_within_series
 from shelfcast.operators.series import SeriesFrame
+from shelfcast.session import materialize
+
+_BLOCK = [*SERIES, "block"]
 
 
 def compare_measures(panel: DataFrame) -> DataFrame:
@@ -121,36 +124,48 @@ def profile(panel: DataFrame) -> DataFrame:
 
 def calendar_coverage(calendar: DataFrame, sales: DataFrame) -> DataFrame:
     """The days that each series has in the calendar, in sales or in both, and the sales that the panel loses."""
-    planned = calendar.select(*SERIES_DAY, F.lit(True).alias("planned"), F.lit(0.0).alias("units"))
-    sold = sales.select(*SERIES_DAY, F.lit(False), F.coalesce(finite(LABEL), F.lit(0.0)))
-    days = (
-        planned.union(sold)
-        .dropna(subset=SERIES_DAY)
-        .groupBy(SERIES_DAY)
-        .agg(
-            F.bool_or("planned").alias("in_calendar"),
-            F.bool_or(~F.col("planned")).alias("in_sales"),
-            F.sum("units").alias("units"),
-        )
-    )
-    in_calendar, in_sales = F.col("in_calendar"), F.col("in_sales")
-    return days.groupBy(SERIES).agg(
-        F.count_if(in_calendar & in_sales).alias("n_both"),
-        F.count_if(~in_sales).alias("n_calendar_only"),
-        F.count_if(~in_calendar).alias("n_sales_only"),
-        F.sum(F.when(in_calendar, 0.0).otherwise(F.col("units"))).alias("lost_sellout_raw"),
+    calendar, sales = _with_day_bits(calendar), _with_day_bits(sales)
+    sides = calendar.select(*_BLOCK, F.col("bit").alias("planned"), F.lit(0).alias("sold"))
+    sides = sides.union(sales.select(*_BLOCK, F.lit(0), "bit"))
+    blocks = materialize(sides.groupBy(_BLOCK).agg(*(F.bit_or(name).alias(name) for name in ("planned", "sold"))))
+    counts = blocks.groupBy(SERIES).agg(
+        F.expr("sum(bit_count(planned & sold))").alias("n_both"),
+        F.expr("sum(bit_count(planned & ~sold))").alias("n_calendar_only"),
+        F.expr("sum(bit_count(sold & ~planned))").alias("n_sales_only"),
     )
+    lost = _on_days(sales, blocks.select(*_BLOCK, F.expr("sold & ~planned").alias("days")).where("days != 0"))
+    totals = lost.groupBy(SERIES).agg(F.sum(finite(LABEL)).alias("lost_sellout_raw"))
+    return counts.join(totals, SERIES, "left").fillna(0.0, ["lost_sellout_raw"])
 
 
 def repeated_days(rows: DataFrame, values: Sequence[str]) -> DataFrame:
-    """The series and days with several rows, and how many different sets of ``values`` those hold."""
+    """The series and days with several rows, and how many different sets of ``values`` those hold.
+
+    Repeats are rare, so the suspect days are found first, and only their rows are grouped. XOR clears the bit
+    of a day that occurs twice. Where that does not explain all of a block's rows, all its days are suspect.
+    """
+    rows = _with_day_bits(rows)
+    present = F.bit_or("bit")
+    twice = present.bitwiseXOR(F.bit_xor("bit"))
+    suspect = F.when(F.count("*") == F.bit_count(present) + F.bit_count(twice), twice).otherwise(present)
+    suspects = materialize(rows.groupBy(_BLOCK).agg(suspect.alias("days")).where("days != 0"))
+
     doubles = {field.name for field in rows.schema if isinstance(field.dataType, DoubleType)}
     cleaned = [finite(name).alias(name) if name in doubles else name for name in values]
-    variants = rows.dropna(subset=SERIES_DAY).groupBy(*SERIES_DAY, *cleaned).count()
+    variants = _on_days(rows, suspects).groupBy(*SERIES_DAY, *cleaned).count()
     days = variants.groupBy(SERIES_DAY).agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_variants"))
     return days.where(F.col("n_rows") > 1)
 
 
+def _with_day_bits(rows: DataFrame) -> DataFrame:
+    return rows.dropna(subset=SERIES_DAY).withColumns({"block": day_block(DATE), "bit": day_bit(DATE)})
+
+
+def _on_days(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The rows whose day is among the ``days`` of their block."""
+    return rows.join(blocks, _BLOCK).where("bit & days != 0")
+
+
 def sales_quantiles(sales: DataFrame, rank_error: float = 1e-4) -> DataFrame:
     """Estimated quantiles of recorded daily sales for each store, and overall with null keys."""
     usable = sales.dropna(subset=STORE).where(is_finite(LABEL))

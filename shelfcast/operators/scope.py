@@ -1,7 +1,9 @@
 """Narrowing a table to the planned customers and stores."""
 
-from collections.abc import Iterable
+import dataclasses
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -23,6 +25,7 @@ class Scope:
 
     customers: Ids
     stores: Ids
+    wanted_keys: DataFrame | None = None
 
     @classmethod
     def of_plan(cls, plan: DataFrame, max_listed: int = MAX_LISTED_STORES) -> Self:
@@ -32,14 +35,25 @@ class Scope:
             return cls(plan.select("customer_id"), plan.select("store_id"))
         return cls([row.customer_id for row in first_rows], [row.store_id for row in first_rows])
 
+    def narrowed_to(self, keys: DataFrame) -> Self:
+        """Keep only the series that match a row of ``keys`` in all of its columns, and prepare no others."""
+        return dataclasses.replace(self, wanted_keys=keys)
+
     def apply(self, rows: DataFrame) -> DataFrame:
-        return _keep(_keep(rows, "store_id", self.stores), "customer_id", self.customers)
+        for keep in self._filters:
+            rows = keep(rows)
+        return rows if self.wanted_keys is None else rows.join(self.wanted_keys, self.wanted_keys.columns, "left_semi")
+
+    @cached_property
+    def _filters(self) -> list[Callable[[DataFrame], DataFrame]]:
+        return [_filter("store_id", self.stores), _filter("customer_id", self.customers)]
 
 
-def _keep(rows: DataFrame, column: str, ids: Ids) -> DataFrame:
+def _filter(column: str, ids: Ids) -> Callable[[DataFrame], DataFrame]:
     if isinstance(ids, DataFrame):
-        return rows.join(ids.toDF("wanted_id").distinct(), F.col(column) == F.col("wanted_id"), "left_semi")
+        return lambda rows: rows.join(ids.toDF("wanted").distinct(), F.col(column) == F.col("wanted"), "left_semi")
     wanted = {ids} if isinstance(ids, str) else set(ids) - {None}
     if not all(isinstance(value, str) for value in wanted):
         raise TypeError(f"Every {column} must be text")
-    return rows.where(F.col(column).isin(sorted(wanted)))
+    is_wanted = F.col(column).isin(sorted(wanted))
+    return lambda rows: rows.where(is_wanted)

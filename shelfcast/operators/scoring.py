@@ -19,7 +19,7 @@ from shelfcast.functions.numbers import finite
 from shelfcast.models.base import Inputs, Model
 from shelfcast.models.custom import FittedUserModel
 from shelfcast.models.trees import Trees
-from shelfcast.operators.joins import cogroup
+from shelfcast.operators.joins import cogroup, matching
 from shelfcast.operators.series import SeriesFrame
 from shelfcast.session import materialize, max_group_rows
 
@@ -56,12 +56,15 @@ def score(
         *on, *from_models, F.struct("feature_cols", "trees", "payload").alias("model")
     )
 
-    scored = [rows.rows.hint("merge").join(formulas, on).withColumn("yhat", _formula_value(features))]
-    wanted = rows.regular.join(objects.select(on), on, "left_semi")
-    scored.append(_apply_objects(wanted, objects, on, from_rows, features))
+    # The generator keeps Spark from copying the whole formula into every later filter on `yhat`.
+    by_formula = matching(rows.rows, formulas, rows.keys).hint("merge").join(formulas, on)
+    scored = [
+        by_formula.withColumn("yhat", F.explode(F.array(_formula_value(features)))),
+        _apply_objects(matching(rows.regular, objects, rows.keys), objects, on, from_rows, features),
+    ]
     if rows.oversized is not None:
         part = F.floor(F.monotonically_increasing_id() / max_group_rows(models.sparkSession))
-        parts = materialize(rows.oversized.join(objects.select(on), on, "left_semi").withColumn("part", part))
+        parts = materialize(matching(rows.oversized, objects, on).withColumn("part", part))
         copies = objects.hint("merge").join(parts.select(*on, "part").distinct(), on)
         scored.append(_apply_objects(parts, copies, [*on, "part"], from_rows, features))
     return reduce(DataFrame.union, (part.select(*on, *keep, finite("yhat").alias("yhat")) for part in scored))
@@ -83,7 +86,9 @@ def _formula_terms(features: Sequence[str]) -> list[Column]:
     return [
         F.when(inputs_known & is_whole, F.col("intercept")).alias("intercept"),
         *(slope(name).alias(f"slope_{name}") for name in features),
-        *(F.when(is_seasonal, F.col(name)).otherwise(F.array()).alias(name) for name in ("hinges", "waves")),
+        is_seasonal.alias("is_seasonal"),
+        F.col("hinges"),
+        F.col("waves"),
     ]
 
 
@@ -99,7 +104,8 @@ def _formula_value(features: Sequence[str]) -> Column:
     value = F.col("intercept")
     for name in features:
         value += F.when(F.isnull(f"slope_{name}"), 0.0).otherwise(F.col(f"slope_{name}") * F.col(name))
-    return F.aggregate("waves", F.aggregate("hinges", value, add_hinge), add_wave)
+    by_date = F.aggregate("hinges", F.lit(0.0), add_hinge) + F.aggregate("waves", F.lit(0.0), add_wave)
+    return value + F.when(F.col("is_seasonal"), by_date).otherwise(0.0)
 
 
 def _apply_objects(
@@ -108,8 +114,9 @@ def _apply_objects(
     carried, labels = [*on, *from_rows], [name for name in models.columns if name not in (*on, "model")]
 
     def score_series(rows: pa.Table, models: pa.Table) -> pa.Table:
-        repeated = {name: pa.repeat(models[name][0], rows.num_rows) for name in labels}
-        yhat = _predict(models["model"][0], rows, features)
+        rows = rows if models.num_rows else rows.slice(0, 0)
+        yhat = _predict(models["model"][0], rows, features) if rows.num_rows else np.empty(0)
+        repeated = {name: models[name].take(np.zeros(rows.num_rows, int)) for name in labels}
         return pa.table({name: rows[name] for name in carried} | repeated | {"yhat": yhat})
 
     fields = [*(rows.schema[name] for name in carried), *(models.schema[name] for name in labels)]
@@ -119,7 +126,7 @@ def _apply_objects(
 
 def _predict(stored: pa.StructScalar, rows: pa.Table, known_features: Sequence[str]) -> np.ndarray:
     yhat, names = np.full(rows.num_rows, np.nan), stored["feature_cols"].as_py() or []
-    if rows.num_rows and set(names) <= set(known_features):
+    if set(names) <= set(known_features):
         inputs = Inputs(rows["epoch_day"].to_numpy(), {name: rows[name].to_numpy() for name in names})
         complete = ~np.isnan(inputs.matrix(names)).any(axis=1)
         try:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import MEASURES, SERIES_DAY
 from shelfcast.jobs import extract, ingest
 from shelfcast.operators import orders
-from shelfcast.operators.scope import Scope
+from shelfcast.operators.scope import Ids, Scope
 from shelfcast.plans import inputs
 from shelfcast.session import concurrently, materialize, scratch_folder
 from shelfcast.sources.warehouse import Warehouse
@@ -17,13 +17,17 @@ from shelfcast.sources.warehouse import Warehouse
 FLAGSHIP_STORE = Scope("quorvella", "webshop-00")
 
 
+def _arguments(scope: Scope) -> dict[str, Ids]:
+    return {"customers": scope.customers, "stores": scope.stores}
+
+
 def named_extracts(spark: SparkSession, data_dir: str, single: Scope = FLAGSHIP_STORE) -> DataFrame:
     """Save every source query for the plan, for a single store and for no store, and count each result."""
     source, folder = Warehouse(spark, data_dir), scratch_folder(spark, "extracts")
     scopes = {"plan": inputs.planned_scope(source), "single": single, "empty": Scope([], [])}
 
     def save(name: str, scope: str) -> DataFrame:
-        saved = extract.save_extract(source, name, vars(scopes[scope]), f"{folder}/{name}/{scope}")
+        saved = extract.save_extract(source, name, _arguments(scopes[scope]), f"{folder}/{name}/{scope}")
         return saved.select(F.lit(name), F.lit(scope), F.count("*")).toDF("query_name", "arguments", "n_rows")
 
     calls = (partial(save, name, scope) for name, scope in product(extract.EXTRACTS, scopes))
@@ -32,7 +36,7 @@ def named_extracts(spark: SparkSession, data_dir: str, single: Scope = FLAGSHIP_
 
 def _planned_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     source = Warehouse(spark, data_dir)
-    return extract.run_extract(source, name, vars(inputs.planned_scope(source)))
+    return extract.run_extract(source, name, _arguments(inputs.planned_scope(source)))
 
 
 def extract_promo_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

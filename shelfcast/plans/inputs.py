@@ -5,9 +5,11 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.columns import SERIES
 from shelfcast.operators import corrections, panel, runs, tasks
 from shelfcast.operators.scope import Scope
 from shelfcast.operators.series import SeriesFrame
+from shelfcast.session import materialize
 from shelfcast.sources.warehouse import Warehouse
 
 CUTOFF = datetime.date(2025, 2, 1)
@@ -20,13 +22,14 @@ def planned_scope(source: Warehouse) -> Scope:
     return Scope.of_plan(source.read("experiment_plan"))
 
 
-def observed_panel(source: Warehouse, cutoff: datetime.date = CUTOFF) -> SeriesFrame:
-    calendar, sales = source.read("promo_calendar"), source.read("daily_sales")
-    return panel.observed_panel(calendar, sales, planned_scope(source), cutoff)
+def observed_panel(source: Warehouse, only: DataFrame | None = None) -> SeriesFrame:
+    """The panel before filling. With ``only``, just that of the series that occur in it."""
+    scope = planned_scope(source) if only is None else planned_scope(source).narrowed_to(only.select(SERIES))
+    return panel.observed_panel(source.read("promo_calendar"), source.read("daily_sales"), scope, CUTOFF)
 
 
-def filled_panel(source: Warehouse, cutoff: datetime.date = CUTOFF) -> SeriesFrame:
-    return panel.fill_within_series(observed_panel(source, cutoff))
+def filled_panel(source: Warehouse, only: DataFrame | None = None) -> SeriesFrame:
+    return panel.fill_within_series(observed_panel(source, only))
 
 
 def planned_tasks(source: Warehouse, model_type: str | None = None) -> DataFrame:
@@ -35,7 +38,7 @@ def planned_tasks(source: Warehouse, model_type: str | None = None) -> DataFrame
 
 
 def planned_folds(source: Warehouse, model_type: str | None = None) -> DataFrame:
-    return tasks.folds_of(planned_tasks(source, model_type))
+    return materialize(tasks.folds_of(planned_tasks(source, model_type)))
 
 
 def logged_runs(source: Warehouse) -> DataFrame:

@@ -86,20 +86,23 @@ def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training and validation rows of every planned series and window."""
     source = Warehouse(spark, data_dir)
-    rows = splits.assign_folds(splits.complete_rows(inputs.filled_panel(source)).rows, inputs.planned_folds(source))
+    folds = inputs.planned_folds(source)
+    rows = splits.assign_folds(splits.complete_rows(inputs.filled_panel(source, only=folds)).rows, folds)
     return rows.select(*FOLD, "row_no", DATE, "split", *FEATURES, "y")
 
 
 def fold_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed training and validation dates and sizes of every planned fold."""
     source = Warehouse(spark, data_dir)
-    return splits.fold_bounds(inputs.filled_panel(source).rows, inputs.planned_folds(source))
+    folds = inputs.planned_folds(source)
+    return splits.fold_bounds(inputs.filled_panel(source, only=folds).rows, folds)
 
 
 def fill_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each fold, the training labels filled from later values and the validation labels never observed."""
     source = Warehouse(spark, data_dir)
-    return splits.fill_leakage(inputs.observed_panel(source), inputs.planned_folds(source))
+    folds = inputs.planned_folds(source)
+    return splits.fill_leakage(inputs.observed_panel(source, only=folds), folds)
 
 
 def random_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

@@ -51,7 +51,7 @@ def save_and_reload_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def _predictions(spark: SparkSession, data_dir: str, model_type: str) -> DataFrame:
     source, catalog = Warehouse(spark, data_dir), ModelCatalog({model_type: STANDARD.named[model_type]})
     tasks = materialize(inputs.planned_tasks(source, model_type))
-    fits = fitting.fit_tasks(complete_rows(inputs.filled_panel(source)), tasks, catalog)
+    fits = fitting.fit_tasks(complete_rows(inputs.filled_panel(source, only=tasks)), tasks, catalog)
     return fits.predictions.select(*FOLD, "row_no", DATE, "y", "yhat")
 
 
@@ -101,7 +101,8 @@ def forecast_global_forest(
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feature is worth to each linear backtest, which exposes the leak through same-day sales."""
     source = Warehouse(spark, data_dir)
-    return forecasting.feature_ablation(inputs.filled_panel(source), materialize(inputs.planned_folds(source, LINEAR)))
+    folds = inputs.planned_folds(source, LINEAR)
+    return forecasting.feature_ablation(inputs.filled_panel(source, only=folds), folds)
 
 
 def rolling_origin_backtest(
