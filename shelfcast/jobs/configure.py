@@ -20,9 +20,11 @@ def configure_series(
     return config.read()
 
 
-def refresh_config(source: Warehouse, plan: DataFrame, edited: DataFrame, output: Warehouse) -> DataFrame:
+def refresh_config(
+    source: Warehouse, plan: DataFrame, edited: DataFrame, output: Warehouse, model_types: Sequence[str] = (FOREST,)
+) -> DataFrame:
     """Replace ``series_config`` by ``edited`` with the new items added, and return what became of each series."""
-    generated = generate_config(source.read("store_items"), Scope.of_plan(plan))
+    generated = generate_config(source.read("store_items"), Scope.of_plan(plan), model_types)
     merged = materialize(merge_config(edited, generated))
     output.table("series_config").replace(merged)
     return merged

@@ -1,10 +1,20 @@
 """What an estimator is given and what it returns."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol, Self
 
 import numpy as np
+import pyarrow as pa
+
+
+def unpack_blocks(blocks: pa.ListArray) -> Iterator[dict[str, np.ndarray]]:
+    """Each list of rows as one array per column, with null numbers as NaN. A null list has no rows."""
+    rows = blocks.flatten()
+    columns = {name: values.to_numpy(zero_copy_only=False) for name, values in zip(rows.type.names, rows.flatten())}
+    ends = np.cumsum(blocks.value_lengths().fill_null(0).to_numpy())
+    for start, end in zip([0, *ends], ends):
+        yield {name: values[start:end] for name, values in columns.items()}
 
 
 @dataclass(frozen=True)

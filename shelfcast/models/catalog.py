@@ -42,3 +42,8 @@ class ModelCatalog:
     def estimators(self) -> list[Estimator]:
         """All estimators: the named ones, the own ones and then the stand-in."""
         return [*self.named.values(), *self.own.values(), *filter(None, [self.default_own])]
+
+    @property
+    def features(self) -> list[str]:
+        """The features that any of the estimators needs."""
+        return list(dict.fromkeys(name for estimator in self.estimators for name in estimator.features))

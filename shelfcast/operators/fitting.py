@@ -1,16 +1,14 @@
 """Fitting one model for each task, for all series at once.
 
-A series' rows meet all of its tasks in a cogroup. They are not copied for each window and model type, because
-a fold is only a slice of the date-ordered history.
+Each series' rows are packed into one block, which is joined with the list of its tasks. Rows are not copied for
+each window and model type, because a fold is only a slice of the date-ordered history.
 
 An oversized series is condensed first, and its validation rows are scored afterwards in parts.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,23 +18,17 @@ from shelfcast.columns import DATE, OBSERVED_DATES, SERIES, WINDOW
 from shelfcast.functions import errors
 from shelfcast.functions.naming import model_name
 from shelfcast.functions.numbers import denoised
-from shelfcast.models.base import Estimator, Inputs
 from shelfcast.models.catalog import ModelCatalog
+from shelfcast.models.runner import OK, TaskRunner
 from shelfcast.operators import regression
-from shelfcast.operators.joins import cogroup, matching
 from shelfcast.operators.scoring import score
 from shelfcast.operators.series import SeriesFrame
 from shelfcast.operators.splits import in_validation
-from shelfcast.session import materialize, max_group_rows
+from shelfcast.session import materialize, max_group_rows, spread
 from shelfcast.sources.schemas import MODEL_PARAMETERS, TREES
 
-OK = "ok"
-UNKNOWN_MODEL = "unknown_model"
-NO_TRAINING_ROWS = "no_training_rows"
-NO_VALIDATION_ROWS = "no_validation_rows"
-FIT_FAILED = "failed"
-
 _SUMMARY = ["outcome", "reason", "n_train", "n_val", *OBSERVED_DATES]
+_PER_ROW = ["row_no", "epoch_day", "y", "yhat"]
 _RESULT = f"""
     outcome string, reason string, n_train bigint, n_val bigint,
     train_start_dt date, train_end_dt date, test_start_dt date, test_end_dt date,
@@ -44,21 +36,6 @@ _RESULT = f"""
     row_no array<bigint>, epoch_day array<int>, y array<double>, yhat array<double>"""
 
 
-@dataclass(frozen=True)
-class Fits:
-    """Three views of the same fits. Each has the tasks' own columns.
-
-    Attributes:
-        runs: One row per task: its ``outcome``, the ``reason`` of a failure, sizes, dates and errors.
-        predictions: One row per fitted task and validation row, with ``y`` and ``yhat``.
-        models: One row per fitted task, with the model store's columns. They are null unless models are kept.
-    """
-
-    runs: DataFrame
-    predictions: DataFrame
-    models: DataFrame
-
-
 def estimator_number(catalog: ModelCatalog) -> Column:
     """The place in ``catalog.estimators``, from 1, of the estimator that a task asks for. Null if none."""
 
@@ -92,7 +69,7 @@ def fit_tasks(
     catalog: ModelCatalog,
     keep_models: bool = False,
     needs_validation: bool = True,
-) -> Fits:
+) -> "Fits":
     """Fit each task on its series' rows before ``val_start``, and predict those from there to ``val_end``.
 
     A task that cannot run, or whose estimator raises, gets an outcome that says so. The others go on.
@@ -103,100 +80,84 @@ def fit_tasks(
         keep_models: Keep the fitted models. The fits then run at once and are saved in the shared folder.
         needs_validation: Skip the tasks that have no validation rows.
     """
-    keys, columns = list(rows.keys), tasks.columns
-    features = list(dict.fromkeys(name for estimator in catalog.estimators for name in estimator.features))
-    divided, result_schema = rows.alike(tasks), to_arrow_schema(StructType.fromDDL(_RESULT))
+    keys, features = list(rows.keys), catalog.features
+    numbered = rows.alike(tasks.withColumn("estimator", estimator_number(catalog)))
+    result_schema = to_arrow_schema(StructType.fromDDL(_RESULT))
 
     def fit(history: DataFrame, tasks: DataFrame, keep_models: bool) -> DataFrame:
-        fitter = _SeriesFitter(catalog.estimators, features, keep_models, needs_validation, result_schema)
-        fitted = _fit_by_series(history, tasks.withColumn("estimator", estimator_number(catalog)), keys, fitter)
+        runner = TaskRunner(catalog.estimators, features, keep_models, needs_validation, result_schema)
+        fitted = _fit_by_series(history, tasks, keys, runner)
         return materialize(fitted) if keep_models else fitted
 
-    def models_of(fitted: DataFrame) -> DataFrame:
-        inputs = F.array(*(F.lit(list(e.features)).cast("array<string>") for e in catalog.estimators))
-        stored = {"feature_cols": F.try_element_at(inputs, "estimator"), "trees": F.lit(None).cast(TREES)}
-        fitted = fitted.where(F.col("outcome") == OK).withColumns({"logged_type": logged_type(catalog), **stored})
-        return fitted.drop("estimator", "row_no", "epoch_day", "y", "yhat")
-
-    fitted = fit(rows.regular.withColumn("weight", F.lit(1.0)), divided.regular, keep_models)
-    models = models_of(fitted)
-    lines = fitted.select(*columns, *_SUMMARY, F.inline_outer(F.arrays_zip("row_no", "epoch_day", "y", "yhat")))
-    lines = lines.withColumn(DATE, F.date_from_unix_date("epoch_day")).drop("epoch_day")
-
-    if rows.oversized is not None:
-        fitted = fit(_condense(rows.oversized, keys, features), divided.oversized, keep_models=True)
-        exact = _with_exact_linear_fits(models_of(fitted), rows.oversized, keys, features)
-        scored = _score_in_parts(rows.oversized, exact, keys, features)
-        runs = fitted.select(*columns, *_SUMMARY)
-        lines = lines.unionByName(runs.join(scored, [*keys, *WINDOW, "model_type"], "left"))
-        models = models.unionByName(exact)
-
-    scores = [denoised(errors.mse()).alias("mse"), denoised(errors.mape()).alias("mape")]
-    return Fits(
-        runs=lines.groupBy(*columns, *_SUMMARY).agg(*scores),
-        predictions=lines.where(F.isnotnull(DATE)).select(*columns, "n_train", "row_no", DATE, "y", "yhat"),
-        models=models,
-    )
+    regular = fit(rows.regular.withColumn("weight", F.lit(1.0)), numbered.regular, keep_models)
+    if rows.oversized is None:
+        return Fits(catalog, tasks.columns, regular)
+
+    history = materialize(rows.oversized.join(tasks, keys, "left_semi"))
+    condensed = fit(_condense(history, keys, features), numbered.oversized, keep_models=True)
+    models = _with_exact_linear_fits(_models_of(condensed, catalog), history, keys, features)
+    scored = _score_in_parts(history, models, keys, features)
+    lines = condensed.select(*tasks.columns, *_SUMMARY).join(scored, [*keys, *WINDOW, "model_type"], "left")
+    return Fits(catalog, tasks.columns, regular, models, lines)
 
 
 @dataclass(frozen=True)
-class _SeriesFitter:
-    """Runs inside a task, on the rows and the tasks of one series."""
-
-    estimators: Sequence[Estimator]
-    features: Sequence[str]
-    keep_models: bool
-    needs_validation: bool
-    result_schema: pa.Schema
-
-    def fit(self, rows: pa.Table, tasks: pa.Table) -> pa.Table:
-        order = np.lexsort([rows["row_no"].to_numpy(), rows["epoch_day"].to_numpy()])
-        names = ("row_no", "epoch_day", "y", "weight", *self.features)
-        history = {name: rows[name].to_numpy()[order] for name in names}
-        windows = [tasks[bound].cast(pa.int32()).to_numpy() for bound in WINDOW]
-        starts, ends = np.searchsorted(history["epoch_day"], windows)
-        results = [
-            self._run(history, number, slice(0, start), slice(start, end))
-            for number, start, end in zip(tasks["estimator"].to_pylist(), starts, ends)
-        ]
-        found = pa.Table.from_pylist(results, self.result_schema)
-        return pa.Table.from_arrays(tasks.columns + found.columns, tasks.column_names + found.column_names)
-
-    def _run(self, history: dict[str, np.ndarray], number: int | None, train: slice, val: slice) -> dict:
-        inputs = Inputs(history["epoch_day"], {name: history[name] for name in self.features})
-        y, weight = history["y"], history["weight"]
-        result = {"n_train": int(weight[train].sum()), "n_val": int(weight[val].sum())}
-        for period, days in (("train", inputs.days[train]), ("test", inputs.days[val])):
-            if len(days):
-                result |= {f"{period}_start_dt": int(days[0]), f"{period}_end_dt": int(days[-1])}
-
-        if number is None:
-            return result | {"outcome": UNKNOWN_MODEL}
-        if not result["n_train"]:
-            return result | {"outcome": NO_TRAINING_ROWS}
-        if not result["n_val"] and self.needs_validation:
-            return result | {"outcome": NO_VALIDATION_ROWS}
-        try:
-            model = self.estimators[number - 1].fit(inputs[train], y[train], weight[train])
-            yhat = model.predict(inputs[val]) if result["n_val"] else np.empty(0)
-            if not np.isfinite(yhat).all():
-                raise ValueError("the model predicted a value that is not finite")
-            stored = model.stored() if self.keep_models else {}
-        except Exception as error:
-            return result | {"outcome": FIT_FAILED, "reason": f"{type(error).__name__}: {error}"}
-        actuals = {name: history[name][val] for name in ("row_no", "epoch_day", "y")}
-        return result | stored | actuals | {"outcome": OK, "yhat": yhat}
-
-
-def _fit_by_series(rows: DataFrame, tasks: DataFrame, keys: list[str], fitter: _SeriesFitter) -> DataFrame:
-    columns = [*keys, "row_no", F.unix_date(DATE).alias("epoch_day"), "y", "weight", *fitter.features]
-    rows = matching(rows, tasks, keys).select(columns)
-    if any(estimator.is_costly for estimator in fitter.estimators):
-        # Adaptive execution sizes partitions by bytes, and would give hours of fitting to one task.
-        spark = rows.sparkSession
-        width = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
-        rows, tasks = rows.repartition(width, *keys), tasks.repartition(width, *keys)
-    return cogroup(rows, tasks, keys, fitter.fit, [*tasks.schema, *StructType.fromDDL(_RESULT)])
+class Fits:
+    """The result of ``fit_tasks``, in three views. Each has the tasks' own columns."""
+
+    catalog: ModelCatalog
+    task_columns: list[str]
+    regular: DataFrame
+    oversized_models: DataFrame | None = None
+    oversized_lines: DataFrame | None = None
+
+    @property
+    def runs(self) -> DataFrame:
+        """One row per task: its ``outcome``, the ``reason`` of a failure, sizes, dates and errors."""
+        scores = [denoised(errors.mse()).alias("mse"), denoised(errors.mape()).alias("mape")]
+        return self._lines.groupBy(*self.task_columns, *_SUMMARY).agg(*scores)
+
+    @property
+    def predictions(self) -> DataFrame:
+        """One row per fitted task and validation row, with ``y`` and ``yhat``."""
+        return self._lines.where(F.isnotnull(DATE)).select(*self.task_columns, "n_train", "row_no", DATE, "y", "yhat")
+
+    @property
+    def models(self) -> DataFrame:
+        """One row per fitted task, with the model store's columns. They are null unless models were kept."""
+        models = _models_of(self.regular, self.catalog)
+        return models if self.oversized_models is None else models.unionByName(self.oversized_models)
+
+    @cached_property
+    def _lines(self) -> DataFrame:
+        lines = self.regular.select(*self.task_columns, *_SUMMARY, F.inline_outer(F.arrays_zip(*_PER_ROW)))
+        lines = lines.withColumn(DATE, F.date_from_unix_date("epoch_day")).drop("epoch_day")
+        return lines if self.oversized_lines is None else lines.unionByName(self.oversized_lines)
+
+
+def _fit_by_series(rows: DataFrame, tasks: DataFrame, keys: list[str], runner: TaskRunner) -> DataFrame:
+    """``rows`` must be those of series that have been measured or condensed."""
+    row = F.struct("row_no", F.unix_date(DATE).alias("epoch_day"), "y", "weight", *runner.features)
+    histories = rows.join(tasks, keys, "left_semi").repartition(*keys).groupBy(keys)
+    series = (
+        tasks.groupBy(keys)
+        .agg(F.collect_list(F.struct(*tasks.columns)).alias("tasks"))
+        .join(histories.agg(F.collect_list(row).alias("rows")).hint("merge"), keys, "left")
+    )
+    if any(estimator.is_costly for estimator in runner.estimators):
+        series = spread(series, keys, tasks_per_core=4)
+    schema = StructType([*tasks.schema, *StructType.fromDDL(_RESULT)])
+    return series.select("rows", "tasks").mapInArrow(runner.run, schema)
+
+
+def _models_of(fitted: DataFrame, catalog: ModelCatalog) -> DataFrame:
+    inputs = F.array(*(F.lit(list(estimator.features)).cast("array<string>") for estimator in catalog.estimators))
+    stored = {
+        "logged_type": logged_type(catalog),
+        "feature_cols": F.try_element_at(inputs, "estimator"),
+        "trees": F.lit(None).cast(TREES),
+    }
+    return fitted.where(F.col("outcome") == OK).withColumns(stored).drop("estimator", *_PER_ROW)
 
 
 def _condense(rows: DataFrame, keys: list[str], features: list[str]) -> DataFrame:
@@ -230,5 +191,5 @@ def _score_in_parts(rows: DataFrame, models: DataFrame, keys: list[str], feature
     task = [*keys, *WINDOW, "asked_type"]
     models = models.withColumns({"asked_type": F.col("model_type"), "model_type": F.col("logged_type")})
     held_out = rows.join(models.select(task), keys).where(in_validation())
-    scored = score(SeriesFrame(held_out.limit(0), held_out, keys=keys), models, ["row_no", DATE, "y"], task, features)
+    scored = score(SeriesFrame(held_out.limit(0), held_out), models, ["row_no", DATE, "y"], task, features)
     return scored.withColumnRenamed("asked_type", "model_type")

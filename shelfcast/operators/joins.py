@@ -1,14 +1,14 @@
-"""Ways of bringing two tables together whose keys may repeat and whose column names may clash."""
+"""Joins between daily tables, whose keys may repeat and whose column names may clash."""
 
+import dataclasses
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from shelfcast.session import materialize, max_group_rows
+from shelfcast.operators.series import SeriesFrame
+from shelfcast.session import materialize, max_group_rows, spread
 
 
 def left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -19,67 +19,44 @@ def left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     return left.join(right.hint("merge"), list(on), "left")
 
 
+def left_join_series(left: SeriesFrame, right: SeriesFrame, on: Sequence[str]) -> SeriesFrame:
+    """A left join of two tables that are divided alike. Regular series end up partitioned by series."""
+    regular = left_join(left.regular.repartition(*left.keys), right.regular.repartition(*left.keys), on)
+    oversized = None if left.oversized is None else salted_left_join(left.oversized, right.oversized, on)
+    return dataclasses.replace(left, regular=regular, oversized=oversized)
+
+
 def salted_left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """A left join that spreads the result of a heavily repeated key over many tasks.
 
     Adaptive execution goes by input size and cannot split the right side of a left join. Here the rows of a
     key are dealt into as many piles as their number needs, on both sides, and each pile meets each other once.
     """
-    on = list(on)
-    pile_rows = math.isqrt(max_group_rows(left.sparkSession) * 50)
-    # The ids are saved first, as a retried task would draw other ones.
-    left, right = (materialize(side.withColumn("row_id", F.monotonically_increasing_id())) for side in (left, right))
+    on, pile_rows = list(on), math.ceil(max_group_rows(left.sparkSession) / 20)
+
+    def with_ids(side: DataFrame) -> DataFrame:
+        # The ids are saved first, as a retried task would draw other ones.
+        return materialize(side.withColumn("row_id", F.monotonically_increasing_id()))
 
     def piles(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy(on).agg(F.ceil(F.count("*") / pile_rows).alias(name))
 
-    def one_of(count: str) -> Column:
-        return F.pmod(F.xxhash64("row_id"), F.col(count))
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        own_pile = F.pmod(F.xxhash64("row_id"), F.col(f"n_{own}"))
+        other_piles = F.sequence(F.lit(0), F.coalesce(f"n_{other}", F.lit(1)) - 1)
+        side = side.withColumn(f"{own}_pile", own_pile).withColumn(f"{other}_pile", F.explode(other_piles))
+        return spread(side.drop("row_id", "n_left", "n_right"), cell)
 
-    def each_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    left, right, cell = with_ids(left), with_ids(right), [*on, "left_pile", "right_pile"]
+    grid = piles(left, "n_left").join(piles(right, "n_right"), on, "left")
+    left, right = dealt(left.join(grid, on, "left"), "left", "right"), dealt(right.join(grid, on), "right", "left")
+    return left_join(left, right, cell).drop("left_pile", "right_pile")
 
-    grid = piles(left, "n_left").join(piles(right, "n_right"), on, "left").fillna(1, ["n_right"])
-    helpers = ["row_id", "n_left", "n_right"]
-    left = left.join(grid, on, "left").withColumn("left_pile", one_of("n_left")).fillna(1, ["n_right"])
-    left = left.withColumn("right_pile", each_of("n_right")).drop(*helpers)
-    right = right.join(grid, on).withColumn("right_pile", one_of("n_right"))
-    right = right.withColumn("left_pile", each_of("n_left")).drop(*helpers)
 
-    cell = [*on, "left_pile", "right_pile"]
-    width = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    joined = left_join(left.repartition(width, *cell), right.repartition(width, *cell), cell)
-    return joined.drop("left_pile", "right_pile")
-
-
-def matching(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``other``.
-
-    Unlike a semi join, this filter is pushed below windows and computed columns, so the work for other series
-    is never done.
-    """
-    return rows.where(F.struct(*on).isin(other.select(*on).toDF(*on)))
-
-
-def join_with_suffix(left: DataFrame, right: DataFrame, on: Sequence[str], suffix: str) -> DataFrame:
-    """A left join in which the right side's clashing columns get a suffix."""
-    clashes = {name: name + suffix for name in right.columns if name in left.columns and name not in on}
-    return left_join(left, right.withColumnsRenamed(clashes), on)
+def suffix_clashes(right: DataFrame, left: DataFrame, on: Sequence[str], suffix: str) -> DataFrame:
+    """``right``, with a suffix on the columns that would clash with those of ``left`` in a join."""
+    return right.withColumnsRenamed({name: name + suffix for name in left.columns if name not in on})
 
 
 def drop_suffixed(rows: DataFrame, *suffixes: str) -> DataFrame:
     return rows.drop(*(name for name in rows.columns if name.endswith(suffixes)))
-
-
-def cogroup(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    function: Callable[[pa.Table, pa.Table], pa.Table],
-    fields: Iterable[StructField],
-) -> DataFrame:
-    """Call ``function`` on both sides' rows of each key. The caller must know that they fit into a task."""
-    # New aliases let Spark tell the sides apart when one was derived from the other.
-    right = right.toDF(*right.columns)
-    schema = StructType([StructField(field.name, field.dataType) for field in fields])
-    return left.groupBy(*on).cogroup(right.groupBy(*on)).applyInArrow(lambda a, b: function(a, b), schema)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.session import materialize, max_group_rows
+from shelfcast.session import materialize, max_group_rows, spread
 
 
 @dataclass(frozen=True)
@@ -85,7 +85,7 @@ class LargeGroups:
         )
         outside = self._marks_outside_blocks(materialize(summaries), list(marks), block_rows)
 
-        inside = SmallGroups(block).with_neighbours(rows.repartition(*block), position, marks)
+        inside = SmallGroups(block).with_neighbours(spread(rows, block), position, marks)
         sides = [f"{name}_{side}" for name in marks for side in ("before", "after")]
         return (
             inside.join(outside, block)

@@ -31,16 +31,13 @@ def observed_panel(calendar: DataFrame, sales: DataFrame, scope: Scope, cutoff:
 
     hashes = find_oversized(_joined_size_bounds(calendar, sales))
     days, sold = SeriesFrame.divide(calendar, hashes), SeriesFrame.divide(sales, hashes)
-    regular = joins.left_join(days.regular.repartition(*SERIES), sold.regular.repartition(*SERIES), SERIES_DAY)
-    oversized = None if hashes is None else joins.salted_left_join(days.oversized, sold.oversized, SERIES_DAY)
-
     order = [DATE, *(F.asc_nulls_last(name) for name in (*PROMOTION, *MEASURES))]
 
     def finish(rows: DataFrame, series: Groups) -> DataFrame:
         numbered = series.numbered(rows, order, "row_no", ties=True)
         return numbered.withColumns(calendar_parts(DATE)).select(*PANEL, "row_no")
 
-    return SeriesFrame(regular, oversized, hashes).map_ordered(finish)
+    return joins.left_join_series(days, sold, SERIES_DAY).map_ordered(finish)
 
 
 def clean_calendar(calendar: DataFrame) -> DataFrame:
@@ -104,10 +101,12 @@ def interpolate(rows: DataFrame, groups: Groups, position: str) -> DataFrame:
     return linked.select([filled(name).alias(name) if name in MEASURES else name for name in rows.columns])
 
 
-def with_prices(panel: DataFrame, prices: DataFrame) -> DataFrame:
+def with_prices(panel: SeriesFrame, prices: DataFrame) -> DataFrame:
     """Add each day's price rows as they are. Where a column name clashes, the panel's column wins."""
-    joined = joins.join_with_suffix(panel, prices.withColumns(finite_columns(PRICES)), SERIES_DAY, "_dup")
-    return joins.drop_suffixed(joined, "_dup")
+    prices = joins.suffix_clashes(prices.withColumns(finite_columns(PRICES)), panel.regular, SERIES_DAY, "_dup")
+    prices = prices.dropna(subset=SERIES_DAY)
+    panel = panel.also_oversized(SeriesFrame.measure(prices))
+    return joins.drop_suffixed(joins.left_join_series(panel, panel.alike(prices), SERIES_DAY).rows, "_dup")
 
 
 def lowest_daily_prices(prices: DataFrame) -> DataFrame:

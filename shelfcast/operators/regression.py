@@ -70,15 +70,12 @@ def solve(moments: Column, feature_cols: Column, features: Sequence[str]) -> Col
     return solve_batch(moments["origin"], moments["sums"], feature_cols)
 
 
-def pooled_backtest(
-    rows: DataFrame, folds: DataFrame, pool_by: Sequence[str], features: Sequence[str] = FEATURES
-) -> DataFrame:
-    """Fit and score one linear model for each window and value of ``pool_by``, on all series that share it."""
-    pool_by = list(pool_by)
-    pool = [*pool_by, *WINDOW]
-    folds = materialize(folds.select(pool).distinct())
-    rows = materialize(rows.join(folds, pool_by, "left_semi"))
+def pooled_backtest(rows: DataFrame, folds: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Fit and score one linear model for each row of ``folds``, on all series that share its keys.
 
+    ``folds`` has a window and only some of a series' keys, such as the SKU alone.
+    """
+    pool, pool_by, rows = folds.columns, folds.drop(*WINDOW).columns, materialize(rows)
     model = solve(F.col("moments"), F.lit(list(features)), features)
     fits = training_moments(rows, folds, pool_by, features).withColumn("model", model).drop("moments")
     terms = (F.col("model.coefficients")[i] * F.col(name) for i, name in enumerate(features))

@@ -1,27 +1,26 @@
 """Applying stored models to prepared rows.
 
-Linear and seasonal models are formulas, and are evaluated by Spark expressions after a join. A join would copy
-a whole forest into every row, so forests and users' models meet their rows once per series in a cogroup.
+A plain join would copy a whole forest into every row. So a series' rows are packed into one block of bounded
+size, which meets its model once. Linear and seasonal models are formulas that Spark evaluates itself. Only the
+blocks of forests and of users' models go to Python.
 """
 
+import contextlib
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField
 
 from shelfcast.columns import DATE, FEATURES, FOREST, LINEAR, OWN_LINEAR, SEASONAL, SERIES
 from shelfcast.functions.numbers import finite
-from shelfcast.models.base import Inputs, Model
+from shelfcast.models.base import Inputs, Model, unpack_blocks
 from shelfcast.models.custom import FittedUserModel
 from shelfcast.models.trees import Trees
-from shelfcast.operators.joins import cogroup, matching
 from shelfcast.operators.series import SeriesFrame
-from shelfcast.session import materialize, max_group_rows
+from shelfcast.session import materialize, max_group_rows, spread
 
 
 def with_stored_models(versions: DataFrame, store: DataFrame, how: str = "inner") -> DataFrame:
@@ -48,29 +47,29 @@ def score(
         keep: Further columns of either side.
         features: The columns of ``rows`` that models may use.
     """
-    on, from_models = list(on), [name for name in keep if name not in rows.regular.columns]
-    from_rows = [name for name in keep if name not in from_models]
-    is_formula = ~F.col("model_type").eqNullSafe(FOREST) & F.isnull("payload")
-    formulas = models.where(is_formula).select(*on, *from_models, *_formula_terms(features))
-    objects = models.where(~is_formula).select(
-        *on, *from_models, F.struct("feature_cols", "trees", "payload").alias("model")
-    )
-
-    # The generator keeps Spark from copying the whole formula into every later filter on `yhat`.
-    by_formula = matching(rows.rows, formulas, rows.keys).hint("merge").join(formulas, on)
-    scored = [
-        by_formula.withColumn("yhat", F.explode(F.array(_formula_value(features)))),
-        _apply_objects(matching(rows.regular, objects, rows.keys), objects, on, from_rows, features),
-    ]
+    on, from_rows = list(on), [name for name in keep if name in rows.regular.columns]
+    row = F.struct(*dict.fromkeys([*from_rows, *features]), F.unix_date(DATE).alias("epoch_day"))
+    models = models.withColumns(_formula_terms(features)).hint("merge")
+    blocks = rows.regular.groupBy(on).agg(F.collect_list(row).alias("row")).join(models, on)
     if rows.oversized is not None:
-        part = F.floor(F.monotonically_increasing_id() / max_group_rows(models.sparkSession))
-        parts = materialize(matching(rows.oversized, objects, on).withColumn("part", part))
-        copies = objects.hint("merge").join(parts.select(*on, "part").distinct(), on)
-        scored.append(_apply_objects(parts, copies, [*on, "part"], from_rows, features))
-    return reduce(DataFrame.union, (part.select(*on, *keep, finite("yhat").alias("yhat")) for part in scored))
+        part, part_no = [*on, "part"], F.floor(F.monotonically_increasing_id() / max_group_rows(models.sparkSession))
+        # The parts are saved first, as a retried task would draw other ids.
+        parts = materialize(rows.oversized.withColumn("part", part_no))
+        copies = parts.select(part).distinct().join(models, on)
+        packed = spread(parts, part).groupBy(part).agg(F.collect_list(row).alias("row"))
+        blocks = blocks.unionByName(packed.join(spread(copies, part).hint("merge"), part).drop("part"))
+
+    is_object = F.col("model_type").eqNullSafe(FOREST) | F.isnotnull("payload")
+    by_object = _apply_objects(F.when(is_object, F.col("row")), features)
+    by_formula = F.transform("row", lambda row: _formula_value(row, features))
+    predicted = blocks.withColumn("yhat", F.when(is_object, by_object).otherwise(by_formula)).select(
+        *on, *(name for name in keep if name not in from_rows), F.inline(F.arrays_zip("row", "yhat"))
+    )
+    kept = (f"row.{name}" if name in from_rows else name for name in keep)
+    return predicted.select(*on, *kept, finite("yhat").alias("yhat"))
 
 
-def _formula_terms(features: Sequence[str]) -> list[Column]:
+def _formula_terms(features: Sequence[str]) -> dict[str, Column]:
     """Check each model once, and line its coefficients up with ``features``. An unused feature gets null."""
     is_linear, is_seasonal = F.col("model_type").isin(LINEAR, OWN_LINEAR), F.col("model_type") == SEASONAL
     inputs = F.coalesce("feature_cols", F.array().cast("array<string>"))
@@ -83,57 +82,43 @@ def _formula_terms(features: Sequence[str]) -> list[Column]:
         total = F.expr(f"aggregate({matching}, 0D, (total, c) -> total + c)")
         return F.when(F.array_contains(inputs, name), F.when(is_linear, total).otherwise(0.0))
 
-    return [
-        F.when(inputs_known & is_whole, F.col("intercept")).alias("intercept"),
-        *(slope(name).alias(f"slope_{name}") for name in features),
-        is_seasonal.alias("is_seasonal"),
-        F.col("hinges"),
-        F.col("waves"),
-    ]
+    slopes = {f"slope_{name}": slope(name) for name in features}
+    return {"intercept": F.when(inputs_known & is_whole, F.col("intercept")), "is_seasonal": is_seasonal, **slopes}
 
 
-def _formula_value(features: Sequence[str]) -> Column:
+def _formula_value(row: Column, features: Sequence[str]) -> Column:
     def add_hinge(total: Column, hinge: Column) -> Column:
-        days = F.datediff(F.col(DATE), hinge["start_dt"])
+        days = row["epoch_day"] - F.unix_date(hinge["start_dt"])
         return total + hinge["slope"] * F.when(days < 0, 0).otherwise(days)
 
     def add_wave(total: Column, wave: Column) -> Column:
-        angle = F.try_divide(2 * math.pi * F.unix_date(DATE), wave["period_days"])
+        angle = F.try_divide(2 * math.pi * row["epoch_day"], wave["period_days"])
         return total + wave["sin_coef"] * F.sin(angle) + wave["cos_coef"] * F.cos(angle)
 
     value = F.col("intercept")
     for name in features:
-        value += F.when(F.isnull(f"slope_{name}"), 0.0).otherwise(F.col(f"slope_{name}") * F.col(name))
+        value += F.when(F.isnull(f"slope_{name}"), 0.0).otherwise(F.col(f"slope_{name}") * row[name])
     by_date = F.aggregate("hinges", F.lit(0.0), add_hinge) + F.aggregate("waves", F.lit(0.0), add_wave)
     return value + F.when(F.col("is_seasonal"), by_date).otherwise(0.0)
 
 
-def _apply_objects(
-    rows: DataFrame, models: DataFrame, on: list[str], from_rows: list[str], features: Sequence[str]
-) -> DataFrame:
-    carried, labels = [*on, *from_rows], [name for name in models.columns if name not in (*on, "model")]
-
-    def score_series(rows: pa.Table, models: pa.Table) -> pa.Table:
-        rows = rows if models.num_rows else rows.slice(0, 0)
-        yhat = _predict(models["model"][0], rows, features) if rows.num_rows else np.empty(0)
-        repeated = {name: models[name].take(np.zeros(rows.num_rows, int)) for name in labels}
-        return pa.table({name: rows[name] for name in carried} | repeated | {"yhat": yhat})
+def _apply_objects(block: Column, features: Sequence[str]) -> Column:
+    @F.arrow_udf("array<double>")
+    def predict_blocks(blocks: pa.Array, models: pa.Array) -> pa.Array:
+        predictions = [_predict(stored, rows, features) for rows, stored in zip(unpack_blocks(blocks), models)]
+        return pa.array(predictions, pa.list_(pa.float64()))
 
-    fields = [*(rows.schema[name] for name in carried), *(models.schema[name] for name in labels)]
-    inputs = rows.select(*dict.fromkeys([*carried, *features]), F.unix_date(DATE).alias("epoch_day"))
-    return cogroup(inputs, models, on, score_series, [*fields, StructField("yhat", DoubleType())])
+    return predict_blocks(block, F.struct("feature_cols", "trees", "payload"))
 
 
-def _predict(stored: pa.StructScalar, rows: pa.Table, known_features: Sequence[str]) -> np.ndarray:
-    yhat, names = np.full(rows.num_rows, np.nan), stored["feature_cols"].as_py() or []
-    if set(names) <= set(known_features):
-        inputs = Inputs(rows["epoch_day"].to_numpy(), {name: rows[name].to_numpy() for name in names})
+def _predict(stored: pa.StructScalar, rows: dict[str, np.ndarray], known_features: Sequence[str]) -> np.ndarray:
+    yhat = np.full(len(rows["epoch_day"]), np.nan)
+    if len(yhat) and set(names := stored["feature_cols"].as_py() or []) <= set(known_features):
+        inputs = Inputs(rows["epoch_day"], {name: rows[name] for name in names})
         complete = ~np.isnan(inputs.matrix(names)).any(axis=1)
-        try:
+        # A model that cannot be loaded or applied must cost only its own series its predictions.
+        with contextlib.suppress(Exception):
             yhat[complete] = _load(stored, names).predict(inputs[complete])
-        except Exception:
-            # A model that cannot be loaded or applied must cost only its own series its predictions.
-            yhat[:] = np.nan
     return yhat
 
 

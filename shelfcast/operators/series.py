@@ -55,6 +55,16 @@ class SeriesFrame:
         """Divide another table with the same keys in the same way."""
         return self.divide(other, self.oversized_hashes, self.keys)
 
+    def also_oversized(self, other: Self) -> Self:
+        """Treat the series that are oversized in ``other`` as oversized here too."""
+        if other.oversized_hashes is None:
+            return self
+        if self.oversized_hashes is None:
+            return other.alike(self.regular)
+        moved = other.alike(self.regular)
+        hashes = self.oversized_hashes.union(other.oversized_hashes)
+        return type(self)(moved.regular, self.oversized.unionByName(moved.oversized), hashes, self.keys)
+
     @property
     def rows(self) -> DataFrame:
         return self.regular if self.oversized is None else self.regular.unionByName(self.oversized)

@@ -39,18 +39,16 @@ def assign_folds(rows: DataFrame, folds: DataFrame) -> DataFrame:
 def fold_bounds(panel: DataFrame, folds: DataFrame) -> DataFrame:
     """Each fold's observed dates and sizes, and how many rows it loses to missing values."""
     train, val = is_complete() & in_training(), is_complete() & in_validation()
-    return (
-        panel.join(folds, SERIES, "right")
-        .groupBy(FOLD)
-        .agg(
-            F.count_if(train).alias("n_train"),
-            F.count_if(val).alias("n_val"),
-            F.count_if(~is_complete() & (in_training() | in_validation())).alias("n_dropped"),
-            F.min(F.when(train, F.col(DATE))).alias("train_start_dt"),
-            F.max(F.when(train, F.col(DATE))).alias("train_end_dt"),
-            F.min(F.when(val, F.col(DATE))).alias("test_start_dt"),
-            F.max(F.when(val, F.col(DATE))).alias("test_end_dt"),
-        )
+    return _summarize_folds(
+        panel,
+        folds,
+        F.count_if(train).alias("n_train"),
+        F.count_if(val).alias("n_val"),
+        F.count_if(~is_complete()).alias("n_dropped"),
+        F.min(F.when(train, F.col(DATE))).alias("train_start_dt"),
+        F.max(F.when(train, F.col(DATE))).alias("train_end_dt"),
+        F.min(F.when(val, F.col(DATE))).alias("test_start_dt"),
+        F.max(F.when(val, F.col(DATE))).alias("test_end_dt"),
     )
 
 
@@ -64,18 +62,21 @@ def fill_leakage(observed: SeriesFrame, folds: DataFrame) -> DataFrame:
     rows = observed.map_ordered(lambda rows, series: series.with_neighbours(rows, "row_no", seen)).rows
     is_filled = ~is_observed & F.col("seen_before").isNotNull()
     looks_ahead = F.col("seen_after") >= F.col("val_start")
-    return (
-        rows.join(folds, SERIES, "right")
-        .groupBy(FOLD)
-        .agg(
-            F.count_if(is_filled & in_training()).alias("n_train_filled"),
-            F.count_if(is_filled & in_training() & looks_ahead).alias("n_leaked"),
-            F.count_if(is_filled & in_validation()).alias("n_val_filled"),
-            F.count_if(is_observed & in_validation()).alias("n_val_observed"),
-        )
+    return _summarize_folds(
+        rows,
+        folds,
+        F.count_if(is_filled & in_training()).alias("n_train_filled"),
+        F.count_if(is_filled & in_training() & looks_ahead).alias("n_leaked"),
+        F.count_if(is_filled & in_validation()).alias("n_val_filled"),
+        F.count_if(is_observed & in_validation()).alias("n_val_observed"),
     )
 
 
+def _summarize_folds(rows: DataFrame, folds: DataFrame, *aggregates: Column) -> DataFrame:
+    """Folds without rows are added afterwards, with zero counts, as Spark cannot split a skewed outer join."""
+    return folds.join(assign_folds(rows, folds).groupBy(FOLD).agg(*aggregates), FOLD, "left").fillna(0)
+
+
 def random_split(panel: SeriesFrame, seed: int, val_share: Fraction = Fraction(1, 5)) -> DataFrame:
     """Mark ``val_share`` of each series' rows, rounded up, as 'val' and the others as 'train'.
 

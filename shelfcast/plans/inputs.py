@@ -23,8 +23,10 @@ def planned_scope(source: Warehouse) -> Scope:
 
 
 def observed_panel(source: Warehouse, only: DataFrame | None = None) -> SeriesFrame:
-    """The panel before filling. With ``only``, just that of the series that occur in it."""
-    scope = planned_scope(source) if only is None else planned_scope(source).narrowed_to(only.select(SERIES))
+    """The panel before filling. With ``only``, just that of the series whose keys occur in it."""
+    scope = planned_scope(source)
+    if only is not None:
+        scope = scope.narrowed_to(only.select([key for key in SERIES if key in only.columns]))
     return panel.observed_panel(source.read("promo_calendar"), source.read("daily_sales"), scope, CUTOFF)
 
 

@@ -39,7 +39,7 @@ def prepare_features_with_prices(spark: SparkSession, data_dir: str) -> DataFram
     """The training panel with each day's prices and discounts."""
     source = Warehouse(spark, data_dir)
     prices = source.read("daily_prices").where(F.col(DATE) < CUTOFF)
-    return with_prices(inputs.filled_panel(source).rows, prices)
+    return with_prices(inputs.filled_panel(source), prices)
 
 
 def panel_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import BUILT_IN_TYPES, DATE, FOLD, FOREST, LINEAR, SEASONAL, SERIES, SERIES_DAY, TASK
+from shelfcast.columns import BUILT_IN_TYPES, DATE, FOLD, FOREST, LINEAR, SEASONAL, SERIES, SERIES_DAY, TASK, WINDOW
 from shelfcast.functions.numbers import denoised
 from shelfcast.jobs import backtest, cycle, forecast, tune
 from shelfcast.jobs.prepare import save_panel
 from shelfcast.models.catalog import ModelCatalog
+from shelfcast.models.runner import OK
 from shelfcast.operators import fitting, forecasting, orders, regression
 from shelfcast.operators.global_forest import global_forest_backtest
 from shelfcast.operators.splits import complete_rows
@@ -76,15 +77,15 @@ def forecast_custom_models(spark: SparkSession, data_dir: str, catalog: ModelCat
     tasks = inputs.planned_tasks(source).where(~F.col("model_type").isin(*BUILT_IN_TYPES))
     experiment = backtest.Experiment.on_saved_panel("custom-models", _with_saved_panel(source))
     results = {"logged_type": fitting.logged_type(catalog), "n_val": F.col("n_val"), "mse": F.col("mse")}
-    if_fitted = (F.when(F.col("status") == fitting.OK, value).alias(name) for name, value in results.items())
+    if_fitted = (F.when(F.col("status") == OK, value).alias(name) for name, value in results.items())
     return experiment.run(tasks, catalog, keep_models=False).select(*TASK, "status", *if_fitted)
 
 
 def forecast_pooled_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear backtest with one history per SKU, pooled over all stores that sell it."""
     source = Warehouse(spark, data_dir)
-    rows = complete_rows(inputs.filled_panel(source)).rows
-    return regression.pooled_backtest(rows, inputs.planned_tasks(source, LINEAR), pool_by=["sku"])
+    folds = materialize(inputs.planned_tasks(source, LINEAR).select("sku", *WINDOW).distinct())
+    return regression.pooled_backtest(complete_rows(inputs.filled_panel(source, only=folds)).rows, folds)
 
 
 def forecast_global_forest(

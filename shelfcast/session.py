@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -42,6 +42,16 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "20000"))
 
 
+def spread(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> DataFrame:
+    """Partition by ``keys`` over all cores, for work that is heavy beside the bytes it reads.
+
+    Adaptive execution sizes partitions by bytes, and would merge them unless their number is given.
+    """
+    spark = rows.sparkSession
+    busy = tasks_per_core * spark.sparkContext.defaultParallelism
+    return rows.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), busy), *keys)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder that every executor can reach and that outlives any of them."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()

@@ -44,7 +44,7 @@ def configure_new_series(
     first_orders = lines.groupBy(SERIES).agg(F.min("order_date").alias("first_order_date"))
 
     def save(changed: DataFrame, work: Warehouse) -> None:
-        unknown = changed.join(config, SERIES, "left_anti")
+        unknown = changed.join(config.select(SERIES).distinct(), SERIES, "left_anti")
         work.table("new_series_config").merge(unknown.withColumns(default_settings()))
 
     return for_each_batch(first_orders, "new_series_config", work, save, interval)

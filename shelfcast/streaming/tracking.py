@@ -18,8 +18,8 @@ def track_challengers(run_log: DataFrame, work: Warehouse, interval: str | None
     def update(changed: DataFrame, work: Warehouse) -> None:
         winners = work.table("fold_winners")
         winners.merge(changed)
-        concerned = winners.read().join(changed, ["experiment", *SERIES], "left_semi")
-        work.table("challengers").merge(runs.challengers(concerned))
+        concerned = changed.select("experiment", *SERIES).distinct()
+        work.table("challengers").merge(runs.challengers(winners.read().join(concerned, concerned.columns)))
 
     return for_each_batch(runs.fold_winners(runs.flatten_runs(run_log)), "challengers", work, update, interval)
 
@@ -34,7 +34,7 @@ def publish_versions(
         copied = copy_models(versions.select(*SERIES, "model_version", "run_id").distinct(), store, published)
         pointers = (
             published.read()
-            .join(copied, SERIES, "left_semi")
+            .join(copied.select(SERIES).distinct(), SERIES)
             .groupBy(SERIES)
             .agg(
                 F.count("*").alias("n_published"),
