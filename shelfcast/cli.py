@@ -145,6 +145,10 @@ class Commands:
         experiment, cutoff, model_types = self.args.experiment, self.args.cutoff, self.args.model_types
         cycle.run_cycle(self.source, self.plan, experiment, cutoff, self.work, model_types, self.catalog()).show()
 
+    def compact(self) -> None:
+        """fold a written table's commits into one"""
+        self.work.table(self.args.table).compact()
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="shelfcast", description="Retail demand forecasting on Apache Spark")

@@ -103,6 +103,8 @@ class Table:
 
     def compact(self) -> Commit:
         """Fold all commits into one, so that reading is a plain scan again."""
+        if not self.exists():
+            raise FileNotFoundError(f"Nothing has been committed to {self.path}")
         return self.replace(self.read(), self.properties())
 
     def _commit(self, rows: DataFrame, kind: str, properties: Mapping[str, str] | None = None) -> Commit:

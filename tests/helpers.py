@@ -5,11 +5,14 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pandas as pd
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.sources import files
 from shelfcast.sources.schemas import TABLES
 from shelfcast.sources.warehouse import Warehouse
 
@@ -81,3 +84,23 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def stopped_before_commit(table: str, nth: int = 1) -> Iterator[None]:
+    """Expects a job that dies when it has written its n-th set of files to the table, but not yet the marker."""
+    create_text, attempts = files.create_text, []
+
+    def create_or_stop(spark: SparkSession, location: str, text: str = "") -> None:
+        if f"/{table}/_commits/" in location:
+            attempts.append(location)
+            if len(attempts) == nth:
+                raise RuntimeError("stopped on purpose")
+        create_text(spark, location, text)
+
+    with mock.patch.object(files, "create_text", create_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()

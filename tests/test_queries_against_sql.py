@@ -5,7 +5,8 @@ import importlib
 
 import pytest
 
-from shelfcast.plans import exploration, exploration_sql, ingestion, ingestion_sql
+from shelfcast.jobs.promote import NoBestRunError
+from shelfcast.plans import exploration, exploration_sql, ingestion, ingestion_sql, tracking
 
 AREAS = ["configuration", "ingestion", "preparation", "exploration", "tracking", "serving", "replays"]
 
@@ -21,7 +22,11 @@ def stated_queries():
 
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
 def test_query_matches_its_sql(data, query, statement):
-    data.assert_matches(data.run(query), statement)
+    if query is tracking.promote_models and data.frame(statement).empty:
+        with pytest.raises(NoBestRunError):
+            data.run(query)
+    else:
+        data.assert_matches(data.run(query), statement)
 
 
 def test_cardinality_estimates_are_within_five_percent(data):
