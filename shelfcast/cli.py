@@ -112,9 +112,9 @@ class Commands:
 
     def prepare(self) -> None:
         """write the training panel"""
-        panel = prepare.prepare_panel(self.source, self.plan, self.args.cutoff, self.work, self.args.fill)
+        prepare.prepare_panel(self.source, self.plan, self.args.cutoff, self.work, self.args.fill)
         if self.args.archive:
-            PanelArchive(self.work).commit(panel.rows)
+            PanelArchive(self.work).commit(self.work.table("panel"))
 
     def backtest(self) -> None:
         """fit, score and log every planned task on the saved panel"""

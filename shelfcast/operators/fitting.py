@@ -1,7 +1,7 @@
 """Fitting one model for each task, for all series at once.
 
-Each series' rows are packed into one block, which is joined with the list of its tasks. Rows are not copied for
-each window and model type, because a fold is only a slice of the date-ordered history.
+Each series' rows are packed into one block, which is joined with its tasks in small lots. Rows are not copied
+for each window and model type, because a fold is only a slice of the date-ordered history.
 
 An oversized series is condensed first, and its validation rows are scored afterwards in parts.
 """
@@ -9,7 +9,7 @@ An oversized series is condensed first, and its validation rows are scored after
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,7 +19,7 @@ from shelfcast.functions import errors
 from shelfcast.functions.naming import model_name
 from shelfcast.functions.numbers import denoised
 from shelfcast.models.catalog import ModelCatalog
-from shelfcast.models.runner import OK, TaskRunner
+from shelfcast.models.runner import OK, TASKS_PER_BATCH, TaskRunner
 from shelfcast.operators import regression
 from shelfcast.operators.scoring import score
 from shelfcast.operators.series import SeriesFrame
@@ -138,14 +138,16 @@ class Fits:
 def _fit_by_series(rows: DataFrame, tasks: DataFrame, keys: list[str], runner: TaskRunner) -> DataFrame:
     """``rows`` must be those of series that have been measured or condensed."""
     row = F.struct("row_no", F.unix_date(DATE).alias("epoch_day"), "y", "weight", *runner.features)
-    histories = rows.join(tasks, keys, "left_semi").repartition(*keys).groupBy(keys)
+    histories = rows.join(tasks.select(keys).distinct(), keys, "left_semi").repartition(*keys).groupBy(keys)
+    task_no = F.row_number().over(Window.partitionBy(keys).orderBy(*WINDOW, "model_type"))
     series = (
-        tasks.groupBy(keys)
+        tasks.withColumn("lot", F.ceil(task_no / TASKS_PER_BATCH))
+        .groupBy(*keys, "lot")
         .agg(F.collect_list(F.struct(*tasks.columns)).alias("tasks"))
         .join(histories.agg(F.collect_list(row).alias("rows")).hint("merge"), keys, "left")
     )
     if any(estimator.is_costly for estimator in runner.estimators):
-        series = spread(series, keys, tasks_per_core=4)
+        series = spread(series, [*keys, "lot"], tasks_per_core=4)
     schema = StructType([*tasks.schema, *StructType.fromDDL(_RESULT)])
     return series.select("rows", "tasks").mapInArrow(runner.run, schema)
 

@@ -1,7 +1,7 @@
 """Narrowing a table to the planned customers and stores."""
 
 import dataclasses
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -13,7 +13,7 @@ from shelfcast.columns import STORE
 
 MAX_LISTED_STORES = 2000
 
-Ids = str | Iterable[str] | DataFrame
+Ids = str | Collection[str] | DataFrame
 
 
 @dataclass(frozen=True)

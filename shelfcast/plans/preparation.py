@@ -58,12 +58,13 @@ def read_panel_snapshot(
     source, work = Warehouse(spark, data_dir), Warehouse.scratch(spark, "panel-versions")
     plan, archive = source.read("experiment_plan"), PanelArchive(work)
     for cutoff in archived_cutoffs:
-        archive.commit(prepare.save_panel(source, plan, cutoff, work))
+        prepare.save_panel(source, plan, cutoff, work)
+        archive.commit(work.table("panel"))
     prepare.save_panel(source, plan, CUTOFF, work)
 
     def summary(scenario: str, holder: Warehouse) -> DataFrame:
-        origin, panel = archive.read_working_or_latest(holder.table("panel"))
-        return panel.groupBy(F.lit(scenario).alias("scenario"), *SERIES, F.lit(origin).alias("source")).agg(
+        origin, panel = archive.working_or_latest(holder.table("panel"))
+        return panel.read().groupBy(F.lit(scenario).alias("scenario"), *SERIES, F.lit(origin).alias("source")).agg(
             F.count("*").alias("n_rows"), F.max(DATE).alias("last_dt"), F.sum(LABEL).alias("total_sellout_raw")
         )
 

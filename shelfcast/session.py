@@ -12,26 +12,37 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_GROUP_ROWS = "spark.shelfcast.maxGroupRows"
 
-# These change physical plans only, never results.
-PLANNER_DEFAULTS = {
+# These change how work is done, never its results.
+RUNTIME_DEFAULTS = {
     # One shuffle by series then serves the join by series and day, the windows and the fits.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # A join on a store or SKU that holds much of the data is split even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Daily tables compress to about a byte per row, so the usual 4 MB floor on a split idles most cores.
     "spark.sql.files.openCostInBytes": "64k",
+    # No stream drops late rows, so state only grows, and has to be able to leave the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# These can only be chosen when a session starts. A job is many short actions over the same expressions.
+STARTUP_DEFAULTS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("shelfcast").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("shelfcast").config(map={**STARTUP_DEFAULTS, **(settings or {})})
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply the planner defaults that the session's owner has not chosen otherwise."""
-    for name, value in PLANNER_DEFAULTS.items():
+    """Apply the runtime defaults that the session's owner has not chosen otherwise."""
+    for name, value in RUNTIME_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -14,7 +14,7 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet")
 
-# A row can hold a whole forest, so batches are kept far below the usual 4,096 rows.
+# A row can hold a whole forest. Small row groups keep a reader from loading thousands of them at once.
 MODEL_PARQUET = FileFormat("parquet", write_options={"parquet.block.size": 16 << 20})
 
 JSON_LINES = FileFormat(

@@ -40,11 +40,11 @@ def configure_new_series(
     order_items: DataFrame, config: DataFrame, scope: Scope, work: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``new_series_config``: default settings for each ordered series that ``config`` does not have."""
-    lines = flatten_lines(scope.apply(order_items)).where(F.isnotnull("sku"))
+    lines = flatten_lines(order_items).dropna(subset=SERIES)
     first_orders = lines.groupBy(SERIES).agg(F.min("order_date").alias("first_order_date"))
 
     def save(changed: DataFrame, work: Warehouse) -> None:
-        unknown = changed.join(config.select(SERIES).distinct(), SERIES, "left_anti")
+        unknown = scope.apply(changed).join(config.select(SERIES).distinct(), SERIES, "left_anti")
         work.table("new_series_config").merge(unknown.withColumns(default_settings()))
 
     return for_each_batch(first_orders, "new_series_config", work, save, interval)

@@ -17,7 +17,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
         action="append",
         help="compare the queries on this data: a folder in TEST_DATA_DIR, 'awkward-SEED' or 'empty'",
     )
-    parser.addoption("--max-group-rows", help="split every series that is longer than this")
+    parser.addoption("--spark-conf", action="append", default=[], help="a session setting, as NAME=VALUE")
 
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
@@ -35,14 +35,13 @@ def spark(pytestconfig: pytest.Config) -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # Far from UTC, to show that no result depends on the time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    if limit := pytestconfig.getoption("max_group_rows"):
-        session.conf.set(MAX_GROUP_ROWS, limit)
+    for setting in pytestconfig.getoption("spark_conf"):
+        session.conf.set(*setting.split("=", 1))
     return session
 
 

@@ -96,8 +96,12 @@ def test_users_models_are_fitted_stored_and_scored_and_their_errors_recorded(exp
     assert_same_rows(outcomes, [("c_s_tea", "ok"), ("c_s_jam", "failed")])
     assert work.read("run_log").where("outcome = 'failed'").first().note == "ArithmeticError: no jam today"
 
-    backtest.run_backtest(*experiment, catalog.with_own(("c", "s", "jam"), UserModel(LastValue)))
+    repaired = catalog.with_own(("c", "s", "jam"), UserModel(LastValue))
+    backtest.run_backtest(*experiment, repaired)
     assert table_sizes(work) == [7, 2, 20]
+    by_name = backtest.run_backtest(*experiment, repaired.with_named("boosted", UserModel(Broken)))
+    assert by_name.where("model_type = 'boosted'").first().status == "failed"
+
     promote.promote_experiment("trial", work, finished_only=True)
     panel, registry, store = (work.read(name) for name in ("panel", "model_registry", "model_store"))
     scored = score.score_with_registry(SeriesFrame.measure(panel), registry, store, work.table("predictions"))

@@ -20,6 +20,7 @@ from shelfcast.plans import ingestion_sql, inputs, preparation_sql
 from shelfcast.plans.inputs import CUTOFF
 from shelfcast.session import MAX_GROUP_ROWS
 from shelfcast.sources.snapshots import PanelArchive
+from shelfcast.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, january, rows_of, settings, stopped_before_commit
 
 
@@ -154,13 +155,15 @@ def test_fingerprint_tells_multisets_of_rows_apart(spark):
     assert len(set(prints.values())) == len(prints)
 
 
-def test_archive_stores_content_once_and_is_read_only_without_a_working_copy(observed, work):
+def test_archive_stores_content_once_and_is_read_only_without_a_working_copy(spark, observed, work, tmp_path):
     archive, working = PanelArchive(work), work.table("panel")
-    old, new = observed({"a": {1: 1.0}}).rows, observed({"a": {1: 2.0}}).rows
+    old, new = (Warehouse(spark, str(tmp_path / name)).table("panel") for name in ("old", "new"))
+    old.replace(observed({"a": {1: 1.0}}).rows, {"cutoff": "2025-01-02"})
+    new.replace(observed({"a": {1: 2.0}}).rows)
     with stopped_before_commit("dataset_versions"):
         archive.commit(new)
     with pytest.raises(FileNotFoundError):
-        archive.read_working_or_latest(working)
+        archive.working_or_latest(working)
 
     digests = [archive.commit(panel) for panel in (old, old, new, old)]
     manifest = work.read("dataset_versions").orderBy("version_no").collect()
@@ -168,11 +171,10 @@ def test_archive_stores_content_once_and_is_read_only_without_a_working_copy(obs
     assert len(list(Path(work.root).glob("files/md5/*/*/commit=*"))) == 2
     assert labels(archive.read_version(digests[2])) == [2]
 
-    source, panel = archive.read_working_or_latest(working)
-    assert (source, labels(panel)) == ("snapshot", [1])
-    working.replace(new)
-    source, panel = archive.read_working_or_latest(working)
-    assert (source, labels(panel)) == ("working", [2])
+    source, panel = archive.working_or_latest(working)
+    assert (source, labels(panel.read()), panel.properties()) == ("snapshot", [1], old.properties())
+    working.replace(new.read())
+    assert archive.working_or_latest(working) == ("working", working)
 
 
 def test_random_split_depends_on_the_seed_and_on_nothing_else(observed):

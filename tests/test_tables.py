@@ -101,6 +101,7 @@ def test_text_columns_take_their_declared_types_or_stop_the_job(spark):
         return conform(text, TABLES["daily_sales"], "daily_sales").select(text.columns)
 
     assert_same_rows(sales("1.5"), [("c", "s", "007", january(2), 1.5, None)])
+    assert sales("N/A").first().sellout is None
     with settings(spark, {"spark.sql.ansi.enabled": "false"}), pytest.raises(PySparkException, match="sellout.*1,5"):
         sales("1,5").collect()
 
