@@ -3,12 +3,16 @@
 import dataclasses
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.series import SeriesFrame
-from shelfcast.session import materialize, max_group_rows, spread
+from shelfcast.session import concurrently, materialize, max_group_rows, spread
+
+# A pile is smaller than a group may be, because two piles that meet give the product of their sizes.
+PILES_PER_GROUP = 20
 
 
 def left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -32,7 +36,8 @@ def salted_left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Da
     Adaptive execution goes by input size and cannot split the right side of a left join. Here the rows of a
     key are dealt into as many piles as their number needs, on both sides, and each pile meets each other once.
     """
-    on, pile_rows = list(on), math.ceil(max_group_rows(left.sparkSession) / 20)
+    on, cell = list(on), [*on, "left_pile", "right_pile"]
+    pile_rows = math.ceil(max_group_rows(left.sparkSession) / PILES_PER_GROUP)
 
     def with_ids(side: DataFrame) -> DataFrame:
         # The ids are saved first, as a retried task would draw other ones.
@@ -47,7 +52,7 @@ def salted_left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Da
         side = side.withColumn(f"{own}_pile", own_pile).withColumn(f"{other}_pile", F.explode(other_piles))
         return spread(side.drop("row_id", "n_left", "n_right"), cell)
 
-    left, right, cell = with_ids(left), with_ids(right), [*on, "left_pile", "right_pile"]
+    left, right = concurrently(left.sparkSession, partial(with_ids, left), partial(with_ids, right))
     grid = piles(left, "n_left").join(piles(right, "n_right"), on, "left")
     left, right = dealt(left.join(grid, on, "left"), "left", "right"), dealt(right.join(grid, on), "right", "left")
     return left_join(left, right, cell).drop("left_pile", "right_pile")

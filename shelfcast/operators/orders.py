@@ -81,7 +81,10 @@ def cardinalities(order_items: DataFrame, sketch_bits: int = 14) -> DataFrame:
     )
 
     def estimate(sketch: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg(sketch)).alias(f"approx_{sketch}")
+        # A sketch that one task built alone estimates from the order of its rows. After a union with itself
+        # only its registers count, so neither row order nor partitioning moves the estimate.
+        merged = F.hll_union_agg(sketch)
+        return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(f"approx_{sketch}")
 
     levels = sketches.groupingSets([keys, ["customer_id"], ["created_at_ym"]], *keys)
     totals = levels.agg(F.sum("n_lines").alias("n_lines"), estimate("orders"), estimate("series"))

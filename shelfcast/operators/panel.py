@@ -25,19 +25,26 @@ def observed_panel(calendar: DataFrame, sales: DataFrame, scope: Scope, cutoff:
     The calendar leads: a day without sales gets nulls, sales without a calendar row are lost, and a repeated
     day gives one row per pair. Such rows are ordered by their values, so input order never matters.
     """
-    usable = F.col("sku").isNotNull() & (F.col(DATE) < cutoff)
-    calendar = clean_calendar(scope.apply(calendar.where(usable)))
-    sales = clean_sales(scope.apply(sales.where(usable)))
-
+    calendar, sales = clean_calendar(_history(calendar, scope, cutoff)), clean_sales(_history(sales, scope, cutoff))
     hashes = find_oversized(_joined_size_bounds(calendar, sales))
     days, sold = SeriesFrame.divide(calendar, hashes), SeriesFrame.divide(sales, hashes)
+    numbered = number_rows(joins.left_join_series(days, sold, SERIES_DAY))
+    return numbered.map(lambda rows: rows.withColumns(calendar_parts(DATE)).select(*PANEL, "row_no"))
+
+
+def panel_series(calendar: DataFrame, scope: Scope, cutoff: datetime.date) -> DataFrame:
+    """The series that the panel has, found from the calendar's keys alone."""
+    return _history(calendar, scope, cutoff).select(SERIES).distinct()
+
+
+def number_rows(panel: SeriesFrame) -> SeriesFrame:
+    """Add ``row_no``, which counts each series' rows by date and, within a day, by their values."""
     order = [DATE, *(F.asc_nulls_last(name) for name in (*PROMOTION, *MEASURES))]
+    return panel.map_ordered(lambda rows, series: series.numbered(rows, order, "row_no", ties=True))
 
-    def finish(rows: DataFrame, series: Groups) -> DataFrame:
-        numbered = series.numbered(rows, order, "row_no", ties=True)
-        return numbered.withColumns(calendar_parts(DATE)).select(*PANEL, "row_no")
 
-    return joins.left_join_series(days, sold, SERIES_DAY).map_ordered(finish)
+def _history(rows: DataFrame, scope: Scope, cutoff: datetime.date) -> DataFrame:
+    return scope.apply(rows.where(F.col("sku").isNotNull() & (F.col(DATE) < cutoff)))
 
 
 def clean_calendar(calendar: DataFrame) -> DataFrame:

@@ -49,7 +49,8 @@ def score(
     """
     on, from_rows = list(on), [name for name in keep if name in rows.regular.columns]
     row = F.struct(*dict.fromkeys([*from_rows, *features]), F.unix_date(DATE).alias("epoch_day"))
-    models = models.withColumns(_formula_terms(features)).hint("merge")
+    terms = _formula_terms(features)
+    models = models.withColumns(terms).hint("merge")
     blocks = rows.regular.groupBy(on).agg(F.collect_list(row).alias("row")).join(models, on)
     if rows.oversized is not None:
         part, part_no = [*on, "part"], F.floor(F.monotonically_increasing_id() / max_group_rows(models.sparkSession))
@@ -59,14 +60,15 @@ def score(
         packed = spread(parts, part).groupBy(part).agg(F.collect_list(row).alias("row"))
         blocks = blocks.unionByName(packed.join(spread(copies, part).hint("merge"), part).drop("part"))
 
-    is_object = F.col("model_type").eqNullSafe(FOREST) | F.isnotnull("payload")
+    is_object = F.col("is_object")
     by_object = _apply_objects(F.when(is_object, F.col("row")), features)
-    by_formula = F.transform("row", lambda row: _formula_value(row, features))
-    predicted = blocks.withColumn("yhat", F.when(is_object, by_object).otherwise(by_formula)).select(
-        *on, *(name for name in keep if name not in from_rows), F.inline(F.arrays_zip("row", "yhat"))
+    by_date = F.when(F.col("is_seasonal"), F.transform("row.epoch_day", _trend_and_seasons)).otherwise(F.array())
+    unpacked = blocks.withColumn("value", F.when(is_object, by_object).otherwise(by_date)).select(
+        *on, *(name for name in keep if name not in from_rows), *terms, F.inline(F.arrays_zip("row", "value"))
     )
-    kept = (f"row.{name}" if name in from_rows else name for name in keep)
-    return predicted.select(*on, *kept, finite("yhat").alias("yhat"))
+    by_formula = _linear_part(features) + F.when(F.col("is_seasonal"), F.col("value")).otherwise(0.0)
+    yhat = finite(F.when(is_object, F.col("value")).otherwise(by_formula))
+    return unpacked.select(*on, *(f"row.{name}" if name in from_rows else name for name in keep), yhat.alias("yhat"))
 
 
 def _formula_terms(features: Sequence[str]) -> dict[str, Column]:
@@ -82,24 +84,30 @@ def _formula_terms(features: Sequence[str]) -> dict[str, Column]:
         total = F.expr(f"aggregate({matching}, 0D, (total, c) -> total + c)")
         return F.when(F.array_contains(inputs, name), F.when(is_linear, total).otherwise(0.0))
 
-    slopes = {f"slope_{name}": slope(name) for name in features}
-    return {"intercept": F.when(inputs_known & is_whole, F.col("intercept")), "is_seasonal": is_seasonal, **slopes}
+    return {
+        "is_object": F.col("model_type").eqNullSafe(FOREST) | F.isnotnull("payload"),
+        "is_seasonal": is_seasonal,
+        "intercept": F.when(inputs_known & is_whole, F.col("intercept")),
+        **{f"slope_{name}": slope(name) for name in features},
+    }
 
 
-def _formula_value(row: Column, features: Sequence[str]) -> Column:
+def _linear_part(features: Sequence[str]) -> Column:
+    """The intercept and each used feature times its slope, which is null if the row lacks one of them."""
+    products = (F.expr(f"nvl2(`slope_{name}`, `slope_{name}` * `row`.`{name}`, 0D)") for name in features)
+    return sum(products, F.col("intercept"))
+
+
+def _trend_and_seasons(epoch_day: Column) -> Column:
     def add_hinge(total: Column, hinge: Column) -> Column:
-        days = row["epoch_day"] - F.unix_date(hinge["start_dt"])
+        days = epoch_day - F.unix_date(hinge["start_dt"])
         return total + hinge["slope"] * F.when(days < 0, 0).otherwise(days)
 
     def add_wave(total: Column, wave: Column) -> Column:
-        angle = F.try_divide(2 * math.pi * row["epoch_day"], wave["period_days"])
+        angle = F.try_divide(2 * math.pi * epoch_day, wave["period_days"])
         return total + wave["sin_coef"] * F.sin(angle) + wave["cos_coef"] * F.cos(angle)
 
-    value = F.col("intercept")
-    for name in features:
-        value += F.when(F.isnull(f"slope_{name}"), 0.0).otherwise(F.col(f"slope_{name}") * row[name])
-    by_date = F.aggregate("hinges", F.lit(0.0), add_hinge) + F.aggregate("waves", F.lit(0.0), add_wave)
-    return value + F.when(F.col("is_seasonal"), by_date).otherwise(0.0)
+    return F.aggregate("hinges", F.lit(0.0), add_hinge) + F.aggregate("waves", F.lit(0.0), add_wave)
 
 
 def _apply_objects(block: Column, features: Sequence[str]) -> Column:

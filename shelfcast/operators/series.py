@@ -17,6 +17,9 @@ from shelfcast.columns import SERIES
 from shelfcast.operators.ordering import Groups, LargeGroups, SmallGroups
 from shelfcast.session import materialize, max_group_rows
 
+# Up to this many oversized series are kept as a list. More of them are saved as a table.
+MAX_LISTED_SERIES = 100
+
 
 def series_hash(keys: Sequence[str] = SERIES) -> Column:
     """Series are measured by this hash. A collision can only send a short series down the splitting path."""
@@ -25,8 +28,12 @@ def series_hash(keys: Sequence[str] = SERIES) -> Column:
 
 def find_oversized(sizes: DataFrame) -> DataFrame | None:
     """The ``series_hash`` values whose ``n_rows`` is too many for one task, or None if there are none."""
-    hashes = sizes.where(F.col("n_rows") > max_group_rows(sizes.sparkSession)).select("series_hash")
-    return None if hashes.isEmpty() else materialize(hashes)
+    spark = sizes.sparkSession
+    hashes = sizes.where(F.col("n_rows") > max_group_rows(spark)).select("series_hash")
+    first = [row.series_hash for row in hashes.take(MAX_LISTED_SERIES + 1)]
+    if len(first) > MAX_LISTED_SERIES:
+        return materialize(hashes)
+    return spark.tvf.explode(F.lit(first).cast("array<bigint>")).toDF("series_hash") if first else None
 
 
 @dataclass(frozen=True)

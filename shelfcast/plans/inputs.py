@@ -34,6 +34,10 @@ def filled_panel(source: Warehouse, only: DataFrame | None = None) -> SeriesFram
     return panel.fill_within_series(observed_panel(source, only))
 
 
+def panel_series(source: Warehouse) -> DataFrame:
+    return panel.panel_series(source.read("promo_calendar"), planned_scope(source), CUTOFF)
+
+
 def planned_tasks(source: Warehouse, model_type: str | None = None) -> DataFrame:
     grid = tasks.task_grid(source.read("experiment_plan"), source.read("series_config"))
     return grid.where(F.col("model_type") == model_type) if model_type else grid

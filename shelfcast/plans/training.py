@@ -110,7 +110,8 @@ def rolling_origin_backtest(
     spark: SparkSession, data_dir: str, first_month: datetime.date = datetime.date(2024, 2, 1), n_months: int = 12
 ) -> DataFrame:
     """Every series' linear errors month by month on a growing history, to see how they move through the year."""
-    runs = forecasting.rolling_origin(inputs.filled_panel(Warehouse(spark, data_dir)), first_month, n_months)
+    source = Warehouse(spark, data_dir)
+    runs = forecasting.rolling_origin(inputs.filled_panel(source), inputs.panel_series(source), first_month, n_months)
     return runs.select(*SERIES, "val_start", "n_train", "n_val", "mse", "mape")
 
 
@@ -122,7 +123,8 @@ def tune_forest_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates and sizes of the trend changes that the seasonal model finds in each series."""
-    return forecasting.trend_changepoints(inputs.filled_panel(Warehouse(spark, data_dir)))
+    source = Warehouse(spark, data_dir)
+    return forecasting.trend_changepoints(inputs.filled_panel(source), inputs.panel_series(source))
 
 
 def forecast_upcoming_days(spark: SparkSession, data_dir: str) -> DataFrame:

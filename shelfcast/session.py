@@ -18,6 +18,10 @@ RUNTIME_DEFAULTS = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # A join on a store or SKU that holds much of the data is split even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows leave the panel's windows in series order, so packing them by series needs no further sort.
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
+    # With a class loader for each session, every stream and batch would compile its expressions afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Daily tables compress to about a byte per row, so the usual 4 MB floor on a split idles most cores.
     "spark.sql.files.openCostInBytes": "64k",
     # No stream drops late rows, so state only grows, and has to be able to leave the heap.
