@@ -1,73 +1,75 @@
-"""The command line: ``python -m shelfcast JOB ...``."""
+"""The command line: ``python -m shelfcast JOB ...``. Each job is a function below, with the options it takes."""
 
 import argparse
 import datetime
 import logging
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import FEATURES, FOREST, KNOWN_AHEAD
-from shelfcast.jobs import backtest, configure, cycle, extract, forecast, ingest, prepare, promote, publish, score
+from shelfcast.jobs import backtest, configure, cycle, extract, forecast, ingest, prepare, promote, publish, score, tune
 from shelfcast.models.catalog import ModelCatalog
 from shelfcast.operators.corrections import accepted_rows
+from shelfcast.operators.runs import METRICS
+from shelfcast.operators.scope import Scope
 from shelfcast.operators.series import SeriesFrame
-from shelfcast.session import build_session
+from shelfcast.operators.tasks import folds_of, task_grid
+from shelfcast.session import build_session, materialize, short_lived_stages
 from shelfcast.sources import config_files
 from shelfcast.sources.schemas import TABLES
 from shelfcast.sources.snapshots import PanelArchive
-from shelfcast.sources.warehouse import Warehouse
+from shelfcast.sources.warehouse import Database, Source, Warehouse
+from shelfcast.streaming import orders, sales, tracking
+from shelfcast.streaming.batches import watch
+
+DATABASE_PREFIX = "database:"
 
 OPTIONS = {
-    "source": {"required": True, "help": "folder of the source tables"},
+    "source": {"required": True, "help": f"folder of the source tables, or {DATABASE_PREFIX}NAME in the catalog"},
+    "data": {"required": True, "help": "folder of the tables to read"},
     "work": {"required": True, "help": "folder of the tables that the jobs write"},
     "target": {"required": True, "help": "folder to write to"},
+    "save-to": {"help": "new folder for the whole result as Parquet (default: show its first rows)"},
+    "landing": {"required": True, "help": "folder in which new Parquet files arrive"},
+    "csv": {"required": True, "help": "CSV file with a header, or a folder of them"},
     "plan": {"help": "JSON, JSON Lines or YAML file (default: the source's experiment_plan)"},
     "config": {"help": "JSON, JSON Lines or YAML file (default: series_config in --work, else in --source)"},
-    "experiment": {"required": True},
+    "experiment": {"required": True, "help": "name under which the runs are logged"},
     "cutoff": {"required": True, "type": datetime.date.fromisoformat, "help": "first day left out of the panel"},
     "since": {"required": True, "type": datetime.date.fromisoformat, "help": "first day to count"},
-    "model-types": {"nargs": "+", "default": [FOREST]},
+    "interval": {"help": "how often to look for files, such as '10 minutes' (default: take what is there and end)"},
+    "model-types": {"nargs": "+", "default": [FOREST], "help": "the model types of newly configured series"},
     "catalog": {"type": pkgutil.resolve_name, "help": "your own ModelCatalog, as module:name"},
-    "fill": {"choices": ["series", "table"], "default": "series"},
+    "alias": {"nargs": 2, "action": "append", "metavar": ("NAME", "TYPE"), "help": "a second name for a model type"},
+    "metric": {"choices": sorted(METRICS), "default": "mape", "help": "the error by which runs are compared"},
+    "fill": {"choices": ["series", "table"], "default": "series", "help": "along what gaps are filled"},
     "keep-edits": {"action": "store_true", "help": "add new items to the present configuration"},
     "archive": {"action": "store_true", "help": "also keep the panel as a version"},
     "resume": {"action": "store_true", "help": "skip every task that has a finished run"},
     "finished-only": {"action": "store_true", "help": "ignore failed and unfinished runs"},
     "strict": {"action": "store_true", "help": "stop on malformed text"},
     "name": {"required": True, "choices": sorted(extract.EXTRACTS)},
+    "query": {"required": True, "help": "a query of shelfcast.plans, such as exploration.sales_gap_spells"},
     "table": {"required": True, "choices": sorted(TABLES), "metavar": "TABLE"},
     "customers": {"required": True, "nargs": "+"},
     "stores": {"required": True, "nargs": "+"},
 }
 
-JOBS = {
-    "extract": "source name customers stores target",
-    "count-orders": "source plan since work",
-    "correct-sales": "source work strict",
-    "configure": "source plan work model-types config keep-edits",
-    "prepare": "source plan cutoff work fill archive",
-    "backtest": "source plan config experiment work catalog resume",
-    "promote": "experiment work finished-only",
-    "publish": "work target",
-    "score": "work",
-    "forecast": "source plan config cutoff work catalog",
-    "cycle": "source plan experiment cutoff work model-types catalog",
-    "compact": "work table",
-}
-
 
 @dataclass(frozen=True)
-class Commands:
-    """One method for each job, which hands it its arguments."""
+class Call:
+    """The arguments of one call, and the tables and settings that they name."""
 
     spark: SparkSession
     args: argparse.Namespace
 
     @property
-    def source(self) -> Warehouse:
+    def source(self) -> Source:
+        if self.args.source.startswith(DATABASE_PREFIX):
+            return Database(self.spark, self.args.source.removeprefix(DATABASE_PREFIX))
         return Warehouse(self.spark, self.args.source)
 
     @property
@@ -87,80 +89,205 @@ class Commands:
         return (self.work if self.work.table("series_config").exists() else self.source).read("series_config")
 
     def catalog(self, features: Sequence[str] = FEATURES) -> ModelCatalog:
-        return self.args.catalog or ModelCatalog.standard(features)
-
-    def extract(self) -> None:
-        """save a source query's result for some customers and stores"""
-        arguments = {"customers": self.args.customers, "stores": self.args.stores}
-        extract.save_extract(self.source, self.args.name, arguments, self.args.target)
-
-    def count_orders(self) -> None:
-        """count order lines per day and SKU"""
-        self.work.table("order_counts").replace(extract.count_orders(self.source, self.plan, self.args.since).counts)
-
-    def correct_sales(self) -> None:
-        """validate the sales extract and merge it into a copy of the daily sales"""
-        parsed = ingest.sort_out_extract(self.source.read("sales_extract"), self.work, self.args.strict)
-        ingest.upsert_sales(accepted_rows(parsed), self.work.copy_from(self.source, "daily_sales"))
-
-    def configure(self) -> None:
-        """write the series configuration from the item master"""
-        if self.args.keep_edits:
-            configure.refresh_config(self.source, self.plan, self.config, self.work, self.args.model_types)
-        else:
-            configure.configure_series(self.source, self.plan, self.work, self.args.model_types)
-
-    def prepare(self) -> None:
-        """write the training panel"""
-        prepare.prepare_panel(self.source, self.plan, self.args.cutoff, self.work, self.args.fill)
-        if self.args.archive:
-            PanelArchive(self.work).commit(self.work.table("panel"))
-
-    def backtest(self) -> None:
-        """fit, score and log every planned task on the saved panel"""
-        run = backtest.resume_backtest if self.args.resume else backtest.run_backtest
-        run(self.args.experiment, self.plan, self.config, self.work, self.catalog()).groupBy("status").count().show()
-
-    def promote(self) -> None:
-        """register an experiment's first and improved models"""
-        report = promote.promote_experiment(self.args.experiment, self.work, self.args.finished_only)
-        report.groupBy("status").count().show(truncate=False)
-
-    def publish(self) -> None:
-        """copy the current models to another folder"""
-        publish.publish_current_models(self.work, Warehouse(self.spark, self.args.target))
-
-    def score(self) -> None:
-        """apply the current models to the saved panel"""
-        panel, registry, store = (self.work.read(name) for name in ("panel", "model_registry", "model_store"))
-        score.score_with_registry(SeriesFrame.measure(panel), registry, store, self.work.table("predictions"))
-
-    def forecast(self) -> None:
-        """forecast the days from the cutoff on with each series' best model type"""
-        catalog = self.catalog(KNOWN_AHEAD)
-        forecast.forecast_best_ahead(self.source, self.plan, self.config, self.args.cutoff, self.work, catalog)
-
-    def cycle(self) -> None:
-        """configure, prepare, backtest, promote, publish and score"""
-        experiment, cutoff, model_types = self.args.experiment, self.args.cutoff, self.args.model_types
-        cycle.run_cycle(self.source, self.plan, experiment, cutoff, self.work, model_types, self.catalog()).show()
-
-    def compact(self) -> None:
-        """fold a written table's commits into one"""
-        self.work.table(self.args.table).compact()
+        catalog = self.args.catalog or ModelCatalog.standard(features)
+        for alias, model_type in self.args.alias or ():
+            catalog = catalog.with_alias(alias, model_type)
+        return catalog
+
+    def arriving(self, table: str) -> DataFrame:
+        return watch(self.spark, self.args.landing, table)
+
+
+Job = Callable[[Call], None]
+JOBS: dict[str, tuple[Job, list[str]]] = {}
+
+
+def job(name: str, options: str) -> Callable[[Job], Job]:
+    """Offer a function on the command line. Its docstring is its help."""
+
+    def register(function: Job) -> Job:
+        JOBS[name] = function, options.split()
+        return function
+
+    return register
+
+
+@job("cycle", "source plan experiment cutoff work model-types catalog alias")
+def _cycle(call: Call) -> None:
+    """Configure, prepare, backtest, promote, publish and score."""
+    experiment, cutoff, model_types = call.args.experiment, call.args.cutoff, call.args.model_types
+    cycle.run_cycle(call.source, call.plan, experiment, cutoff, call.work, model_types, call.catalog()).show()
+
+
+@job("configure", "source plan work model-types config keep-edits")
+def _configure(call: Call) -> None:
+    """Write the series configuration from the item master."""
+    if call.args.keep_edits:
+        configure.refresh_config(call.source, call.plan, call.config, call.work, call.args.model_types)
+    else:
+        configure.configure_series(call.source, call.plan, call.work, call.args.model_types)
+
+
+@job("prepare", "source plan cutoff work fill archive")
+def _prepare(call: Call) -> None:
+    """Write the training panel."""
+    prepare.prepare_panel(call.source, call.plan, call.args.cutoff, call.work, call.args.fill)
+    if call.args.archive:
+        PanelArchive(call.work).commit(call.work.table("panel"))
+
+
+@job("import-panel", "csv work archive")
+def _import_panel(call: Call) -> None:
+    """Take a CSV export as the training panel."""
+    prepare.import_panel(call.args.csv, call.work)
+    if call.args.archive:
+        PanelArchive(call.work).commit(call.work.table("panel"))
+
+
+@job("backtest", "source plan config experiment work catalog alias resume")
+def _backtest(call: Call) -> None:
+    """Fit, score and log every planned task on the saved panel."""
+    run = backtest.resume_backtest if call.args.resume else backtest.run_backtest
+    run(call.args.experiment, call.plan, call.config, call.work, call.catalog()).groupBy("status").count().show()
+
+
+@job("tune", "source plan config experiment work")
+def _tune(call: Call) -> None:
+    """Search each planned series' forest settings on the saved panel."""
+    folds = materialize(folds_of(task_grid(call.plan, call.config), FOREST))
+    tune.tune_forests(call.args.experiment, folds, call.work).where("is_best").groupBy(tune.SHAPE).count().show()
+
+
+@job("promote", "experiment work finished-only metric")
+def _promote(call: Call) -> None:
+    """Register an experiment's first and improved models."""
+    report = promote.promote_experiment(call.args.experiment, call.work, call.args.finished_only, call.args.metric)
+    report.groupBy("status").count().show(truncate=False)
+
+
+@job("publish", "work target")
+def _publish(call: Call) -> None:
+    """Copy the current models to another folder."""
+    publish.publish_current_models(call.work, Warehouse(call.spark, call.args.target))
+
+
+@job("score", "work")
+def _score(call: Call) -> None:
+    """Apply the current models to the saved panel."""
+    panel, registry, store = (call.work.read(name) for name in ("panel", "model_registry", "model_store"))
+    score.score_with_registry(SeriesFrame.measure(panel), registry, store, call.work.table("predictions"))
+
+
+@job("forecast", "source plan config cutoff work catalog alias")
+def _forecast(call: Call) -> None:
+    """Forecast the days from the cutoff on with each series' best model type."""
+    catalog = call.catalog(KNOWN_AHEAD)
+    forecast.forecast_best_ahead(call.source, call.plan, call.config, call.args.cutoff, call.work, catalog)
+
+
+@job("extract", "source name customers stores target")
+def _extract(call: Call) -> None:
+    """Save a source query's result for some customers and stores."""
+    arguments = {"customers": call.args.customers, "stores": call.args.stores}
+    extract.save_extract(call.source, call.args.name, arguments, call.args.target)
+
+
+@job("count-orders", "source plan since work")
+def _count_orders(call: Call) -> None:
+    """Count order lines per day and SKU."""
+    call.work.table("order_counts").replace(extract.count_orders(call.source, call.plan, call.args.since).counts)
+
+
+@job("correct-sales", "source work strict")
+def _correct_sales(call: Call) -> None:
+    """Validate the sales extract and merge it into a copy of the daily sales."""
+    parsed = ingest.sort_out_extract(call.source.read("sales_extract"), call.work, call.args.strict)
+    ingest.upsert_sales(accepted_rows(parsed), call.work.copy_from(call.source, "daily_sales"))
+
+
+@job("refresh", "source plan work")
+def _refresh(call: Call) -> None:
+    """Prepare again the series whose sales correct-sales has changed."""
+    prepare.refresh_panel(call.source, call.plan, call.work.read("accepted_sales"), call.work)
+
+
+@job("report", "query data save-to")
+def _report(call: Call) -> None:
+    """Run a ready-made query."""
+    result = pkgutil.resolve_name(f"shelfcast.plans.{call.args.query}")(call.spark, call.args.data)
+    if call.args.save_to:
+        result.write.parquet(call.args.save_to)
+    else:
+        result.show(truncate=40)
+
+
+@job("compact", "work table")
+def _compact(call: Call) -> None:
+    """Fold a written table's commits into one."""
+    call.work.table(call.args.table).compact()
+
+
+@job("stream-orders", "landing source plan since work interval")
+def _stream_orders(call: Call) -> None:
+    """Keep the order counts up to date as order lines arrive."""
+    lines, scope = call.arriving("order_items"), Scope.of_plan(call.plan)
+    orders.count_order_lines(lines, scope, call.args.since, call.work, call.args.interval).awaitTermination()
+
+
+@job("stream-new-series", "landing source plan config work interval")
+def _stream_new_series(call: Call) -> None:
+    """Configure new products as their order lines arrive."""
+    lines, scope = call.arriving("order_items"), Scope.of_plan(call.plan)
+    orders.configure_new_series(lines, call.config, scope, call.work, call.args.interval).awaitTermination()
+
+
+@job("stream-corrections", "landing source work interval")
+def _stream_corrections(call: Call) -> None:
+    """Merge sales corrections into a copy of the daily sales as they arrive."""
+    work = call.work.copy_from(call.source, "daily_sales")
+    sales.merge_corrections(call.arriving("sales_extract"), work, call.args.interval).awaitTermination()
+
+
+@job("stream-panel", "landing source plan cutoff work interval")
+def _stream_panel(call: Call) -> None:
+    """Keep the training panel up to date as daily sales arrive."""
+    sold, calendar, scope = call.arriving("daily_sales"), call.source.read("promo_calendar"), Scope.of_plan(call.plan)
+    sales.maintain_panel(sold, calendar, scope, call.args.cutoff, call.work, call.args.interval).awaitTermination()
+
+
+@job("stream-errors", "landing source cutoff work interval")
+def _stream_errors(call: Call) -> None:
+    """Score daily sales with the current models as they arrive."""
+    sold, calendar = call.arriving("daily_sales"), call.source.read("promo_calendar")
+    models = score.current_stored_models(call.work.read("model_registry"), call.work.read("model_store"))
+    sales.track_errors(sold, calendar, models, call.args.cutoff, call.work, call.args.interval).awaitTermination()
+
+
+@job("stream-challengers", "landing work interval")
+def _stream_challengers(call: Call) -> None:
+    """Keep each series' challenger up to date as logged runs arrive."""
+    tracking.track_challengers(call.arriving("run_log"), call.work, call.args.interval).awaitTermination()
+
+
+@job("stream-publish", "landing work target interval")
+def _stream_publish(call: Call) -> None:
+    """Copy models to another folder as their registered versions arrive."""
+    versions, target = call.arriving("model_registry"), Warehouse(call.spark, call.args.target)
+    tracking.publish_versions(versions, call.work, target, call.args.interval).awaitTermination()
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="shelfcast", description="Retail demand forecasting on Apache Spark")
-    jobs = parser.add_subparsers(required=True, metavar="JOB")
-    for job, options in JOBS.items():
-        command = getattr(Commands, job.replace("-", "_"))
-        job_parser = jobs.add_parser(job, help=command.__doc__, description=command.__doc__)
-        job_parser.set_defaults(command=command)
-        for option in options.split():
+    job_parsers = parser.add_subparsers(required=True, metavar="JOB")
+    for name, (function, options) in JOBS.items():
+        job_parser = job_parsers.add_parser(name, help=function.__doc__, description=function.__doc__)
+        job_parser.set_defaults(job=function)
+        for option in options:
             job_parser.add_argument(f"--{option}", **OPTIONS[option])
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
-    args.command(Commands(build_session(), args))
+    spark = build_session()
+    with short_lived_stages(spark):
+        args.job(Call(spark, args))

@@ -8,11 +8,11 @@ from shelfcast.columns import FOREST
 from shelfcast.operators.scope import Scope
 from shelfcast.operators.tasks import generate_config, merge_config
 from shelfcast.session import materialize
-from shelfcast.sources.warehouse import Warehouse
+from shelfcast.sources.warehouse import Source, Warehouse
 
 
 def configure_series(
-    source: Warehouse, plan: DataFrame, output: Warehouse, model_types: Sequence[str] = (FOREST,)
+    source: Source, plan: DataFrame, output: Warehouse, model_types: Sequence[str] = (FOREST,)
 ) -> DataFrame:
     """Replace ``series_config`` by one JSON record for each item of the planned stores, and return it."""
     config = output.table("series_config")
@@ -21,7 +21,7 @@ def configure_series(
 
 
 def refresh_config(
-    source: Warehouse, plan: DataFrame, edited: DataFrame, output: Warehouse, model_types: Sequence[str] = (FOREST,)
+    source: Source, plan: DataFrame, edited: DataFrame, output: Warehouse, model_types: Sequence[str] = (FOREST,)
 ) -> DataFrame:
     """Replace ``series_config`` by ``edited`` with the new items added, and return what became of each series."""
     generated = generate_config(source.read("store_items"), Scope.of_plan(plan), model_types)

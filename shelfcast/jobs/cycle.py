@@ -20,13 +20,13 @@ from shelfcast.models.catalog import ModelCatalog
 from shelfcast.operators.registry import current_versions, tagged_versions
 from shelfcast.operators.runs import FINISHED
 from shelfcast.operators.series import SeriesFrame
-from shelfcast.sources.warehouse import Warehouse
+from shelfcast.sources.warehouse import Source, Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def run_cycle(
-    source: Warehouse,
+    source: Source,
     plan: DataFrame,
     experiment: str,
     cutoff: datetime.date,

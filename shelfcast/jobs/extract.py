@@ -14,7 +14,7 @@ from shelfcast.operators.scope import Ids, Scope
 from shelfcast.operators.tasks import distinct_items
 from shelfcast.session import materialize
 from shelfcast.sources.schemas import TABLES
-from shelfcast.sources.warehouse import Warehouse
+from shelfcast.sources.warehouse import Source
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ Extract = Callable[..., DataFrame]
 def table_extract(table: str) -> Extract:
     """An extract of the rows in scope, as they are."""
 
-    def extract(source: Warehouse, customers: Ids, stores: Ids) -> DataFrame:
+    def extract(source: Source, customers: Ids, stores: Ids) -> DataFrame:
         return Scope(customers, stores).apply(source.read(table).select(TABLES[table].required))
 
     return extract
@@ -38,17 +38,17 @@ def sql_extract(table: str, statement: str) -> Extract:
     Arguments are bound as values and never become part of the statement's text.
     """
 
-    def extract(source: Warehouse, customers: Ids, stores: Ids, **values: object) -> DataFrame:
+    def extract(source: Source, customers: Ids, stores: Ids, **values: object) -> DataFrame:
         return source.spark.sql(statement, args=values, rows=table_extract(table)(source, customers, stores))
 
     return extract
 
 
-def _items(source: Warehouse, customers: Ids, stores: Ids) -> DataFrame:
+def _items(source: Source, customers: Ids, stores: Ids) -> DataFrame:
     return distinct_items(source.read("store_items"), Scope(customers, stores))
 
 
-def _orders(source: Warehouse, customers: Ids, stores: Ids, since: datetime.date = ORDERS_SINCE) -> DataFrame:
+def _orders(source: Source, customers: Ids, stores: Ids, since: datetime.date = ORDERS_SINCE) -> DataFrame:
     return orders.daily_counts(source.read("order_items"), Scope(customers, stores), since)
 
 
@@ -62,7 +62,7 @@ EXTRACTS: Mapping[str, Extract] = {
 
 
 def run_extract(
-    source: Warehouse, name: str, arguments: Mapping[str, object], extracts: Mapping[str, Extract] = EXTRACTS
+    source: Source, name: str, arguments: Mapping[str, object], extracts: Mapping[str, Extract] = EXTRACTS
 ) -> DataFrame:
     """The result of the named query. Every query takes ``customers`` and ``stores``."""
     if name not in extracts:
@@ -75,7 +75,7 @@ def run_extract(
 
 
 def save_extract(
-    source: Warehouse,
+    source: Source,
     name: str,
     arguments: Mapping[str, object],
     folder: str,
@@ -93,7 +93,7 @@ class OrderCounts:
     n_unusable_times: int
 
 
-def count_orders(source: Warehouse, plan: DataFrame, since: datetime.date) -> OrderCounts:
+def count_orders(source: Source, plan: DataFrame, since: datetime.date) -> OrderCounts:
     """Count the planned stores' order lines per day and SKU, and report those lost to an unreadable time."""
     lines = orders.lines_of_months_since(source.read("order_items"), Scope.of_plan(plan), since)
     counts = materialize(orders.count_lines(lines))

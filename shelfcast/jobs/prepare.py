@@ -8,12 +8,17 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import DATE, DEFAULT_PREPARATION, PANEL, SERIES
+from shelfcast.columns import DATE, DEFAULT_PREPARATION, MEASURES, PANEL, SERIES, SERIES_DAY
+from shelfcast.functions.numbers import finite_columns
 from shelfcast.operators import panel as panels
 from shelfcast.operators.corrections import apply_corrections
 from shelfcast.operators.scope import Scope
+from shelfcast.operators.series import SeriesFrame
 from shelfcast.session import materialize
-from shelfcast.sources.warehouse import Warehouse
+from shelfcast.sources.conform import conform
+from shelfcast.sources.formats import CSV
+from shelfcast.sources.schemas import TABLES
+from shelfcast.sources.warehouse import Source, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +39,7 @@ def preparation_settings(cutoff: datetime.date, fill: Fill = "series") -> dict[s
 
 
 def save_panel(
-    source: Warehouse, plan: DataFrame, cutoff: datetime.date, output: Warehouse, fill: Fill = "series"
+    source: Source, plan: DataFrame, cutoff: datetime.date, output: Warehouse, fill: Fill = "series"
 ) -> DataFrame:
     """Replace ``panel`` by the planned stores' days before ``cutoff``, and return the saved rows."""
     if fill not in ("series", "table"):
@@ -52,8 +57,22 @@ def export_panel(panel: DataFrame, output: Warehouse) -> str:
     return export.folder(export.replace(panels.in_date_order(panel)))
 
 
+def import_panel(location: str, output: Warehouse) -> DataFrame:
+    """Replace ``panel`` by one that was prepared elsewhere, from a CSV file or a folder of them.
+
+    Columns are found by their headers. Gaps stay as they are, and rows without a series or a date are refused.
+    """
+    rows = conform(CSV.load(output.spark, location), TABLES["panel_csv"], location)
+    rows = materialize(rows.withColumns(finite_columns(["discount_rate", *MEASURES])))
+    if unplaced := rows.where(F.greatest(*map(F.isnull, SERIES_DAY))).first():
+        raise ValueError(f"{location} has a row without a series or a date: {unplaced.asDict()}")
+    numbered = panels.number_rows(SeriesFrame.measure(rows)).rows
+    output.table("panel").replace(numbered, {"name": "imported", "location": location})
+    return output.read("panel")
+
+
 def prepare_panel(
-    source: Warehouse, plan: DataFrame, cutoff: datetime.date, output: Warehouse, fill: Fill = "series"
+    source: Source, plan: DataFrame, cutoff: datetime.date, output: Warehouse, fill: Fill = "series"
 ) -> PreparedPanel:
     """Save the panel as Parquet for the later jobs and as CSV for other tools, and report its shape."""
     panel = save_panel(source, plan, cutoff, output, fill)
@@ -72,7 +91,7 @@ def prepare_again(series: DataFrame, calendar: DataFrame, sales: DataFrame, scop
     panel.merge(panels.build_panel(calendar, sales, scope.narrowed_to(series), cutoff).rows)
 
 
-def refresh_panel(source: Warehouse, plan: DataFrame, corrections: DataFrame, work: Warehouse) -> DataFrame:
+def refresh_panel(source: Source, plan: DataFrame, corrections: DataFrame, work: Warehouse) -> DataFrame:
     """Apply accepted sales corrections to the saved panel, and return the series that they concern.
 
     ``corrections`` must hold all that ``daily_sales`` in ``source`` does not have yet.

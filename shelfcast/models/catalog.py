@@ -35,6 +35,12 @@ class ModelCatalog:
     def with_named(self, model_type: str, estimator: Estimator) -> Self:
         return dataclasses.replace(self, named={**self.named, model_type: estimator})
 
+    def with_alias(self, alias: str, model_type: str) -> Self:
+        """Accept a second name for a model type, so that configurations which use it need no editing."""
+        if model_type not in self.named:
+            raise ValueError(f"Unknown model type {model_type!r}; use one of {sorted(self.named)}")
+        return self.with_named(alias, self.named[model_type])
+
     def with_own(self, series: tuple[str, str, str], estimator: Estimator) -> Self:
         return dataclasses.replace(self, own={**self.own, series: estimator})
 

@@ -96,7 +96,7 @@ def fit_tasks(
     history = materialize(rows.oversized.join(tasks, keys, "left_semi"))
     condensed = fit(_condense(history, keys, features), numbered.oversized, keep_models=True)
     models = _with_exact_linear_fits(_models_of(condensed, catalog), history, keys, features)
-    scored = _score_in_parts(history, models, keys, features)
+    scored = materialize(_score_in_parts(history, models, keys, features))
     lines = condensed.select(*tasks.columns, *_SUMMARY).join(scored, [*keys, *WINDOW, "model_type"], "left")
     return Fits(catalog, tasks.columns, regular, models, lines)
 

@@ -5,8 +5,10 @@ A window sends a whole group to one task. ``SmallGroups`` does just that, for gr
 blocks, works inside the blocks, and links them through one summary row per block.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,20 +17,38 @@ from shelfcast.session import materialize, max_group_rows, spread
 
 
 @dataclass(frozen=True)
-class SmallGroups:
+class Groups(ABC):
+    """The groups of rows that are equal in ``keys``, which must not be null."""
+
     keys: Sequence[str]
 
+    def split_by(self, *more_keys: str) -> Self:
+        return replace(self, keys=[*self.keys, *more_keys])
+
+    @abstractmethod
     def numbered(self, rows: DataFrame, order: Sequence[Column | str], name: str, ties: bool) -> DataFrame:
         """Add each row's position in its group, from 1. ``ties`` says if rows can be equal in ``order``."""
+
+    @abstractmethod
+    def sized(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of rows in each row's group."""
+
+    @abstractmethod
+    def with_neighbours(self, rows: DataFrame, position: str, marks: Mapping[str, Column]) -> DataFrame:
+        """Add ``NAME_before`` and ``NAME_after``: the nearest non-null mark on either side of each row."""
+
+
+class SmallGroups(Groups):
+    """Plain windows, for groups that are known to fit into one task."""
+
+    def numbered(self, rows: DataFrame, order: Sequence[Column | str], name: str, ties: bool) -> DataFrame:
         window = Window.partitionBy(*self.keys).orderBy(*order)
         return rows.withColumn(name, F.row_number().over(window).cast("long"))
 
     def sized(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the number of rows in each row's group."""
         return rows.withColumn(name, F.count("*").over(Window.partitionBy(*self.keys)))
 
     def with_neighbours(self, rows: DataFrame, position: str, marks: Mapping[str, Column]) -> DataFrame:
-        """Add ``NAME_before`` and ``NAME_after``: the nearest non-null mark on either side of each row."""
         window = Window.partitionBy(*self.keys).orderBy(position)
         # `lead` takes one pass over the group, whereas a frame that ends at the group's end is quadratic.
         nearest = {
@@ -40,11 +60,8 @@ class SmallGroups:
         return rows.withColumns(marked).withColumns(nearest).drop(*marked)
 
 
-@dataclass(frozen=True)
-class LargeGroups:
-    """The methods of ``SmallGroups`` without a limit on the size of a group. Keys must not be null."""
-
-    keys: Sequence[str]
+class LargeGroups(Groups):
+    """Linked blocks, for groups of any size."""
 
     def numbered(self, rows: DataFrame, order: Sequence[Column | str], name: str, ties: bool) -> DataFrame:
         columns, sort_keys = rows.columns, [*self.keys, *order]
@@ -107,9 +124,6 @@ class LargeGroups:
         return blocks.withColumns(near).join(spans, span).select(*self.keys, "block", *nearest)
 
 
-Groups = SmallGroups | LargeGroups
-
-
 def _adjacent_marks(keys: Sequence[str], position: str, names: list[str]) -> dict[str, Column]:
     window = Window.partitionBy(*keys).orderBy(position)
     return {

@@ -37,7 +37,7 @@ def zero_sales_rows(panel: SeriesFrame) -> DataFrame:
         # The rows of one spell all have the same number of other rows before them.
         zeros = series.numbered(zeros, ["row_no"], "zero_no", ties=False)
         zeros = zeros.withColumn("spell", F.col("row_no") - F.col("zero_no"))
-        return type(series)([*SERIES, "spell"]).sized(zeros, "spell_rows").drop("zero_no", "spell")
+        return series.split_by("spell").sized(zeros, "spell_rows").drop("zero_no", "spell")
 
     return panel.map_ordered(spells).rows
 

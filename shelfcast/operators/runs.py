@@ -15,17 +15,25 @@ from shelfcast.sources.schemas import RUN_DATES, RUN_TEXTS
 FINISHED = "FINISHED"
 FAILED = "FAILED"
 
+# Each validation error with its place in the run log.
+METRICS = {"mape": "metrics.mape", "mse": "mse"}
+
 # Runs compete on the validation days they saw, whatever window was planned.
 OBSERVED_FOLD = ["experiment", *SERIES, *TEST_PERIOD]
 
 
-def logged_error() -> Column:
+def logged_error(metric: str = "mape") -> Column:
     """A run's validation error, null if it is missing or NaN."""
-    return not_nan("metrics.mape")
+    if metric not in METRICS:
+        raise ValueError(f"Unknown metric {metric!r}; use one of {sorted(METRICS)}")
+    return not_nan(METRICS[metric])
+
 
+def flatten_runs(run_log: DataFrame, metric: str = "mape") -> DataFrame:
+    """One typed column for each parameter and metric, with the model's name and address.
 
-def flatten_runs(run_log: DataFrame) -> DataFrame:
-    """One typed column for each parameter and metric, with the model's name and address."""
+    All rankings go by the column ``mape``. To rank by another error, name it as ``metric`` to put it there.
+    """
     flat = run_log.select(
         "run_id",
         "experiment",
@@ -33,7 +41,7 @@ def flatten_runs(run_log: DataFrame) -> DataFrame:
         "start_time",
         *(f"params.{name}" for name in RUN_TEXTS),
         *(iso_date(F.col(f"params.{name}")).alias(name) for name in RUN_DATES),
-        logged_error().alias("mape"),
+        logged_error(metric).alias("mape"),
     )
     return flat.withColumns({"model_name": model_name(), "model_uri": model_uri()})
 

@@ -52,6 +52,15 @@ def _takes_all_skus() -> Column:
     return F.col("all_skus").eqNullSafe(True)
 
 
+def selected_series(plan: DataFrame, config: DataFrame) -> DataFrame:
+    """The configuration of each series that the plan selects, whether or not it gives the series a window."""
+    series = config.select(SERIES).dropna().distinct()
+    whole_stores = plan.where(_takes_all_skus()).select(STORE).distinct()
+    listed = plan.select(*STORE, F.explode("sku_list").alias("sku"))
+    wanted = series.join(whole_stores, STORE, "left_semi").union(listed).distinct()
+    return pooled_config(config).join(wanted, SERIES, "left_semi")
+
+
 def task_grid(plan: DataFrame, config: DataFrame) -> DataFrame:
     """Every distinct series, validation window and model type that the plan selects.
 
@@ -67,8 +76,10 @@ def task_grid(plan: DataFrame, config: DataFrame) -> DataFrame:
     return tasks.select(TASK).repartition(*SERIES).distinct()
 
 
-def folds_of(tasks: DataFrame) -> DataFrame:
-    return tasks.select(FOLD).distinct()
+def folds_of(tasks: DataFrame, model_type: str | None = None) -> DataFrame:
+    """The folds that have a task, or one of the given model type."""
+    chosen = tasks.where(F.col("model_type") == model_type) if model_type else tasks
+    return chosen.select(FOLD).distinct()
 
 
 def audit_plan(plan: DataFrame, config: DataFrame) -> DataFrame:

@@ -26,6 +26,12 @@ def merge_series_config(spark: SparkSession, data_dir: str) -> DataFrame:
     return configure.refresh_config(source, plan, edited, Warehouse.scratch(spark, "config"))
 
 
+def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The configured series that the plan selects, with their model types and preparation."""
+    source = Warehouse(spark, data_dir)
+    return tasks.selected_series(source.read("experiment_plan"), source.read("series_config"))
+
+
 def task_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series, validation window and model type that an experiment would fit."""
     return inputs.planned_tasks(Warehouse(spark, data_dir))

@@ -8,12 +8,19 @@ SELECT DISTINCT customer_id, store_id, ssku AS sku,
 FROM store_items WHERE ssku IS NOT NULL AND {IN_PLAN}
 """
 
+_POOLED_CONFIG = f"""
+SELECT {K}, list_sort(list_distinct(flatten(list(coalesce(model_type, []))))) AS model_type,
+       coalesce(min(dat_preprocessing), 'pre_processing.py') AS dat_preprocessing
+FROM series_config WHERE {HAS_KEYS} GROUP BY {K}
+"""
+
+SELECT_SERIES = f"""
+SELECT DISTINCT config.* FROM ({_POOLED_CONFIG}) config JOIN experiment_plan USING (customer_id, store_id)
+WHERE all_skus OR list_contains(sku_list, sku)
+"""
+
 MERGE_SERIES_CONFIG = f"""
-WITH fresh AS ({GENERATE_SERIES_CONFIG}),
-edited AS (
-    SELECT {K}, list_sort(list_distinct(flatten(list(coalesce(model_type, []))))) AS model_type,
-           coalesce(min(dat_preprocessing), 'pre_processing.py') AS dat_preprocessing
-    FROM series_config WHERE {HAS_KEYS} GROUP BY {K})
+WITH fresh AS ({GENERATE_SERIES_CONFIG}), edited AS ({_POOLED_CONFIG})
 SELECT edited.*, 'kept' AS change_kind FROM edited SEMI JOIN fresh USING ({K})
 UNION ALL SELECT edited.*, 'unlisted' FROM edited ANTI JOIN fresh USING ({K})
 UNION ALL SELECT fresh.*, 'added' FROM fresh ANTI JOIN edited USING ({K})

@@ -44,7 +44,7 @@ def planned_tasks(source: Warehouse, model_type: str | None = None) -> DataFrame
 
 
 def planned_folds(source: Warehouse, model_type: str | None = None) -> DataFrame:
-    return materialize(tasks.folds_of(planned_tasks(source, model_type)))
+    return materialize(tasks.folds_of(planned_tasks(source), model_type))
 
 
 def logged_runs(source: Warehouse) -> DataFrame:

@@ -2,18 +2,20 @@
 
 import datetime
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import DATE, FEATURES, FOLD, LABEL, SERIES, SERIES_DAY
+from shelfcast.columns import DATE, FEATURES, FOLD, LABEL, PANEL, SERIES, SERIES_DAY
 from shelfcast.jobs import prepare
 from shelfcast.operators import splits
+from shelfcast.operators.fingerprint import fingerprint
 from shelfcast.operators.joins import left_join
 from shelfcast.operators.panel import with_prices
 from shelfcast.plans import inputs
 from shelfcast.plans.inputs import CUTOFF
-from shelfcast.session import materialize
+from shelfcast.session import concurrently, materialize
 from shelfcast.sources.snapshots import PanelArchive
 from shelfcast.sources.warehouse import Warehouse
 
@@ -57,10 +59,10 @@ def read_panel_snapshot(
     """Archive earlier panels, and summarize what training would read with and without the working copy."""
     source, work = Warehouse(spark, data_dir), Warehouse.scratch(spark, "panel-versions")
     plan, archive = source.read("experiment_plan"), PanelArchive(work)
-    for cutoff in archived_cutoffs:
-        prepare.save_panel(source, plan, cutoff, work)
-        archive.commit(work.table("panel"))
-    prepare.save_panel(source, plan, CUTOFF, work)
+    earlier = [(cutoff, Warehouse.scratch(spark, "earlier-panel")) for cutoff in archived_cutoffs]
+    concurrently(spark, *(partial(prepare.save_panel, source, plan, *panel) for panel in [*earlier, (CUTOFF, work)]))
+    for _, holder in earlier:
+        archive.commit(holder.table("panel"))
 
     def summary(scenario: str, holder: Warehouse) -> DataFrame:
         origin, panel = archive.working_or_latest(holder.table("panel"))
@@ -71,6 +73,12 @@ def read_panel_snapshot(
     return summary("present", work).union(summary("missing", Warehouse.scratch(spark, "no-panel")))
 
 
+def series_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A content hash of each series' training rows, to see which histories changed or are copies of another."""
+    panel = inputs.filled_panel(Warehouse(spark, data_dir)).rows.select(PANEL)
+    return fingerprint(panel, by=SERIES).drop("content_path")
+
+
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the panel, update it for the sales corrections, and show each row beside its day's old label."""
     source, work = Warehouse(spark, data_dir), Warehouse.scratch(spark, "panel")

@@ -62,6 +62,5 @@ def stream_challengers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_publish_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A pointer to each series' newest published model, as versions are registered and copied."""
     source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark, "published")
-    versions = replay(source, "model_registry")
-    tracking.publish_versions(versions, source.read("model_store"), target).awaitTermination()
+    tracking.publish_versions(replay(source, "model_registry"), source, target).awaitTermination()
     return target.table("model_pointers").read()

@@ -38,6 +38,11 @@ def best_run_per_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.fold_winners(inputs.logged_runs(Warehouse(spark, data_dir)))
 
 
+def challengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each experiment and series, the run that promotion would put forward and its mean best error."""
+    return runs.challengers(best_run_per_fold(spark, data_dir))
+
+
 def model_type_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each model type wins a fold in each experiment, and its typical error."""
     return runs.leaderboard(inputs.logged_runs(Warehouse(spark, data_dir)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import BUILT_IN_TYPES, DATE, FOLD, FOREST, LINEAR, SEASONAL, SERIES, SERIES_DAY, TASK, WINDOW
 from shelfcast.functions.numbers import denoised
 from shelfcast.jobs import backtest, cycle, forecast, tune
-from shelfcast.jobs.prepare import save_panel
+from shelfcast.jobs.prepare import preparation_settings
 from shelfcast.models.catalog import ModelCatalog
 from shelfcast.models.runner import OK
 from shelfcast.operators import fitting, forecasting, orders, regression
@@ -22,9 +22,9 @@ from shelfcast.sources.warehouse import Warehouse
 STANDARD = ModelCatalog.standard()
 
 
-def _with_saved_panel(source: Warehouse) -> Warehouse:
+def _with_saved_panel(source: Warehouse, only: DataFrame | None = None) -> Warehouse:
     work = Warehouse.scratch(source.spark, "experiment")
-    save_panel(source, source.read("experiment_plan"), CUTOFF, work)
+    work.table("panel").replace(inputs.filled_panel(source, only).rows, preparation_settings(CUTOFF))
     return work
 
 
@@ -74,8 +74,8 @@ def forecast_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_custom_models(spark: SparkSession, data_dir: str, catalog: ModelCatalog = STANDARD) -> DataFrame:
     """Run and log the tasks that ask for other than a built-in model. Users' models come in ``catalog``."""
     source = Warehouse(spark, data_dir)
-    tasks = inputs.planned_tasks(source).where(~F.col("model_type").isin(*BUILT_IN_TYPES))
-    experiment = backtest.Experiment.on_saved_panel("custom-models", _with_saved_panel(source))
+    tasks = materialize(inputs.planned_tasks(source).where(~F.col("model_type").isin(*BUILT_IN_TYPES)))
+    experiment = backtest.Experiment.on_saved_panel("custom-models", _with_saved_panel(source, only=tasks))
     results = {"logged_type": fitting.logged_type(catalog), "n_val": F.col("n_val"), "mse": F.col("mse")}
     if_fitted = (F.when(F.col("status") == OK, value).alias(name) for name, value in results.items())
     return experiment.run(tasks, catalog, keep_models=False).select(*TASK, "status", *if_fitted)

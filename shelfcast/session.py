@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.sources import files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_GROUP_ROWS = "spark.shelfcast.maxGroupRows"
 
@@ -37,6 +41,8 @@ STARTUP_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_own_stages: ContextVar[list[str]] = ContextVar("own_stages")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""
@@ -82,12 +88,26 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute ``rows`` once into the shared folder, so that no reuse or lost executor computes them again."""
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "stage")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, mode="errorifexists")
+    _own_stages.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_stages(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the folders that ``materialize`` created inside it, and no others."""
+    token = _own_stages.set(created := [])
+    try:
+        yield
+    finally:
+        _own_stages.reset(token)
+        for folder in created:
+            file_system, path = files.resolve(spark, folder)
+            file_system.delete(path, True)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that small Spark jobs do not leave the cluster idle in turn."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in started]

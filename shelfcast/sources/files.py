@@ -5,19 +5,20 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """The Hadoop file system and path of a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names inside a folder, none if it is missing."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
     return [entry.getPath().getName() for entry in file_system.listStatus(path)]
@@ -25,17 +26,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_text(spark: SparkSession, location: str, text: str = "") -> None:
     """Create a small file, failing if it is already there."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     with closing(file_system.create(path, False)) as stream:
         stream.write(text.encode())
 
 
 def read_text(spark: SparkSession, location: str) -> str:
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     with closing(file_system.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 
 def size_bytes(spark: SparkSession, folder: str) -> int:
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     return file_system.getContentSummary(path).getLength()

@@ -4,6 +4,8 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame, SparkSession
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -11,8 +13,13 @@ class FileFormat:
     read_options: Mapping[str, object] = field(default_factory=dict)
     write_options: Mapping[str, object] = field(default_factory=dict)
 
+    def load(self, spark: SparkSession, location: str) -> DataFrame:
+        """The rows with the columns that the files themselves name. Those of a CSV file are all text."""
+        return spark.read.load(location, self.name, **self.read_options)
+
 
 PARQUET = FileFormat("parquet")
+ORC = FileFormat("orc")
 
 # A row can hold a whole forest. Small row groups keep a reader from loading thousands of them at once.
 MODEL_PARQUET = FileFormat("parquet", write_options={"parquet.block.size": 16 << 20})

@@ -1,21 +1,26 @@
-"""A folder of tables, addressed by name."""
+"""Tables addressed by name: in a folder, or in a database of the session's catalog."""
 
 import dataclasses
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.session import scratch_folder, tune
+from shelfcast.session import concurrently, scratch_folder, tune
 from shelfcast.sources import files
 from shelfcast.sources.conform import conform
+from shelfcast.sources.formats import CSV, ORC, PARQUET, FileFormat
 from shelfcast.sources.schemas import TABLES
 from shelfcast.sources.tables import Table
 
+DELIVERY_FORMATS = (PARQUET, ORC, CSV)
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Holds delivered tables as ``NAME.parquet`` and the tables that jobs write as ``NAME/``."""
+    """A folder of delivered tables, such as ``NAME.parquet``, and of the tables that jobs write, ``NAME/``."""
 
     spark: SparkSession
     root: str
@@ -38,9 +43,14 @@ class Warehouse:
         table = Table(self.spark, f"{self.root}/{name}", TABLES[name])
         return table.once(self.label) if self.label else table
 
+    def delivery(self, name: str) -> tuple[str, FileFormat] | None:
+        """The file or folder in which a table was delivered, and its format."""
+        candidates = ((f"{self.root}/{name}.{stored.name}", stored) for stored in DELIVERY_FORMATS)
+        return next(((path, stored) for path, stored in candidates if files.exists(self.spark, path)), None)
+
     def writable(self, name: str) -> Table:
         """The table to add to. If there is only a delivered one, it is first copied, so no row is hidden."""
-        if files.exists(self.spark, f"{self.root}/{name}.parquet"):
+        if self.delivery(name):
             self.copy_from(self, name)
         return self.table(name)
 
@@ -49,12 +59,46 @@ class Warehouse:
         table = self.table(name)
         if table.exists():
             return table.read()
-        return conform(self.spark.read.parquet(f"{self.root}/{name}.parquet"), table.spec, name)
+        if not (delivery := self.delivery(name)):
+            raise FileNotFoundError(f"{self.root} has no table {name}")
+        location, stored = delivery
+        return conform(stored.load(self.spark, location), table.spec, name)
 
-    def copy_from(self, source: Self, *names: str) -> Self:
+    def copy_from(self, source: "Source", *names: str) -> Self:
         """Start these tables as copies of those in ``source``. Tables that already exist are left alone."""
-        for name in names:
+
+        def copy(name: str) -> None:
             table = Table(self.spark, f"{self.root}/{name}", TABLES[name])
             if not table.exists():
                 table.replace(source.read(name))
+
+        concurrently(self.spark, *(partial(copy, name) for name in names))
         return self
+
+
+@dataclass(frozen=True)
+class Database:
+    """Source tables that are registered in the session's catalog, such as a Hive metastore.
+
+    Attributes:
+        table_names: What the database calls a table, where that differs from its declared name.
+        column_names: Likewise for columns, in whichever table they occur.
+    """
+
+    spark: SparkSession
+    name: str
+    table_names: Mapping[str, str] = field(default_factory=dict)
+    column_names: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        tune(self.spark)
+
+    def read(self, name: str) -> DataFrame:
+        """The table with its declared schema."""
+        rows = self.spark.table(f"{self.name}.{self.table_names.get(name, name)}")
+        renamed = rows.withColumnsRenamed({found: declared for declared, found in self.column_names.items()})
+        return conform(renamed, TABLES[name], name)
+
+
+# Where a job finds the tables that it only reads.
+Source = Warehouse | Database

@@ -5,26 +5,40 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from shelfcast.session import materialize, scratch_folder
-from shelfcast.sources import files
+from shelfcast.session import materialize, scratch_folder, short_lived_stages
+from shelfcast.sources.conform import conform
+from shelfcast.sources.formats import PARQUET
 from shelfcast.sources.schemas import TABLES
 from shelfcast.sources.warehouse import Warehouse
 
 
 def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(TABLES[table].columns)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    return _file_stream(spark, folder, TABLES[table].columns, files_per_batch)
 
 
 def replay(source: Warehouse, table: str, n_batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``n_batches`` batches, to catch a streaming job up on history."""
-    spark, rows = source.spark, source.read(table).select(TABLES[table].required)
-    folder = scratch_folder(spark, "landing")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(folder)
-    n_files = sum(name.endswith(".parquet") for name in files.list_names(spark, folder))
-    return watch(spark, folder, table, math.ceil(n_files / n_batches))
+    """A stored table as a stream of about ``n_batches`` batches, to catch a streaming job up on history.
+
+    A batch is made of whole files. A table that was not delivered as enough Parquet files is first copied.
+    """
+    spark, spec = source.spark, TABLES[table]
+    rows = source.read(table).select(spec.required)
+    folder, stored = source.delivery(table) or (None, None)
+    if stored is not PARQUET or source.table(table).exists() or len(rows.inputFiles()) < n_batches:
+        folder = scratch_folder(spark, "landing")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(folder)
+    history = spark.read.parquet(folder)
+    stream = _file_stream(spark, folder, history.schema, math.ceil(len(history.inputFiles()) / n_batches))
+    return conform(stream, spec, table).select(spec.required)
+
+
+def _file_stream(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None) -> DataFrame:
+    # By default, Spark skips a file that arrives with a time more than a week before that of the newest.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
 def for_each_batch(
@@ -47,7 +61,8 @@ def for_each_batch(
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         # Saving the batch updates the stream's state exactly once, however often `apply` reads it. It is read
         # back outside the stream's own session, in which Spark turns off the splitting of skewed joins.
-        apply(materialize(batch, work.spark), work.once(f"{job}/{batch_id}"))
+        with short_lived_stages(work.spark):
+            apply(materialize(batch, work.spark), work.once(f"{job}/{batch_id}"))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

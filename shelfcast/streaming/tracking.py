@@ -8,7 +8,7 @@ from shelfcast.columns import SERIES
 from shelfcast.jobs.publish import copy_models
 from shelfcast.operators import runs
 from shelfcast.operators.registry import tagged_versions
-from shelfcast.sources.warehouse import Warehouse
+from shelfcast.sources.warehouse import Source, Warehouse
 from shelfcast.streaming.batches import for_each_batch
 
 
@@ -25,12 +25,15 @@ def track_challengers(run_log: DataFrame, work: Warehouse, interval: str | None
 
 
 def publish_versions(
-    registry: DataFrame, store: DataFrame, target: Warehouse, interval: str | None = None
+    registry: DataFrame, source: Source, target: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Copy each new version's model to ``published_models``, and keep ``model_pointers`` on the highest."""
+    """Copy each new version's model to ``published_models``, and keep ``model_pointers`` on the highest.
+
+    ``model_store`` is read from ``source`` for each batch, as new versions come with newly stored models.
+    """
 
     def publish(versions: DataFrame, target: Warehouse) -> None:
-        published = target.table("published_models")
+        store, published = source.read("model_store"), target.table("published_models")
         copied = copy_models(versions.select(*SERIES, "model_version", "run_id").distinct(), store, published)
         pointers = (
             published.read()

@@ -27,7 +27,7 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
 
 
 @pytest.fixture(scope="session")
-def spark(pytestconfig: pytest.Config) -> SparkSession:
+def spark(pytestconfig: pytest.Config, tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "local[*]",
         {
@@ -35,6 +35,7 @@ def spark(pytestconfig: pytest.Config) -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Far from UTC, to show that no result depends on the time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },

@@ -135,6 +135,15 @@ def test_promotion_registers_no_run_twice_and_changes_nothing_else(awkward, work
     assert_same_rows(run_log.select(as_text), awkward.source.read("run_log").select(as_text))
 
 
+@pytest.mark.parametrize(("metric", "column"), [("mape", "metrics.mape"), ("mse", "mse")])
+def test_promotion_goes_by_the_chosen_error(experiment, work, metric, column):
+    backtest.run_backtest(*experiment, ModelCatalog.standard().with_alias("boosted", "seasonal"))
+    finished = work.read("run_log").where("status = 'FINISHED'")
+    assert finished.where("params.sku = 'jam' AND params.model_type = 'seasonal'").count() == 1
+    report = promote.promote_experiment("trial", work, finished_only=True, metric=metric)
+    assert_same_rows(report.select("sku", "new_metric"), finished.groupBy("params.sku").agg(F.min(column)))
+
+
 def test_annotating_twice_writes_nothing_the_second_time(awkward, work):
     run_log = work.copy_from(awkward.source, "run_log").table("run_log")
     for _ in range(2):

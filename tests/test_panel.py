@@ -3,6 +3,8 @@
 import csv
 import datetime
 import random
+from collections import Counter, defaultdict
+from itertools import combinations
 from pathlib import Path
 
 import pandas as pd
@@ -16,7 +18,7 @@ from shelfcast.operators.fingerprint import fingerprint
 from shelfcast.operators.ordering import LargeGroups, SmallGroups
 from shelfcast.operators.scope import Scope
 from shelfcast.operators.splits import random_split
-from shelfcast.plans import ingestion_sql, inputs, preparation_sql
+from shelfcast.plans import ingestion_sql, inputs, preparation, preparation_sql
 from shelfcast.plans.inputs import CUTOFF
 from shelfcast.session import MAX_GROUP_ROWS
 from shelfcast.sources.snapshots import PanelArchive
@@ -98,6 +100,17 @@ def test_a_rerun_replaces_the_csv_which_is_in_date_order(awkward, work):
     assert len(dates) == prepared.n_rows == work.read("panel_csv").count()
 
 
+def test_an_imported_export_has_the_panels_content_and_order(awkward, work, tmp_path):
+    prepared = prepare.prepare_panel(awkward.source, awkward.source.read("experiment_plan"), CUTOFF, work)
+    imported = prepare.import_panel(prepared.csv_folder, work)
+    assert_same_rows(imported.select(PANEL), prepared.rows.select(PANEL), tolerance=0)
+    assert_same_rows(imported.select(*SERIES_DAY, "row_no"), prepared.rows.select(*SERIES_DAY, "row_no"))
+
+    (tmp_path / "undated.csv").write_text(",".join(PANEL) + "\nc,s,007,,0,0,0.0,1,1,2025,1,1,1,2\n")
+    with pytest.raises(ValueError, match="without a series or a date"):
+        prepare.import_panel(str(tmp_path / "undated.csv"), work)
+
+
 def test_refresh_rewrites_only_corrected_series_and_survives_a_stop(awkward, work):
     source, plan = awkward.source, awkward.source.read("experiment_plan")
     prepare.save_panel(source, plan, CUTOFF, work)
@@ -155,6 +168,21 @@ def test_fingerprint_tells_multisets_of_rows_apart(spark):
     assert len(set(prints.values())) == len(prints)
 
 
+def test_series_share_a_fingerprint_exactly_when_their_histories_are_equal(awkward, work):
+    for name in ("promo_calendar", "daily_sales"):
+        rows = awkward.source.read(name)
+        work.table(name).replace(rows.union(rows.withColumn("sku", F.concat("sku", F.lit(" again")))))
+    work.copy_from(awkward.source, "experiment_plan")
+    histories = defaultdict(Counter)
+    for row in inputs.filled_panel(work).rows.select(PANEL).collect():
+        histories[row[:3]][row[3:]] += 1
+
+    prints = {row[:3]: row for row in preparation.series_fingerprints(work.spark, work.root).collect()}
+    assert {series: row.n_rows for series, row in prints.items()} == {s: rows.total() for s, rows in histories.items()}
+    for one, other in combinations(prints, 2):
+        assert (prints[one].fingerprint == prints[other].fingerprint) == (histories[one] == histories[other])
+
+
 def test_archive_stores_content_once_and_is_read_only_without_a_working_copy(spark, observed, work, tmp_path):
     archive, working = PanelArchive(work), work.table("panel")
     old, new = (Warehouse(spark, str(tmp_path / name)).table("panel") for name in ("old", "new"))

@@ -6,7 +6,9 @@ import importlib
 import pytest
 
 from shelfcast.jobs.promote import NoBestRunError
+from shelfcast.operators.orders import cardinalities
 from shelfcast.plans import exploration, exploration_sql, ingestion, ingestion_sql, tracking
+from tests.helpers import assert_same_rows
 
 AREAS = ["configuration", "ingestion", "preparation", "exploration", "tracking", "serving", "replays"]
 
@@ -41,6 +43,19 @@ def test_cardinality_estimates_are_within_five_percent(data):
         assert row.approx_series == pytest.approx(n_series, rel=0.05)
 
 
+def test_cardinality_estimates_depend_neither_on_repeats_nor_on_partitioning(spark):
+    lines = spark.range(30_000, numPartitions=1).selectExpr(
+        "id AS order_id",
+        "'c' AS customer_id",
+        "'s' AS store_id",
+        "'202501' AS created_at_ym",
+        "'0' AS order_created_at",
+        "named_struct('sku', string(id % 9000), 'quantity', 1) AS item",
+    )
+    scattered = lines.union(lines).repartition(5)
+    assert_same_rows(cardinalities(scattered).drop("n_lines"), cardinalities(lines).drop("n_lines"))
+
+
 def test_quantile_estimates_are_values_near_their_rank(data):
     exact = {row[:2]: row[2] for row in data.duck.sql(exploration_sql.SORTED_STORE_SALES).fetchall()}
     estimates = data.run(exploration.approx_sales_quantiles).collect()

@@ -1,5 +1,9 @@
 """Each streaming job is stopped in its second batch and started again. Nothing may be lost or doubled."""
 
+import os
+import shutil
+import time
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,7 +14,7 @@ from shelfcast.plans import ingestion_sql, replays_sql
 from shelfcast.plans.inputs import CUTOFF, planned_scope
 from shelfcast.streaming import orders, sales, tracking
 from shelfcast.streaming.batches import for_each_batch, replay, watch
-from tests.helpers import stopped_before_commit
+from tests.helpers import assert_same_rows, stopped_before_commit
 
 
 @pytest.fixture
@@ -43,6 +47,27 @@ def test_replay_delivers_all_rows_in_several_batches(awkward, work):
     assert sizes == [100] * 4
 
 
+def test_a_table_of_many_files_is_replayed_where_it_lies(awkward, work):
+    lines, seen = awkward.source.read("order_items").where("created_at_ym IN ('202503', '202504')"), []
+    lines.repartition(3).write.partitionBy("created_at_ym").parquet(f"{work.root}/order_items.parquet")
+    job = for_each_batch(replay(work, "order_items"), "keep", work, lambda batch, _: seen.extend(batch.collect()))
+    job.awaitTermination()
+    assert_same_rows(seen, lines)
+    assert len(job.recentProgress) == 3 and work.root in job.lastProgress.sources[0].description
+
+
+def test_a_file_that_arrives_with_an_old_time_is_not_skipped(spark, arriving, work, tmp_path):
+    stream, sizes = arriving("sales_extract"), []
+    job = for_each_batch(stream, "count", work, lambda batch, _: sizes.append(batch.count()), "100 milliseconds")
+    job.processAllAvailable()
+    late = shutil.copy(tmp_path / "landing" / "0.parquet", tmp_path / "late.parquet")
+    os.utime(late, (0, time.time() - 45 * 86_400))
+    late.rename(tmp_path / "landing" / late.name)
+    job.processAllAvailable()
+    job.stop()
+    assert sum(sizes) == 400 + 134
+
+
 def test_order_counts(awkward, arriving, work):
     lines, scope = arriving("order_items"), planned_scope(awkward.source)
     stop_and_go_on(lambda: orders.count_order_lines(lines, scope, ORDERS_SINCE, work), "order_counts")
@@ -95,7 +120,7 @@ def test_challengers(awkward, arriving, work):
 
 
 def test_publishing(awkward, arriving, work):
-    versions, store = arriving("model_registry"), awkward.source.read("model_store")
-    stop_and_go_on(lambda: tracking.publish_versions(versions, store, work), "model_pointers")
+    versions = arriving("model_registry")
+    stop_and_go_on(lambda: tracking.publish_versions(versions, awkward.source, work), "model_pointers")
     awkward.assert_matches(work.read("model_pointers"), replays_sql.STREAM_PUBLISH_MODELS)
     assert work.read("published_models").count() == awkward.frame(replays_sql.STREAM_PUBLISH_MODELS).n_published.sum()

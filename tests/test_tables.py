@@ -8,11 +8,15 @@ from unittest import mock
 import pytest
 from pyspark.errors import PySparkException
 
-from shelfcast.session import CHECKPOINT_DIR, materialize, scratch_folder, tune
+from shelfcast.jobs.extract import run_extract
+from shelfcast.operators.panel import clean_calendar
+from shelfcast.session import CHECKPOINT_DIR, concurrently, materialize, scratch_folder, short_lived_stages, tune
+from shelfcast.sources import files
 from shelfcast.sources.conform import SchemaError, conform
 from shelfcast.sources.formats import CSV
 from shelfcast.sources.schemas import TABLES, TableSpec
 from shelfcast.sources.tables import Table
+from shelfcast.sources.warehouse import DELIVERY_FORMATS, Database
 from tests.awkward_tables import SKUS
 from tests.helpers import assert_same_rows, january, physical_plan, rows_of, settings, stopped_before_commit
 
@@ -94,6 +98,27 @@ def test_adding_to_a_delivered_table_keeps_its_rows(spark, work):
     assert_same_rows(work.read("store_items"), [("c", "s", "1"), ("c", "s", "2")])
 
 
+@pytest.mark.parametrize("stored", DELIVERY_FORMATS, ids=lambda stored: stored.name)
+def test_a_delivery_reads_the_same_in_every_format(awkward, work, stored):
+    calendar = awkward.source.read("promo_calendar")
+    reordered = calendar.select(calendar.columns[::-1])
+    reordered.write.save(f"{work.root}/promo_calendar.{stored.name}", stored.name, **stored.write_options)
+    assert_same_rows(clean_calendar(work.read("promo_calendar")), clean_calendar(calendar))
+    with pytest.raises(FileNotFoundError, match="daily_sales"):
+        work.read("daily_sales")
+
+
+def test_a_catalog_table_is_read_under_its_own_names_and_pruned_by_month(spark, awkward, tmp_path):
+    lines = awkward.source.read("order_items").withColumnRenamed("store_id", "shop")
+    lines.write.saveAsTable("raw_lines", path=str(tmp_path / "lines"), partitionBy="created_at_ym")
+    database = Database(spark, "default", {"order_items": "raw_lines"}, {"store_id": "shop"})
+    scope = {"customers": ["o'hara", "#b"], "stores": "web"}
+    counts = run_extract(database, "orders", scope)
+    assert "PartitionFilters: [isnotnull(created_at_ym" in physical_plan(counts)
+    assert_same_rows(counts, run_extract(awkward.source, "orders", scope))
+    assert not counts.isEmpty()
+
+
 def test_text_columns_take_their_declared_types_or_stop_the_job(spark):
     def sales(sellout):
         schema = ", ".join(f"{name} string" for name in TABLES["daily_sales"].required)
@@ -130,6 +155,16 @@ def test_lineage_is_cut_in_the_clusters_shared_folder(spark):
     assert all(root.removeprefix("file:") in name for name in stored.inputFiles())
 
 
+def test_only_the_stages_made_inside_a_block_are_removed(spark):
+    kept = materialize(spark.range(3))
+    with short_lived_stages(spark):
+        made = [materialize(kept), *concurrently(spark, lambda: materialize(kept))]
+        names = [name for rows in made for name in rows.inputFiles()]
+        assert names and all(files.exists(spark, name) for name in names)
+    assert not any(files.exists(spark, name) for name in names)
+    assert kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
