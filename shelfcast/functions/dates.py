@@ -43,3 +43,9 @@ def day_bit(date: Column | str) -> Column:
     shuffle, which then carries one row for 64 days.
     """
     return F.call_function("shiftleft", F.lit(1).cast("long"), F.unix_date(date).bitwiseAND(63))
+
+
+def bits_after(block: Column, date: Column | str) -> Column:
+    """The bits of a block that stand for days after the date."""
+    above_its_bit = F.call_function("shiftleft", F.lit(-2).cast("long"), F.unix_date(date).bitwiseAND(63))
+    return F.when(block > day_block(date), -1).when(block == day_block(date), above_its_bit).otherwise(0)

@@ -16,10 +16,7 @@ PILES_PER_GROUP = 20
 
 
 def left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A left join by shuffle.
-
-    Daily tables compress so well that Spark, going by file size, would broadcast millions of their rows.
-    """
+    """A left join by shuffle. The right side is a daily table, which no estimate of size should get broadcast."""
     return left.join(right.hint("merge"), list(on), "left")
 
 

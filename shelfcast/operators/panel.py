@@ -12,6 +12,7 @@ from shelfcast.operators import joins
 from shelfcast.operators.ordering import Groups, LargeGroups
 from shelfcast.operators.scope import Scope
 from shelfcast.operators.series import SeriesFrame, find_oversized, series_hash
+from shelfcast.session import materialize
 
 
 def build_panel(calendar: DataFrame, sales: DataFrame, scope: Scope, cutoff: datetime.date) -> SeriesFrame:
@@ -26,7 +27,12 @@ def observed_panel(calendar: DataFrame, sales: DataFrame, scope: Scope, cutoff:
     day gives one row per pair. Such rows are ordered by their values, so input order never matters.
     """
     calendar, sales = clean_calendar(_history(calendar, scope, cutoff)), clean_sales(_history(sales, scope, cutoff))
-    hashes = find_oversized(_joined_size_bounds(calendar, sales))
+    sizes = _joined_size_bounds(calendar, sales)
+    if (wanted := scope.series_table(calendar)) is not None:
+        calendar, sales = (rows.join(wanted, SERIES, "left_semi") for rows in (calendar, sales))
+        sizes = sizes.join(wanted.select(series_hash()), "series_hash", "left_semi")
+
+    hashes = find_oversized(sizes)
     days, sold = SeriesFrame.divide(calendar, hashes), SeriesFrame.divide(sales, hashes)
     numbered = number_rows(joins.left_join_series(days, sold, SERIES_DAY))
     return numbered.map(lambda rows: rows.withColumns(calendar_parts(DATE)).select(*PANEL, "row_no"))
@@ -34,7 +40,7 @@ def observed_panel(calendar: DataFrame, sales: DataFrame, scope: Scope, cutoff:
 
 def panel_series(calendar: DataFrame, scope: Scope, cutoff: datetime.date) -> DataFrame:
     """The series that the panel has, found from the calendar's keys alone."""
-    return _history(calendar, scope, cutoff).select(SERIES).distinct()
+    return materialize(scope.apply(_history(calendar, scope, cutoff).select(SERIES).distinct()))
 
 
 def number_rows(panel: SeriesFrame) -> SeriesFrame:
@@ -44,7 +50,7 @@ def number_rows(panel: SeriesFrame) -> SeriesFrame:
 
 
 def _history(rows: DataFrame, scope: Scope, cutoff: datetime.date) -> DataFrame:
-    return scope.apply(rows.where(F.col("sku").isNotNull() & (F.col(DATE) < cutoff)))
+    return scope.prune(rows.where(F.col("sku").isNotNull() & (F.col(DATE) < cutoff)))
 
 
 def clean_calendar(calendar: DataFrame) -> DataFrame:

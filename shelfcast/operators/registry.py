@@ -1,12 +1,13 @@
 """Reading the model registry: current and past versions, their soundness and their age."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import DATE, LABEL, SERIES, SERIES_DAY
-from shelfcast.functions.dates import day_bit, day_block
+from shelfcast.functions.dates import bits_after, day_bit, day_block
 from shelfcast.functions.naming import model_name, model_uri
 from shelfcast.functions.numbers import is_finite
+from shelfcast.session import materialize
 
 
 def tagged_versions(registry: DataFrame) -> DataFrame:
@@ -84,21 +85,29 @@ def audit_registry(registry: DataFrame, runs: DataFrame, store: DataFrame) -> Da
 
 def staleness(registry: DataFrame, runs: DataFrame, sales: DataFrame, corrections: DataFrame) -> DataFrame:
     """For each current model, the days sold since its training ended and the training days corrected since."""
-    models = current_versions(tagged_versions(registry)).join(
-        runs.select("run_id", "start_time", "train_end_dt"), "run_id", "left"
+    versions = current_versions(tagged_versions(registry))
+    models = materialize(versions.join(runs.select("run_id", "start_time", "train_end_dt"), "run_id", "left"))
+
+    # Sales are packed into sets of days before they meet the models, so the join moves one row for 64 days.
+    blocks = sales.where(is_finite(LABEL)).groupBy(*SERIES, day_block(DATE).alias("block"))
+    unseen = F.col("days").bitwiseAND(bits_after(F.col("block"), "train_end_dt"))
+    newer = (
+        blocks.agg(F.bit_or(day_bit(DATE)).alias("days"))
+        .join(models, SERIES)
+        .groupBy(SERIES)
+        .agg(F.sum(F.bit_count(unseen)).alias("n_newer_days"))
     )
-    newer = sales.where(is_finite(LABEL)).join(models, SERIES).where(F.col(DATE) > F.col("train_end_dt"))
-    corrected = corrections.join(models, SERIES).where(
-        (F.col(DATE) <= F.col("train_end_dt")) & (F.col("received_at") > F.col("start_time"))
+    is_revised = (F.col(DATE) <= F.col("train_end_dt")) & (F.col("received_at") > F.col("start_time"))
+    corrected = (
+        corrections.groupBy(SERIES_DAY)
+        .agg(F.max("received_at").alias("received_at"))
+        .join(models, SERIES)
+        .groupBy(SERIES)
+        .agg(F.count_if(is_revised).alias("n_corrected_days"))
     )
-    result = models.select(*SERIES, "run_id", "train_end_dt")
-    for name, rows in {"n_newer_days": newer, "n_corrected_days": corrected}.items():
-        count = F.when(F.isnotnull("train_end_dt"), F.coalesce("n_days", F.lit(0)))
-        days = _count_days(rows.select(SERIES_DAY))
-        result = result.join(days, SERIES, "left").withColumn(name, count).drop("n_days")
-    return result
 
+    def count(name: str) -> Column:
+        return F.when(F.isnotnull("train_end_dt"), F.coalesce(name, F.lit(0))).alias(name)
 
-def _count_days(rows: DataFrame) -> DataFrame:
-    blocks = rows.groupBy(*SERIES, day_block(DATE)).agg(F.bit_count(F.bit_or(day_bit(DATE))).alias("n_days"))
-    return blocks.groupBy(SERIES).agg(F.sum("n_days").alias("n_days"))
+    counted = models.join(newer, SERIES, "left").join(corrected, SERIES, "left")
+    return counted.select(*SERIES, "run_id", "train_end_dt", count("n_newer_days"), count("n_corrected_days"))

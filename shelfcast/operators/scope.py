@@ -1,15 +1,16 @@
 """Narrowing a table to the planned customers and stores."""
 
 import dataclasses
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import STORE
+from shelfcast.columns import SERIES, STORE
+from shelfcast.session import materialize
 
 MAX_LISTED_STORES = 2000
 
@@ -29,10 +30,13 @@ class Scope:
 
     @classmethod
     def of_plan(cls, plan: DataFrame, max_listed: int = MAX_LISTED_STORES) -> Self:
-        """A short plan becomes two lists, which prune the scans. A long one stays a table and is joined."""
+        """A short plan becomes two lists, which prune the scans. A long one stays a table and is joined.
+
+        Its distinct ids are then saved, so that Spark chooses the kind of join by their true size.
+        """
         first_rows = plan.select(STORE).take(max_listed + 1)
         if len(first_rows) > max_listed:
-            return cls(plan.select("customer_id"), plan.select("store_id"))
+            return cls(*(materialize(plan.select(key).distinct()) for key in STORE))
         return cls([row.customer_id for row in first_rows], [row.store_id for row in first_rows])
 
     def narrowed_to(self, keys: DataFrame) -> Self:
@@ -40,20 +44,43 @@ class Scope:
         return dataclasses.replace(self, wanted_keys=keys)
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        for keep in self._filters:
-            rows = keep(rows)
-        return rows if self.wanted_keys is None else rows.join(self.wanted_keys, self.wanted_keys.columns, "left_semi")
+        """The rows in scope."""
+        rows = self.prune(rows)
+        for keys in self._key_tables:
+            rows = rows.join(keys, keys.columns, "left_semi")
+        return rows
+
+    def prune(self, rows: DataFrame) -> DataFrame:
+        """Apply only the parts of the scope that are lists. They need no join and reach the scan."""
+        return reduce(DataFrame.where, self._conditions, rows)
+
+    def series_table(self, rows: DataFrame) -> DataFrame | None:
+        """All parts of the scope that are tables, folded into one table of series. None if ``prune`` is enough.
+
+        Rows that are shuffled by series anyway can be joined with it without a shuffle for each part.
+        """
+        if not self._key_tables:
+            return None
+        if [keys.columns for keys in self._key_tables] == [SERIES]:
+            return self.wanted_keys
+        return materialize(self.apply(rows.select(SERIES).distinct()))
+
+    @property
+    def _ids(self) -> dict[str, Ids]:
+        return {"store_id": self.stores, "customer_id": self.customers}
+
+    @cached_property
+    def _conditions(self) -> list[Column]:
+        return [_is_listed(column, ids) for column, ids in self._ids.items() if not isinstance(ids, DataFrame)]
 
     @cached_property
-    def _filters(self) -> list[Callable[[DataFrame], DataFrame]]:
-        return [_filter("store_id", self.stores), _filter("customer_id", self.customers)]
+    def _key_tables(self) -> list[DataFrame]:
+        tables = [ids.toDF(column).distinct() for column, ids in self._ids.items() if isinstance(ids, DataFrame)]
+        return tables if self.wanted_keys is None else [*tables, self.wanted_keys]
 
 
-def _filter(column: str, ids: Ids) -> Callable[[DataFrame], DataFrame]:
-    if isinstance(ids, DataFrame):
-        return lambda rows: rows.join(ids.toDF("wanted").distinct(), F.col(column) == F.col("wanted"), "left_semi")
+def _is_listed(column: str, ids: str | Collection[str]) -> Column:
     wanted = {ids} if isinstance(ids, str) else set(ids) - {None}
     if not all(isinstance(value, str) for value in wanted):
         raise TypeError(f"Every {column} must be text")
-    is_wanted = F.col(column).isin(sorted(wanted))
-    return lambda rows: rows.where(is_wanted)
+    return F.col(column).isin(sorted(wanted))

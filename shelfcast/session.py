@@ -26,7 +26,9 @@ RUNTIME_DEFAULTS = {
     "spark.sql.execution.replaceHashWithSortAgg": "true",
     # With a class loader for each session, every stream and batch would compile its expressions afresh.
     "spark.sql.artifact.isolation.enabled": "false",
-    # Daily tables compress to about a byte per row, so the usual 4 MB floor on a split idles most cores.
+    # Daily tables compress to a byte or two per row. Going by file size alone, Spark would broadcast millions
+    # of their rows, and its usual 4 MB floor on a split would idle most cores.
+    "spark.sql.sources.fileCompressionFactor": "30",
     "spark.sql.files.openCostInBytes": "64k",
     # No stream drops late rows, so state only grows, and has to be able to leave the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from shelfcast.columns import SERIES
 from shelfcast.operators.joins import salted_left_join
 from shelfcast.operators.ordering import LargeGroups
-from shelfcast.operators.panel import observed_panel
+from shelfcast.operators.panel import build_panel, observed_panel
 from shelfcast.operators.scope import Scope
+from shelfcast.operators.series import SeriesFrame
 from shelfcast.plans import (
     configuration,
     exploration,
@@ -24,6 +25,7 @@ from shelfcast.plans import (
     training,
 )
 from shelfcast.session import MAX_GROUP_ROWS
+from shelfcast.sources import files
 from tests.helpers import assert_same_rows, january, physical_plan, rows_of, settings
 
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -65,6 +67,13 @@ def test_a_series_that_only_the_join_makes_long_is_found(spark):
     assert_same_rows(panel.oversized.select("sku", "row_no"), [("copied", number) for number in range(1, 145)])
 
 
+def test_oversized_series_too_many_to_list_are_all_found(spark):
+    rows = spark.range(3 * 150 + 2).select(F.floor(F.col("id") / 3).alias("sku"))
+    with settings(spark, {MAX_GROUP_ROWS: "2"}):
+        series = SeriesFrame.measure(rows, ["sku"])
+    assert (series.oversized.count(), series.regular.count()) == (450, 2)
+
+
 def test_a_heavily_repeated_key_is_joined_by_many_tasks(spark):
     left = spark.createDataFrame([("hot", 1)] * 100 + [("alone", 2), (None, 3)], "key string, a int")
     right = spark.createDataFrame([("hot", n % 3) for n in range(90)] + [("lost", 0), (None, 0)], "key string, b int")
@@ -91,6 +100,23 @@ def test_the_panel_shuffles_each_input_once_and_filters_in_the_scan(awkward):
     assert all(part in filters for filters in pushed for part in ("In(customer_id", "In(store_id", "LessThan(forecast"))
 
 
+def test_a_plan_too_long_to_broadcast_adds_no_shuffle_of_daily_rows(awkward):
+    calendar, sales, plan = map(awkward.source.read, ("promo_calendar", "daily_sales", "experiment_plan"))
+    with settings(awkward.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        panel = build_panel(calendar, sales, Scope.of_plan(plan, max_listed=1), inputs.CUTOFF).rows
+        shuffles = re.findall(r"Exchange (\w+)\((\w+)#\d+, (\w+)#\d+, (\w+)#\d+, \d+\)|Exchange", physical_plan(panel))
+        awkward.assert_matches(panel, preparation_sql.PREPARE_FEATURES)
+    # One for the calendar, one for the sales, and for each of them one of the short table of series.
+    assert shuffles == [("hashpartitioning", *SERIES)] * 4
+
+
+def test_a_small_file_of_many_rows_is_not_broadcast(spark, tmp_path):
+    spark.range(1_000_000).select((F.hash("id") % 50).alias("units")).write.parquet(str(tmp_path / "dense"))
+    dense = spark.read.parquet(str(tmp_path / "dense"))
+    assert files.size_bytes(spark, str(tmp_path / "dense")) < 2 << 20
+    assert "Broadcast" not in physical_plan(dense.join(dense, "units"))
+
+
 @pytest.mark.parametrize("query", [serving.forecast_accuracy, training.forecast_linear])
 def test_models_meet_the_panel_in_one_pass(awkward, query):
     assert len(re.findall(r"FileScan parquet \[[^]]*sellout_raw", physical_plan(awkward.run(query)))) == 1
