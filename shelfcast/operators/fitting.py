@@ -21,6 +21,7 @@ from shelfcast.functions.numbers import denoised
 from shelfcast.models.catalog import ModelCatalog
 from shelfcast.models.runner import OK, TASKS_PER_BATCH, TaskRunner
 from shelfcast.operators import regression
+from shelfcast.operators.ordering import join_summary
 from shelfcast.operators.scoring import score
 from shelfcast.operators.series import SeriesFrame
 from shelfcast.operators.splits import in_validation
@@ -90,11 +91,11 @@ def fit_tasks(
         return materialize(fitted) if keep_models else fitted
 
     regular = fit(rows.regular.withColumn("weight", F.lit(1.0)), numbered.regular, keep_models)
-    if rows.oversized is None:
+    if rows.oversized is None or (long_tasks := materialize(numbered.oversized)).isEmpty():
         return Fits(catalog, tasks.columns, regular)
 
-    history = materialize(rows.oversized.join(tasks, keys, "left_semi"))
-    condensed = fit(_condense(history, keys, features), numbered.oversized, keep_models=True)
+    history = materialize(rows.oversized.join(long_tasks, keys, "left_semi"))
+    condensed = fit(_condense(history, keys, features), long_tasks, keep_models=True)
     models = _with_exact_linear_fits(_models_of(condensed, catalog), history, keys, features)
     scored = materialize(_score_in_parts(history, models, keys, features))
     lines = condensed.select(*tasks.columns, *_SUMMARY).join(scored, [*keys, *WINDOW, "model_type"], "left")
@@ -163,16 +164,24 @@ def _models_of(fitted: DataFrame, catalog: ModelCatalog) -> DataFrame:
 
 
 def _condense(rows: DataFrame, keys: list[str], features: list[str]) -> DataFrame:
-    """Merge neighbouring rows of the same day into weighted means, until a series fits into one task.
+    """Turn each series into few enough weighted rows for one task, leaving none of its rows out.
 
-    No row is left out. Counts, dates and daily means are kept exactly. Neighbours by ``row_no`` have the
-    nearest values, so a forest loses only the splits between rows that are all but copies.
+    Copies become one row with their number as its weight, which loses nothing. Only where too many different
+    rows remain are neighbours of the same day merged into their means. Counts, dates and daily means stay
+    exact, and as neighbours by ``row_no`` have the nearest values, a forest loses only its finest splits.
     """
-    limit = max_group_rows(rows.sparkSession)
-    sizes = rows.groupBy(keys).agg(F.greatest(F.ceil(F.max("row_no") / limit), F.lit(1)).alias("cell_rows"))
-    cell = F.floor(F.col("row_no") / F.col("cell_rows")).alias("row_no")
-    means = (F.avg(name).alias(name) for name in (*features, "y"))
-    return rows.join(sizes, keys).groupBy(*keys, DATE, cell).agg(F.count("*").cast("double").alias("weight"), *means)
+    limit, values = max_group_rows(rows.sparkSession), [*features, "y"]
+    copies = rows.groupBy(*keys, DATE, *values)
+    different = materialize(copies.agg(F.min("row_no").alias("row_no"), F.count("*").cast("double").alias("weight")))
+    cell_rows = F.when(F.count("*") > limit, F.floor(F.max("row_no") / limit) + 1).otherwise(1)
+    sized = join_summary(different, different.groupBy(keys).agg(cell_rows.alias("cell_rows")), keys)
+
+    def mean(name: str) -> Column:
+        weighted = F.sum(F.col(name) * F.col("weight")) / F.sum("weight")
+        return F.when(F.min(name) == F.max(name), F.min(name)).otherwise(weighted).alias(name)
+
+    cells = sized.groupBy(*keys, DATE, F.floor(F.col("row_no") / F.col("cell_rows")).alias("row_no"))
+    return cells.agg(*map(mean, values), F.sum("weight").alias("weight"))
 
 
 def _with_exact_linear_fits(models: DataFrame, rows: DataFrame, keys: list[str], features: list[str]) -> DataFrame:
@@ -192,6 +201,6 @@ def _with_exact_linear_fits(models: DataFrame, rows: DataFrame, keys: list[str],
 def _score_in_parts(rows: DataFrame, models: DataFrame, keys: list[str], features: list[str]) -> DataFrame:
     task = [*keys, *WINDOW, "asked_type"]
     models = models.withColumns({"asked_type": F.col("model_type"), "model_type": F.col("logged_type")})
-    held_out = rows.join(models.select(task), keys).where(in_validation())
+    held_out = join_summary(rows, models.select(task), keys).where(in_validation())
     scored = score(SeriesFrame(held_out.limit(0), held_out), models, ["row_no", DATE, "y"], task, features)
     return scored.withColumnRenamed("asked_type", "model_type")

@@ -44,15 +44,17 @@ def salted_left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Da
         return side.groupBy(on).agg(F.ceil(F.count("*") / pile_rows).alias(name))
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        side = side.join(grid, on, "left").fillna(1, ["n_left", "n_right"])
         own_pile = F.pmod(F.xxhash64("row_id"), F.col(f"n_{own}"))
-        other_piles = F.sequence(F.lit(0), F.coalesce(f"n_{other}", F.lit(1)) - 1)
+        other_piles = F.sequence(F.lit(0), F.col(f"n_{other}") - 1)
         side = side.withColumn(f"{own}_pile", own_pile).withColumn(f"{other}_pile", F.explode(other_piles))
         return spread(side.drop("row_id", "n_left", "n_right"), cell)
 
     left, right = concurrently(left.sparkSession, partial(with_ids, left), partial(with_ids, right))
-    grid = piles(left, "n_left").join(piles(right, "n_right"), on, "left")
-    left, right = dealt(left.join(grid, on, "left"), "left", "right"), dealt(right.join(grid, on), "right", "left")
-    return left_join(left, right, cell).drop("left_pile", "right_pile")
+    # Only the keys that need several piles are saved, so that they are normally few enough to broadcast.
+    sizes = piles(left, "n_left").join(piles(right, "n_right"), on, "full")
+    grid = materialize(sizes.where(F.greatest("n_left", "n_right") > 1))
+    return left_join(dealt(left, "left", "right"), dealt(right, "right", "left"), cell).drop("left_pile", "right_pile")
 
 
 def suffix_clashes(right: DataFrame, left: DataFrame, on: Sequence[str], suffix: str) -> DataFrame:

@@ -16,6 +16,15 @@ from pyspark.sql import functions as F
 from shelfcast.session import materialize, max_group_rows, spread
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join an aggregate back to the rows that it was made from, if possible without moving them.
+
+    Spark takes an aggregate to be as large as its input, and would shuffle the rows by their hot key. Saved
+    first, it has a known size: it is broadcast if that is small, and joined with skew handling if not.
+    """
+    return rows.join(materialize(summary), list(on), how)
+
+
 @dataclass(frozen=True)
 class Groups(ABC):
     """The groups of rows that are equal in ``keys``, which must not be null."""
@@ -81,10 +90,10 @@ class LargeGroups(Groups):
             .select(*self.keys, "block", (rows_so_far - F.col("last_at")).alias("shift"))
         )
         position = F.col("at") + F.col("shift")
-        return blocks.join(shifts, [*self.keys, "block"]).select(*columns, position.alias(name))
+        return join_summary(blocks, shifts, [*self.keys, "block"]).select(*columns, position.alias(name))
 
     def sized(self, rows: DataFrame, name: str) -> DataFrame:
-        return rows.join(rows.groupBy(*self.keys).agg(F.count("*").alias(name)), list(self.keys))
+        return join_summary(rows, rows.groupBy(*self.keys).agg(F.count("*").alias(name)), self.keys)
 
     def with_neighbours(self, rows: DataFrame, position: str, marks: Mapping[str, Column]) -> DataFrame:
         block_rows = max_group_rows(rows.sparkSession)

@@ -27,15 +27,18 @@ def observed_panel(calendar: DataFrame, sales: DataFrame, scope: Scope, cutoff:
     day gives one row per pair. Such rows are ordered by their values, so input order never matters.
     """
     calendar, sales = clean_calendar(_history(calendar, scope, cutoff)), clean_sales(_history(sales, scope, cutoff))
-    sizes = _joined_size_bounds(calendar, sales)
-    if (wanted := scope.series_table(calendar)) is not None:
-        calendar, sales = (rows.join(wanted, SERIES, "left_semi") for rows in (calendar, sales))
-        sizes = sizes.join(wanted.select(series_hash()), "series_hash", "left_semi")
+    numbered = number_rows(calendar_with_sales(calendar, sales, scope.series_table(calendar)))
+    return numbered.map(lambda rows: rows.withColumns(calendar_parts(DATE)).select(*PANEL, "row_no"))
+
 
+def calendar_with_sales(calendar: DataFrame, sales: DataFrame, series: DataFrame | None = None) -> SeriesFrame:
+    """Give each calendar row the sales rows of its series and day, if any. ``series`` limits it to those."""
+    sizes = _joined_size_bounds(calendar, sales)
+    if series is not None:
+        calendar, sales = (rows.join(series, SERIES, "left_semi") for rows in (calendar, sales))
+        sizes = sizes.join(series.select(series_hash()), "series_hash", "left_semi")
     hashes = find_oversized(sizes)
-    days, sold = SeriesFrame.divide(calendar, hashes), SeriesFrame.divide(sales, hashes)
-    numbered = number_rows(joins.left_join_series(days, sold, SERIES_DAY))
-    return numbered.map(lambda rows: rows.withColumns(calendar_parts(DATE)).select(*PANEL, "row_no"))
+    return joins.left_join_series(SeriesFrame.divide(calendar, hashes), SeriesFrame.divide(sales, hashes), SERIES_DAY)
 
 
 def panel_series(calendar: DataFrame, scope: Scope, cutoff: datetime.date) -> DataFrame:

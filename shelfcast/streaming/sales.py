@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.columns import DATE, LABEL, SERIES, SERIES_DAY
+from shelfcast.columns import DATE, LABEL, SERIES
 from shelfcast.functions.dates import calendar_parts
 from shelfcast.jobs.ingest import upsert_sales
 from shelfcast.jobs.prepare import preparation_settings, prepare_again
 from shelfcast.operators import accuracy, corrections
-from shelfcast.operators.panel import build_panel, clean_calendar, clean_sales
+from shelfcast.operators.panel import build_panel, calendar_with_sales, clean_calendar, clean_sales
 from shelfcast.operators.scope import Scope
 from shelfcast.operators.scoring import score
-from shelfcast.operators.series import SeriesFrame
 from shelfcast.session import materialize
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.batches import for_each_batch
@@ -64,12 +63,14 @@ def track_errors(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Score the sales from ``cutoff`` on as they arrive, adding to ``live_predictions`` and ``live_error_sums``."""
-    calendar, models = materialize(clean_calendar(calendar.where(F.col(DATE) >= cutoff))), materialize(models)
-    actuals = clean_sales(sales.where(F.col(DATE) >= cutoff)).withColumnRenamed(LABEL, "y").where(F.isnotnull("y"))
+    calendar, sales = (rows.where(F.col(DATE) >= cutoff).dropna(subset=SERIES) for rows in (calendar, sales))
+    calendar, models = materialize(clean_calendar(calendar)), materialize(models)
+    actuals = clean_sales(sales).withColumnRenamed(LABEL, "y").where(F.isnotnull("y"))
 
     def update(batch: DataFrame, work: Warehouse) -> None:
-        rows = materialize(batch.join(calendar, SERIES_DAY)).withColumns(calendar_parts(DATE))
-        scored = score(SeriesFrame.measure(rows), models, [DATE, "y", "run_id"])
+        days = calendar_with_sales(calendar, batch)
+        sold = days.map(lambda rows: rows.where(F.isnotnull("y")).withColumns(calendar_parts(DATE)))
+        scored = score(sold, models, [DATE, "y", "run_id"])
         predictions = work.table("live_predictions")
         added = predictions.read_commit(predictions.append(accuracy.comparable(scored)))
         work.table("live_error_sums").append(accuracy.error_sums(added))

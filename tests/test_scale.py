@@ -5,7 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.columns import SERIES
+from shelfcast.columns import SERIES, WINDOW
+from shelfcast.models.catalog import ModelCatalog
+from shelfcast.models.forest import RandomForest
+from shelfcast.operators.fitting import fit_tasks
 from shelfcast.operators.joins import salted_left_join
 from shelfcast.operators.ordering import LargeGroups
 from shelfcast.operators.panel import build_panel, observed_panel
@@ -19,6 +22,8 @@ from shelfcast.plans import (
     inputs,
     preparation,
     preparation_sql,
+    replays,
+    replays_sql,
     serving,
     serving_sql,
     tracking,
@@ -39,6 +44,7 @@ UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
         (preparation.last_rows_holdout, preparation_sql.LAST_ROWS_HOLDOUT),
         (exploration.zero_sales_days, exploration_sql.ZERO_SALES_DAYS),
         (serving.score_as_of_registry, serving_sql.SCORE_AS_OF_REGISTRY),
+        (replays.stream_forecast_errors, replays_sql.STREAM_FORECAST_ERRORS),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
@@ -57,6 +63,20 @@ def test_a_backtest_of_oversized_series_keeps_its_rows_and_its_exact_linear_fits
     assert split.where("status = 'ok' AND mse IS NULL").isEmpty()
 
 
+def test_a_forest_on_a_series_swollen_by_copies_still_tells_every_row_apart(spark):
+    different = [(january(day), float(units)) for day in (1, 2) for units in range(20)]
+    copies = [row for row in different for _ in range(2000 if row[1] == 0 else 30)]
+    rows = spark.createDataFrame(
+        [("tea", number, date, units, units**2) for number, (date, units) in enumerate(copies, start=1)],
+        "sku string, row_no long, forecast_dt date, sellout double, y double",
+    )
+    tasks = spark.createDataFrame([("tea", january(2), january(3), "forest")], ["sku", *WINDOW, "model_type"])
+    with settings(spark, {MAX_GROUP_ROWS: "50"}):
+        fits = fit_tasks(SeriesFrame.measure(rows, ["sku"]), tasks, ModelCatalog({"forest": RandomForest(["sellout"])}))
+    held_out = rows.where(F.col("forecast_dt") == january(2))
+    assert_same_rows(fits.predictions.select("row_no", "yhat"), held_out.select("row_no", "y"))
+
+
 def test_a_series_that_only_the_join_makes_long_is_found(spark):
     days = [("c", "s", "copied", january(1))] * 12 + [("c", "s", "plain", january(day)) for day in range(-60, 30)]
     calendar = rows_of(spark, "promo_calendar", [(*day, 0, 0, 0.0) for day in days])
