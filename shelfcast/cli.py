@@ -38,6 +38,7 @@ OPTIONS = {
     "plan": {"help": "JSON, JSON Lines or YAML file (default: the source's experiment_plan)"},
     "config": {"help": "JSON, JSON Lines or YAML file (default: series_config in --work, else in --source)"},
     "experiment": {"required": True, "help": "name under which the runs are logged"},
+    "run": {"help": "use only the model of this run, given by its id or as runs:/ID/model"},
     "cutoff": {"required": True, "type": datetime.date.fromisoformat, "help": "first day left out of the panel"},
     "since": {"required": True, "type": datetime.date.fromisoformat, "help": "first day to count"},
     "interval": {"help": "how often to look for files, such as '10 minutes' (default: take what is there and end)"},
@@ -88,6 +89,10 @@ class Call:
             return config_files.read_series_config(self.spark, self.args.config)
         return (self.work if self.work.table("series_config").exists() else self.source).read("series_config")
 
+    @property
+    def current_models(self) -> DataFrame:
+        return score.current_stored_models(self.work.read("model_registry"), self.work.read("model_store"))
+
     def catalog(self, features: Sequence[str] = FEATURES) -> ModelCatalog:
         catalog = self.args.catalog or ModelCatalog.standard(features)
         for alias, model_type in self.args.alias or ():
@@ -171,11 +176,11 @@ def _publish(call: Call) -> None:
     publish.publish_current_models(call.work, Warehouse(call.spark, call.args.target))
 
 
-@job("score", "work")
+@job("score", "work run")
 def _score(call: Call) -> None:
     """Apply the current models to the saved panel."""
-    panel, registry, store = (call.work.read(name) for name in ("panel", "model_registry", "model_store"))
-    score.score_with_registry(SeriesFrame.measure(panel), registry, store, call.work.table("predictions"))
+    models = score.load_model(call.args.run, call.work) if call.args.run else call.current_models
+    score.score_with_models(SeriesFrame.measure(call.work.read("panel")), models, call.work.table("predictions"))
 
 
 @job("forecast", "source plan config cutoff work catalog alias")
@@ -258,8 +263,7 @@ def _stream_panel(call: Call) -> None:
 @job("stream-errors", "landing source cutoff work interval")
 def _stream_errors(call: Call) -> None:
     """Score daily sales with the current models as they arrive."""
-    sold, calendar = call.arriving("daily_sales"), call.source.read("promo_calendar")
-    models = score.current_stored_models(call.work.read("model_registry"), call.work.read("model_store"))
+    sold, calendar, models = call.arriving("daily_sales"), call.source.read("promo_calendar"), call.current_models
     sales.track_errors(sold, calendar, models, call.args.cutoff, call.work, call.args.interval).awaitTermination()
 
 
@@ -277,6 +281,7 @@ def _stream_publish(call: Call) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
     parser = argparse.ArgumentParser(prog="shelfcast", description="Retail demand forecasting on Apache Spark")
     job_parsers = parser.add_subparsers(required=True, metavar="JOB")
     for name, (function, options) in JOBS.items():

@@ -23,6 +23,7 @@ def calendar_parts(date: Column | str) -> dict[str, Column]:
 
 
 def month_start(date: Column | str) -> Column:
+    """The first day of the date's month."""
     return F.trunc(date, "month").alias("month_start")
 
 

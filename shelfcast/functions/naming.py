@@ -1,5 +1,7 @@
 """Names and addresses of models, runs and dataset versions."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,9 +15,16 @@ def model_name() -> Column:
 
 
 def model_uri() -> Column:
+    """The address of a run's model."""
     return F.concat(F.lit("runs:/"), "run_id", F.lit("/model"))
 
 
+def run_id_of(run: str) -> str:
+    """The id in a model's address. Any other text is taken to be an id already."""
+    address = re.fullmatch("runs:/(.*)/model", run)
+    return address[1] if address else run
+
+
 def content_path(digest: Column | str) -> Column:
     """Where content with this hash is kept. The first two digits fan the folders out."""
     return F.concat(F.lit("files/md5/"), F.substring(digest, 1, 2), F.lit("/"), F.substr(digest, F.lit(3)))

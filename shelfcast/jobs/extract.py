@@ -89,6 +89,8 @@ def save_extract(
 
 @dataclass(frozen=True)
 class OrderCounts:
+    """The daily counts, and the number of lines that are missing from them for want of a readable time."""
+
     counts: DataFrame
     n_unusable_times: int
 

@@ -27,6 +27,8 @@ Fill = Literal["series", "table"]
 
 @dataclass(frozen=True)
 class PreparedPanel:
+    """The saved rows, and the shape and place of their CSV export."""
+
     rows: DataFrame
     n_rows: int
     columns: list[str]

@@ -36,6 +36,8 @@ class Inputs:
 
 
 class Model(Protocol):
+    """What an estimator has learnt from one series."""
+
     def predict(self, inputs: Inputs) -> np.ndarray: ...
 
     def stored(self) -> dict[str, object]:

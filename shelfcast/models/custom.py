@@ -14,6 +14,8 @@ from shelfcast.models.base import Inputs
 
 @dataclass(frozen=True)
 class FittedUserModel:
+    """A user's fitted regressor. It is stored as a pickle."""
+
     features: Sequence[str]
     regressor: Any
 

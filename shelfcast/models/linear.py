@@ -14,6 +14,8 @@ RANK_TOLERANCE = 1e-6
 
 @dataclass(frozen=True)
 class LinearModel:
+    """An intercept, and one coefficient for each feature."""
+
     features: Sequence[str]
     intercept: float
     coefficients: np.ndarray

@@ -24,6 +24,8 @@ History = dict[str, np.ndarray]
 
 @dataclass(frozen=True)
 class TaskRunner:
+    """A task names its estimator by its place in ``estimators``, from 1. ``fit_tasks`` explains the options."""
+
     estimators: Sequence[Estimator]
     features: Sequence[str]
     keep_models: bool

@@ -13,6 +13,7 @@ from shelfcast.operators.quality import grain
 
 
 def comparable(scored: DataFrame) -> DataFrame:
+    """The rows that have both an actual value and a prediction."""
     return scored.dropna(subset=["y", "yhat"])
 
 
@@ -53,6 +54,7 @@ def error_sums(scored: DataFrame) -> DataFrame:
 
 
 def errors_from_sums(sums: DataFrame) -> DataFrame:
+    """Each series' and model's mean errors, from any number of results of ``error_sums``."""
     return sums.groupBy(*SERIES, "run_id").agg(
         F.sum("n_rows").alias("n_rows"),
         F.max("last_dt").alias("last_dt"),

@@ -9,7 +9,7 @@ An oversized series is condensed first, and its validation rows are scored after
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -139,11 +139,11 @@ class Fits:
 def _fit_by_series(rows: DataFrame, tasks: DataFrame, keys: list[str], runner: TaskRunner) -> DataFrame:
     """``rows`` must be those of series that have been measured or condensed."""
     row = F.struct("row_no", F.unix_date(DATE).alias("epoch_day"), "y", "weight", *runner.features)
-    histories = rows.join(tasks.select(keys).distinct(), keys, "left_semi").repartition(*keys).groupBy(keys)
-    task_no = F.row_number().over(Window.partitionBy(keys).orderBy(*WINDOW, "model_type"))
+    lots = tasks.groupBy(keys).agg(F.ceil(F.count("*") / TASKS_PER_BATCH).alias("n_lots"))
+    histories = rows.join(lots, keys, "left_semi").repartition(*keys).groupBy(keys)
     series = (
-        tasks.withColumn("lot", F.ceil(task_no / TASKS_PER_BATCH))
-        .groupBy(*keys, "lot")
+        tasks.join(lots, keys)
+        .groupBy(*keys, F.pmod(F.xxhash64(*WINDOW, "model_type"), F.col("n_lots")).alias("lot"))
         .agg(F.collect_list(F.struct(*tasks.columns)).alias("tasks"))
         .join(histories.agg(F.collect_list(row).alias("rows")).hint("merge"), keys, "left")
     )

@@ -63,4 +63,5 @@ def suffix_clashes(right: DataFrame, left: DataFrame, on: Sequence[str], suffix:
 
 
 def drop_suffixed(rows: DataFrame, *suffixes: str) -> DataFrame:
+    """Remove the columns that ``suffix_clashes`` renamed, so that the left side's columns win."""
     return rows.drop(*(name for name in rows.columns if name.endswith(suffixes)))

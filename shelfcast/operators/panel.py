@@ -57,10 +57,12 @@ def _history(rows: DataFrame, scope: Scope, cutoff: datetime.date) -> DataFrame:
 
 
 def clean_calendar(calendar: DataFrame) -> DataFrame:
+    """The calendar's own columns, with NaN and infinities as null."""
     return calendar.select(*SERIES_DAY, *PROMOTION).withColumn("discount_rate", finite("discount_rate"))
 
 
 def clean_sales(sales: DataFrame) -> DataFrame:
+    """The keys and both measures of the sales, with NaN and infinities as null."""
     return sales.select(*SERIES_DAY, *(finite(name).alias(name) for name in MEASURES))
 
 
@@ -139,4 +141,5 @@ def upcoming_days(calendar: DataFrame, scope: Scope, cutoff: datetime.date) -> D
 
 
 def in_date_order(panel: DataFrame) -> DataFrame:
+    """Sort by date, and within a day by series, so that a busy day can span many tasks."""
     return panel.orderBy(DATE, *SERIES, "row_no")

@@ -23,10 +23,12 @@ def complete_rows(panel: SeriesFrame, features: Sequence[str] = FEATURES) -> Ser
 
 
 def in_training() -> Column:
+    """Whether a row lies before its fold's window."""
     return F.col(DATE) < F.col("val_start")
 
 
 def in_validation() -> Column:
+    """Whether a row lies in its fold's window, whose end is excluded."""
     return (F.col(DATE) >= F.col("val_start")) & (F.col(DATE) < F.col("val_end"))
 
 

@@ -19,6 +19,7 @@ LATEST_RETRAINING = "retrain-2025-02"
 
 
 def planned_scope(source: Warehouse) -> Scope:
+    """The customers and stores that the plan names."""
     return Scope.of_plan(source.read("experiment_plan"))
 
 
@@ -31,25 +32,31 @@ def observed_panel(source: Warehouse, only: DataFrame | None = None) -> SeriesFr
 
 
 def filled_panel(source: Warehouse, only: DataFrame | None = None) -> SeriesFrame:
+    """The panel with its gaps filled within each series. ``only`` is as in ``observed_panel``."""
     return panel.fill_within_series(observed_panel(source, only))
 
 
 def panel_series(source: Warehouse) -> DataFrame:
+    """The keys of the panel's series."""
     return panel.panel_series(source.read("promo_calendar"), planned_scope(source), CUTOFF)
 
 
 def planned_tasks(source: Warehouse, model_type: str | None = None) -> DataFrame:
+    """All tasks of the plan, or those of one model type."""
     grid = tasks.task_grid(source.read("experiment_plan"), source.read("series_config"))
     return grid.where(F.col("model_type") == model_type) if model_type else grid
 
 
 def planned_folds(source: Warehouse, model_type: str | None = None) -> DataFrame:
+    """The folds of those tasks, saved because every query uses them more than once."""
     return materialize(tasks.folds_of(planned_tasks(source), model_type))
 
 
 def logged_runs(source: Warehouse) -> DataFrame:
+    """The run log as a flat, typed table."""
     return runs.flatten_runs(source.read("run_log"))
 
 
 def accepted_corrections(source: Warehouse) -> DataFrame:
+    """The usable rows of the sales extract."""
     return corrections.accepted_rows(corrections.parse_extract(source.read("sales_extract")))

@@ -39,6 +39,8 @@ def format_of(location: str) -> str:
 
 
 def read_plan(spark: SparkSession, location: str, file_format: str | None = None) -> DataFrame:
+    """The plan in the shape of the table ``experiment_plan``. An unreadable date or flag stops the job."""
+
     def window(pair: Column) -> Column:
         texts = (F.get(pair, 0), F.get(pair, 1))
         dates = (or_fail(text.try_cast("date"), text, "A window bound is not a date") for text in texts)
@@ -54,6 +56,8 @@ def read_plan(spark: SparkSession, location: str, file_format: str | None = None
 
 
 def write_plan(plan: DataFrame, folder: str, file_format: str) -> None:
+    """Write the plan to a new folder, in the spelling that ``read_plan`` takes."""
+
     def pair(window: Column) -> Column:
         return F.when(window.isNotNull(), F.array(*(window[bound].cast("string") for bound in WINDOW)))
 
@@ -62,10 +66,12 @@ def write_plan(plan: DataFrame, folder: str, file_format: str) -> None:
 
 
 def read_series_config(spark: SparkSession, location: str, file_format: str | None = None) -> DataFrame:
+    """The configuration in the shape of the table ``series_config``."""
     return _read_records(spark, location, file_format, TABLES["series_config"].columns)
 
 
 def write_series_config(config: DataFrame, folder: str, file_format: str) -> None:
+    """Write the configuration to a new folder, for people to edit."""
     _write_records(config.select(TABLES["series_config"].required), folder, file_format)
 
 

@@ -38,5 +38,6 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def size_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files under a folder."""
     file_system, path = resolve(spark, folder)
     return file_system.getContentSummary(path).getLength()

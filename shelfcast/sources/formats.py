@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class FileFormat:
+    """One of Spark's data sources, with the options for reading and writing it."""
+
     name: str
     read_options: Mapping[str, object] = field(default_factory=dict)
     write_options: Mapping[str, object] = field(default_factory=dict)

@@ -26,6 +26,8 @@ _PROPERTIES = "_properties.json"
 
 
 class Commit(NamedTuple):
+    """One finished write. Its ``kind`` is 'replace', 'append' or 'merge'."""
+
     number: int
     kind: str
     label: str

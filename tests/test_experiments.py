@@ -1,9 +1,11 @@
 """Backtests, promotion, publishing and scoring as jobs: users' models, reruns and stops."""
 
 import datetime
+import os
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from shelfcast import cli
@@ -77,6 +79,19 @@ def test_no_run_is_logged_before_its_model_and_a_rerun_adds_nothing(experiment,
     assert (model.preparation["cutoff"], model.preparation["dataset_md5"]) == ("2025-02-01", run.params.dataset_md5)
 
 
+def test_a_later_session_loads_a_model_by_its_run(experiment, work):
+    runs = backtest.run_backtest(*experiment)
+    [run] = runs.where("model_type = 'random_forest'").collect()
+    later = Warehouse(work.spark.newSession(), work.root)
+    model, panel = score.load_model(f"runs:/{run.run_id}/model", later), SeriesFrame.measure(later.read("panel"))
+    scored = score.score_with_models(panel, model, later.table("predictions"))
+
+    saved = work.read("validation_predictions").where(F.col("run_id") == run.run_id).drop("y")
+    assert_same_rows(scored.where(F.col("forecast_dt") >= run.val_start).select(saved.columns), saved, tolerance=0)
+    with pytest.raises(LookupError):
+        score.load_model(runs.where("sku = 'unsold'").first().run_id, later)
+
+
 def test_users_models_are_fitted_stored_and_scored_and_their_errors_recorded(experiment, work):
     class LastValue:
         def fit(self, x, y):
@@ -109,6 +124,20 @@ def test_users_models_are_fitted_stored_and_scored_and_their_errors_recorded(exp
     assert_same_rows(scored.groupBy("model_type", "yhat").count(), totals)
 
 
+def test_a_worker_that_dies_in_the_middle_of_a_fit_loses_and_doubles_nothing(experiment, work):
+    class DiesOnce:
+        def fit(self, x, y):
+            if TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+
+        def predict(self, x):
+            return np.ones(len(x))
+
+    runs = backtest.run_backtest(*experiment, ModelCatalog.standard().with_named("boosted", UserModel(DiesOnce)))
+    assert_same_rows(runs.groupBy("status").count(), [("ok", 6), ("no_training_rows", 1)])
+    assert table_sizes(work) == [7, 6, 60]
+
+
 def test_fits_depend_neither_on_partitioning_nor_on_other_series(shop):
     rows, tasks = complete_rows(inputs.filled_panel(shop)), inputs.planned_tasks(shop)
     together = fit_tasks(rows, tasks, ModelCatalog.standard()).predictions.where("sku = 'tea'").collect()
