@@ -47,19 +47,19 @@ def run_cycle(
         models = newest_published(work.read("published_models"))
         score_with_models(SeriesFrame.measure(work.read("panel")), models, work.table("predictions"))
 
-    # Each stage with the table that it writes last.
-    stages: list[tuple[str, str, Callable[[Warehouse], object]]] = [
-        ("configure", "series_config", lambda work: configure_series(source, plan, work, model_types)),
-        ("prepare", "panel_csv", lambda work: prepare_panel(source, plan, cutoff, work)),
-        ("backtest", "run_log", backtest),
-        ("promote", "model_registry", lambda work: promote_experiment(experiment, work, finished_only=True)),
-        ("publish", "published_models", lambda work: publish_current_models(work, work)),
-        ("score", "predictions", score),
+    # Each stage with the tables that it writes last.
+    stages: list[tuple[str, list[str], Callable[[Warehouse], object]]] = [
+        ("configure", ["series_config"], lambda work: configure_series(source, plan, work, model_types)),
+        ("prepare", ["panel_csv"], lambda work: prepare_panel(source, plan, cutoff, work)),
+        ("backtest", ["run_log"], backtest),
+        ("promote", ["model_registry"], lambda work: promote_experiment(experiment, work, finished_only=True)),
+        ("publish", ["published_models", "unstored_versions"], lambda work: publish_current_models(work, work)),
+        ("score", ["predictions"], score),
     ]
     try:
-        for name, last_table, run_stage in stages:
+        for name, last_tables, run_stage in stages:
             labelled = work.once(f"{experiment}/{name}")
-            if labelled.table(last_table).labelled_commit():
+            if all(labelled.table(table).labelled_commit() for table in last_tables):
                 log.info("Stage %s of %r is already finished", name, experiment)
             else:
                 log.info("Running stage %s of %r", name, experiment)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from shelfcast.operators import corrections
-from shelfcast.session import materialize
+from shelfcast.session import concurrently, materialize
 from shelfcast.sources.warehouse import Warehouse
 
 
@@ -19,8 +19,11 @@ def sort_out_extract(extract: DataFrame, output: Warehouse, strict: bool = False
     parsed = materialize(corrections.parse_extract(extract))
     if strict and (bad := parsed.where("is_malformed").first()):
         raise MalformedExtractError(f"Extract row {bad.extract_id} is malformed: {bad.text.asDict()}")
-    output.table("accepted_sales").append_missing(corrections.accepted_rows(parsed))
-    output.table("rejected_sales").append_missing(corrections.rejected_rows(parsed))
+    concurrently(
+        output.spark,
+        lambda: output.table("accepted_sales").append_missing(corrections.accepted_rows(parsed)),
+        lambda: output.table("rejected_sales").append_missing(corrections.rejected_rows(parsed)),
+    )
     return parsed
 
 

@@ -133,7 +133,9 @@ class Table:
         if self.spec.lookup_by:
             schema.add("shard", "integer")
         if not commits:
-            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+            # The optimizer knows this to be empty, and drops any join with it.
+            nothing = self.spark.range(0).where(F.lit(False))
+            return nothing.select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
         stored = self.spec.file_format
         folders = [self.folder(commit) for commit in commits]
         return self.spark.read.load(folders, stored.name, schema, basePath=self.path, **stored.read_options)
