@@ -22,6 +22,7 @@ from shelfcast.sources.conform import conform
 from shelfcast.sources.schemas import TableSpec
 
 LOOKUP_SHARDS = 16
+MAX_MERGES = 24
 _PROPERTIES = "_properties.json"
 
 
@@ -98,10 +99,16 @@ class Table:
         return self.append(rows)
 
     def merge(self, rows: DataFrame) -> Commit:
-        """Put ``rows`` in place of all earlier rows with the same key. Only ``rows`` are written."""
+        """Put ``rows`` in place of all earlier rows with the same key.
+
+        Only ``rows`` are written. Each merge makes reading dearer, so after ``MAX_MERGES`` the table is compacted.
+        """
         if not self.spec.key:
             raise ValueError(f"{self.path} has no key to merge by")
-        return self._commit(rows, "merge")
+        merged = self._commit(rows, "merge")
+        if sum(commit.kind == "merge" for commit in self._since_replacement()) >= MAX_MERGES:
+            dataclasses.replace(self, label="").compact()
+        return merged
 
     def compact(self) -> Commit:
         """Fold all commits into one, so that reading is a plain scan again."""
@@ -140,11 +147,15 @@ class Table:
         folders = [self.folder(commit) for commit in commits]
         return self.spark.read.load(folders, stored.name, schema, basePath=self.path, **stored.read_options)
 
-    def _current(self) -> DataFrame:
+    def _since_replacement(self) -> list[Commit]:
         commits = self.commits()
         start = max((i for i, commit in enumerate(commits) if commit.kind == "replace"), default=0)
-        rows = self._scan(commits[start:])
-        merges = [commit for commit in commits[start + 1 :] if commit.kind == "merge"]
+        return commits[start:]
+
+    def _current(self) -> DataFrame:
+        commits = self._since_replacement()
+        rows = self._scan(commits)
+        merges = [commit for commit in commits[1:] if commit.kind == "merge"]
         if not merges:
             return rows
         newest = (

@@ -11,7 +11,7 @@ from shelfcast.functions.dates import calendar_parts
 from shelfcast.jobs.ingest import upsert_sales
 from shelfcast.jobs.prepare import preparation_settings, prepare_again
 from shelfcast.operators import accuracy, corrections
-from shelfcast.operators.panel import build_panel, calendar_with_sales, clean_calendar, clean_sales
+from shelfcast.operators.panel import build_panel, calendar_with_sales, clean_calendar, clean_sales, panel_series
 from shelfcast.operators.scope import Scope
 from shelfcast.operators.scoring import score
 from shelfcast.session import materialize
@@ -40,14 +40,17 @@ def maintain_panel(
     """Keep ``panel`` right for the sales received so far, which are kept in ``received_sales``.
 
     One late day can move every fill and position of its series, so the series that a batch touches are
-    prepared again from all their sales. The rest of the panel is left as it is.
+    prepared again from all their sales. The rest of the panel is left as it is, unless it is the smaller part:
+    then writing a new panel is cheaper than reading around the old rows ever after.
     """
+    n_series = panel_series(calendar, scope, cutoff).count()
 
     def update(batch: DataFrame, work: Warehouse) -> None:
         received, panel = work.table("received_sales"), work.table("panel")
         received.append(batch)
-        if panel.exists():
-            prepare_again(batch.select(SERIES).distinct(), calendar, received.read(), scope, work)
+        touched = materialize(batch.select(SERIES).distinct())
+        if panel.exists() and 2 * touched.count() < n_series:
+            prepare_again(touched, calendar, received.read(), scope, work)
         else:
             panel.replace(build_panel(calendar, received.read(), scope, cutoff).rows, preparation_settings(cutoff))
 

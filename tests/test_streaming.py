@@ -105,6 +105,19 @@ def test_panel_is_right_after_every_batch(awkward, arriving, work):
     awkward.assert_matches(work.read("panel"), replays_sql.STREAM_PREPARE_FEATURES)
 
 
+def test_a_batch_of_one_product_rewrites_only_its_series(awkward, work, tmp_path):
+    sold, calendar = awkward.source.read("daily_sales"), awkward.source.read("promo_calendar")
+    is_late, landing = sold.sku.eqNullSafe("00123"), str(tmp_path / "landing")
+    for part in (sold.where(~is_late), sold.where(is_late)):
+        part.write.parquet(landing, mode="append")
+        stream = watch(awkward.spark, landing, "daily_sales")
+        sales.maintain_panel(stream, calendar, planned_scope(awkward.source), CUTOFF, work).awaitTermination()
+
+    panel = work.table("panel")
+    assert_same_rows(panel.read_commit(panel.commits()[-1]).select("sku").distinct(), [("00123",)])
+    awkward.assert_matches(panel.read(), replays_sql.STREAM_PREPARE_FEATURES)
+
+
 def test_forecast_errors(awkward, arriving, work):
     stream, calendar = arriving("daily_sales"), awkward.source.read("promo_calendar")
     models = current_stored_models(awkward.source.read("model_registry"), awkward.source.read("model_store"))

@@ -58,6 +58,16 @@ def test_append_merge_replace_and_compact(table, things):
     assert original.count() == 4
 
 
+def test_a_run_of_merges_is_compacted_and_a_repeated_one_still_skipped(table, things):
+    table.replace(things(("a", 0.0), ("b", 0.0)), {"made": "by hand"})
+    with mock.patch("shelfcast.sources.tables.MAX_MERGES", 3):
+        for batch in (1, 2, 3, 2):
+            table.once(f"batch {batch}").merge(things(("a", float(batch))))
+    assert [commit.kind for commit in table.commits()] == ["replace", "merge", "merge", "merge", "replace"]
+    assert_same_rows(table.read(), [("a", 3.0), ("b", 0.0)])
+    assert table.properties() == {"made": "by hand"}
+
+
 def test_a_stopped_write_is_invisible_and_a_labelled_one_happens_once(table, things):
     table.replace(things(("a", 1.0)))
     with stopped_before_commit("things"):
