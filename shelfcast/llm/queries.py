@@ -6,16 +6,24 @@ Texts, ids and lists are reduced to checksums, so that the reports of two runs a
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.chat import format_conversations, masked_text, parse_turns
 from shelfcast.llm.decontamination import find_contamination
 from shelfcast.llm.jaccard_join import near_duplicate_groups
+from shelfcast.llm.language_model import fit_language_model, score_documents
+from shelfcast.llm.lattice import Vocabulary
 from shelfcast.llm.license_templates import FAMILY_PHRASES, TEMPLATES
 from shelfcast.llm.licenses import scan_licenses
 from shelfcast.llm.line_dedup import dedup_lines
+from shelfcast.llm.packing import cut_into_pieces, pack_pieces
 from shelfcast.llm.quality_rules import assess_quality
+from shelfcast.llm.revisits import resolve_revisits
 from shelfcast.llm.token_files import read_token_files, write_token_files
 from shelfcast.llm.tokenizer import Encoder, tokenizer_file
+from shelfcast.llm.warc import parse_records
 from shelfcast.session import scratch_folder
 
+SEQUENCE_TOKENS = 2048
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -76,5 +84,67 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return deduplicated.select("row.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens."""
+    return packing_report(read_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a model that has not seen a seventh of them, chosen by a checksum of their ids."""
+    docs = read_table(spark, folder, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2).alias("held_out")
+    vocabulary = Vocabulary.from_sentencepiece(tokenizer_file("piece_bpe_32k.model"))
+    model = fit_language_model(docs.where(~held_out), vocabulary)
+    train_tokens = F.lit(model.n_words + model.n_texts).cast("long").alias("train_tokens")
+    scores = score_documents(docs, model)
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def packing_report(docs: DataFrame) -> DataFrame:
+    """Pack the documents as byte-level BPE ids, and give each piece's place and checksum."""
+    encoder = Encoder.from_file(tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    pieces = cut_into_pieces(docs, encoder, SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def chat_report(turns: DataFrame) -> DataFrame:
+    """Format the conversations, and give checksums of the turns and the trained text as read back from the result."""
+    segments = format_conversations(turns).withColumn("turns", parse_turns(F.col("formatted")))
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    read_back = F.struct(
+        F.col("segment").isNull(),
+        "segment",
+        F.array_join(lines, "").alias("turns"),
+        masked_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),
+    )
+    conversations = segments.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(read_back)).alias("parts"),
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
+        F.sum("n_messages").alias("n_messages"),
+    )
+    return conversations.withColumn("loss", F.array_join("parts.loss", "")).select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+        "n_messages",
+    )
+
+
+def revisit_report(records: DataFrame) -> DataFrame:
+    """Resolve the revisits among raw WARC records, and give each one's outcome, headers and payload checksum."""
+    resolved = resolve_revisits(parse_records(records))
+    fields = F.transform("headers", lambda field: F.concat_ws(": ", field["name"], field["value"]))
+    digests = {
+        "headers": F.array_join(fields, "\n"),
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_sha256": F.sha2("payload", 256),
+    }
+    return resolved.withColumns(digests).drop("payload")
+
+
 def _listed(names: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(names)), ",")
