@@ -51,5 +51,5 @@ class Estimator(Protocol):
     features: Sequence[str]
     is_costly: bool
 
-    def fit(self, inputs: Inputs, y: np.ndarray, weight: np.ndarray) -> Model:
-        """Fit rows that are in date order. ``weight`` is the number of panel rows that each stands for."""
+    def fit(self, inputs: Inputs, y: np.ndarray) -> Model:
+        """Fit a fold's training rows, which are in date order."""

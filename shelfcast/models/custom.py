@@ -47,10 +47,9 @@ class UserModel:
     version: str = "1"
     is_costly = True
 
-    def fit(self, inputs: Inputs, y: np.ndarray, weight: np.ndarray) -> FittedUserModel:
+    def fit(self, inputs: Inputs, y: np.ndarray) -> FittedUserModel:
         regressor, frame = self.factory(), _frame(inputs, self.features)
-        weights = {} if (weight == 1).all() else {"sample_weight": weight.copy()}
-        regressor.fit(frame, pd.Series(y, frame.index, copy=True), **weights)
+        regressor.fit(frame, pd.Series(y, frame.index, copy=True))
         return FittedUserModel(self.features, regressor)
 
 

@@ -8,7 +8,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import zip_longest
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -22,6 +22,27 @@ BATCH_ROWS = 60_000
 MAX_CELLS_PER_ENTRY = 24
 
 
+# The split features, and the thresholds or leaf values, of each level of a batch of trees.
+Levels = list[tuple[np.ndarray, np.ndarray]]
+
+
+class CountedRows(NamedTuple):
+    """The different training rows in one fixed order, and how many ``copies`` there are of each."""
+
+    features: np.ndarray
+    y: np.ndarray
+    copies: np.ndarray
+
+    @classmethod
+    def of(cls, inputs: Inputs, names: Sequence[str], y: np.ndarray, copies: np.ndarray | None = None) -> Self:
+        """The result is the same whether or not equal rows were counted beforehand, and in whatever order they come."""
+        table = np.column_stack([inputs.days, inputs.matrix(names), y])
+        order = np.lexsort(table.T[::-1])
+        table, copies = table[order], np.ones(len(y)) if copies is None else copies[order]
+        firsts = np.flatnonzero(np.append(True, (table[1:] != table[:-1]).any(axis=1)))
+        return cls(table[firsts, 1:-1], table[firsts, -1], np.add.reduceat(copies, firsts))
+
+
 class _Bins(NamedTuple):
     """One bin for each distinct value of each feature, so that a search over bins misses no split."""
 
@@ -42,14 +63,22 @@ class RandomForest:
     logged_type = FOREST
     is_costly = True
 
-    def fit(self, inputs: Inputs, y: np.ndarray, weight: np.ndarray) -> Trees:
-        bins, random = _bin(inputs.matrix(self.features)), np.random.default_rng(self.seed)
-        n_batches = min(self.n_trees, math.ceil(self.n_trees * len(y) / BATCH_ROWS))
-        batches = [
-            list(self._grow(bins, y, _bootstrap(random, weight, len(trees))))
-            for trees in np.array_split(range(self.n_trees), n_batches)
-        ]
-        feature, value = zip(*(part for level in zip_longest(*batches) for part in level if part))
+    def fit(self, inputs: Inputs, y: np.ndarray) -> Trees:
+        return self.assemble(self.grow_part(CountedRows.of(inputs, self.features, y), part=0, n_parts=1))
+
+    def grow_part(self, rows: CountedRows, part: int, n_parts: int) -> dict[int, Levels]:
+        """Every ``n_parts``-th batch of trees, by its number. A batch has its own draws, whichever task grows it."""
+        bins, n_rows, batches = _bin(rows.features), int(rows.copies.sum()), {}
+        n_batches = min(self.n_trees, math.ceil(self.n_trees * len(rows.y) / BATCH_ROWS))
+        for number in range(part, n_batches, n_parts):
+            random, n_trees = np.random.default_rng([self.seed, number]), len(range(number, self.n_trees, n_batches))
+            batches[number] = list(self._grow(bins, rows.y, random.multinomial(n_rows, rows.copies / n_rows, n_trees)))
+        return batches
+
+    def assemble(self, batches: dict[int, Levels]) -> Trees:
+        """The forest of the batches of all parts."""
+        levels = zip_longest(*(batches[number] for number in sorted(batches)))
+        feature, value = zip(*(nodes for level in levels for nodes in level if nodes))
         return Trees.from_levels(self.features, self.n_trees, np.concatenate(feature), np.concatenate(value))
 
     def _grow(self, bins: _Bins, y: np.ndarray, times_drawn: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -124,15 +153,6 @@ def _bin(matrix: np.ndarray) -> _Bins:
     return _Bins(of_row, np.repeat(np.arange(len(sizes)), sizes), np.concatenate(values))
 
 
-def _bootstrap(random: np.random.Generator, weight: np.ndarray, n_trees: int) -> np.ndarray:
-    """How often each tree draws each row."""
-    n_rows = len(weight)
-    if weight.sum() > n_rows:
-        return random.multinomial(int(weight.sum()), weight / weight.sum(), n_trees)
-    draws = random.integers(n_rows, size=(n_trees, n_rows)) + n_rows * np.arange(n_trees)[:, None]
-    return np.bincount(draws.ravel(), minlength=draws.size).reshape(draws.shape)
-
-
 def _within(chosen: np.ndarray, node: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
     """Keep the entries of the chosen nodes, and number those nodes from 0."""
     if chosen.all():

@@ -41,13 +41,12 @@ class LeastSquares:
     logged_type: str = LINEAR
     is_costly = False
 
-    def fit(self, inputs: Inputs, y: np.ndarray, weight: np.ndarray) -> LinearModel:
+    def fit(self, inputs: Inputs, y: np.ndarray) -> LinearModel:
         table = np.column_stack([inputs.matrix(self.features), y])
         # Measured from the first row, a constant column is exactly zero rather than rounding noise.
         offsets = table - table[0]
-        mean_offset = weight @ offsets / weight.sum()
-        centred = (offsets - mean_offset) * np.sqrt(weight)[:, None]
-        return self._solve(centred, table[0] + mean_offset)
+        mean_offset = offsets.mean(axis=0)
+        return self._solve(offsets - mean_offset, table[0] + mean_offset)
 
     def fit_moments(self, means: np.ndarray, scatter: np.ndarray) -> LinearModel:
         """The same fit from the means and centred cross-products of the features, with the label last.

@@ -1,6 +1,7 @@
 """What happens inside a Spark task: each series' tasks are run on its rows, and a failure stops nothing else."""
 
-from collections.abc import Iterator, Sequence
+import logging
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +10,8 @@ import pyarrow as pa
 from shelfcast.columns import WINDOW
 from shelfcast.models.base import Estimator, Inputs, unpack_blocks
 
+log = logging.getLogger(__name__)
+
 # The outcomes of a task.
 OK = "ok"
 UNKNOWN_MODEL = "unknown_model"
@@ -16,12 +19,31 @@ NO_TRAINING_ROWS = "no_training_rows"
 NO_VALIDATION_ROWS = "no_validation_rows"
 FIT_FAILED = "failed"
 
+NOT_FINITE = "the model predicted a value that is not finite"
+
+# These are the executor's faults and not the model's. They fail the Spark task, which is then tried again.
+EXECUTOR_ERRORS = (MemoryError, ImportError)
+
 # Results can hold whole forests, so they go back to Spark this many at a time.
 TASKS_PER_BATCH = 64
 
 History = dict[str, np.ndarray]
 
 
+def reason_of(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
+
+
+def attempt(fit: Callable[[], dict[str, object]]) -> dict[str, object]:
+    """What ``fit`` returns, or the reason why it raised, with the ``outcome``."""
+    try:
+        return fit() | {"outcome": OK}
+    except EXECUTOR_ERRORS:
+        raise
+    except Exception as error:
+        return {"outcome": FIT_FAILED, "reason": reason_of(error)}
+
+
 @dataclass(frozen=True)
 class TaskRunner:
     """A task names its estimator by its place in ``estimators``, from 1. ``fit_tasks`` explains the options."""
@@ -45,16 +67,17 @@ class TaskRunner:
                     self._run_task(histories[series], number, window)
                     for series, number, window in zip(series_of_task[first:], tasks["estimator"].to_pylist(), windows)
                 ]
+                for at in (at for at, result in enumerate(results) if result["outcome"] == FIT_FAILED):
+                    log.warning("The fit of %s failed: %s", *tasks.slice(at, 1).to_pylist(), results[at]["reason"])
                 found = pa.RecordBatch.from_pylist(results, self.result_schema)
                 yield pa.record_batch(tasks.columns + found.columns, tasks.column_names + found.column_names)
 
     def _run_task(self, history: History, number: int | None, window: tuple[int, int]) -> dict[str, object]:
         inputs = Inputs(history["epoch_day"], {name: history[name] for name in self.features})
-        y, weight = history["y"], history["weight"]
         start, end = inputs.days.searchsorted(window)
         train, val = slice(0, start), slice(start, end)
 
-        result = {"n_train": int(weight[train].sum()), "n_val": int(weight[val].sum())}
+        result = {"n_train": int(start), "n_val": int(max(end - start, 0))}
         for period, days in (("train", inputs.days[train]), ("test", inputs.days[val])):
             if len(days):
                 result |= {f"{period}_start_dt": int(days[0]), f"{period}_end_dt": int(days[-1])}
@@ -65,16 +88,15 @@ class TaskRunner:
         if not result["n_val"] and self.needs_validation:
             return result | {"outcome": NO_VALIDATION_ROWS}
 
-        try:
-            model = self.estimators[number - 1].fit(inputs[train], y[train], weight[train])
+        def fit() -> dict[str, object]:
+            model = self.estimators[number - 1].fit(inputs[train], history["y"][train])
             yhat = model.predict(inputs[val]) if result["n_val"] else np.empty(0)
             if not np.isfinite(yhat).all():
-                raise ValueError("the model predicted a value that is not finite")
-            stored = model.stored() if self.keep_models else {}
-        except Exception as error:
-            return result | {"outcome": FIT_FAILED, "reason": f"{type(error).__name__}: {error}"}
-        actuals = {name: history[name][val] for name in ("row_no", "epoch_day", "y")}
-        return result | stored | actuals | {"outcome": OK, "yhat": yhat}
+                raise ValueError(NOT_FINITE)
+            actuals = {name: history[name][val] for name in ("row_no", "epoch_day", "y")}
+            return actuals | {"yhat": yhat} | (model.stored() if self.keep_models else {})
+
+        return result | attempt(fit)
 
 
 def _in_date_order(rows: History) -> History:

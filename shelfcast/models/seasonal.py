@@ -1,6 +1,7 @@
 """An additive model of trend and seasons, after Taylor and Letham, "Forecasting at Scale" (2018)."""
 
 from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -12,6 +13,24 @@ SEASONS = ((7.0, 3, 14), (365.25, 10, 730))
 REWEIGHTING_STEPS = 25
 
 
+class DailyLabels(NamedTuple):
+    """All that a fit needs to know of its labels, by ascending day. ``scatter`` sums the squares around ``mean``."""
+
+    epoch_day: np.ndarray
+    n_rows: np.ndarray
+    mean: np.ndarray
+    scatter: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
+
+    @classmethod
+    def of(cls, days: np.ndarray, y: np.ndarray) -> Self:
+        days, firsts, n_rows = np.unique(days, return_index=True, return_counts=True)
+        mean = np.add.reduceat(y, firsts) / n_rows
+        scatter = np.add.reduceat((y - np.repeat(mean, n_rows)) ** 2, firsts)
+        return cls(days, n_rows, mean, scatter, np.minimum.reduceat(y, firsts), np.maximum.reduceat(y, firsts))
+
+
 @dataclass(frozen=True)
 class SeasonalModel:
     """``coefficients`` holds the intercept, a daily slope for each hinge, the sines and then the cosines."""
@@ -54,33 +73,37 @@ class TrendAndSeasons:
     features = ()
     is_costly = True
 
-    def fit(self, inputs: Inputs, y: np.ndarray, weight: np.ndarray) -> SeasonalModel:
-        days = np.unique(inputs.days)
+    def fit(self, inputs: Inputs, y: np.ndarray) -> SeasonalModel:
+        return self.fit_days(DailyLabels.of(inputs.days, y))
+
+    def fit_days(self, labels: DailyLabels) -> SeasonalModel:
+        """Rows of one day share all their terms, so their summary gives the same fit as the rows themselves."""
+        days, lowest, highest = labels.epoch_day, labels.lowest.min(), labels.highest.max()
         span = int(days[-1] - days[0])
-        if span == 0 or np.ptp(y) == 0:
-            level = y[0] + np.average(y - y[0], weights=weight)
-            return SeasonalModel(days[:0], np.empty(0), np.array([level]))
+        if span == 0 or lowest == highest:
+            return SeasonalModel(days[:0], np.empty(0), labels.mean[:1].clip(lowest, highest))
 
         # The first hinge is the first day, and carries the slope that the trend starts with.
         last_hinge = max(int(len(days) * self.changepoint_share) - 1, 0)
         hinge_days = np.unique(days[np.linspace(0, last_hinge, self.n_changepoints + 1).round().astype(int)])
         periods = np.array([p / k for p, order, needs in SEASONS if span >= needs for k in range(1, order + 1)])
 
-        label_unit = np.abs(y).max()
+        label_unit = max(-lowest, highest)
         term_units = np.r_[1.0, np.full(len(hinge_days), span), np.ones(2 * len(periods))]
-        terms = _terms(inputs.days, hinge_days, periods) / term_units
+        terms = _terms(days, hinge_days, periods) / term_units
         hinges = slice(1, 1 + len(hinge_days))
-        kept, coefficients = self._most_probable(terms, y / label_unit, weight, hinges)
+        y, scatter = labels.mean / label_unit, labels.scatter.sum() / label_unit / label_unit
+        kept, coefficients = self._most_probable(terms, y, labels.n_rows, scatter, hinges)
         return SeasonalModel(hinge_days[kept[hinges]], periods, coefficients * label_unit / term_units[kept])
 
     def _most_probable(
-        self, terms: np.ndarray, y: np.ndarray, weight: np.ndarray, hinges: slice
+        self, terms: np.ndarray, y: np.ndarray, weight: np.ndarray, scatter: float, hinges: slice
     ) -> tuple[np.ndarray, np.ndarray]:
         """Which terms stay, and their coefficients. Each step takes the Laplace prior as a normal one."""
-        gram, moment, total = terms.T @ (terms * weight[:, None]), terms.T @ (y * weight), weight @ y**2
+        gram, moment, total = terms.T @ (terms * weight[:, None]), terms.T @ (y * weight), weight @ y**2 + scatter
         prior_variance = np.full(len(gram), self.season_scale**2, float)
         prior_variance[0], prior_variance[hinges] = np.inf, self.change_scale
-        noise = np.var(y)
+        noise = (weight @ (y - np.average(y, weights=weight)) ** 2 + scatter) / weight.sum()
         for _ in range(REWEIGHTING_STEPS):
             penalized = gram + np.diag(noise / prior_variance)
             fitted = np.linalg.solve(penalized, moment)

@@ -3,7 +3,7 @@
 Each series' rows are packed into one block, which is joined with its tasks in small lots. Rows are not copied
 for each window and model type, because a fold is only a slice of the date-ordered history.
 
-An oversized series is condensed first, and its validation rows are scored afterwards in parts.
+An oversized series gets the same models from ``long_fits``, and its validation rows are scored afterwards in parts.
 """
 
 from dataclasses import dataclass
@@ -19,13 +19,13 @@ from shelfcast.functions import errors
 from shelfcast.functions.naming import model_name
 from shelfcast.functions.numbers import denoised
 from shelfcast.models.catalog import ModelCatalog
-from shelfcast.models.runner import OK, TASKS_PER_BATCH, TaskRunner
-from shelfcast.operators import regression
+from shelfcast.models.runner import FIT_FAILED, NOT_FINITE, OK, TASKS_PER_BATCH, TaskRunner
+from shelfcast.operators.long_fits import fit_long_series
 from shelfcast.operators.ordering import join_summary
 from shelfcast.operators.scoring import score
 from shelfcast.operators.series import SeriesFrame
 from shelfcast.operators.splits import in_validation
-from shelfcast.session import materialize, max_group_rows, spread
+from shelfcast.session import materialize, spread
 from shelfcast.sources.schemas import MODEL_PARAMETERS, TREES
 
 _SUMMARY = ["outcome", "reason", "n_train", "n_val", *OBSERVED_DATES]
@@ -84,27 +84,26 @@ def fit_tasks(
     keys, features = list(rows.keys), catalog.features
     numbered = rows.alike(tasks.withColumn("estimator", estimator_number(catalog)))
     result_schema = to_arrow_schema(StructType.fromDDL(_RESULT))
-
-    def fit(history: DataFrame, tasks: DataFrame, keep_models: bool) -> DataFrame:
-        runner = TaskRunner(catalog.estimators, features, keep_models, needs_validation, result_schema)
-        fitted = _fit_by_series(history, tasks, keys, runner)
-        return materialize(fitted) if keep_models else fitted
-
-    regular = fit(rows.regular.withColumn("weight", F.lit(1.0)), numbered.regular, keep_models)
+    runner = TaskRunner(catalog.estimators, features, keep_models, needs_validation, result_schema)
+    regular = _fit_by_series(rows.regular, numbered.regular, keys, runner)
+    if keep_models:
+        regular = materialize(regular)
     if rows.oversized is None or (long_tasks := materialize(numbered.oversized)).isEmpty():
         return Fits(catalog, tasks.columns, regular)
 
     history = materialize(rows.oversized.join(long_tasks, keys, "left_semi"))
-    condensed = fit(_condense(history, keys, features), long_tasks, keep_models=True)
-    models = _with_exact_linear_fits(_models_of(condensed, catalog), history, keys, features)
-    scored = materialize(_score_in_parts(history, models, keys, features))
-    lines = condensed.select(*tasks.columns, *_SUMMARY).join(scored, [*keys, *WINDOW, "model_type"], "left")
-    return Fits(catalog, tasks.columns, regular, models, lines)
+    fitted = fit_long_series(history, long_tasks, keys, catalog, needs_validation)
+    scored = materialize(_score_in_parts(history, _models_of(fitted, catalog), keys, features))
+    task = [*keys, *WINDOW, "model_type"]
+    fitted = materialize(_fail_where_unscored(fitted, scored, task))
+    scored = scored.drop("problem").withColumn("outcome", F.lit(OK))
+    lines = fitted.select(*tasks.columns, *_SUMMARY).join(scored, [*task, "outcome"], "left")
+    return Fits(catalog, tasks.columns, regular, _models_of(fitted, catalog), lines)
 
 
 @dataclass(frozen=True)
 class Fits:
-    """The result of ``fit_tasks``, in three views. Each has the tasks' own columns."""
+    """The result of ``fit_tasks``, in four views. Each has the tasks' own columns."""
 
     catalog: ModelCatalog
     task_columns: list[str]
@@ -118,6 +117,11 @@ class Fits:
         scores = [denoised(errors.mse()).alias("mse"), denoised(errors.mape()).alias("mape")]
         return self._lines.groupBy(*self.task_columns, *_SUMMARY).agg(*scores)
 
+    @property
+    def failures(self) -> DataFrame:
+        """One row per task whose estimator raised or predicted nonsense, with the ``reason``."""
+        return self._lines.where(F.col("outcome") == FIT_FAILED).select(*self.task_columns, "reason")
+
     @property
     def predictions(self) -> DataFrame:
         """One row per fitted task and validation row, with ``y`` and ``yhat``."""
@@ -137,8 +141,8 @@ class Fits:
 
 
 def _fit_by_series(rows: DataFrame, tasks: DataFrame, keys: list[str], runner: TaskRunner) -> DataFrame:
-    """``rows`` must be those of series that have been measured or condensed."""
-    row = F.struct("row_no", F.unix_date(DATE).alias("epoch_day"), "y", "weight", *runner.features)
+    """``rows`` must be those of series that have been measured to fit into a task."""
+    row = F.struct("row_no", F.unix_date(DATE).alias("epoch_day"), "y", *runner.features)
     lots = tasks.groupBy(keys).agg(F.ceil(F.count("*") / TASKS_PER_BATCH).alias("n_lots"))
     histories = rows.join(lots, keys, "left_semi").repartition(*keys).groupBy(keys)
     series = (
@@ -163,44 +167,16 @@ def _models_of(fitted: DataFrame, catalog: ModelCatalog) -> DataFrame:
     return fitted.where(F.col("outcome") == OK).withColumns(stored).drop("estimator", *_PER_ROW)
 
 
-def _condense(rows: DataFrame, keys: list[str], features: list[str]) -> DataFrame:
-    """Turn each series into few enough weighted rows for one task, leaving none of its rows out.
-
-    Copies become one row with their number as its weight, which loses nothing. Only where too many different
-    rows remain are neighbours of the same day merged into their means. Counts, dates and daily means stay
-    exact, and as neighbours by ``row_no`` have the nearest values, a forest loses only its finest splits.
-    """
-    limit, values = max_group_rows(rows.sparkSession), [*features, "y"]
-    copies = rows.groupBy(*keys, DATE, *values)
-    different = materialize(copies.agg(F.min("row_no").alias("row_no"), F.count("*").cast("double").alias("weight")))
-    cell_rows = F.when(F.count("*") > limit, F.floor(F.max("row_no") / limit) + 1).otherwise(1)
-    sized = join_summary(different, different.groupBy(keys).agg(cell_rows.alias("cell_rows")), keys)
-
-    def mean(name: str) -> Column:
-        weighted = F.sum(F.col(name) * F.col("weight")) / F.sum("weight")
-        return F.when(F.min(name) == F.max(name), F.min(name)).otherwise(weighted).alias(name)
-
-    cells = sized.groupBy(*keys, DATE, F.floor(F.col("row_no") / F.col("cell_rows")).alias("row_no"))
-    return cells.agg(*map(mean, values), F.sum("weight").alias("weight"))
-
-
-def _with_exact_linear_fits(models: DataFrame, rows: DataFrame, keys: list[str], features: list[str]) -> DataFrame:
-    """Refit the linear models on the rows themselves, since condensing loses the spread within each cell."""
-    linear = models.where(F.isnotnull("coefficients"))
-    if linear.isEmpty():
-        return models
-    moments = regression.training_moments(rows, linear, keys, features).drop("n_train")
-    refitted = (
-        linear.join(moments, [*keys, "val_start"])
-        .withColumn("exact", regression.solve(F.col("moments"), F.col("feature_cols"), features))
-        .withColumns({name: F.col(f"exact.{name}") for name in ("intercept", "coefficients")})
-    )
-    return models.where(F.isnull("coefficients")).unionByName(materialize(refitted.select(models.columns)))
+def _fail_where_unscored(fitted: DataFrame, scored: DataFrame, task: list[str]) -> DataFrame:
+    problem = F.coalesce(F.min("problem"), F.lit(NOT_FINITE)).alias("problem")
+    joined = fitted.join(scored.where(F.isnull("yhat")).groupBy(task).agg(problem), task, "left")
+    outcome = F.when(F.isnull("problem"), F.col("outcome")).otherwise(FIT_FAILED)
+    return joined.withColumns({"outcome": outcome, "reason": F.coalesce("reason", "problem")}).drop("problem")
 
 
 def _score_in_parts(rows: DataFrame, models: DataFrame, keys: list[str], features: list[str]) -> DataFrame:
     task = [*keys, *WINDOW, "asked_type"]
     models = models.withColumns({"asked_type": F.col("model_type"), "model_type": F.col("logged_type")})
     held_out = join_summary(rows, models.select(task), keys).where(in_validation())
-    scored = score(SeriesFrame(held_out.limit(0), held_out), models, ["row_no", DATE, "y"], task, features)
+    scored = score(SeriesFrame(held_out.limit(0), held_out), models, ["row_no", DATE, "y", "problem"], task, features)
     return scored.withColumnRenamed("asked_type", "model_type")

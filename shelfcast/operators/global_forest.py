@@ -1,6 +1,7 @@
 """One forest for all series, which also covers those that are too new or too short for their own."""
 
 import datetime
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
@@ -8,9 +9,11 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import DATE, FEATURES
+from shelfcast.columns import DATE, FEATURES, SERIES
 from shelfcast.session import materialize
 
+ROWS_PER_PARTITION = 100_000
+
 
 def global_forest_backtest(
     rows: DataFrame,
@@ -23,26 +26,20 @@ def global_forest_backtest(
 ) -> DataFrame:
     """Train MLlib's distributed forest on all rows before ``val_start``, and add ``yhat`` to the window's rows.
 
-    Rows with equal features are merged into their weighted mean first. That changes no squared-error split,
-    and since most features derive from the date, the training set grows far more slowly than the panel.
+    MLlib draws its samples by partition and position. The rows alone decide both here, so that the forest does
+    not depend on the size of the cluster.
     """
     rows = materialize(rows.where(F.col(DATE) < val_end))
-    held_out = rows.where(F.col(DATE) >= val_start)
-    training = materialize(
-        rows.where(F.col(DATE) < val_start)
-        .groupBy(*features)
-        .agg(F.avg("y").alias("y"), F.count("*").cast("double").alias("weight"))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *features)
-        .sortWithinPartitions(*features)
-    )
-    lowest, highest = training.agg(F.min("y"), F.max("y")).first()
+    training, held_out = rows.where(F.col(DATE) < val_start), rows.where(F.col(DATE) >= val_start)
+    n_rows, lowest, highest = training.agg(F.count("*"), F.min("y"), F.max("y")).first()
     if lowest is None:
         return held_out.withColumn("yhat", F.lit(None).cast("double"))
+    place = [*SERIES, "row_no"]
+    training = training.repartition(math.ceil(n_rows / ROWS_PER_PARTITION), *place).sortWithinPartitions(*place)
 
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     forest = RandomForestRegressor(
         labelCol="y",
-        weightCol="weight",
         numTrees=n_trees,
         maxDepth=max_depth,
         maxBins=256,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import DATE, FEATURES, SERIES, WINDOW
 from shelfcast.functions import errors
 from shelfcast.functions.numbers import denoised
-from shelfcast.models.linear import LeastSquares
+from shelfcast.models.linear import LeastSquares, LinearModel
 from shelfcast.operators.splits import in_training, in_validation
 from shelfcast.session import materialize
 
@@ -48,26 +48,29 @@ def training_moments(rows: DataFrame, folds: DataFrame, keys: Sequence[str], fea
     return periods.withColumn("n_train", F.col("moments.sums")[0].cast("long")).where(F.col("n_train") > 0)
 
 
-def solve(moments: Column, feature_cols: Column, features: Sequence[str]) -> Column:
-    """``intercept`` and ``coefficients`` of the fit on ``feature_cols``, which are among ``features``."""
-    features = list(features)
-    upper = np.triu_indices(len(features) + 2)
+def fit_sums(estimator: LeastSquares, origin: np.ndarray, sums: np.ndarray, features: list[str]) -> LinearModel:
+    """The estimator's fit from the ``moments`` of ``features``, among which are its own."""
+    raw, upper = np.zeros((len(origin) + 1,) * 2), np.triu_indices(len(origin) + 1)
+    raw[upper] = raw.T[upper] = sums
+    n_rows, totals = raw[0, 0], raw[0, 1:]
+    means, scatter = origin + totals / n_rows, raw[1:, 1:] - np.outer(totals, totals) / n_rows
+    used = [*map(features.index, estimator.features), len(features)]
+    return estimator.fit_moments(means[used], scatter[np.ix_(used, used)])
 
-    def solve_one(origin: np.ndarray, sums: np.ndarray, names: Sequence[str]) -> dict[str, object]:
+
+def solve(moments: Column, features: Sequence[str]) -> Column:
+    """``intercept`` and ``coefficients`` of the fit on all ``features``. They are null if a sum has overflowed."""
+
+    def solve_one(origin: np.ndarray, sums: np.ndarray) -> dict[str, object]:
         if not np.isfinite(sums).all():
             return {"intercept": None, "coefficients": None}
-        raw = np.zeros((len(origin) + 1,) * 2)
-        raw[upper] = raw.T[upper] = sums
-        n_rows, totals = raw[0, 0], raw[0, 1:]
-        means, scatter = origin + totals / n_rows, raw[1:, 1:] - np.outer(totals, totals) / n_rows
-        used = [*map(features.index, names), len(features)]
-        return LeastSquares(names).fit_moments(means[used], scatter[np.ix_(used, used)]).stored()
+        return fit_sums(LeastSquares(features), origin, sums, list(features)).stored()
 
     @F.pandas_udf("intercept double, coefficients array<double>")
-    def solve_batch(origins: pd.Series, sums: pd.Series, names: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(solve_one, origins, sums, names), columns=["intercept", "coefficients"])
+    def solve_batch(origins: pd.Series, sums: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(solve_one, origins, sums), columns=["intercept", "coefficients"])
 
-    return solve_batch(moments["origin"], moments["sums"], feature_cols)
+    return solve_batch(moments["origin"], moments["sums"])
 
 
 def pooled_backtest(rows: DataFrame, folds: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -76,7 +79,7 @@ def pooled_backtest(rows: DataFrame, folds: DataFrame, features: Sequence[str] =
     ``folds`` has a window and only some of a series' keys, such as the SKU alone.
     """
     pool, pool_by, rows = folds.columns, folds.drop(*WINDOW).columns, materialize(rows)
-    model = solve(F.col("moments"), F.lit(list(features)), features)
+    model = solve(F.col("moments"), features)
     fits = training_moments(rows, folds, pool_by, features).withColumn("model", model).drop("moments")
     terms = (F.col("model.coefficients")[i] * F.col(name) for i, name in enumerate(features))
     scores = (

@@ -5,7 +5,6 @@ size, which meets its model once. Linear and seasonal models are formulas that S
 blocks of forests and of users' models go to Python.
 """
 
-import contextlib
 import math
 from collections.abc import Sequence
 
@@ -18,6 +17,7 @@ from shelfcast.columns import DATE, FEATURES, FOREST, LINEAR, OWN_LINEAR, SEASON
 from shelfcast.functions.numbers import finite
 from shelfcast.models.base import Inputs, Model, unpack_blocks
 from shelfcast.models.custom import FittedUserModel
+from shelfcast.models.runner import EXECUTOR_ERRORS, NOT_FINITE, reason_of
 from shelfcast.models.trees import Trees
 from shelfcast.operators.series import SeriesFrame
 from shelfcast.session import materialize, max_group_rows, spread
@@ -41,12 +41,14 @@ def score(
     """The ``on`` and ``keep`` columns and the prediction ``yhat`` for every row that has a model.
 
     ``yhat`` is null where the model is broken, needs a feature that the row lacks, or gives no finite result.
+    The column ``problem``, which ``keep`` can name, says what is wrong with a model.
 
     Args:
         models: At most one row for each value of ``on``, with the columns of the model store.
         keep: Further columns of either side.
-        features: The columns of ``rows`` that models may use.
+        features: The columns that models may use, as far as ``rows`` have them.
     """
+    features = [name for name in features if name in rows.regular.columns]
     on, from_rows = list(on), [name for name in keep if name in rows.regular.columns]
     row = F.struct(*dict.fromkeys([*from_rows, *features]), F.unix_date(DATE).alias("epoch_day"))
     terms = _formula_terms(features)
@@ -61,11 +63,14 @@ def score(
         blocks = blocks.unionByName(packed.join(spread(copies, part).hint("merge"), part).drop("part"))
 
     is_object = F.col("is_object")
-    by_object = _apply_objects(F.when(is_object, F.col("row")), features)
+    applied = blocks.withColumn("applied", _apply_objects(F.when(is_object, F.col("row")), features))
     by_date = F.when(F.col("is_seasonal"), F.transform("row.epoch_day", _trend_and_seasons)).otherwise(F.array())
-    unpacked = blocks.withColumn("value", F.when(is_object, by_object).otherwise(by_date)).select(
-        *on, *(name for name in keep if name not in from_rows), *terms, F.inline(F.arrays_zip("row", "value"))
-    )
+    results = {
+        "value": F.when(is_object, F.col("applied.yhat")).otherwise(by_date),
+        "problem": F.coalesce("problem", "applied.problem"),
+    }
+    from_models = dict.fromkeys([*(name for name in keep if name not in from_rows), *terms])
+    unpacked = applied.withColumns(results).select(*on, *from_models, F.inline(F.arrays_zip("row", "value")))
     by_formula = _linear_part(features) + F.when(F.col("is_seasonal"), F.col("value")).otherwise(0.0)
     yhat = finite(F.when(is_object, F.col("value")).otherwise(by_formula))
     return unpacked.select(*on, *(f"row.{name}" if name in from_rows else name for name in keep), yhat.alias("yhat"))
@@ -75,9 +80,19 @@ def _formula_terms(features: Sequence[str]) -> dict[str, Column]:
     """Check each model once, and line its coefficients up with ``features``. An unused feature gets null."""
     is_linear, is_seasonal = F.col("model_type").isin(LINEAR, OWN_LINEAR), F.col("model_type") == SEASONAL
     inputs = F.coalesce("feature_cols", F.array().cast("array<string>"))
-    inputs_known = F.array_size(F.array_except(inputs, F.lit(list(features)).cast("array<string>"))) == 0
-    same_length = F.array_size("coefficients") == F.array_size("feature_cols")
-    is_whole = is_seasonal | (is_linear & same_length & F.forall("coefficients", lambda c: c.isNotNull()))
+    unknown = F.array_except(inputs, F.lit(list(features)).cast("array<string>"))
+    inputs_known = F.array_size(unknown) == 0
+    whole_line = "array_size(coefficients) = array_size(feature_cols) AND forall(coefficients, c -> c IS NOT NULL)"
+    whole_trend = "forall(hinges, h -> h.start_dt IS NOT NULL AND h.slope IS NOT NULL)"
+    whole_waves = "forall(waves, w -> w.period_days + w.sin_coef + w.cos_coef IS NOT NULL)"
+    is_whole = (is_linear & F.expr(whole_line)) | (is_seasonal & F.expr(f"{whole_trend} AND {whole_waves}"))
+    is_object = F.col("model_type").eqNullSafe(FOREST) | F.isnotnull("payload")
+    problem = (
+        F.when(~inputs_known, F.concat(F.lit("the rows lack the features "), F.array_join(unknown, ", ", "null")))
+        .when(is_object | (is_whole & F.isnotnull(finite("intercept"))), None)
+        .when(is_linear | is_seasonal, "the stored parameters are incomplete")
+        .otherwise("the model type is unknown")
+    )
 
     def slope(name: str) -> Column:
         matching = f"zip_with(feature_cols, coefficients, (f, c) -> if(f = '{name}', c, 0D))"
@@ -85,7 +100,8 @@ def _formula_terms(features: Sequence[str]) -> dict[str, Column]:
         return F.when(F.array_contains(inputs, name), F.when(is_linear, total).otherwise(0.0))
 
     return {
-        "is_object": F.col("model_type").eqNullSafe(FOREST) | F.isnotnull("payload"),
+        "problem": problem,
+        "is_object": is_object,
         "is_seasonal": is_seasonal,
         "intercept": F.when(inputs_known & is_whole, F.col("intercept")),
         **{f"slope_{name}": slope(name) for name in features},
@@ -111,23 +127,30 @@ def _trend_and_seasons(epoch_day: Column) -> Column:
 
 
 def _apply_objects(block: Column, features: Sequence[str]) -> Column:
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("yhat array<double>, problem string")
     def predict_blocks(blocks: pa.Array, models: pa.Array) -> pa.Array:
-        predictions = [_predict(stored, rows, features) for rows, stored in zip(unpack_blocks(blocks), models)]
-        return pa.array(predictions, pa.list_(pa.float64()))
+        results = [_predict(stored, rows, features) for rows, stored in zip(unpack_blocks(blocks), models)]
+        return pa.array(results, pa.struct({"yhat": pa.list_(pa.float64()), "problem": pa.string()}))
 
     return predict_blocks(block, F.struct("feature_cols", "trees", "payload"))
 
 
-def _predict(stored: pa.StructScalar, rows: dict[str, np.ndarray], known_features: Sequence[str]) -> np.ndarray:
+def _predict(
+    stored: pa.StructScalar, rows: dict[str, np.ndarray], known_features: Sequence[str]
+) -> tuple[np.ndarray, str | None]:
+    """The predictions, and what is wrong with the model. A broken one costs only its own series its predictions."""
     yhat = np.full(len(rows["epoch_day"]), np.nan)
-    if len(yhat) and set(names := stored["feature_cols"].as_py() or []) <= set(known_features):
-        inputs = Inputs(rows["epoch_day"], {name: rows[name] for name in names})
-        complete = ~np.isnan(inputs.matrix(names)).any(axis=1)
-        # A model that cannot be loaded or applied must cost only its own series its predictions.
-        with contextlib.suppress(Exception):
-            yhat[complete] = _load(stored, names).predict(inputs[complete])
-    return yhat
+    if not len(yhat) or not set(names := stored["feature_cols"].as_py() or []) <= set(known_features):
+        return yhat, None
+    inputs = Inputs(rows["epoch_day"], {name: rows[name] for name in names})
+    complete = ~np.isnan(inputs.matrix(names)).any(axis=1)
+    try:
+        yhat[complete] = _load(stored, names).predict(inputs[complete])
+    except EXECUTOR_ERRORS:
+        raise
+    except Exception as error:
+        return yhat, reason_of(error)
+    return yhat, None if np.isfinite(yhat[complete]).all() else NOT_FINITE
 
 
 def _load(stored: pa.StructScalar, features: list[str]) -> Model:
