@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import FEATURES, FOREST, KNOWN_AHEAD
 from shelfcast.jobs import backtest, configure, cycle, extract, forecast, ingest, prepare, promote, publish, score, tune
+from shelfcast.jobs.preparations import PREPARATIONS, Panels, backtest_with_preparations
+from shelfcast.jobs.reproduce import reproduce_experiment
+from shelfcast.jobs.rollback import roll_back
 from shelfcast.models.catalog import ModelCatalog
 from shelfcast.operators.corrections import accepted_rows
 from shelfcast.operators.runs import METRICS
 from shelfcast.operators.scope import Scope
-from shelfcast.operators.series import SeriesFrame
 from shelfcast.operators.tasks import folds_of, task_grid
 from shelfcast.session import build_session, materialize, short_lived_stages
 from shelfcast.sources import config_files
@@ -40,16 +42,19 @@ OPTIONS = {
     "experiment": {"required": True, "help": "name under which the runs are logged"},
     "run": {"help": "use only the model of this run, given by its id or as runs:/ID/model"},
     "cutoff": {"required": True, "type": datetime.date.fromisoformat, "help": "first day left out of the panel"},
-    "since": {"required": True, "type": datetime.date.fromisoformat, "help": "first day to count"},
+    "since": {"required": True, "type": datetime.date.fromisoformat, "help": "first day to take"},
     "interval": {"help": "how often to look for files, such as '10 minutes' (default: take what is there and end)"},
     "model-types": {"nargs": "+", "default": [FOREST], "help": "the model types of newly configured series"},
     "catalog": {"type": pkgutil.resolve_name, "help": "your own ModelCatalog, as module:name"},
+    "preparations": {"type": pkgutil.resolve_name, "default": {}, "help": "your preparations by name, as module:name"},
     "alias": {"nargs": 2, "action": "append", "metavar": ("NAME", "TYPE"), "help": "a second name for a model type"},
     "metric": {"choices": sorted(METRICS), "default": "mape", "help": "the error by which runs are compared"},
     "fill": {"choices": ["series", "table"], "default": "series", "help": "along what gaps are filled"},
     "keep-edits": {"action": "store_true", "help": "add new items to the present configuration"},
     "archive": {"action": "store_true", "help": "also keep the panel as a version"},
     "resume": {"action": "store_true", "help": "skip every task that has a finished run"},
+    "tuned": {"action": "store_true", "help": "give each series' forest the settings that tune has found"},
+    "published": {"action": "store_true", "help": "use the models that were published to --work"},
     "finished-only": {"action": "store_true", "help": "ignore failed and unfinished runs"},
     "strict": {"action": "store_true", "help": "stop on malformed text"},
     "name": {"required": True, "choices": sorted(extract.EXTRACTS)},
@@ -93,6 +98,10 @@ class Call:
     def current_models(self) -> DataFrame:
         return score.current_stored_models(self.work.read("model_registry"), self.work.read("model_store"))
 
+    @property
+    def panels(self) -> Panels:
+        return Panels(self.source, Scope.of_plan(self.plan))
+
     def catalog(self, features: Sequence[str] = FEATURES) -> ModelCatalog:
         catalog = self.args.catalog or ModelCatalog.standard(features)
         for alias, model_type in self.args.alias or ():
@@ -108,7 +117,7 @@ JOBS: dict[str, tuple[Job, list[str]]] = {}
 
 
 def job(name: str, options: str) -> Callable[[Job], Job]:
-    """Offer a function on the command line. Its docstring is its help."""
+    """Offer a function on the command line. Its docstring is its help, and ``?`` marks an option as optional."""
 
     def register(function: Job) -> Job:
         JOBS[name] = function, options.split()
@@ -149,11 +158,29 @@ def _import_panel(call: Call) -> None:
         PanelArchive(call.work).commit(call.work.table("panel"))
 
 
-@job("backtest", "source plan config experiment work catalog alias resume")
+@job("backtest", "source plan config experiment work catalog alias resume tuned")
 def _backtest(call: Call) -> None:
     """Fit, score and log every planned task on the saved panel."""
-    run = backtest.resume_backtest if call.args.resume else backtest.run_backtest
-    run(call.args.experiment, call.plan, call.config, call.work, call.catalog()).groupBy("status").count().show()
+    tasks, catalog = task_grid(call.plan, call.config), call.catalog()
+    if call.args.tuned:
+        tasks, catalog = tune.with_tuned_forests(tasks, catalog, call.work.read("forest_settings"))
+    experiment = backtest.Experiment.on_saved_panel(call.args.experiment, call.work)
+    (experiment.resume if call.args.resume else experiment.run)(tasks, catalog).groupBy("status").count().show()
+
+
+@job("backtest-prepared", "source plan config experiment cutoff work preparations")
+def _backtest_prepared(call: Call) -> None:
+    """Prepare each series as its configuration says, and backtest it with all the features that this gives."""
+    tasks, known, args = task_grid(call.plan, call.config), {**PREPARATIONS, **call.args.preparations}, call.args
+    runs = backtest_with_preparations(args.experiment, call.panels, tasks, call.config, args.cutoff, call.work, known)
+    runs.groupBy("preparation", "status").count().show(truncate=False)
+
+
+@job("reproduce", "experiment work catalog alias")
+def _reproduce(call: Call) -> None:
+    """Fit an experiment's runs again on the archived panel that they logged, and on the latest one."""
+    results = reproduce_experiment(call.args.experiment, call.work, call.catalog())
+    results.groupBy("problem", "data_changed").count().show(truncate=False)
 
 
 @job("tune", "source plan config experiment work")
@@ -176,11 +203,28 @@ def _publish(call: Call) -> None:
     publish.publish_current_models(call.work, Warehouse(call.spark, call.args.target))
 
 
-@job("score", "work run")
+@job("roll-back", "source since work")
+def _roll_back(call: Call) -> None:
+    """Restore an earlier version wherever the current one is unusable or worse on recent sales."""
+    roll_back(call.source, call.work.read("model_store"), call.args.since, call.work).groupBy("status").count().show()
+
+
+@job("score", "work run published source? plan config cutoff? preparations")
 def _score(call: Call) -> None:
-    """Apply the current models to the saved panel."""
-    models = score.load_model(call.args.run, call.work) if call.args.run else call.current_models
-    score.score_with_models(SeriesFrame.measure(call.work.read("panel")), models, call.work.table("predictions"))
+    """Apply the current models: with --source, to rows prepared as each was trained, and else to the saved panel."""
+    if call.args.run:
+        models = score.load_model(call.args.run, call.work)
+    elif call.args.published:
+        models = publish.newest_published(call.work.read("published_models"))
+    else:
+        models = call.current_models
+    if not call.args.source:
+        _, panel = PanelArchive(call.work).working_or_latest(call.work.table("panel"))
+        score.score_saved_panel(panel, models, call.work.table("predictions"))
+        return
+    config = None if models.where("preparation IS NULL").isEmpty() else call.config
+    known = {**PREPARATIONS, **call.args.preparations}
+    score.score_with_preparations(call.panels, models, call.work.table("predictions"), call.args.cutoff, config, known)
 
 
 @job("forecast", "source plan config cutoff work catalog alias")
@@ -210,10 +254,12 @@ def _correct_sales(call: Call) -> None:
     ingest.upsert_sales(accepted_rows(parsed), call.work.copy_from(call.source, "daily_sales"))
 
 
-@job("refresh", "source plan work")
+@job("refresh", "source plan work archive")
 def _refresh(call: Call) -> None:
     """Prepare again the series whose sales correct-sales has changed."""
     prepare.refresh_panel(call.source, call.plan, call.work.read("accepted_sales"), call.work)
+    if call.args.archive:
+        PanelArchive(call.work).commit(call.work.table("panel"))
 
 
 @job("report", "query data save-to")
@@ -288,7 +334,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         job_parser = job_parsers.add_parser(name, help=function.__doc__, description=function.__doc__)
         job_parser.set_defaults(job=function)
         for option in options:
-            job_parser.add_argument(f"--{option}", **OPTIONS[option])
+            optional = {"required": False} if option.endswith("?") else {}
+            job_parser.add_argument(f"--{option.rstrip('?')}", **OPTIONS[option.rstrip("?")] | optional)
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -97,8 +97,8 @@ class OrderCounts:
 
 def count_orders(source: Source, plan: DataFrame, since: datetime.date) -> OrderCounts:
     """Count the planned stores' order lines per day and SKU, and report those lost to an unreadable time."""
-    lines = orders.lines_of_months_since(source.read("order_items"), Scope.of_plan(plan), since)
-    counts = materialize(orders.count_lines(lines))
+    lines = orders.lines_of_months_since(source.read("order_items"), since)
+    counts = materialize(orders.count_lines(lines, Scope.of_plan(plan)))
     n_unusable = counts.where(F.isnull("order_date")).agg(F.sum("n_lines")).first()[0] or 0
     log.log(logging.WARNING if n_unusable else logging.INFO, "%d order lines have no usable time", n_unusable)
     return OrderCounts(counts.where(F.col("order_date") >= since).orderBy("order_date", "sku"), n_unusable)

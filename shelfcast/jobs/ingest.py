@@ -30,5 +30,7 @@ def sort_out_extract(extract: DataFrame, output: Warehouse, strict: bool = False
 def upsert_sales(accepted: DataFrame, work: Warehouse) -> DataFrame:
     """Merge accepted rows into ``daily_sales``, the latest delivery of a day winning, and return the table."""
     sales = work.writable("daily_sales")
-    sales.merge(corrections.changes_to(sales.read(), accepted))
+    before = sales.read()
+    changes = corrections.newer_than_held(corrections.latest_deliveries(accepted), before)
+    sales.merge(corrections.with_change_kind(changes, before))
     return sales.read()

@@ -14,6 +14,7 @@ from shelfcast.operators import panel as panels
 from shelfcast.operators.corrections import apply_corrections
 from shelfcast.operators.scope import Scope
 from shelfcast.operators.series import SeriesFrame
+from shelfcast.operators.table_fill import fill_along_table
 from shelfcast.session import materialize
 from shelfcast.sources.conform import conform
 from shelfcast.sources.formats import CSV
@@ -40,15 +41,22 @@ def preparation_settings(cutoff: datetime.date, fill: Fill = "series") -> dict[s
     return {"name": DEFAULT_PREPARATION, "cutoff": cutoff.isoformat(), "fill": fill}
 
 
+def filled_panel(source: Source, scope: Scope, cutoff: datetime.date, fill: Fill) -> SeriesFrame:
+    """The panel of the days before ``cutoff``, with gaps filled within each series or along the whole table."""
+    if fill not in ("series", "table"):
+        raise ValueError(f"fill must be 'series' or 'table', not {fill!r}")
+    calendar = source.read("promo_calendar")
+    observed = panels.observed_panel(calendar, source.read("daily_sales"), scope, cutoff)
+    if fill == "series":
+        return panels.fill_within_series(observed)
+    return observed.alike(fill_along_table(observed, scope.prune(calendar)))
+
+
 def save_panel(
     source: Source, plan: DataFrame, cutoff: datetime.date, output: Warehouse, fill: Fill = "series"
 ) -> DataFrame:
     """Replace ``panel`` by the planned stores' days before ``cutoff``, and return the saved rows."""
-    if fill not in ("series", "table"):
-        raise ValueError(f"fill must be 'series' or 'table', not {fill!r}")
-    calendar, sales = source.read("promo_calendar"), source.read("daily_sales")
-    observed = panels.observed_panel(calendar, sales, Scope.of_plan(plan), cutoff)
-    filled = panels.fill_within_series(observed).rows if fill == "series" else panels.fill_along_table(observed.rows)
+    filled = filled_panel(source, Scope.of_plan(plan), cutoff, fill).rows
     output.table("panel").replace(filled, preparation_settings(cutoff, fill))
     return output.read("panel")
 
@@ -96,7 +104,8 @@ def prepare_again(series: DataFrame, calendar: DataFrame, sales: DataFrame, scop
 def refresh_panel(source: Source, plan: DataFrame, corrections: DataFrame, work: Warehouse) -> DataFrame:
     """Apply accepted sales corrections to the saved panel, and return the series that they concern.
 
-    ``corrections`` must hold all that ``daily_sales`` in ``source`` does not have yet.
+    ``corrections`` must hold all that ``daily_sales`` in ``source`` does not have yet. The calendar must still
+    have the days that it had when the panel was prepared.
     """
     cutoff = work.table("panel").properties().get("cutoff")
     corrections = materialize(corrections.where(F.col(DATE) < F.lit(cutoff).cast("date")))

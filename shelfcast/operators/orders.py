@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import DATE, LABEL, SERIES, SERIES_DAY
+from shelfcast.columns import DATE, LABEL, SERIES, SERIES_DAY, STORE
 from shelfcast.functions.numbers import finite
 from shelfcast.functions.parsing import epoch_millis_date
 from shelfcast.operators.scope import Scope
@@ -17,23 +17,30 @@ def flatten_lines(order_items: DataFrame) -> DataFrame:
     return order_items.select("*", "item.sku", "item.quantity", order_date.alias("order_date"))
 
 
-def lines_of_months_since(order_items: DataFrame, scope: Scope, since: datetime.date) -> DataFrame:
-    """The lines in scope filed under the month of ``since`` or a later one.
+def lines_of_months_since(order_items: DataFrame, since: datetime.date) -> DataFrame:
+    """The lines filed under the month of ``since`` or a later one.
 
     Order lines are stored by month, and Spark cannot infer this bound from one on the parsed time.
     """
     first_month = f"{since.year:04d}{since.month:02d}"
-    return flatten_lines(scope.apply(order_items.where(F.col("created_at_ym") >= first_month)))
+    return flatten_lines(order_items.where(F.col("created_at_ym") >= first_month))
 
 
-def count_lines(lines: DataFrame) -> DataFrame:
-    """Lines per day and SKU. Those with an unusable time are counted under a null date."""
-    return lines.groupBy("order_date", "sku").agg(F.count("*").alias("n_lines"))
+def count_lines(lines: DataFrame, scope: Scope) -> DataFrame:
+    """Lines in scope per day and SKU. Those with an unusable time are counted under a null date.
+
+    A scope that has to be joined meets the counts of each store, not the lines.
+    """
+    day = ["order_date", "sku"]
+    if scope.is_listed:
+        return scope.apply(lines).groupBy(day).agg(F.count("*").alias("n_lines"))
+    by_store = lines.groupBy(*STORE, *day).agg(F.count("*").alias("n_lines"))
+    return scope.apply(by_store).groupBy(day).agg(F.sum("n_lines").alias("n_lines"))
 
 
 def daily_counts(order_items: DataFrame, scope: Scope, since: datetime.date) -> DataFrame:
     """Lines per day and SKU from ``since`` on, across the stores in scope, in date order."""
-    counts = count_lines(lines_of_months_since(order_items, scope, since))
+    counts = count_lines(lines_of_months_since(order_items, since), scope)
     return counts.where(F.col("order_date") >= since).orderBy("order_date", "sku")
 
 

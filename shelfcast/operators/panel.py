@@ -9,7 +9,7 @@ from shelfcast.columns import DATE, MEASURES, PANEL, PRICES, PROMOTION, SERIES,
 from shelfcast.functions.dates import calendar_parts, day_bit, day_block
 from shelfcast.functions.numbers import finite, finite_columns, is_finite
 from shelfcast.operators import joins
-from shelfcast.operators.ordering import Groups, LargeGroups
+from shelfcast.operators.ordering import Groups
 from shelfcast.operators.scope import Scope
 from shelfcast.operators.series import SeriesFrame, find_oversized, series_hash
 from shelfcast.session import materialize
@@ -89,34 +89,27 @@ def fill_within_series(observed: SeriesFrame) -> SeriesFrame:
     return observed.map_ordered(lambda rows, series: interpolate(rows, series, "row_no"))
 
 
-def fill_along_table(observed: DataFrame) -> DataFrame:
-    """Fill the gaps along the whole table in date order, so that a gap borrows from other series.
-
-    This reproduces panels made by sorting one big frame by date. Prefer ``fill_within_series`` for new work.
-    """
-    table = LargeGroups([])
-    numbered = table.numbered(observed, [DATE, *SERIES, "row_no"], "table_position", ties=False)
-    return interpolate(numbered, table, "table_position").drop("table_position")
-
-
 def interpolate(rows: DataFrame, groups: Groups, position: str) -> DataFrame:
     """Put missing sales on the straight line between their neighbours, by position rather than by date.
 
     Nulls after a group's last value repeat it. Nulls before its first value stay.
     """
-    anchors = {
-        name: F.when(F.col(name).isNotNull(), F.struct(F.col(position).alias("at"), F.col(name).alias("value")))
-        for name in MEASURES
-    }
-
-    def filled(name: str) -> Column:
-        before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
-        # Dividing last keeps whole numbers exact, so a line through zero gives 0 and not 1e-16.
-        rise = (after["value"] - before["value"]) * (F.col(position) - before["at"])
-        return F.coalesce(name, before["value"] + rise / (after["at"] - before["at"]), before["value"])
-
-    linked = groups.with_neighbours(rows, position, anchors)
-    return linked.select([filled(name).alias(name) if name in MEASURES else name for name in rows.columns])
+    linked = groups.with_neighbours(rows, position, anchors(position))
+    return linked.withColumns({name: on_line(name, position) for name in MEASURES}).select(rows.columns)
+
+
+def anchors(position: str) -> dict[str, Column]:
+    """For each measure, a row's position ``at`` and its ``value`` if that is observed."""
+    placed = {name: F.struct(F.col(position).alias("at"), F.col(name).alias("value")) for name in MEASURES}
+    return {name: F.when(F.col(name).isNotNull(), anchor) for name, anchor in placed.items()}
+
+
+def on_line(name: str, position: str) -> Column:
+    """The measure, or its value between the anchors ``NAME_before`` and ``NAME_after``."""
+    before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
+    # Dividing last keeps whole numbers exact, so a line through zero gives 0 and not 1e-16.
+    rise = (after["value"] - before["value"]) * (F.col(position) - before["at"])
+    return F.coalesce(name, before["value"] + rise / (after["at"] - before["at"]), before["value"])
 
 
 def with_prices(panel: SeriesFrame, prices: DataFrame) -> DataFrame:

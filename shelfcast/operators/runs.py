@@ -14,6 +14,8 @@ from shelfcast.sources.schemas import RUN_DATES, RUN_TEXTS
 
 FINISHED = "FINISHED"
 FAILED = "FAILED"
+# A fit that was scored but whose model was not kept. It is never promoted, and leaves its task undone.
+TRIAL = "TRIAL"
 
 # Each validation error with its place in the run log.
 METRICS = {"mape": "metrics.mape", "mse": "mse"}

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES, STORE
+from shelfcast.operators.narrowing import KeySet
 from shelfcast.session import materialize
 
-MAX_LISTED_STORES = 2000
+MAX_LISTED_IDS = 2000
 
 Ids = str | Collection[str] | DataFrame
 
@@ -29,26 +30,26 @@ class Scope:
     wanted_keys: DataFrame | None = None
 
     @classmethod
-    def of_plan(cls, plan: DataFrame, max_listed: int = MAX_LISTED_STORES) -> Self:
-        """A short plan becomes two lists, which prune the scans. A long one stays a table and is joined.
-
-        Its distinct ids are then saved, so that Spark chooses the kind of join by their true size.
-        """
+    def of_plan(cls, plan: DataFrame, max_listed: int = MAX_LISTED_IDS) -> Self:
+        """Up to ``max_listed`` different ids become a list, which prunes the scans. More stay a table."""
         first_rows = plan.select(STORE).take(max_listed + 1)
-        if len(first_rows) > max_listed:
-            return cls(*(materialize(plan.select(key).distinct()) for key in STORE))
-        return cls([row.customer_id for row in first_rows], [row.store_id for row in first_rows])
+        if len(first_rows) <= max_listed:
+            return cls([row.customer_id for row in first_rows], [row.store_id for row in first_rows])
+
+        def ids(key: str) -> Ids:
+            different = materialize(plan.select(key).distinct())
+            first = [row[key] for row in different.take(max_listed + 1)]
+            return first if len(first) <= max_listed else different
+
+        return cls(*map(ids, STORE))
 
     def narrowed_to(self, keys: DataFrame) -> Self:
         """Keep only the series that match a row of ``keys`` in all of its columns, and prepare no others."""
         return dataclasses.replace(self, wanted_keys=keys)
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """The rows in scope."""
-        rows = self.prune(rows)
-        for keys in self._key_tables:
-            rows = rows.join(keys, keys.columns, "left_semi")
-        return rows
+        """The rows in scope. Even where ids are joined, no task gets all rows of a large customer or store."""
+        return reduce(lambda kept, keys: keys.matching(kept), self._key_sets, self.prune(rows))
 
     def prune(self, rows: DataFrame) -> DataFrame:
         """Apply only the parts of the scope that are lists. They need no join and reach the scan."""
@@ -59,12 +60,15 @@ class Scope:
 
         Rows that are shuffled by series anyway can be joined with it without a shuffle for each part.
         """
-        if not self._key_tables:
-            return None
-        if [keys.columns for keys in self._key_tables] == [SERIES]:
+        if self.is_listed and (self.wanted_keys is None or self.wanted_keys.columns == SERIES):
             return self.wanted_keys
         return materialize(self.apply(rows.select(SERIES).distinct()))
 
+    @property
+    def is_listed(self) -> bool:
+        """Whether ``prune`` applies both the customers and the stores."""
+        return len(self._conditions) == len(self._ids)
+
     @property
     def _ids(self) -> dict[str, Ids]:
         return {"store_id": self.stores, "customer_id": self.customers}
@@ -74,9 +78,9 @@ class Scope:
         return [_is_listed(column, ids) for column, ids in self._ids.items() if not isinstance(ids, DataFrame)]
 
     @cached_property
-    def _key_tables(self) -> list[DataFrame]:
-        tables = [ids.toDF(column).distinct() for column, ids in self._ids.items() if isinstance(ids, DataFrame)]
-        return tables if self.wanted_keys is None else [*tables, self.wanted_keys]
+    def _key_sets(self) -> list[KeySet]:
+        tables = [ids.toDF(column) for column, ids in self._ids.items() if isinstance(ids, DataFrame)]
+        return [KeySet.of(keys, skewed=True) for keys in (*tables, self.wanted_keys) if keys is not None]
 
 
 def _is_listed(column: str, ids: str | Collection[str]) -> Column:

@@ -13,7 +13,7 @@ from shelfcast.operators.scope import Scope
 
 def distinct_items(items: DataFrame, scope: Scope) -> DataFrame:
     """The items in scope, each once however often it is listed."""
-    return scope.apply(items).select(*STORE, "ssku").distinct()
+    return scope.apply(items.select(*STORE, "ssku").distinct())
 
 
 def default_settings(model_types: Sequence[str] = (FOREST,)) -> dict[str, Column]:

@@ -15,37 +15,37 @@ from shelfcast.sources.warehouse import Warehouse
 
 def generate_series_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and save a default model configuration for every item of the planned stores."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     return configure.configure_series(source, source.read("experiment_plan"), Warehouse.scratch(spark, "config"))
 
 
 def merge_series_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the configuration from the item master without losing hand-edited model lists."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     plan, edited = source.read("experiment_plan"), source.read("series_config")
     return configure.refresh_config(source, plan, edited, Warehouse.scratch(spark, "config"))
 
 
 def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configured series that the plan selects, with their model types and preparation."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     return tasks.selected_series(source.read("experiment_plan"), source.read("series_config"))
 
 
 def task_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series, validation window and model type that an experiment would fit."""
-    return inputs.planned_tasks(Warehouse(spark, data_dir))
+    return inputs.planned_tasks(Warehouse.tuned(spark, data_dir))
 
 
 def plan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each planned store, the entries that would select nothing or fail."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     return tasks.audit_plan(source.read("experiment_plan"), source.read("series_config"))
 
 
 def load_config_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the plan and the configuration in each file format, and list the tasks that each export gives."""
-    source, folder = Warehouse(spark, data_dir), scratch_folder(spark, "config-files")
+    source, folder = Warehouse.tuned(spark, data_dir), scratch_folder(spark, "config-files")
     plan, config = source.read("experiment_plan"), source.read("series_config")
 
     def tasks_through(file_format: str) -> DataFrame:

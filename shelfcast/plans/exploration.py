@@ -16,45 +16,45 @@ log = logging.getLogger(__name__)
 
 def compare_sales_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where adjusted and recorded sales part, for each series and month."""
-    return quality.compare_measures(inputs.filled_panel(Warehouse(spark, data_dir)).rows)
+    return quality.compare_measures(inputs.filled_panel(Warehouse.tuned(spark, data_dir)).rows)
 
 
 def zero_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel rows without recorded sales, which point to stock-outs and break percentage errors."""
-    return quality.zero_sales_rows(inputs.filled_panel(Warehouse(spark, data_dir)))
+    return quality.zero_sales_rows(inputs.filled_panel(Warehouse.tuned(spark, data_dir)))
 
 
 def rows_with_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel rows that still lack a value after filling, and the columns concerned."""
-    return quality.incomplete_rows(inputs.filled_panel(Warehouse(spark, data_dir)).rows)
+    return quality.incomplete_rows(inputs.filled_panel(Warehouse.tuned(spark, data_dir)).rows)
 
 
 def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values in each panel column, before and after filling."""
-    return quality.missing_value_counts(inputs.observed_panel(Warehouse(spark, data_dir)))
+    return quality.missing_value_counts(inputs.observed_panel(Warehouse.tuned(spark, data_dir)))
 
 
 def sales_gap_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch of missing labels, to show how much of each history is filled rather than observed."""
-    return quality.gap_spells(inputs.observed_panel(Warehouse(spark, data_dir)))
+    return quality.gap_spells(inputs.observed_panel(Warehouse.tuned(spark, data_dir)))
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel's rows, series and dates by series, store, customer and overall. Its columns are logged."""
-    panel = inputs.filled_panel(Warehouse(spark, data_dir)).rows.select(PANEL)
+    panel = inputs.filled_panel(Warehouse.tuned(spark, data_dir)).rows.select(PANEL)
     log.info("Panel columns: %s", ", ".join(f"{name} {data_type}" for name, data_type in panel.dtypes))
     return quality.profile(panel)
 
 
 def calendar_sales_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that each series' calendar and sales share, and the sales that preparation would lose."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     return quality.calendar_coverage(source.read("promo_calendar"), source.read("daily_sales"))
 
 
 def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series and days that a daily table holds more than once, and that would multiply panel rows."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     audits = (
         quality.repeated_days(source.read(table), values).select(F.lit(table).alias("table_name"), "*")
         for table, values in {"promo_calendar": PROMOTION, "daily_sales": MEASURES, "daily_prices": PRICES}.items()
@@ -64,15 +64,15 @@ def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distribution of daily sales for each store and overall, to spot spikes."""
-    return quality.sales_quantiles(Warehouse(spark, data_dir).read("daily_sales"))
+    return quality.sales_quantiles(Warehouse.tuned(spark, data_dir).read("daily_sales"))
 
 
 def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' sales on promoted days against its ordinary days, by kind of campaign day."""
-    return demand.promotion_uplift(inputs.observed_panel(Warehouse(spark, data_dir)).rows)
+    return demand.promotion_uplift(inputs.observed_panel(Warehouse.tuned(spark, data_dir)).rows)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each series' demand follows its price."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     return demand.price_elasticity(source.read("daily_sales"), source.read("daily_prices"))

@@ -23,7 +23,7 @@ def _arguments(scope: Scope) -> dict[str, Ids]:
 
 def named_extracts(spark: SparkSession, data_dir: str, single: Scope = FLAGSHIP_STORE) -> DataFrame:
     """Save every source query for the plan, for a single store and for no store, and count each result."""
-    source, folder = Warehouse(spark, data_dir), scratch_folder(spark, "extracts")
+    source, folder = Warehouse.tuned(spark, data_dir), scratch_folder(spark, "extracts")
     scopes = {"plan": inputs.planned_scope(source), "single": single, "empty": Scope([], [])}
 
     def save(name: str, scope: str) -> DataFrame:
@@ -35,7 +35,7 @@ def named_extracts(spark: SparkSession, data_dir: str, single: Scope = FLAGSHIP_
 
 
 def _planned_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     return extract.run_extract(source, name, _arguments(inputs.planned_scope(source)))
 
 
@@ -61,14 +61,14 @@ def extract_store_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the sales that were fetched as text, and set the malformed rows aside with a reason."""
-    extracted = Warehouse(spark, data_dir).read("sales_extract")
+    extracted = Warehouse.tuned(spark, data_dir).read("sales_extract")
     parsed = ingest.sort_out_extract(extracted, Warehouse.scratch(spark, "parsed-sales"))
     return parsed.select(*extracted.columns, "reject_reason")
 
 
 def upsert_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge late and corrected sales into a copy of the daily sales, the latest delivery winning."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     work = Warehouse.scratch(spark, "sales").copy_from(source, "daily_sales")
     merged = ingest.upsert_sales(materialize(inputs.accepted_corrections(source)), work)
     return merged.select(*SERIES_DAY, *MEASURES, "extract_id", "change_kind").fillna("kept", ["change_kind"])
@@ -76,27 +76,27 @@ def upsert_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines per day and SKU across the planned stores, in date order."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     return extract.count_orders(source, source.read("experiment_plan"), extract.ORDERS_SINCE).counts
 
 
 def daily_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's order lines per day, in the shape that a univariate model takes."""
-    return orders.daily_totals(Warehouse(spark, data_dir).read("order_items"))
+    return orders.daily_totals(Warehouse.tuned(spark, data_dir).read("order_items"))
 
 
 def reconcile_orders_with_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered units beside recorded sales for every series and day, to check the label against its source."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     lines, sales = source.read("order_items"), source.read("daily_sales")
     return orders.reconcile_with_sales(lines, sales, inputs.ORDER_HISTORY_START)
 
 
 def approx_order_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated orders and active series per customer and month, for sizing experiments."""
-    return orders.cardinalities(Warehouse(spark, data_dir).read("order_items"))
+    return orders.cardinalities(Warehouse.tuned(spark, data_dir).read("order_items"))
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series with a thousandth or more of all order lines: the first candidates for models of their own."""
-    return orders.best_sellers(Warehouse(spark, data_dir).read("order_items"))
+    return orders.best_sellers(Warehouse.tuned(spark, data_dir).read("order_items"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES
+from shelfcast.jobs.preparations import PREPARATIONS, Panels, Preparation
 from shelfcast.operators import corrections, panel, runs, tasks
 from shelfcast.operators.scope import Scope
 from shelfcast.operators.series import SeriesFrame
@@ -17,12 +18,20 @@ ORDER_HISTORY_START = datetime.date(2025, 1, 1)
 RETRAINING_PREFIX = "retrain-"
 LATEST_RETRAINING = "retrain-2025-02"
 
+# The built-in preparations, and one for series that are still configured to fill gaps along the whole table.
+SITE_PREPARATIONS = {**PREPARATIONS, "legacy_prep.py": Preparation(fill="table")}
+
 
 def planned_scope(source: Warehouse) -> Scope:
     """The customers and stores that the plan names."""
     return Scope.of_plan(source.read("experiment_plan"))
 
 
+def planned_panels(source: Warehouse) -> Panels:
+    """The means to prepare the planned stores' series, each in its own way."""
+    return Panels(source, planned_scope(source))
+
+
 def observed_panel(source: Warehouse, only: DataFrame | None = None) -> SeriesFrame:
     """The panel before filling. With ``only``, just that of the series whose keys occur in it."""
     scope = planned_scope(source)

@@ -23,7 +23,7 @@ ARCHIVED_CUTOFFS = (datetime.date(2024, 12, 1), datetime.date(2025, 1, 1))
 
 
 def _prepare(spark: SparkSession, data_dir: str, fill: prepare.Fill) -> DataFrame:
-    source, output = Warehouse(spark, data_dir), Warehouse.scratch(spark, "panel")
+    source, output = Warehouse.tuned(spark, data_dir), Warehouse.scratch(spark, "panel")
     return prepare.prepare_panel(source, source.read("experiment_plan"), CUTOFF, output, fill).rows
 
 
@@ -39,14 +39,14 @@ def prepare_features_table_fill(spark: SparkSession, data_dir: str) -> DataFrame
 
 def prepare_features_with_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training panel with each day's prices and discounts."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     prices = source.read("daily_prices").where(F.col(DATE) < CUTOFF)
     return with_prices(inputs.filled_panel(source), prices)
 
 
 def panel_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the panel as CSV, export it over that again as a rerun would, and read the export back."""
-    panel = materialize(inputs.filled_panel(Warehouse(spark, data_dir)).rows)
+    panel = materialize(inputs.filled_panel(Warehouse.tuned(spark, data_dir)).rows)
     export = Warehouse.scratch(spark, "export").table("panel_csv")
     export.replace(panel)
     export.replace(panel)
@@ -57,7 +57,7 @@ def read_panel_snapshot(
     spark: SparkSession, data_dir: str, archived_cutoffs: Sequence[datetime.date] = ARCHIVED_CUTOFFS
 ) -> DataFrame:
     """Archive earlier panels, and summarize what training would read with and without the working copy."""
-    source, work = Warehouse(spark, data_dir), Warehouse.scratch(spark, "panel-versions")
+    source, work = Warehouse.tuned(spark, data_dir), Warehouse.scratch(spark, "panel-versions")
     plan, archive = source.read("experiment_plan"), PanelArchive(work)
     earlier = [(cutoff, Warehouse.scratch(spark, "earlier-panel")) for cutoff in archived_cutoffs]
     concurrently(spark, *(partial(prepare.save_panel, source, plan, *panel) for panel in [*earlier, (CUTOFF, work)]))
@@ -75,13 +75,13 @@ def read_panel_snapshot(
 
 def series_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """A content hash of each series' training rows, to see which histories changed or are copies of another."""
-    panel = inputs.filled_panel(Warehouse(spark, data_dir)).rows.select(PANEL)
+    panel = inputs.filled_panel(Warehouse.tuned(spark, data_dir)).rows.select(PANEL)
     return fingerprint(panel, by=SERIES).drop("content_path")
 
 
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the panel, update it for the sales corrections, and show each row beside its day's old label."""
-    source, work = Warehouse(spark, data_dir), Warehouse.scratch(spark, "panel")
+    source, work = Warehouse.tuned(spark, data_dir), Warehouse.scratch(spark, "panel")
     plan = source.read("experiment_plan")
     old = prepare.save_panel(source, plan, CUTOFF, work)
     refreshed = prepare.refresh_panel(source, plan, inputs.accepted_corrections(source), work)
@@ -94,7 +94,7 @@ def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training and validation rows of every planned series and window."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     folds = inputs.planned_folds(source)
     rows = splits.assign_folds(splits.complete_rows(inputs.filled_panel(source, only=folds)).rows, folds)
     return rows.select(*FOLD, "row_no", DATE, "split", *FEATURES, "y")
@@ -102,24 +102,24 @@ def fold_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed training and validation dates and sizes of every planned fold."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     folds = inputs.planned_folds(source)
     return splits.fold_bounds(inputs.filled_panel(source, only=folds).rows, folds)
 
 
 def fill_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each fold, the training labels filled from later values and the validation labels never observed."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     folds = inputs.planned_folds(source)
     return splits.fill_leakage(inputs.observed_panel(source, only=folds), folds)
 
 
 def random_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """A repeatable random split of each series into 80% training and 20% validation rows."""
-    panel = inputs.filled_panel(Warehouse(spark, data_dir))
+    panel = inputs.filled_panel(Warehouse.tuned(spark, data_dir))
     return splits.random_split(panel.map(lambda rows: rows.select(*SERIES, "row_no", DATE, LABEL)), seed)
 
 
 def last_rows_holdout(spark: SparkSession, data_dir: str, n_test: int = 5) -> DataFrame:
     """Each series as dates and labels, with its last rows held out for testing."""
-    return splits.hold_out_last(inputs.filled_panel(Warehouse(spark, data_dir)).map(splits.univariate), n_test)
+    return splits.hold_out_last(inputs.filled_panel(Warehouse.tuned(spark, data_dir)).map(splits.univariate), n_test)

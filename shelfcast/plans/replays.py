@@ -13,7 +13,7 @@ from shelfcast.streaming.batches import replay
 
 def stream_daily_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily order counts per SKU, kept up to date as lines arrive late or twice."""
-    source, work = Warehouse(spark, data_dir), Warehouse.scratch(spark, "order-counts")
+    source, work = Warehouse.tuned(spark, data_dir), Warehouse.scratch(spark, "order-counts")
     lines = replay(source, "order_items")
     orders.count_order_lines(lines, planned_scope(source), ORDERS_SINCE, work).awaitTermination()
     return work.table("order_counts").read()
@@ -21,7 +21,7 @@ def stream_daily_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_series_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """A default configuration for each new product, from its first order line on."""
-    source, work = Warehouse(spark, data_dir), Warehouse.scratch(spark, "new-series")
+    source, work = Warehouse.tuned(spark, data_dir), Warehouse.scratch(spark, "new-series")
     lines, config = replay(source, "order_items"), source.read("series_config")
     orders.configure_new_series(lines, config, planned_scope(source), work).awaitTermination()
     return work.table("new_series_config").read()
@@ -29,7 +29,7 @@ def stream_new_series_config(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the daily sales into which corrections are validated and merged as they arrive."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     work = Warehouse.scratch(spark, "sales").copy_from(source, "daily_sales")
     sales.merge_corrections(replay(source, "sales_extract"), work).awaitTermination()
     return work.read("daily_sales").select(*SERIES_DAY, *MEASURES, "extract_id")
@@ -37,7 +37,7 @@ def stream_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled training panel, revised as daily sales arrive."""
-    source, work = Warehouse(spark, data_dir), Warehouse.scratch(spark, "panel")
+    source, work = Warehouse.tuned(spark, data_dir), Warehouse.scratch(spark, "panel")
     arriving, calendar = replay(source, "daily_sales"), source.read("promo_calendar")
     sales.maintain_panel(arriving, calendar, planned_scope(source), CUTOFF, work).awaitTermination()
     return work.table("panel").read()
@@ -45,7 +45,7 @@ def stream_prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running errors of each series' current model on the sales that arrive from the cutoff on."""
-    source, work = Warehouse(spark, data_dir), Warehouse.scratch(spark, "errors")
+    source, work = Warehouse.tuned(spark, data_dir), Warehouse.scratch(spark, "errors")
     models = current_stored_models(source.read("model_registry"), source.read("model_store"))
     arriving, calendar = replay(source, "daily_sales"), source.read("promo_calendar")
     sales.track_errors(arriving, calendar, models, CUTOFF, work).awaitTermination()
@@ -55,12 +55,12 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_challengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' challenger and mean best error, kept current while runs are logged."""
     work = Warehouse.scratch(spark, "challengers")
-    tracking.track_challengers(replay(Warehouse(spark, data_dir), "run_log"), work).awaitTermination()
+    tracking.track_challengers(replay(Warehouse.tuned(spark, data_dir), "run_log"), work).awaitTermination()
     return work.table("challengers").read()
 
 
 def stream_publish_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A pointer to each series' newest published model, as versions are registered and copied."""
-    source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark, "published")
+    source, target = Warehouse.tuned(spark, data_dir), Warehouse.scratch(spark, "published")
     tracking.publish_versions(replay(source, "model_registry"), source, target).awaitTermination()
     return target.table("model_pointers").read()

@@ -17,25 +17,25 @@ from shelfcast.sources.warehouse import Warehouse
 def flatten_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the run log as a flat, typed table from which ``lookup`` reads one experiment alone."""
     flat = Warehouse.scratch(spark, "runs").table("flat_runs")
-    flat.replace(inputs.logged_runs(Warehouse(spark, data_dir)))
+    flat.replace(inputs.logged_runs(Warehouse.tuned(spark, data_dir)))
     return flat.read()
 
 
 def run_dataset_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset versions that each experiment's runs and registered models were trained on."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     versions = source.read("dataset_versions")
     return runs.dataset_lineage(inputs.logged_runs(source), source.read("model_registry"), versions)
 
 
 def rank_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All runs of each experiment, from best to worst."""
-    return runs.rank_runs(inputs.logged_runs(Warehouse(spark, data_dir)))
+    return runs.rank_runs(inputs.logged_runs(Warehouse.tuned(spark, data_dir)))
 
 
 def best_run_per_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run with the lowest error for each experiment, series and observed validation period."""
-    return runs.fold_winners(inputs.logged_runs(Warehouse(spark, data_dir)))
+    return runs.fold_winners(inputs.logged_runs(Warehouse.tuned(spark, data_dir)))
 
 
 def challengers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,18 +45,18 @@ def challengers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_type_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each model type wins a fold in each experiment, and its typical error."""
-    return runs.leaderboard(inputs.logged_runs(Warehouse(spark, data_dir)))
+    return runs.leaderboard(inputs.logged_runs(Warehouse.tuned(spark, data_dir)))
 
 
 def compare_experiments(spark: SparkSession, data_dir: str, prefix: str = RETRAINING_PREFIX) -> DataFrame:
     """Each series' best error from one retraining to the next, to find the series that get worse."""
-    retrainings = inputs.logged_runs(Warehouse(spark, data_dir)).where(F.col("experiment").startswith(prefix))
+    retrainings = inputs.logged_runs(Warehouse.tuned(spark, data_dir)).where(F.col("experiment").startswith(prefix))
     return runs.error_trend(runs.challengers(runs.fold_winners(retrainings)))
 
 
 def annotate_chosen_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each series' mean best error onto its chosen run, in a copy of the run log."""
-    work = Warehouse.scratch(spark, "runs").copy_from(Warehouse(spark, data_dir), "run_log")
+    work = Warehouse.scratch(spark, "runs").copy_from(Warehouse.tuned(spark, data_dir), "run_log")
     return promote.annotate_runs(work).select(
         "run_id",
         "experiment",
@@ -69,41 +69,42 @@ def annotate_chosen_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promote_models(spark: SparkSession, data_dir: str, experiment: str = LATEST_RETRAINING) -> DataFrame:
     """Promote an experiment in copies of the run log and registry, and return the comparison report."""
-    work = Warehouse.scratch(spark, "promotion").copy_from(Warehouse(spark, data_dir), "run_log", "model_registry")
+    work = Warehouse.scratch(spark, "promotion").copy_from(Warehouse.tuned(spark, data_dir), "run_log", "model_registry")
     return promote.promote_experiment(experiment, work)
 
 
 def register_models(spark: SparkSession, data_dir: str, experiment: str = LATEST_RETRAINING) -> DataFrame:
     """A copy of the registry after an experiment's first and improved models have been added to it."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     work = Warehouse.scratch(spark, "registry").copy_from(source, "model_registry")
-    before = work.read("model_registry")
-    added = promote.register_versions(promote.compare_with_registry(experiment, source.read("run_log"), before), work)
+    before, run_log = work.read("model_registry"), source.read("run_log")
+    entered = run_log.where(F.col("experiment") == experiment)
+    added = promote.register_versions(promote.compare_with_registry(entered, run_log, before), work)
     return before.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True))).drop("created_at")
 
 
 def replay_promotions(spark: SparkSession, data_dir: str, prefix: str = RETRAINING_PREFIX) -> DataFrame:
     """Rebuild the registry from the run log by promoting every retraining in turn, and list the decisions."""
-    run_log = Warehouse(spark, data_dir).read("run_log")
+    run_log = Warehouse.tuned(spark, data_dir).read("run_log")
     return promote.rebuild_registry(run_log, prefix, Warehouse.scratch(spark, "registry"))
 
 
 def current_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' current registered model, with the run and the error behind it."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     return registry.current_models(source.read("model_registry"), inputs.logged_runs(source))
 
 
 def registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered versions that cannot be looked up, compared or loaded."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     versions, store = source.read("model_registry"), source.read("model_store")
     return registry.audit_registry(versions, inputs.logged_runs(source), store)
 
 
 def model_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much new or corrected history each current model has not seen, to choose what to retrain."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     versions, sales = source.read("model_registry"), source.read("daily_sales")
     return registry.staleness(versions, inputs.logged_runs(source), sales, inputs.accepted_corrections(source))
 
@@ -112,7 +113,7 @@ def publish_models(
     spark: SparkSession, data_dir: str, first_release: datetime.date = datetime.date(2025, 1, 1)
 ) -> DataFrame:
     """Publish the models that were current at ``first_release``, then today's, and list the target's copies."""
-    source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark, "published")
+    source, target = Warehouse.tuned(spark, data_dir), Warehouse.scratch(spark, "published")
     publish_current_models(source, target, registered_before=first_release)
     publish_current_models(source, target)
     n_nodes = F.coalesce(F.array_size(F.flatten(F.array_compact("trees"))), F.lit(0)).cast("long")

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from shelfcast.columns import BUILT_IN_TYPES, DATE, FOLD, FOREST, LINEAR, SEASONAL, SERIES, SERIES_DAY, TASK, WINDOW
 from shelfcast.functions.numbers import denoised
 from shelfcast.jobs import backtest, cycle, forecast, tune
-from shelfcast.jobs.prepare import preparation_settings
+from shelfcast.jobs.preparations import backtest_with_preparations
+from shelfcast.jobs.prepare import preparation_settings, refresh_panel
+from shelfcast.jobs.reproduce import reproduce_experiment
 from shelfcast.models.catalog import ModelCatalog
 from shelfcast.models.runner import OK
 from shelfcast.operators import fitting, forecasting, orders, regression
@@ -17,6 +19,7 @@ from shelfcast.operators.splits import complete_rows
 from shelfcast.plans import inputs
 from shelfcast.plans.inputs import CUTOFF
 from shelfcast.session import materialize
+from shelfcast.sources.snapshots import PanelArchive
 from shelfcast.sources.warehouse import Warehouse
 
 STANDARD = ModelCatalog.standard()
@@ -30,27 +33,46 @@ def _with_saved_panel(source: Warehouse, only: DataFrame | None = None) -> Wareh
 
 def backtest_experiment(spark: SparkSession, data_dir: str, experiment: str = "backtest") -> DataFrame:
     """Fit, score and log every planned series, window and model type, and keep the fitted models."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     plan, config = source.read("experiment_plan"), source.read("series_config")
     return backtest.run_backtest(experiment, plan, config, _with_saved_panel(source))
 
 
 def resume_backtest(spark: SparkSession, data_dir: str, experiment: str = inputs.LATEST_RETRAINING) -> DataFrame:
     """Finish an experiment in a copy of the run log: keep its finished runs and fit only what is missing."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     work = _with_saved_panel(source).copy_from(source, "run_log")
     return backtest.resume_backtest(experiment, source.read("experiment_plan"), source.read("series_config"), work)
 
 
+def backtest_with_own_preparation(spark: SparkSession, data_dir: str, experiment: str = "backtest") -> DataFrame:
+    """Backtest each series on the preparation that it is configured for, with every added column as a feature."""
+    source, work = Warehouse.tuned(spark, data_dir), Warehouse.scratch(spark, "experiment")
+    panels, tasks, config = inputs.planned_panels(source), inputs.planned_tasks(source), source.read("series_config")
+    runs = backtest_with_preparations(experiment, panels, tasks, config, CUTOFF, work, inputs.SITE_PREPARATIONS)
+    return runs.drop("run_id")
+
+
+def reproduce_runs(spark: SparkSession, data_dir: str, experiment: str = "backtest") -> DataFrame:
+    """Backtest, correct the sales, and fit every run again on the panel that it logged and on the corrected one."""
+    source = Warehouse.tuned(spark, data_dir)
+    plan, work = source.read("experiment_plan"), _with_saved_panel(source)
+    PanelArchive(work).commit(work.table("panel"))
+    backtest.run_backtest(experiment, plan, source.read("series_config"), work)
+    refresh_panel(source, plan, inputs.accepted_corrections(source), work)
+    PanelArchive(work).commit(work.table("panel"))
+    return reproduce_experiment(experiment, work).drop("run_id", "problem")
+
+
 def save_and_reload_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a backtest, load its saved models again, and show that each predicts what it did before saving."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     experiment = backtest.Experiment.on_saved_panel("backtest", _with_saved_panel(source))
     return experiment.verify_models(experiment.run(inputs.planned_tasks(source), STANDARD))
 
 
 def _predictions(spark: SparkSession, data_dir: str, model_type: str) -> DataFrame:
-    source, catalog = Warehouse(spark, data_dir), ModelCatalog({model_type: STANDARD.named[model_type]})
+    source, catalog = Warehouse.tuned(spark, data_dir), ModelCatalog({model_type: STANDARD.named[model_type]})
     tasks = materialize(inputs.planned_tasks(source, model_type))
     fits = fitting.fit_tasks(complete_rows(inputs.filled_panel(source, only=tasks)), tasks, catalog)
     return fits.predictions.select(*FOLD, "row_no", DATE, "y", "yhat")
@@ -73,17 +95,17 @@ def forecast_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_custom_models(spark: SparkSession, data_dir: str, catalog: ModelCatalog = STANDARD) -> DataFrame:
     """Run and log the tasks that ask for other than a built-in model. Users' models come in ``catalog``."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     tasks = materialize(inputs.planned_tasks(source).where(~F.col("model_type").isin(*BUILT_IN_TYPES)))
     experiment = backtest.Experiment.on_saved_panel("custom-models", _with_saved_panel(source, only=tasks))
     results = {"logged_type": fitting.logged_type(catalog), "n_val": F.col("n_val"), "mse": F.col("mse")}
     if_fitted = (F.when(F.col("status") == OK, value).alias(name) for name, value in results.items())
-    return experiment.run(tasks, catalog, keep_models=False).select(*TASK, "status", *if_fitted)
+    return experiment.run(tasks, catalog).select(*TASK, "status", *if_fitted)
 
 
 def forecast_pooled_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear backtest with one history per SKU, pooled over all stores that sell it."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     folds = materialize(inputs.planned_tasks(source, LINEAR).select("sku", *WINDOW).distinct())
     return regression.pooled_backtest(complete_rows(inputs.filled_panel(source, only=folds)).rows, folds)
 
@@ -95,13 +117,13 @@ def forecast_global_forest(
     val_end: datetime.date = datetime.date(2024, 12, 1),
 ) -> DataFrame:
     """The validation predictions of one forest over all series, so that new and short ones are covered too."""
-    rows = complete_rows(inputs.filled_panel(Warehouse(spark, data_dir))).rows
+    rows = complete_rows(inputs.filled_panel(Warehouse.tuned(spark, data_dir))).rows
     return global_forest_backtest(rows, val_start, val_end).select(*SERIES, "row_no", DATE, "y", "yhat")
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feature is worth to each linear backtest, which exposes the leak through same-day sales."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     folds = inputs.planned_folds(source, LINEAR)
     return forecasting.feature_ablation(inputs.filled_panel(source, only=folds), folds)
 
@@ -110,33 +132,33 @@ def rolling_origin_backtest(
     spark: SparkSession, data_dir: str, first_month: datetime.date = datetime.date(2024, 2, 1), n_months: int = 12
 ) -> DataFrame:
     """Every series' linear errors month by month on a growing history, to see how they move through the year."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     runs = forecasting.rolling_origin(inputs.filled_panel(source), inputs.panel_series(source), first_month, n_months)
     return runs.select(*SERIES, "val_start", "n_train", "n_val", "mse", "mape")
 
 
 def tune_forest_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search depth, leaf size and tree count for each series that is configured for a forest."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     return tune.tune_forests("forest-search", inputs.planned_folds(source, FOREST), _with_saved_panel(source))
 
 
 def trend_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates and sizes of the trend changes that the seasonal model finds in each series."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     return forecasting.trend_changepoints(inputs.filled_panel(source), inputs.panel_series(source))
 
 
 def forecast_upcoming_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and save every series' days from the cutoff on, with a linear model of its whole history."""
-    source, output = Warehouse(spark, data_dir), Warehouse.scratch(spark, "forecasts")
+    source, output = Warehouse.tuned(spark, data_dir), Warehouse.scratch(spark, "forecasts")
     forecasts = forecast.forecast_linear_ahead(source, source.read("experiment_plan"), CUTOFF, output)
     return forecasts.select(*SERIES_DAY, "n_train", "yhat")
 
 
 def forecast_with_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and save each series' days from the cutoff on, with the model type that won its backtest."""
-    source = Warehouse(spark, data_dir)
+    source = Warehouse.tuned(spark, data_dir)
     plan, config = source.read("experiment_plan"), source.read("series_config")
     forecasts = forecast.forecast_best_ahead(source, plan, config, CUTOFF, Warehouse.scratch(spark, "forecasts"))
     return forecasts.select(*SERIES_DAY, "model_type", "backtest_mse", "yhat")
@@ -144,11 +166,11 @@ def forecast_with_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_volume_forecast(spark: SparkSession, data_dir: str, n_test: int = 5) -> DataFrame:
     """Each customer's last daily order totals, predicted from the earlier ones by trend and season."""
-    totals = orders.daily_totals(Warehouse(spark, data_dir).read("order_items"))
+    totals = orders.daily_totals(Warehouse.tuned(spark, data_dir).read("order_items"))
     return forecasting.forecast_order_volume(totals.where(F.col("ds") >= inputs.ORDER_HISTORY_START), n_test)
 
 
 def forecast_cycle(spark: SparkSession, data_dir: str, experiment: str = "backtest") -> DataFrame:
     """Configure, prepare, backtest, promote, publish and score with linear models, starting from nothing."""
-    source, work = Warehouse(spark, data_dir), Warehouse.scratch(spark, "cycle")
+    source, work = Warehouse.tuned(spark, data_dir), Warehouse.scratch(spark, "cycle")
     return cycle.run_cycle(source, source.read("experiment_plan"), experiment, CUTOFF, work, [LINEAR])

@@ -1,5 +1,6 @@
 """Session settings, and scratch space in the cluster's shared folder."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -15,6 +16,7 @@ from shelfcast.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_GROUP_ROWS = "spark.shelfcast.maxGroupRows"
+MAX_BROADCAST_BYTES = "spark.shelfcast.maxBroadcastBytes"
 
 # These change how work is done, never its results.
 RUNTIME_DEFAULTS = {
@@ -65,6 +67,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "20000"))
 
 
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The largest measured size of a table of keys that is sent to all executors."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 << 20)))
+
+
 def spread(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> DataFrame:
     """Partition by ``keys`` over all cores, for work that is heavy beside the bytes it reads.
 
@@ -76,12 +83,17 @@ def spread(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> Dat
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder that every executor can reach and that outlives any of them."""
+    """Name a new folder that every executor can reach and that outlives any of them.
+
+    Only a local session may go without ``spark.checkpoint.dir``. It gets a folder that lasts as long as the process.
+    """
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-"))
+        own = tempfile.TemporaryDirectory(prefix="shelfcast-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        spark.sparkContext.setCheckpointDir(own.name)
         root = spark.sparkContext.getCheckpointDir()
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 

@@ -3,7 +3,7 @@
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, FractionalType, IntegralType, StringType, StructType
 
 from shelfcast.functions.parsing import is_missing_marker, or_fail
 from shelfcast.sources.schemas import TableSpec
@@ -18,7 +18,7 @@ def conform(rows: DataFrame, spec: TableSpec, table_name: str) -> DataFrame:
 
     Spark's own readers fill a missing column with nulls, which would train every model on nothing. Here it is
     an error. Other types, such as numbers fetched as text, are converted. Markers such as N/A become null, and
-    any other value that cannot be converted stops the job.
+    any other value that cannot be converted, such as a fraction to a whole number, stops the job.
     """
     found = {field.name: field.dataType for field in rows.schema}
     if missing := [name for name in spec.required if name not in found]:
@@ -54,4 +54,7 @@ def _converted(value: Column, found: DataType, declared: DataType, name: str) ->
         return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(found, StringType):
         value = F.when(~is_missing_marker(value), value)
-    return or_fail(value.try_cast(declared), value, f"{name} is not a valid {declared.simpleString()}")
+    converted = value.try_cast(declared)
+    if isinstance(found, FractionalType) and isinstance(declared, IntegralType):
+        converted = F.when(converted == value, converted)
+    return or_fail(converted, value, f"{name} is not a valid {declared.simpleString()}")

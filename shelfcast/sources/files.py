@@ -1,5 +1,6 @@
 """Folder listings and small files on any file system that Spark can reach."""
 
+from collections.abc import Mapping
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -21,7 +22,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(path)]
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    if not len(paths):
+        return []
+    # The JVM prints them as {a,b}. A call for each entry would take a second for a few thousand of them.
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return f",{listed[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
 
 
 def create_text(spark: SparkSession, location: str, text: str = "") -> None:
@@ -31,6 +37,17 @@ def create_text(spark: SparkSession, location: str, text: str = "") -> None:
         stream.write(text.encode())
 
 
+def overwrite_from(spark: SparkSession, moves: Mapping[str, str]) -> None:
+    """Give each target file the content of its source file, which is used up. A reader sees one content whole."""
+    option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(option, 1)
+    overwrite[0] = option.OVERWRITE
+    contexts, settings = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext"), spark._jsc.hadoopConfiguration()
+    for target, source in moves.items():
+        file_system, path = resolve(spark, target)
+        contexts.getFileContext(file_system.getUri(), settings).rename(resolve(spark, source)[1], path, overwrite)
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     file_system, path = resolve(spark, location)
     with closing(file_system.open(path)) as stream:

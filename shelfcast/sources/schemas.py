@@ -19,13 +19,17 @@ class TableSpec:
         optional: Further columns, null where a source lacks them.
         key: The columns by which a merge replaces rows.
         lookup_by: The columns by which rows are laid out, so that one value can be read without the rest.
+        n_shards: The number of folders into which those values are hashed.
+        is_export: The table is meant for other tools, and is a plain folder of files.
     """
 
     columns: str
     optional: str = ""
     key: Sequence[str] = ()
     lookup_by: Sequence[str] = ()
+    n_shards: int = 16
     file_format: FileFormat = PARQUET
+    is_export: bool = False
 
     @cached_property
     def required(self) -> list[str]:
@@ -63,6 +67,8 @@ TREES = "array<array<struct<feature int, threshold double, left_node int, right_
 _MODEL = f"model_type string, feature_cols array<string>, {MODEL_PARAMETERS}, trees {TREES}"
 # `payload` holds what has no columns of its own: a packed forest, or a user's pickled model.
 _MODEL_EXTRAS = "payload binary, preparation map<string, string>"
+# With so many shards, each experiment has a folder to itself.
+_BY_EXPERIMENT = {"lookup_by": ["experiment"], "n_shards": 1 << 30}
 
 TABLES = {
     # Sources. The run log, registry, model store and sales are also kept up to date by the jobs.
@@ -81,13 +87,14 @@ TABLES = {
         """customer_id string, store_id string, all_skus boolean, sku_list array<string>,
         validation_windows array<struct<val_start date, val_end date>>"""
     ),
-    "series_config": TableSpec(_CONFIG, file_format=JSON_LINES),
+    "series_config": TableSpec(_CONFIG, file_format=JSON_LINES, is_export=True),
     "run_log": TableSpec(
         f"""run_id string, experiment string, status string, start_time timestamp_ntz,
         params struct<{_typed(RUN_TEXTS + RUN_DATES, 'string')}>, metrics struct<mape double>, note string""",
-        optional="""outcome string, settings string, n_train bigint, n_val bigint, mse double,
+        optional="""outcome string, asked_type string, settings string, n_train bigint, n_val bigint, mse double,
         n_folds bigint, avg_mape double""",
         key=["run_id"],
+        **_BY_EXPERIMENT,
     ),
     "model_registry": TableSpec(
         f"model_name string, model_version int, run_id string, {_SERIES}, created_at timestamp_ntz"
@@ -97,8 +104,8 @@ TABLES = {
     ),
     "dataset_versions": TableSpec(_DATASET_VERSION, optional="version_no bigint"),
     # Preparation.
-    "panel": TableSpec(f"{_PANEL}, row_no bigint", key=SERIES),
-    "panel_csv": TableSpec(_PANEL, file_format=CSV),
+    "panel": TableSpec(f"{_PANEL}, row_no bigint", key=SERIES_DAY),
+    "panel_csv": TableSpec(_PANEL, file_format=CSV, is_export=True),
     "accepted_sales": TableSpec(f"{_DELIVERY}, {_SERIES_DAY}, {_MEASURES}", key=["extract_id"]),
     "rejected_sales": TableSpec(f"{_EXTRACT}, reject_reason string", key=["extract_id"]),
     "received_sales": TableSpec(f"{_SERIES_DAY}, {_MEASURES}"),
@@ -112,10 +119,16 @@ TABLES = {
     "validation_predictions": TableSpec(
         f"run_id string, {_SERIES}, row_no bigint, forecast_dt date, y double, yhat double", key=["run_id"]
     ),
+    "forest_settings": TableSpec(f"{_SERIES}, n_trees int, max_depth int, min_leaf_rows int, mse double", key=SERIES),
+    "reproductions": TableSpec(
+        f"""run_id string, {_SERIES}, val_start date, val_end date, model_type string,
+        logged_mse double, reproduced_mse double, problem string,
+        data_changed boolean, latest_n_train bigint, latest_n_val bigint, latest_mse double"""
+    ),
     "flat_runs": TableSpec(
         f"""run_id string, experiment string, status string, {_typed(RUN_TEXTS, 'string')},
         {_typed(RUN_DATES, 'date')}, mape double, model_name string, model_uri string""",
-        lookup_by=["experiment"],
+        **_BY_EXPERIMENT,
     ),
     "fold_winners": TableSpec(
         f"""experiment string, {_SERIES}, {_typed(TEST_PERIOD, 'date')},
@@ -130,6 +143,7 @@ TABLES = {
     "comparison_report": TableSpec(
         f"{_SERIES}, new_metric double, old_metric double, is_first_model boolean, status string",
         file_format=CSV,
+        is_export=True,
     ),
     # Publishing and scoring.
     "published_models": TableSpec(
@@ -146,8 +160,9 @@ TABLES = {
     "predictions": TableSpec(
         f"""{_SERIES}, row_no bigint, forecast_dt date,
         model_version int, run_id string, model_type string, yhat double""",
-        optional="preparation string",
+        optional="problem string, preparation string, inputs map<string, double>",
     ),
+    "failed_fits": TableSpec(f"{_SERIES}, model_type string, reason string"),
     "forecasts": TableSpec(
         f"{_SERIES_DAY}, model_type string, n_train bigint, yhat double",
         optional="run_id string, backtest_mse double",

@@ -9,7 +9,8 @@ A table has one writer at a time.
 import dataclasses
 import hashlib
 import json
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -21,13 +22,12 @@ from shelfcast.sources import files
 from shelfcast.sources.conform import conform
 from shelfcast.sources.schemas import TableSpec
 
-LOOKUP_SHARDS = 16
 MAX_MERGES = 24
 _PROPERTIES = "_properties.json"
 
 
 class Commit(NamedTuple):
-    """One finished write. Its ``kind`` is 'replace', 'append' or 'merge'."""
+    """One finished write. Its ``kind`` is 'replace', 'append', 'merge', or 'fold' for all merges before it in one."""
 
     number: int
     kind: str
@@ -54,17 +54,32 @@ class Table:
     def exists(self) -> bool:
         return bool(self.commits())
 
-    def labelled_commit(self) -> Commit | None:
+    def labelled_commit(self, commits: list[Commit] | None = None) -> Commit | None:
         """The commit that carries this handle's label, if there is one."""
-        return next((c for c in self.commits() if c.label == self.label), None) if self.label else None
+        if not self.label:
+            return None
+        return next((c for c in (self.commits() if commits is None else commits) if c.label == self.label), None)
 
     def folder(self, commit: Commit) -> str:
-        """Where a commit's files are. Those of a replacement are the whole table, for any tool to read."""
+        """Where a commit's files are."""
         return f"{self.path}/commit={commit.number}"
 
-    def read(self) -> DataFrame:
-        """The current rows, none if nothing has been committed."""
-        return self._current().select(self.spec.schema.names)
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows, none if nothing has been committed.
+
+        ``narrow`` picks rows by their key. It is applied to the scans, so that no other row is held against the merges.
+        """
+        commits = _in_force(self.commits())
+        rows, merges = narrow(self._scan(commits)), [commit for commit in commits[1:] if commit.kind != "append"]
+        if merges:
+            newest = (
+                narrow(self._scan(merges))
+                .groupBy([F.col(name).alias(f"merged_{name}") for name in self.spec.key])
+                .agg(F.max("commit").alias("merged_in"))
+            )
+            same_key = [F.col(name).eqNullSafe(F.col(f"merged_{name}")) for name in self.spec.key]
+            rows = rows.join(newest, [*same_key, F.col("commit") < F.col("merged_in")], "left_anti")
+        return rows.select(self.spec.schema.names)
 
     def read_commit(self, commit: Commit) -> DataFrame:
         """The rows that one commit wrote."""
@@ -72,10 +87,10 @@ class Table:
 
     def lookup(self, *values: str) -> DataFrame:
         """The rows with these values in the ``lookup_by`` columns. Only their shard is opened."""
-        rows = self._current().where(F.col("shard") == _shard(*map(F.lit, values)))
+        is_wanted = F.col("shard") == self._shard(*map(F.lit, values))
         for name, value in zip(self.spec.lookup_by, values, strict=True):
-            rows = rows.where(F.col(name) == value)
-        return rows.select(self.spec.schema.names)
+            is_wanted &= F.col(name) == value
+        return self.read(lambda rows: rows.where(is_wanted))
 
     def properties(self) -> dict[str, str]:
         """What the last replacement said about how its rows were made."""
@@ -101,13 +116,21 @@ class Table:
     def merge(self, rows: DataFrame) -> Commit:
         """Put ``rows`` in place of all earlier rows with the same key.
 
-        Only ``rows`` are written. Each merge makes reading dearer, so after ``MAX_MERGES`` the table is compacted.
+        Only ``rows`` are written. Each merge makes reading dearer, so ``MAX_MERGES`` of them are folded into one.
+        The rest of the table is written again only once they have grown as large as it.
         """
         if not self.spec.key:
             raise ValueError(f"{self.path} has no key to merge by")
-        merged = self._commit(rows, "merge")
-        if sum(commit.kind == "merge" for commit in self._since_replacement()) >= MAX_MERGES:
-            dataclasses.replace(self, label="").compact()
+        commits = self.commits()
+        merged = self._commit(rows, "merge", commits=commits)
+        base, *later = _in_force(sorted({*commits, merged}))
+        if sum(commit.kind == "merge" for commit in later) >= MAX_MERGES:
+            base_size, *sizes = (files.size_bytes(self.spark, self.folder(commit)) for commit in (base, *later))
+            unlabelled = dataclasses.replace(self, label="")
+            if sum(sizes) >= base_size or any(commit.kind == "append" for commit in later):
+                unlabelled.compact()
+            else:
+                unlabelled._commit(self.read(lambda rows: rows.where(F.col("commit") > base.number)), "fold")
         return merged
 
     def compact(self) -> Commit:
@@ -116,25 +139,41 @@ class Table:
             raise FileNotFoundError(f"Nothing has been committed to {self.path}")
         return self.replace(self.read(), self.properties())
 
-    def _commit(self, rows: DataFrame, kind: str, properties: Mapping[str, str] | None = None) -> Commit:
-        if earlier := self.labelled_commit():
+    def _commit(
+        self,
+        rows: DataFrame,
+        kind: str,
+        properties: Mapping[str, str] | None = None,
+        commits: list[Commit] | None = None,
+    ) -> Commit:
+        commits = self.commits() if commits is None else commits
+        if earlier := self.labelled_commit(commits):
             return earlier
+        commit = Commit(commits[-1].number + 1 if commits else 1, kind, self.label)
         # Folders of stopped writes have no marker, but their numbers stay taken.
-        taken = (name.removeprefix("commit=") for name in files.list_names(self.spark, self.path))
-        commit = Commit(1 + max((int(n) for n in taken if n.isdigit()), default=0), kind, self.label)
+        while files.exists(self.spark, self._new_folder(commit)):
+            commit = commit._replace(number=commit.number + 1)
 
-        rows, shards = conform(rows, self.spec, self.path), []
-        if self.spec.lookup_by:
-            shards = ["shard"]
-            rows = rows.withColumn("shard", _shard(*self.spec.lookup_by)).hint("rebalance", "shard")
-            rows = rows.sortWithinPartitions("shard", *self.spec.lookup_by)
-        stored = self.spec.file_format
-        rows.write.save(self.folder(commit), stored.name, partitionBy=shards, **stored.write_options)
+        self._write(conform(rows, self.spec, self.path), commit)
         if properties:
             files.create_text(self.spark, f"{self.folder(commit)}/{_PROPERTIES}", json.dumps(properties))
         files.create_text(self.spark, f"{self.path}/_commits/{commit.number:08d}-{kind}-{commit.label}")
         return commit
 
+    def _new_folder(self, commit: Commit) -> str:
+        return self.folder(commit)
+
+    def _write(self, rows: DataFrame, commit: Commit) -> None:
+        stored, shards = self.spec.file_format, []
+        if self.spec.lookup_by:
+            shards = ["shard"]
+            rows = rows.withColumn("shard", self._shard(*self.spec.lookup_by)).hint("rebalance", "shard")
+            rows = rows.sortWithinPartitions("shard", *self.spec.lookup_by)
+        rows.write.save(self._new_folder(commit), stored.name, partitionBy=shards, **stored.write_options)
+
+    def _shard(self, *values: Column | str) -> Column:
+        return F.pmod(F.xxhash64(*values), self.spec.n_shards).cast("int")
+
     def _scan(self, commits: list[Commit]) -> DataFrame:
         schema = StructType(list(self.spec.schema)).add("commit", "integer")
         if self.spec.lookup_by:
@@ -147,25 +186,50 @@ class Table:
         folders = [self.folder(commit) for commit in commits]
         return self.spark.read.load(folders, stored.name, schema, basePath=self.path, **stored.read_options)
 
-    def _since_replacement(self) -> list[Commit]:
-        commits = self.commits()
-        start = max((i for i, commit in enumerate(commits) if commit.kind == "replace"), default=0)
-        return commits[start:]
-
-    def _current(self) -> DataFrame:
-        commits = self._since_replacement()
-        rows = self._scan(commits)
-        merges = [commit for commit in commits[1:] if commit.kind == "merge"]
-        if not merges:
-            return rows
-        newest = (
-            self._scan(merges)
-            .groupBy([F.col(name).alias(f"merged_{name}") for name in self.spec.key])
-            .agg(F.max("commit").alias("merged_in"))
-        )
-        same_key = [F.col(name).eqNullSafe(F.col(f"merged_{name}")) for name in self.spec.key]
-        return rows.join(newest, [*same_key, F.col("commit") < F.col("merged_in")], "left_anti")
-
-
-def _shard(*values: Column | str) -> Column:
-    return F.pmod(F.xxhash64(*values), LOOKUP_SHARDS).cast("int")
+
+class Export(Table):
+    """A table for other tools: ``path`` itself holds the rows of the last replacement, in numbered files.
+
+    The new files are complete before they overwrite the old ones, and old ones beyond their number are left empty.
+    Unlike Spark's overwrite mode, this harms nothing else that lies in the folder. Rows that were read before a
+    replacement must not be used after it.
+    """
+
+    def folder(self, commit: Commit) -> str:
+        return self.path
+
+    def _new_folder(self, commit: Commit) -> str:
+        return f"{self.path}/_incoming/{commit.number}"
+
+    def _write(self, rows: DataFrame, commit: Commit) -> None:
+        if commit.kind != "replace":
+            raise ValueError(f"{self.path} is an export, and can only be replaced")
+        super()._write(rows, commit)
+        incoming, suffix = self._new_folder(commit), self.spec.file_format.name
+        written = (name for name in files.list_names(self.spark, incoming) if name.startswith("part-"))
+        names = sorted(written, key=lambda name: (int(name.split("-")[1]), name))
+        for surplus in range(len(names), len(self._own_files())):
+            names.append(f"empty-{surplus}")
+            files.create_text(self.spark, f"{incoming}/{names[-1]}")
+        moves = {f"{self.path}/part-{number:07d}.{suffix}": f"{incoming}/{name}" for number, name in enumerate(names)}
+        files.overwrite_from(self.spark, moves)
+
+    def _own_files(self) -> list[str]:
+        own = rf"part-\d{{7}}\.{self.spec.file_format.name}"
+        return [f"{self.path}/{name}" for name in files.list_names(self.spark, self.path) if re.fullmatch(own, name)]
+
+    def _scan(self, commits: list[Commit]) -> DataFrame:
+        if not commits:
+            return super()._scan(commits)
+        stored = self.spec.file_format
+        return self.spark.read.load(self._own_files(), stored.name, self.spec.schema, **stored.read_options)
+
+
+def _in_force(commits: list[Commit]) -> list[Commit]:
+    """The commits that hold the current rows: the last replacement, and what follows it from the last fold on."""
+
+    def since_last(kind: str, commits: list[Commit]) -> list[Commit]:
+        return commits[max((i for i, commit in enumerate(commits) if commit.kind == kind), default=0) :]
+
+    commits = since_last("replace", commits)
+    return commits[:1] + since_last("fold", commits[1:])

@@ -13,7 +13,7 @@ from shelfcast.sources import files
 from shelfcast.sources.conform import conform
 from shelfcast.sources.formats import CSV, ORC, PARQUET, FileFormat
 from shelfcast.sources.schemas import TABLES
-from shelfcast.sources.tables import Table
+from shelfcast.sources.tables import Export, Table
 
 DELIVERY_FORMATS = (PARQUET, ORC, CSV)
 
@@ -26,8 +26,10 @@ class Warehouse:
     root: str
     label: str = ""
 
-    def __post_init__(self) -> None:
-        tune(self.spark)
+    @classmethod
+    def tuned(cls, spark: SparkSession, root: str) -> Self:
+        """A warehouse for a ready-made query, whose session is first given the settings of ``session.tune``."""
+        return cls(tune(spark), root)
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Self:
@@ -40,7 +42,8 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """The written table of this name. It reads as empty until something is committed."""
-        table = Table(self.spark, f"{self.root}/{name}", TABLES[name])
+        spec = TABLES[name]
+        table = (Export if spec.is_export else Table)(self.spark, f"{self.root}/{name}", spec)
         return table.once(self.label) if self.label else table
 
     def delivery(self, name: str) -> tuple[str, FileFormat] | None:
@@ -68,7 +71,7 @@ class Warehouse:
         """Start these tables as copies of those in ``source``. Tables that already exist are left alone."""
 
         def copy(name: str) -> None:
-            table = Table(self.spark, f"{self.root}/{name}", TABLES[name])
+            table = self.once("").table(name)
             if not table.exists():
                 table.replace(source.read(name))
 
@@ -90,9 +93,6 @@ class Database:
     table_names: Mapping[str, str] = field(default_factory=dict)
     column_names: Mapping[str, str] = field(default_factory=dict)
 
-    def __post_init__(self) -> None:
-        tune(self.spark)
-
     def read(self, name: str) -> DataFrame:
         """The table with its declared schema."""
         rows = self.spark.table(f"{self.name}.{self.table_names.get(name, name)}")

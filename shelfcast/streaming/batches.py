@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelfcast.session import materialize, scratch_folder, short_lived_stages
+from shelfcast.sources import files
 from shelfcast.sources.conform import conform
 from shelfcast.sources.formats import PARQUET
 from shelfcast.sources.schemas import TABLES
@@ -51,14 +52,20 @@ def for_each_batch(
     """Call ``apply`` with each batch of new or updated rows, keeping the job's progress in ``work``.
 
     After a stop, Spark delivers the last batch again. ``apply`` gets a handle on ``work`` that is labelled with
-    the batch, so the writes that had already been committed are skipped and the others are made up.
+    the batch, so the writes that had already been committed are skipped and the others are made up. If the
+    progress is lost, the job refuses to start, as it would take new batches for those that it has written.
 
     Args:
         interval: How often to look for new rows, such as "10 minutes". Without it, the job takes what has
             arrived so far and ends.
     """
+    progress, has_begun = f"{work.root}/_progress/{job}", f"{work.root}/_streams/{job}"
+    if files.exists(work.spark, has_begun) and not files.list_names(work.spark, f"{progress}/offsets"):
+        raise FileNotFoundError(f"{job} has written tables, but {progress} is gone; restore it or use a new folder")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
+        if not files.exists(work.spark, has_begun):
+            files.create_text(work.spark, has_begun)
         # Saving the batch updates the stream's state exactly once, however often `apply` reads it. It is read
         # back outside the stream's own session, in which Spark turns off the splitting of skewed joins.
         with short_lived_stages(work.spark):
@@ -66,4 +73,4 @@ def for_each_batch(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=f"{work.root}/_progress/{job}")
+    return writer.start(checkpointLocation=progress)

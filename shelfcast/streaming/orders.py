@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.columns import SERIES
+from shelfcast.columns import SERIES, STORE
+from shelfcast.operators.narrowing import KeySet
 from shelfcast.operators.orders import flatten_lines, lines_of_months_since
 from shelfcast.operators.scope import Scope
 from shelfcast.operators.tasks import default_settings
@@ -22,16 +23,21 @@ def count_order_lines(
     A line can be delivered again at any time, so its id stays in the state for good. That state is spread by
     line, not by SKU, and a best seller costs no task more than any other.
     """
-    day = ["order_date", "sku"]
-    lines = lines_of_months_since(order_items, scope, since).where(F.col("order_date") >= since)
-    lines = lines.select(*day, "order_id", "line_no")
-    marked = lines.withColumn("is_first", F.lit(False)).union(lines.distinct().withColumn("is_first", F.lit(True)))
-    counts = marked.groupBy(day).agg(
-        F.count_if(~F.col("is_first")).alias("n_lines"), F.count_if("is_first").alias("n_unique_lines")
-    )
+    day, line = ["order_date", "sku"], F.struct("order_id", "line_no")
+    lines = lines_of_months_since(order_items, since).where(F.col("order_date") >= since)
+    lines = scope.apply(lines.select(*STORE, *day, line.alias("line"))).withColumn("batch", F.current_timestamp())
+    # Each line is counted under its own id, and under a null id that holds the total of its day and SKU.
+    counts = lines.withColumn("line", F.explode(F.array("line", F.lit(None)))).groupBy(*day, "line")
+    counts = counts.agg(F.count("*").alias("n_lines"), (F.min("batch") == F.max("batch")).alias("is_new"))
 
     def save(changed: DataFrame, work: Warehouse) -> None:
-        work.table("order_counts").merge(changed)
+        table = work.table("order_counts")
+        first_deliveries = (F.isnotnull("line") & F.col("is_new")).cast("long")
+        so_far = table.read(KeySet.of(changed.select("order_date")).around) if table.exists() else table.read()
+        totals = so_far.union(changed.select(*day, "n_lines", first_deliveries)).groupBy(day)
+        totals = totals.agg(F.max("n_lines"), F.sum("n_unique_lines"), F.count("*")).toDF(*so_far.columns, "n_parts")
+        # A changed day and SKU has at least its total and one line.
+        table.merge(totals.where(F.col("n_parts") > 1))
 
     return for_each_batch(counts, "order_counts", work, save, interval)
 

@@ -6,25 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.columns import DATE, LABEL, SERIES
+from shelfcast.columns import DATE, LABEL, SERIES, SERIES_DAY
 from shelfcast.functions.dates import calendar_parts
-from shelfcast.jobs.ingest import upsert_sales
-from shelfcast.jobs.prepare import preparation_settings, prepare_again
+from shelfcast.jobs.prepare import preparation_settings
 from shelfcast.operators import accuracy, corrections
-from shelfcast.operators.panel import build_panel, calendar_with_sales, clean_calendar, clean_sales, panel_series
+from shelfcast.operators.narrowing import KeySet
+from shelfcast.operators.panel import build_panel, calendar_with_sales, clean_calendar, clean_sales
 from shelfcast.operators.scope import Scope
 from shelfcast.operators.scoring import score
 from shelfcast.session import materialize
+from shelfcast.sources.tables import Table
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.batches import for_each_batch
 
+# How far before a change a fully observed day is looked for. A series without one is prepared from its start.
+LOOK_BACK_DAYS = 14
+
 
 def merge_corrections(extract: DataFrame, work: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Merge each batch's valid rows into ``daily_sales``, and add the others to ``rejected_sales``."""
 
     def merge(parsed: DataFrame, work: Warehouse) -> None:
         work.table("rejected_sales").append(corrections.rejected_rows(parsed))
-        upsert_sales(corrections.accepted_rows(parsed), work)
+        accepted, sales = corrections.accepted_rows(parsed), work.writable("daily_sales")
+        same_days = KeySet.of(accepted.select(SERIES_DAY))
+        sales.merge(corrections.newer_than_held(corrections.latest_deliveries(accepted), sales.read(same_days.around)))
 
     return for_each_batch(corrections.parse_extract(extract), "sales_corrections", work, merge, interval)
 
@@ -39,22 +45,38 @@ def maintain_panel(
 ) -> StreamingQuery:
     """Keep ``panel`` right for the sales received so far, which are kept in ``received_sales``.
 
-    One late day can move every fill and position of its series, so the series that a batch touches are
-    prepared again from all their sales. The rest of the panel is left as it is, unless it is the smaller part:
-    then writing a new panel is cheaper than reading around the old rows ever after.
+    A new day can move the fills back to the last observed day before it, and every fill and position after it.
+    Only those rows of its series are prepared and written again.
     """
-    n_series = panel_series(calendar, scope, cutoff).count()
+    sales = clean_sales(sales.where(F.col(DATE) < cutoff).dropna(subset=SERIES))
 
     def update(batch: DataFrame, work: Warehouse) -> None:
         received, panel = work.table("received_sales"), work.table("panel")
-        received.append(batch)
-        touched = materialize(batch.select(SERIES).distinct())
-        if panel.exists() and 2 * touched.count() < n_series:
-            prepare_again(touched, calendar, received.read(), scope, work)
-        else:
+        batch = received.read_commit(received.append(scope.apply(batch)))
+        if not panel.exists():
             panel.replace(build_panel(calendar, received.read(), scope, cutoff).rows, preparation_settings(cutoff))
-
-    return for_each_batch(scope.apply(sales.where(F.col(DATE) < cutoff)), "panel", work, update, interval)
+            return
+        anchors = materialize(_last_observed_days(batch, received.read(), panel))
+        tails = KeySet.of(anchors.select(*SERIES, F.col("anchor_dt").alias(DATE)), lower_bound=DATE)
+        redone = build_panel(tails.matching(calendar), tails.matching(received.read()), scope, cutoff).rows
+        after_anchor = redone.join(anchors, SERIES).where(F.isnull("anchor_dt") | (F.col(DATE) > F.col("anchor_dt")))
+        panel.merge(after_anchor.withColumn("row_no", F.col("row_no") + F.col("rows_before")))
+
+    return for_each_batch(scope.prune(sales), "panel", work, update, interval)
+
+
+def _last_observed_days(batch: DataFrame, received: DataFrame, panel: Table) -> DataFrame:
+    """For each series of the batch, the last panel day before it with both measures, and the rows before that day."""
+    changed = batch.groupBy(SERIES).agg(F.min(DATE).alias("changed_dt"))
+    recent = KeySet.of(changed.select(*SERIES, F.date_sub("changed_dt", LOOK_BACK_DAYS).alias(DATE)), lower_bound=DATE)
+    observed = recent.matching(received.dropna()).join(changed, SERIES).where(F.col(DATE) < F.col("changed_dt"))
+    days = panel.read(recent.matching).join(observed, SERIES_DAY, "left_semi").groupBy(SERIES)
+    last = days.agg(F.max(F.struct(DATE, (1 - F.col("row_no")).alias("back"))).alias("last"))
+    return changed.join(last, SERIES, "left").select(
+        *SERIES,
+        F.col(f"last.{DATE}").alias("anchor_dt"),
+        F.coalesce(-F.col("last.back"), F.lit(0)).alias("rows_before"),
+    )
 
 
 def track_errors(
@@ -65,15 +87,18 @@ def track_errors(
     work: Warehouse,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Score the sales from ``cutoff`` on as they arrive, adding to ``live_predictions`` and ``live_error_sums``."""
+    """Score the sales from ``cutoff`` on as they arrive, adding to ``live_predictions`` and ``live_error_sums``.
+
+    The calendar and the models are narrowed to a batch's days and series before anything is shuffled.
+    """
     calendar, sales = (rows.where(F.col(DATE) >= cutoff).dropna(subset=SERIES) for rows in (calendar, sales))
     calendar, models = materialize(clean_calendar(calendar)), materialize(models)
     actuals = clean_sales(sales).withColumnRenamed(LABEL, "y").where(F.isnotnull("y"))
 
     def update(batch: DataFrame, work: Warehouse) -> None:
-        days = calendar_with_sales(calendar, batch)
+        days = calendar_with_sales(KeySet.of(batch.select(SERIES_DAY)).around(calendar), batch)
         sold = days.map(lambda rows: rows.where(F.isnotnull("y")).withColumns(calendar_parts(DATE)))
-        scored = score(sold, models, [DATE, "y", "run_id"])
+        scored = score(sold, KeySet.of(batch.select(SERIES)).around(models), [DATE, "y", "run_id"])
         predictions = work.table("live_predictions")
         added = predictions.read_commit(predictions.append(accuracy.comparable(scored)))
         work.table("live_error_sums").append(accuracy.error_sums(added))

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.columns import SERIES
 from shelfcast.jobs.publish import copy_models
 from shelfcast.operators import runs
+from shelfcast.operators.narrowing import KeySet
 from shelfcast.operators.registry import tagged_versions
 from shelfcast.sources.warehouse import Source, Warehouse
 from shelfcast.streaming.batches import for_each_batch
@@ -17,9 +18,9 @@ def track_challengers(run_log: DataFrame, work: Warehouse, interval: str | None
 
     def update(changed: DataFrame, work: Warehouse) -> None:
         winners = work.table("fold_winners")
-        winners.merge(changed)
-        concerned = changed.select("experiment", *SERIES).distinct()
-        work.table("challengers").merge(runs.challengers(winners.read().join(concerned, concerned.columns)))
+        winners.merge(changed.sortWithinPartitions("experiment"))
+        concerned = KeySet.of(changed.select("experiment", *SERIES))
+        work.table("challengers").merge(runs.challengers(winners.read(concerned.matching)))
 
     return for_each_batch(runs.fold_winners(runs.flatten_runs(run_log)), "challengers", work, update, interval)
 
@@ -33,11 +34,12 @@ def publish_versions(
     """
 
     def publish(versions: DataFrame, target: Warehouse) -> None:
-        store, published = source.read("model_store"), target.table("published_models")
-        copied = copy_models(versions.select(*SERIES, "model_version", "run_id").distinct(), store, published)
+        versions, published = versions.distinct(), target.table("published_models")
+        series = KeySet.of(versions.select(SERIES))
+        store = KeySet.of(versions.select("run_id")).around(source.read("model_store"))
+        copy_models(versions, store, published, published.read(series.around))
         pointers = (
-            published.read()
-            .join(copied.select(SERIES).distinct(), SERIES)
+            published.read(series.matching)
             .groupBy(SERIES)
             .agg(
                 F.count("*").alias("n_published"),
@@ -46,4 +48,5 @@ def publish_versions(
         )
         target.table("model_pointers").merge(pointers.select(*SERIES, "n_published", "newest.*"))
 
-    return for_each_batch(tagged_versions(registry), "publishing", target, publish, interval)
+    arriving = tagged_versions(registry).select(*SERIES, "model_version", "run_id")
+    return for_each_batch(arriving, "publishing", target, publish, interval)

@@ -104,3 +104,19 @@ def stopped_before_commit(table: str, nth: int = 1) -> Iterator[None]:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffle_counter(spark: SparkSession) -> Callable[[], int]:
+    """Returns a function that tells how many rows the session has shuffled since this call."""
+    context = spark.sparkContext._jsc.sc()
+    first_job = context.dagScheduler().numTotalJobs()
+
+    def shuffled_rows() -> int:
+        context.listenerBus().waitUntilEmpty()
+        jobs = range(first_job, context.dagScheduler().numTotalJobs())
+        tracker = spark.sparkContext.statusTracker()
+        # Spark soon forgets stages that it skipped, and those wrote nothing.
+        stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds})
+        return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    return shuffled_rows

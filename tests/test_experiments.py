@@ -9,17 +9,22 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from shelfcast import cli
-from shelfcast.columns import FEATURES, LINEAR, SERIES
-from shelfcast.jobs import backtest, cycle, prepare, promote, publish, score
+from shelfcast.columns import FEATURES, KNOWN_AHEAD, LINEAR, SERIES
+from shelfcast.jobs import backtest, cycle, forecast, prepare, promote, publish, score
+from shelfcast.jobs.preparations import Preparation
+from shelfcast.jobs.reproduce import reproduce_experiment
 from shelfcast.models.catalog import ModelCatalog
 from shelfcast.models.custom import UserModel
 from shelfcast.operators.fitting import fit_tasks
+from shelfcast.operators.panel import upcoming_days
 from shelfcast.operators.series import SeriesFrame
 from shelfcast.operators.splits import complete_rows
 from shelfcast.plans import inputs, tracking_sql
 from shelfcast.plans.inputs import CUTOFF, LATEST_RETRAINING
+from shelfcast.sources.snapshots import PanelArchive
+from shelfcast.sources.tables import Table
 from shelfcast.sources.warehouse import Warehouse
-from tests.helpers import assert_same_rows, january, rows_of, settings, stopped_before_commit
+from tests.helpers import assert_same_rows, january, physical_plan, rows_of, settings, stopped_before_commit
 
 MODEL_LISTS = {
     "tea": ["linear_regression", "random_forest", "seasonal", "c_s_tea"],
@@ -35,6 +40,7 @@ def shop(spark, tmp_path_factory) -> Warehouse:
     tables = {
         "promo_calendar": [(*key, key[3].day % 2, 0, 0.0) for key in days],
         "daily_sales": [(*key, float(key[3].day % 5), key[3].day % 5 + key[3].day % 3 + 1.0) for key in days],
+        "daily_prices": [(*key, 9.0, 9.0 - key[3].day % 3, None, None, None, None) for key in days],
         "store_items": [("c", "s", sku) for sku in MODEL_LISTS],
         "experiment_plan": [("c", "s", True, None, [(january(22), january(32))])],
         "series_config": [("c", "s", sku, types, f"{sku}.py") for sku, types in MODEL_LISTS.items()],
@@ -138,6 +144,104 @@ def test_a_worker_that_dies_in_the_middle_of_a_fit_loses_and_doubles_nothing(exp
     assert table_sizes(work) == [7, 6, 60]
 
 
+@pytest.mark.parametrize("method", ["fit", "predict"])
+def test_running_out_of_memory_fails_the_spark_task_and_not_the_model(experiment, work, method):
+    class Greedy:
+        def fit(self, x, y):
+            if method == "fit":
+                raise MemoryError("made up")
+
+        def predict(self, x):
+            if len(x) > 10:
+                raise MemoryError("made up")
+            return np.ones(len(x))
+
+    with pytest.raises(Exception, match="MemoryError: made up"):
+        run = backtest.run_backtest(*experiment, ModelCatalog({"boosted": UserModel(Greedy)})).where("status = 'ok'")
+        model = score.load_model(run.first().run_id, work)
+        score.score_saved_panel(work.table("panel"), model, work.table("predictions"))
+
+
+def test_an_experiment_is_read_from_its_own_folder_without_a_join(experiment, work):
+    for name in ("first", "second"):
+        backtest.run_backtest(name, *experiment[1:])
+    runs = work.table("run_log").lookup("second")
+    assert "PartitionFilters: [isnotnull(shard" in physical_plan(runs) and "Join" not in physical_plan(runs)
+    assert runs.count() == 7
+
+
+def test_trials_are_neither_resumed_nor_promoted_and_their_winners_can_be_trained(shop, experiment, work):
+    common = f"--source {shop.root} --work {work.root} --experiment shared"
+    cli.main(f"tune {common}".split())
+    with pytest.raises(promote.NoBestRunError):
+        promote.promote_experiment("shared", work)
+    assert backtest.resume_backtest("shared", *experiment[1:]).where("status = 'already_done'").isEmpty()
+    for line in [
+        f"backtest {common} --tuned",
+        f"promote --work {work.root} --experiment shared --finished-only",
+        f"publish --work {work.root} --target {work.root}",
+        f"score --work {work.root} --published",
+    ]:
+        cli.main(line.split())
+
+    finished = work.read("run_log").where("status = 'FINISHED'")
+    assert finished.join(work.read("model_store"), "run_id", "left_anti").isEmpty()
+    assert work.read("unstored_versions").isEmpty() and work.read("predictions").dropna(subset="yhat").count() == 62
+    [best], [tuned] = work.read("forest_settings").collect(), finished.where("asked_type LIKE '%/%'").collect()
+    assert f"n_trees={best.n_trees}, max_depth={best.max_depth}, min_leaf_rows={best.min_leaf_rows}" in tuned.settings
+
+
+def test_a_forecasts_model_can_be_loaded_and_failed_fits_are_listed(shop, experiment, work):
+    _, plan, config, _ = experiment
+    catalog = ModelCatalog.standard(KNOWN_AHEAD).with_named("boosted", UserModel(object, features=KNOWN_AHEAD))
+    forecasts = forecast.forecast_best_ahead(shop, plan, config, CUTOFF, work, catalog).where("sku = 'tea'")
+    days = upcoming_days(shop.read("promo_calendar"), inputs.planned_scope(shop), CUTOFF).withColumn("row_no", F.lit(0))
+    model = score.load_model(forecasts.first().run_id, work)
+    again = score.score_with_models(SeriesFrame(days), model, work.table("predictions"))
+    assert_same_rows(again.select("forecast_dt", "yhat"), forecasts.select("forecast_dt", "yhat"))
+    reason = "AttributeError: 'object' object has no attribute 'fit'"
+    assert_same_rows(work.read("failed_fits"), [("c", "s", "jam", "boosted", reason)])
+
+
+def test_a_series_is_trained_with_its_price_and_scored_from_the_published_model_alone(shop, work, tmp_path, caplog):
+    config, served = tmp_path / "config.yaml", Warehouse(work.spark, str(tmp_path / "served"))
+    entry = "- {{customer_id: c, store_id: s, sku: {}, model_type: [linear_regression], dat_preprocessing: {}}}\n"
+    config.write_text(entry.format("tea", "with_prices.py") + entry.format("jam", "lost.py"))
+    train = f"backtest-prepared --source {shop.root} --config {config} --work {work.root} --experiment e"
+    for line in [
+        *[f"{train} --cutoff 2025-02-01"] * 2,
+        f"promote --work {work.root} --experiment e",
+        f"publish --work {work.root} --target {served.root}",
+        f"score --work {served.root} --published --source {shop.root} --cutoff 2025-02-03",
+    ]:
+        cli.main(line.split())
+    outcomes, predictions = work.read("run_log").select("params.sku", "outcome"), served.read("predictions")
+    assert_same_rows(outcomes, [("tea", "ok"), ("jam", "unknown_preparation")])
+    sold = shop.read("daily_sales").where("sku = 'tea' AND forecast_dt < '2025-02-03'")
+    assert_same_rows(predictions.select("forecast_dt", "yhat"), sold.select("forecast_dt", "sellout_raw"))
+
+    prepare.save_panel(shop, shop.read("experiment_plan"), CUTOFF, work)
+    cli.main(["score", "--work", work.root])
+    assert "1 models were trained on another preparation" in caplog.text
+    assert work.read("predictions").first().problem == "the rows lack the features today_price"
+
+
+def test_runs_whose_panel_version_is_missing_or_changed_are_reported(shop, experiment, work):
+    digests = []
+    for day, is_archived in (30, True), (31, False), (32, True):
+        prepare.save_panel(shop, shop.read("experiment_plan"), january(day), work)
+        digests.append(is_archived and PanelArchive(work).commit(work.table("panel")))
+        backtest.run_backtest(*experiment)
+    # The first version is corrupted on purpose.
+    first = Table(work.spark, f"{work.root}/files/md5/{digests[0][:2]}/{digests[0][2:]}", work.table("panel").spec)
+    first.replace(first.read().withColumn("sellout", F.lit(0.0)))
+
+    logged, results = work.read("run_log").collect(), reproduce_experiment("trial", work)
+    assert_same_rows(work.read("run_log"), logged)
+    sound = results.where("problem IS NULL AND reproduced_mse = logged_mse AND NOT data_changed")
+    assert (sound.count(), results.where("problem LIKE '%missing or no longer matches%'").count()) == (5, 10)
+
+
 def test_fits_depend_neither_on_partitioning_nor_on_other_series(shop):
     rows, tasks = complete_rows(inputs.filled_panel(shop)), inputs.planned_tasks(shop)
     together = fit_tasks(rows, tasks, ModelCatalog.standard()).predictions.where("sku = 'tea'").collect()
@@ -206,11 +310,12 @@ def test_a_users_preparation_adds_features_and_a_rerun_adds_no_rows(spark, shop,
     work.table("model_store").append(rows_of(spark, "model_store", stored))
     versions = [(f"c_s_{sku}", 1, sku, "c", "s", sku, datetime.datetime(2025, 1, 1)) for sku in ("tea", "jam")]
     models = score.current_stored_models(rows_of(spark, "model_registry", versions), work.read("model_store"))
-    own = {"tea.py": lambda rows, source: rows.withColumn("tripled", 3 * F.col("day"))}
+    own = {"tea.py": Preparation(lambda rows, source: rows.withColumn("tripled", 3 * F.col("day")))}
 
-    panel, config = inputs.filled_panel(shop), shop.read("series_config")
+    panels, config = inputs.planned_panels(shop), shop.read("series_config")
     for _ in range(2):
-        scored = score.score_with_preparations(panel, models, config, shop, work.table("predictions"), own)
+        scored = score.score_with_preparations(panels, models, work.table("predictions"), CUTOFF, config, own)
+    assert scored.where("sku = 'jam'").first().problem == "LookupError: the preparation is unknown"
     expected = [("tea", 3 * day + 0.5) for day in range(1, 32)] + [("jam", None)] * 31
     assert_same_rows(scored.select("sku", "yhat"), expected)
 

@@ -18,6 +18,7 @@ from shelfcast.operators.fingerprint import fingerprint
 from shelfcast.operators.ordering import LargeGroups, SmallGroups
 from shelfcast.operators.scope import Scope
 from shelfcast.operators.splits import random_split
+from shelfcast.operators.table_fill import fill_along_table
 from shelfcast.plans import ingestion_sql, inputs, preparation, preparation_sql
 from shelfcast.plans.inputs import CUTOFF
 from shelfcast.session import MAX_GROUP_ROWS
@@ -54,7 +55,7 @@ def test_gaps_are_filled_by_position_and_never_from_beyond_the_cutoff(observed):
 
 def test_filling_along_the_table_borrows_from_other_series(observed):
     panel = observed({"a": {1: 1.0, 2: None, 3: 3.0}, "b": {1: 100.0, 2: 200.0, 3: 300.0}})
-    assert labels(panels.fill_along_table(panel.rows)) == [1, 150, 3, 100, 200, 300]
+    assert labels(fill_along_table(panel, panel.rows)) == [1, 150, 3, 100, 200, 300]
 
 
 def test_iso_week_beside_calendar_year(observed):

@@ -5,20 +5,25 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.columns import SERIES, WINDOW
+from shelfcast.columns import BUILT_IN_TYPES, DATE, SERIES, WINDOW
+from shelfcast.jobs.extract import run_extract
 from shelfcast.models.catalog import ModelCatalog
+from shelfcast.models.custom import UserModel
 from shelfcast.models.forest import RandomForest
+from shelfcast.models.trees import LEAF, Trees
 from shelfcast.operators.fitting import fit_tasks
 from shelfcast.operators.joins import salted_left_join
 from shelfcast.operators.ordering import LargeGroups
 from shelfcast.operators.panel import build_panel, observed_panel
 from shelfcast.operators.scope import Scope
 from shelfcast.operators.series import SeriesFrame
+from shelfcast.operators.table_fill import fill_along_table
 from shelfcast.plans import (
     configuration,
     exploration,
     exploration_sql,
     ingestion,
+    ingestion_sql,
     inputs,
     preparation,
     preparation_sql,
@@ -29,9 +34,9 @@ from shelfcast.plans import (
     tracking,
     training,
 )
-from shelfcast.session import MAX_GROUP_ROWS
+from shelfcast.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, materialize
 from shelfcast.sources import files
-from tests.helpers import assert_same_rows, january, physical_plan, rows_of, settings
+from tests.helpers import assert_same_rows, january, physical_plan, rows_of, settings, shuffle_counter
 
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -53,14 +58,60 @@ def test_splitting_long_series_changes_no_result(awkward, short_series_limit, qu
         awkward.assert_matches(awkward.run(query), statement)
 
 
-def test_a_backtest_of_oversized_series_keeps_its_rows_and_its_exact_linear_fits(awkward):
+def test_a_backtest_of_oversized_series_has_the_same_errors_for_every_model_type(awkward):
     whole = awkward.run(training.backtest_experiment)
     with settings(awkward.spark, {MAX_GROUP_ROWS: "120"}):
         split = awkward.run(training.backtest_experiment)
-    assert_same_rows(split.drop("mse", "mape"), whole.drop("mse", "mape"))
-    is_linear = ~F.col("model_type").isin("random_forest", "seasonal")
-    assert_same_rows(split.where(is_linear), whole.where(is_linear), tolerance=1e-7)
-    assert split.where("status = 'ok' AND mse IS NULL").isEmpty()
+    assert_same_rows(split, whole, tolerance=1e-7)
+    oversized = inputs.filled_panel(awkward.source).rows.groupBy(SERIES).count().where("count > 120")
+    long_fits = split.where("status = 'ok' AND mse > 0").join(oversized, SERIES)
+    assert {row.model_type for row in long_fits.collect()} >= set(BUILT_IN_TYPES)
+
+
+def noisy_series(spark, n_rows, per_day):
+    return spark.range(n_rows).select(
+        F.lit("tea").alias("sku"),
+        (F.col("id") + 1).alias("row_no"),
+        F.date_add(F.lit(january(1)), F.least(F.floor(F.col("id") / per_day), F.lit(140)).cast("int")).alias(DATE),
+        (F.col("id") * 7919 % 50_021).cast("double").alias("sellout"),
+        (F.hash("id") / 1e6).alias("y"),
+    )
+
+
+def test_rows_after_the_window_change_no_prediction_and_users_models_get_the_real_rows(spark):
+    class Checksum:
+        def fit(self, x, y):
+            self.value = (y * x.sellout).to_numpy() @ range(len(y))
+
+        def predict(self, x):
+            return [self.value] * len(x)
+
+    class Infinite(Checksum):
+        def predict(self, x):
+            return [float("inf")] * len(x)
+
+    catalog = ModelCatalog(ModelCatalog.standard(["sellout"]).named)
+    for name, factory in {"own": Checksum, "infinite": Infinite, "raising": object}.items():
+        catalog = catalog.with_named(name, UserModel(factory, features=["sellout"]))
+    fold = "tea", january(101), january(131)
+    tasks = spark.createDataFrame([(*fold, name) for name in catalog.named], ["sku", *WINDOW, "model_type"])
+    short, long = (SeriesFrame.measure(noisy_series(spark, n, per_day=3), ["sku"]) for n in (390, 45_390))
+    assert short.oversized is None and long.oversized is not None
+
+    expected, fits = (fit_tasks(rows, tasks, catalog) for rows in (short, long))
+    assert_same_rows(fits.predictions, expected.predictions)
+    assert fits.predictions.count() == 4 * 90
+    assert_same_rows(fits.failures.select("model_type"), [("infinite",), ("raising",)])
+
+
+def test_a_forest_on_a_fold_too_long_for_one_task_keeps_leaves_of_one_row(spark):
+    rows, forest = noisy_series(spark, 21_500, per_day=500), RandomForest(["sellout"], n_trees=6)
+    tasks = spark.createDataFrame([("tea", january(43), january(44), "forest")], ["sku", *WINDOW, "model_type"])
+    [model] = fit_tasks(SeriesFrame.measure(rows, ["sku"]), tasks, ModelCatalog({"forest": forest})).models.collect()
+    trees = Trees.from_payload(["sellout"], model.payload)
+    leaves = trees.value[trees.feature == LEAF]
+    assert model.n_train == 21_000 and len(leaves) > 6 * 0.62 * 21_000
+    assert set(leaves) <= {row.y for row in rows.where("row_no <= 21000").collect()}
 
 
 def test_a_forest_on_a_series_swollen_by_copies_still_tells_every_row_apart(spark):
@@ -130,6 +181,36 @@ def test_a_plan_too_long_to_broadcast_adds_no_shuffle_of_daily_rows(awkward):
     assert shuffles == [("hashpartitioning", *SERIES)] * 4
 
 
+def test_a_plan_too_long_to_broadcast_sends_no_store_or_customer_to_one_task(awkward):
+    with settings(awkward.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_BROADCAST_BYTES: "0"}):
+        scope = Scope.of_plan(awkward.source.read("experiment_plan"), max_listed=1)
+        statements = {"sales": ingestion_sql.EXTRACT_DAILY_SALES, "orders": ingestion_sql.DAILY_ORDER_COUNTS}
+        for name, statement in statements.items():
+            rows = run_extract(awkward.source, name, {"customers": scope.customers, "stores": scope.stores})
+            joined_on = re.findall(r"Join \[(.*?)\], \[wanted", physical_plan(rows))
+            assert len(joined_on) == 2 and all("pmod(xxhash64(" in keys for keys in joined_on)
+            awkward.assert_matches(rows, statement)
+
+
+def test_a_plan_of_many_rows_but_few_ids_still_prunes_the_scans(awkward):
+    plan = awkward.source.read("experiment_plan")
+    assert Scope.of_plan(plan.union(plan), max_listed=plan.count()).is_listed
+
+
+@pytest.mark.parametrize("limit", ["20000", "120"])
+def test_the_table_fill_shuffles_the_panel_once(awkward, limit):
+    with settings(awkward.spark, {MAX_GROUP_ROWS: limit}):
+        observed = inputs.observed_panel(awkward.source).map(materialize)
+    filled = fill_along_table(observed, awkward.source.read("promo_calendar"))
+    awkward.assert_matches(filled, preparation_sql.PREPARE_FEATURES_TABLE_FILL)
+
+    copies = F.explode(F.transform(F.sequence(F.lit(1), F.lit(40)), lambda copy: F.concat_ws("-", "sku", copy)))
+    wide = observed.map(lambda rows: materialize(rows.withColumn("sku", copies).coalesce(1)))
+    n_rows, shuffled_rows = wide.rows.count(), shuffle_counter(awkward.spark)
+    materialize(fill_along_table(wide, wide.rows))
+    assert n_rows <= shuffled_rows() < 1.5 * n_rows
+
+
 def test_a_small_file_of_many_rows_is_not_broadcast(spark, tmp_path):
     spark.range(1_000_000).select((F.hash("id") % 50).alias("units")).write.parquet(str(tmp_path / "dense"))
     dense = spark.read.parquet(str(tmp_path / "dense"))

@@ -1,20 +1,25 @@
 """Each streaming job is stopped in its second batch and started again. Nothing may be lost or doubled."""
 
+import datetime
 import os
 import shutil
 import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from shelfcast.columns import MEASURES, SERIES_DAY
+from shelfcast.columns import MEASURES, PROMOTION, SERIES, SERIES_DAY
 from shelfcast.jobs.extract import ORDERS_SINCE
 from shelfcast.jobs.score import current_stored_models
+from shelfcast.operators.scope import Scope
 from shelfcast.plans import ingestion_sql, replays_sql
 from shelfcast.plans.inputs import CUTOFF, planned_scope
+from shelfcast.session import MAX_BROADCAST_BYTES, materialize
+from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming import orders, sales, tracking
 from shelfcast.streaming.batches import for_each_batch, replay, watch
-from tests.helpers import assert_same_rows, stopped_before_commit
+from tests.helpers import assert_same_rows, january, rows_of, settings, shuffle_counter, stopped_before_commit
 
 
 @pytest.fixture
@@ -118,6 +123,69 @@ def test_a_batch_of_one_product_rewrites_only_its_series(awkward, work, tmp_path
     awkward.assert_matches(panel.read(), replays_sql.STREAM_PREPARE_FEATURES)
 
 
+def test_a_new_day_rewrites_no_older_row_and_shuffles_only_its_own(spark, work, tmp_path):
+    days = spark.range(400 * 30).selectExpr(
+        "'c' AS customer_id",
+        "'s' AS store_id",
+        "string(id % 30) AS sku",
+        "date_sub(DATE '2025-01-31', int(id / 30)) AS forecast_dt",
+    )
+    work.table("promo_calendar").replace(days.withColumns(dict.fromkeys(PROMOTION, F.lit(0))))
+    sold, landing = days.withColumns(dict.fromkeys(MEASURES, F.lit(1.0))), str(tmp_path / "landing")
+    for part in (sold.where("forecast_dt < '2025-01-29'"), sold.where("forecast_dt = '2025-01-30'")):
+        part.write.parquet(landing, mode="append")
+        stream, shuffled_rows = watch(spark, landing, "daily_sales"), shuffle_counter(spark)
+        sales.maintain_panel(stream, work.read("promo_calendar"), Scope("c", "s"), CUTOFF, work).awaitTermination()
+
+    assert shuffled_rows() < 400 * 30 / 3
+    panel = work.table("panel")
+    rewritten = panel.read_commit(panel.commits()[-1]).groupBy("forecast_dt", "row_no").count()
+    assert_same_rows(rewritten, [(january(day), 369 + day, 30) for day in (29, 30, 31)])
+
+
+def test_a_small_batch_shuffles_neither_the_calendar_nor_the_sales_nor_the_models(spark, work, tmp_path):
+    day = ["'c' AS customer_id", "'s' AS store_id", "string(id) AS sku", "DATE '2025-02-03' AS forecast_dt"]
+    model = ["'linear_regression' AS model_type", "array('sellout') AS feature_cols", "array(2D) AS coefficients"]
+    zeros = [f"0 AS {name}" for name in (*PROMOTION, *MEASURES, "intercept")]
+    absent = [f"NULL AS {name}" for name in ("hinges", "waves", "trees")]
+    rows = spark.range(5000).selectExpr(*day, *model, *zeros, *absent, "string(id) AS run_id")
+    for name in ("promo_calendar", "daily_sales", "model_store"):
+        work.table(name).replace(rows)
+    models = materialize(rows.select(*SERIES, "run_id").join(work.read("model_store"), "run_id"))
+
+    def arrives(table, *row):
+        rows_of(spark, table, [row]).write.parquet(str(tmp_path / table))
+        return watch(spark, str(tmp_path / table), table)
+
+    noon, calendar = datetime.datetime(2025, 2, 4, 12), work.read("promo_calendar")
+    shuffled_rows = shuffle_counter(spark)
+    sold = arrives("daily_sales", "c", "s", "7", january(34), 3.0, 4.0)
+    sales.track_errors(sold, calendar, models, CUTOFF, work).awaitTermination()
+    corrected = arrives("sales_extract", 1, noon, "c", "s", "7", "2025-02-03", "1", "2")
+    sales.merge_corrections(corrected, work).awaitTermination()
+    registered = arrives("model_registry", "c_s_7", 1, "7", "c", "s", "7", noon)
+    tracking.publish_versions(registered, work, work).awaitTermination()
+    assert 0 < shuffled_rows() < 200
+    assert sales.running_errors(work).first().mse == 4 and work.read("model_pointers").first().run_id == "7"
+
+
+def test_a_stream_whose_progress_is_gone_refuses_to_start(arriving, work, tmp_path):
+    stream = arriving("sales_extract")
+    for_each_batch(stream, "count", work, lambda batch, _: None).awaitTermination()
+    without_progress = shutil.copytree(work.root, tmp_path / "copy", ignore=shutil.ignore_patterns("_progress"))
+    with pytest.raises(FileNotFoundError, match="_progress/count is gone"):
+        for_each_batch(stream, "count", Warehouse(work.spark, str(without_progress)), lambda batch, _: None)
+
+
+def test_order_counts_for_a_plan_too_long_to_broadcast_read_each_line_once(awkward, arriving, work):
+    with settings(awkward.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", MAX_BROADCAST_BYTES: "0"}):
+        scope = Scope.of_plan(awkward.source.read("experiment_plan"), max_listed=1)
+        job = orders.count_order_lines(arriving("order_items"), scope, ORDERS_SINCE, work)
+        job.awaitTermination()
+    awkward.assert_matches(work.read("order_counts"), replays_sql.STREAM_DAILY_ORDER_COUNTS)
+    assert sum(progress.numInputRows for progress in job.recentProgress) == awkward.source.read("order_items").count()
+
+
 def test_forecast_errors(awkward, arriving, work):
     stream, calendar = arriving("daily_sales"), awkward.source.read("promo_calendar")
     models = current_stored_models(awkward.source.read("model_registry"), awkward.source.read("model_store"))

@@ -13,10 +13,10 @@ from shelfcast.operators.panel import clean_calendar
 from shelfcast.session import CHECKPOINT_DIR, concurrently, materialize, scratch_folder, short_lived_stages, tune
 from shelfcast.sources import files
 from shelfcast.sources.conform import SchemaError, conform
-from shelfcast.sources.formats import CSV
+from shelfcast.sources.formats import CSV, JSON_LINES
 from shelfcast.sources.schemas import TABLES, TableSpec
-from shelfcast.sources.tables import Table
-from shelfcast.sources.warehouse import DELIVERY_FORMATS, Database
+from shelfcast.sources.tables import Export, Table
+from shelfcast.sources.warehouse import DELIVERY_FORMATS, Database, Warehouse
 from tests.awkward_tables import SKUS
 from tests.helpers import assert_same_rows, january, physical_plan, rows_of, settings, stopped_before_commit
 
@@ -68,6 +68,31 @@ def test_a_run_of_merges_is_compacted_and_a_repeated_one_still_skipped(table, th
     assert table.properties() == {"made": "by hand"}
 
 
+def test_small_merges_are_folded_without_writing_the_large_table_again(spark, table, things):
+    table.replace(spark.range(20_000).selectExpr("string(id) AS name", "0D AS value"))
+    with mock.patch("shelfcast.sources.tables.MAX_MERGES", 2):
+        for value, name in enumerate(["1", "2", "1", "new", "2"], start=1):
+            table.merge(things((name, float(value))))
+    assert [commit.kind for commit in table.commits()] == ["replace", *["merge", "merge", "fold"] * 2, "merge"]
+    assert table.read_commit(table.commits()[-2]).count() == 3 and table.read().count() == 20_001
+    assert_same_rows(table.read().where("value > 0"), [("1", 3.0), ("new", 4.0), ("2", 5.0)])
+
+
+@pytest.mark.parametrize("stored", [CSV, JSON_LINES], ids=lambda stored: stored.name)
+def test_any_tool_finds_only_the_last_export_and_other_files_are_left_alone(spark, tmp_path, things, stored):
+    folder = tmp_path / "an export, to replace"
+    export = Export(spark, str(folder), TableSpec(COLUMNS, file_format=stored))
+    export.replace(things(*((f"old {n}", 1.0) for n in range(20))).repartition(4))
+    (folder / "_notes.txt").write_text("not ours")
+    export.replace(things(("new", 2.0)).coalesce(1))
+
+    plain = spark.read.load(str(folder), stored.name, header=True, inferSchema=True)
+    assert plain.columns == ["name", "value"] and plain.collect() == export.read().collect() == [("new", 2.0)]
+    assert (folder / "_notes.txt").read_text() == "not ours"
+    export.replace(export.read().union(things(("newer", 3.0))))
+    assert_same_rows(export.read(), [("new", 2.0), ("newer", 3.0)])
+
+
 def test_a_stopped_write_is_invisible_and_a_labelled_one_happens_once(table, things):
     table.replace(things(("a", 1.0)))
     with stopped_before_commit("things"):
@@ -141,6 +166,12 @@ def test_text_columns_take_their_declared_types_or_stop_the_job(spark):
         sales("1,5").collect()
 
 
+def test_a_fraction_is_not_taken_for_a_whole_number(spark, things):
+    assert conform(things(("a", 2.0), ("b", None)), TableSpec("value int"), "t").collect() == [(2,), (None,)]
+    with pytest.raises(PySparkException, match="t.value is not a valid int"):
+        conform(things(("a", 0.9)), TableSpec("value int"), "t").collect()
+
+
 @pytest.mark.parametrize(
     ("declared", "found", "complaint"),
     [
@@ -185,3 +216,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_tuning_leaves_chosen_settings_alone(spark):
     with settings(spark, {"spark.sql.files.openCostInBytes": "1m"}):
         assert tune(spark).conf.get("spark.sql.files.openCostInBytes") == "1m"
+
+
+def test_opening_a_warehouse_changes_no_setting(spark, tmp_path):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Warehouse(session, str(tmp_path)).table("panel").read()
+    assert session.conf.getAll == before
