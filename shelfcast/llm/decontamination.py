@@ -5,6 +5,8 @@ and Aiken, 2003). Equal windows choose the same one, so joining fingerprints mis
 extended word by word, so a chance hit or a hash collision never counts.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from shelfcast.llm.staging import broadcast_up_to, keyed_rows, row_key, staged
 from shelfcast.llm.texts import ascii_lower, text_or_empty
 from shelfcast.session import materialize
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 MAX_BROADCAST_FINGERPRINTS = 2_000_000
 _POSITION_BITS = (1 << 31) - 1
 
@@ -67,25 +69,36 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Da
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(text_or_empty()), F.lit(WORD), 0).alias("words")
+    def lowered(word: Column) -> Column:
+        # For a word of ASCII alone the two agree, and `lower` is several times faster.
+        return F.when(F.length(word) == F.octet_length(word), F.lower(word)).otherwise(ascii_lower(word))
+
+    return F.transform(F.regexp_extract_all(text_or_empty(), F.lit(WORD), 0), lowered).alias("words")
+
 
+def _sliding(values: Column, width: int, combine: Callable[[Column, Column, int], Column], covered: int = 1) -> Column:
+    """Combine every ``width`` consecutive values, doubling in each pass the stretch ``covered`` by each result."""
+    if covered == width:
+        return values
+    step = min(covered, width - covered)
 
-def _positions(count: Column) -> Column:
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
+    def with_later(own: Column) -> Column:
+        earlier, later = (F.slice(own, start, F.greatest(F.size(own) - step, F.lit(0))) for start in (1, step + 1))
+        return F.zip_with(earlier, later, lambda a, b: combine(a, b, covered))
+
+    # As the argument of a lambda, the array is computed once however often it is used.
+    return _sliding(F.transform(F.array(values), with_later)[0], width, combine, covered + step)
 
 
 def _ranked_grams(k: int) -> Column:
-    """Each k-gram's hash with its position in the low bits, so that a minimum names the leftmost smallest."""
-    words = F.col("words")
-    return F.transform(
-        _positions(F.size(words) - (k - 1)),
-        lambda at: F.xxhash64(F.slice(words, at + 1, k)).bitwiseAND(~_POSITION_BITS).bitwiseOR(at),
-    )
+    """Each k-gram's rolling hash with its position in the low bits, so that a minimum names the leftmost smallest."""
+    word_hashes = F.transform("words", lambda word: F.xxhash64(word))
+    grams = _sliding(word_hashes, k, lambda a, b, covered: a.bitwiseXOR(F.shiftleft(b, covered)))
+    return F.transform(grams, lambda value, at: value.bitwiseAND(~_POSITION_BITS).bitwiseOR(at))
 
 
 def _window_minima(grams: Column, width: int) -> Column:
-    starts = _positions(F.size(grams) - (width - 1))
-    return F.array_distinct(F.transform(starts, lambda at: F.array_min(F.slice(grams, at + 1, width))))
+    return F.array_distinct(_sliding(grams, width, lambda a, b, _: F.when(a < b, a).otherwise(b)))
 
 
 def _fingerprints(texts: DataFrame, windows: list[int], gram: int) -> DataFrame:
