@@ -25,9 +25,9 @@ ODD_TEXTS = [
     "one",
     "  Padded Text \n",
     "ÉCOLE école İstanbul ΟΔΟΣ ß",
-    "no break em line\x85next\x1cfile",
+    "no\u00a0break\u2003em\u2028line\x85next\x1cfile",
     "nul\x00byte and 😀 😀 家族, it's <|endoftext|>  <|endoftext|>.",
-    "é ́x back\\slash",
+    "e\u0301 \u0301x back\\slash",
 ]
 
 

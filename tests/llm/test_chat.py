@@ -32,7 +32,7 @@ def test_turns_and_trained_text_are_read_back_exactly(spark, template):
     parts = [*markers, *template.reserved, *"\\\\<[|$\n😀a", markers[3][:-1], markers[3][1:]]
     texts = [*ODD_TEXTS, prose(1, 50_000), *("".join(chance.choices(parts, k=n % 7)) for n in range(300))]
     roles = ["user", "assistant", "assistant", None, f"tool{template.body}"]
-    rows = [(chance.choice([None, *range(20)]), chance.choice([None, *range(9)]), chance.choice(roles), t) for t in texts]
+    rows = [(*map(chance.choice, ([None, *range(20)], [None, *range(9)], roles)), text) for text in texts]
     rows += rows[:20]
 
     def segment_of(row):
@@ -44,7 +44,8 @@ def test_turns_and_trained_text_are_read_back_exactly(spark, template):
     segments = {(row.conv_id, row.segment): row for row in found.collect()}
     assert segments.keys() == set(map(segment_of, rows))
     for key, row in segments.items():
-        ordered = sorted((turn or 0, role or "", own or "") for c, turn, role, own in rows if segment_of((c, turn)) == key)
+        inside = (given for given in rows if segment_of(given) == key)
+        ordered = sorted((turn or 0, role or "", own or "") for _, turn, role, own in inside)
         assert list(map(tuple, row.turns)) == [turn[1:] for turn in ordered]
         assert row.loss == "".join(own for _, role, own in ordered if role == "assistant")
         assert row.formatted.count(template.end) == row.n_messages == len(list(groupby(turn[1] for turn in ordered)))

@@ -68,7 +68,8 @@ def test_files_give_the_exact_payload_and_only_permitted_headers(spark, tmp_path
     body = bytes(range(256)) * 10_000 + b"\r\n\r\nWARC/1.1\r\n"
     stored = ["Content-Type: a/b", "Content-Length: 9", "Set-Cookie: old", "Server: one\r\n two", "Keep-Alive: 5"]
     fresh = ["content-length: 0", "set-cookie: a", "set-cookie: b:c", "Connection: close, X-Hop", "X-Hop: 1"]
-    first = [record("r1", "https://WWW.x.test:443/é", 0, body, stored), record("r2", "http://x.test/é", 1, b"", (), 503)]
+    first = [record("r1", "https://WWW.x.test:443/é", 0, body, stored)]
+    first += [record("r2", "http://x.test/é", 1, b"", status=503)]
     (tmp_path / "one.warc.gz").write_bytes(b"".join(map(gzip.compress, first)))
     (tmp_path / "two.warc").write_bytes(record("r3", "http://x.test/é#top", 2, None, fresh))
 

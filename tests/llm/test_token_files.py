@@ -27,7 +27,7 @@ def encoded(encoder, texts):
 @pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
 def test_encoding_word_by_word_equals_encoding_whole_texts(name, monkeypatch):
     monkeypatch.setattr("shelfcast.llm.tokenizer.MEMORY_BYTES", 20_000)
-    parts = [*"    \n\n\t\r.,'stAé×ßΣ1-  　́\x85家😀", "'ll", "<|endoftext|>"]
+    parts = [*"    \n\n\t\r.,'stAé×ßΣ1-\u00a0\u2003\u3000\u0301\x85家😀", "'ll", "<|endoftext|>"]
     chance, encoder = np.random.default_rng(0), Encoder.from_file(tokenizer_file(name), end_id=2)
     for _ in range(4):
         texts = ["".join(chance.choice(parts, size)) for size in chance.integers(0, 40, 500)] + ODD_TEXTS[1:]
