@@ -69,7 +69,8 @@ def annotate_chosen_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promote_models(spark: SparkSession, data_dir: str, experiment: str = LATEST_RETRAINING) -> DataFrame:
     """Promote an experiment in copies of the run log and registry, and return the comparison report."""
-    work = Warehouse.scratch(spark, "promotion").copy_from(Warehouse.tuned(spark, data_dir), "run_log", "model_registry")
+    source = Warehouse.tuned(spark, data_dir)
+    work = Warehouse.scratch(spark, "promotion").copy_from(source, "run_log", "model_registry")
     return promote.promote_experiment(experiment, work)
 
 

@@ -73,7 +73,7 @@ def test_configuring_again_replaces_the_readable_records(awkward, work):
     first = configure.configure_series(awkward.source, plan, work)
     second = configure.configure_series(awkward.source, plan, work, ["seasonal"])
     assert_same_rows(second, [(*row[:3], ["seasonal"], row[4]) for row in first.collect()])
-    assert "😀" in "".join(path.read_text("utf-8") for path in Path(work.root).glob("series_config/*/*.json"))
+    assert "😀" in "".join(path.read_text("utf-8") for path in Path(work.root).glob("series_config/*.json"))
 
 
 def test_merging_the_merged_configuration_changes_nothing(awkward, work):

@@ -101,7 +101,8 @@ def test_a_broken_model_gives_null_and_its_reason(spark, work, caplog):
     fill(work, model_store=models, model_registry=[version(name, 1, name) for name, *_ in models])
     days = rows_of(spark, "promo_calendar", [("c", "s", name, january(10), 0, 0, None) for name, *_ in models])
     panel = SeriesFrame(days.withColumns({"sellout": F.lit(4.0), "row_no": F.lit(1), **calendar_parts(DATE)}))
-    scored = score_with_registry(panel, work.read("model_registry"), work.read("model_store"), work.table("predictions"))
+    registry, store = work.read("model_registry"), work.read("model_store")
+    scored = score_with_registry(panel, registry, store, work.table("predictions"))
     assert_same_rows(scored.select("sku", "yhat", "problem"), [(model[0], *result) for model, *result in cases])
     assert "The models of 8 series have a problem" in caplog.text
 
