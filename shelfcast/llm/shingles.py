@@ -21,6 +21,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shelfcast.llm.texts import LOWER_CASE, bounds_of, small_batches, split_words, sums_between
 
 BLOCK_BYTES = 8 << 20
+# Beyond so many blocks, a task takes several, one after another.
+MAX_TASKS = 200_000
 MAX_MATCHES = 8
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -56,7 +58,7 @@ def ordered_sets(texts: DataFrame, n_words: int, threshold: Fraction, block_byte
     n_blocks = max(math.ceil(total_bytes / block_bytes), busy)
 
     def grouped(rows: DataFrame, key: str) -> GroupedData:
-        return rows.repartition(n_blocks, key).groupBy(key)
+        return rows.repartition(min(n_blocks, MAX_TASKS), key).groupBy(key)
 
     def count(docs: pa.Table) -> pa.Table:
         return _count_block(docs, n_words, n_blocks)
