@@ -13,6 +13,7 @@ from shelfcast.llm.jaccard_join import remove_near_duplicates
 from shelfcast.llm.line_dedup import remove_repeated_lines
 from shelfcast.llm.quality_rules import remove_low_quality
 from shelfcast.llm.queries import packing_report, read_table
+from shelfcast.llm.staging import staged
 from shelfcast.session import materialize
 
 
@@ -55,7 +56,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet, and the next stage reads that."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return _through_all_stages(read_table(spark, sf_dir, "documents"), sf_dir)
+
+
+@staged
+def _through_all_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
+    *earlier, (_, last) = STAGES
+    for _, stage in earlier:
+        docs = materialize(stage(docs.sparkSession, docs, sf_dir))
+    return last(docs.sparkSession, docs, sf_dir)
