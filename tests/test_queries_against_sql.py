@@ -67,3 +67,10 @@ def test_quantile_estimates_are_values_near_their_rank(data):
             first, last = bisect.bisect_left(values, estimate) + 1, bisect.bisect_right(values, estimate)
             slack = 0.001 * len(values) + 1
             assert first <= last and first - slack <= share * len(values) <= last + slack
+
+
+def test_the_profile_reports_the_panels_columns_and_types(awkward, caplog):
+    with caplog.at_level("INFO", "shelfcast"):
+        awkward.run(exploration.dataset_profile)
+    assert "sku string, forecast_dt date, promotion_target_day int" in caplog.text
+    assert "sellout double, sellout_raw double, year int, month int, week int, day int, weekday int" in caplog.text
