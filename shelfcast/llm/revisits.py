@@ -151,7 +151,11 @@ def _outcome() -> Column:
 
 
 def _without(headers: Column, names: Column) -> Column:
-    return F.filter(headers, lambda field: ~F.array_contains(names, F.lower(field["name"])))
+    def others(unwanted: Column) -> Column:
+        return F.filter(headers, lambda field: ~F.array_contains(unwanted, F.lower(field["name"])))
+
+    # As the argument of a lambda, the names are computed once and not for every field.
+    return F.transform(F.array(names), others)[0]
 
 
 def _end_to_end(headers: Column) -> Column:

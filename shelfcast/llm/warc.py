@@ -54,10 +54,11 @@ def parse_records(records: DataFrame) -> DataFrame:
     WARC header, and ``status``, ``headers`` (``name`` and ``value``, in order) and ``payload`` from the HTTP response
     inside. What is missing or malformed is null.
     """
-    # In this charset a character is a byte, so positions in the text are positions in the record.
-    parts = F.split(F.decode("record", "ISO-8859-1"), _BLANK_LINE, 3)
-    rows = records.select("record", parts.alias("parts"))
-    rows = rows.select("record", F.get("parts", 0).alias("warc"), F.get("parts", 1).alias("http"))
+    # Only the two headers are decoded. In this charset a character is a byte, so their lengths locate the payload.
+    heads = F.decode(F.substring_index(F.col("record").cast("string"), _BLANK_LINE, 2).cast("binary"), "ISO-8859-1")
+    warc = F.substring_index("heads", _BLANK_LINE, 1)
+    rows = _with_once(_with_once(records.select(F.col("record").alias("raw")), record=F.col("raw")), heads=heads)
+    rows = _with_once(rows, warc=warc, http=F.substr("heads", F.length(warc) + len(_BLANK_LINE) + 1))
 
     def field(name: str) -> Column:
         value = F.regexp_extract("warc", rf"(?i)\r\n{name}:[ \t]*([^\r\n]*)", 1)
@@ -79,10 +80,16 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
 
 
+def _with_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns through a generator. Spark would copy plain expressions into every condition that uses them."""
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
 def _http_headers(head: Column) -> Column:
     def as_field(line: Column) -> Column:
-        name, value = (F.btrim(F.split(line, ":", 2)[part], F.lit(" \t")) for part in (0, 1))
-        return F.struct(name.alias("name"), value.alias("value"))
+        name = F.substring_index(line, ":", 1)
+        value = F.substr(line, F.length(name) + 2)
+        return F.struct(F.btrim(name, F.lit(" \t")).alias("name"), F.btrim(value, F.lit(" \t")).alias("value"))
 
     unfolded = F.regexp_replace(head, r"\r\n[ \t]+", " ")
     return F.transform(F.regexp_extract_all(unfolded, F.lit(r"\r\n([^:\r\n]+:[^\r\n]*)"), 1), as_field)
