@@ -1,6 +1,7 @@
 """Token ids from a ``tokenizers`` file, with each distinct word encoded once."""
 
 import os
+from collections.abc import Iterable
 from functools import cached_property
 from pathlib import Path
 from typing import Self
@@ -8,16 +9,19 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from shelfcast.llm.texts import from_bytes, utf8_bytes
 
 ENCODE_BYTES = 4 << 20
 MEMORY_BYTES = 48 << 20
-WORDS_PER_CALL = 512
+WORDS_PER_CALL = 32
+
+# Words are encoded several at a time, with this between them as a token of its own. No cut word can contain it.
+_SEPARATOR = "~ "
 
 # Every kind of place at which texts are cut, in the surroundings that known tokenizers treat specially.
-_PROBE = "It's a.b, c,d e... f.\n\n g!\nh  \n i 12 3 é ü ́j\t k' s (l) m.com n.\r\no "
+_PROBE = "It's a.b, c,d e... f.\n\n g!\nh  \n i 12 3 é ü \u0301j\t k' s (l) m.com n.\r\no "
 
 
 def tokenizer_file(name: str) -> str:
@@ -49,14 +53,17 @@ class Encoder:
     @property
     def id_bits(self) -> int:
         """The fewest bits that hold every id."""
-        return max(1, self.end_id, *self._tokenizer.get_vocab().values()).bit_length()
+        return max(1, self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values()).bit_length()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and the bounds of each text in them."""
-        words, word_bounds = _cut_into_words(texts) if self._keeps_words_apart else (texts, np.arange(len(texts) + 1))
-        words = words.cast(pa.string()).dictionary_encode()
-        ids = self._recall(words.dictionary).take(words.indices)
-        bounds = ids.offsets.to_numpy()[word_bounds]
+        if self._separator_id is None:
+            ids, text_bounds = self._tokenize(texts.to_pylist()), np.arange(len(texts) + 1)
+        else:
+            words, text_bounds = _cut_into_words(texts)
+            coded = words.dictionary_encode()
+            ids = self._recall(coded.dictionary).take(coded.indices)
+        bounds = ids.offsets.to_numpy()[text_bounds]
         return np.insert(ids.values.to_numpy(), bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
     @cached_property
@@ -70,24 +77,31 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _keeps_words_apart(self) -> bool:
+    def _separator_id(self) -> int | None:
+        """Teach the tokenizer the separator, unless cutting texts into words changes how it splits or encodes them."""
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        whole = pa.array([" x ".join([_PROBE, *added, _PROBE])])
-        words, splitter = _cut_into_words(whole)[0], self._tokenizer.pre_tokenizer
+        whole = [" x ".join([_PROBE, *added, _PROBE])]
+        words, splitter = _cut_into_words(pa.array(whole))[0].to_pylist(), self._tokenizer.pre_tokenizer
+
+        def results(texts: list[str]) -> tuple[list[str], pa.Array]:
+            splits = [split for text in texts for split, _ in splitter.pre_tokenize_str(text)]
+            return splits, self._tokenize(texts).values
 
-        def splits(texts: pa.Array) -> list[str]:
-            return [split for text in texts.to_pylist() for split, _ in splitter.pre_tokenize_str(text)]
+        if splitter is None or results(whole) != results(words) or any(_SEPARATOR[0] in token for token in added):
+            return None
+        self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        return self._tokenizer.token_to_id(_SEPARATOR)
 
-        same_ids = self._tokenize(whole).values == self._tokenize(words).values
-        return same_ids and splitter is not None and splits(whole) == splits(words)
+    def _tokenize(self, texts: Iterable[str]) -> pa.ListArray:
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        return pa.array([np.array(encoding.ids, np.uint32) for encoding in encodings], self._ids.type)
 
-    def _tokenize(self, words: pa.Array) -> pa.ListArray:
-        parts = [self._ids[:0]]
-        for first in range(0, len(words), WORDS_PER_CALL):
-            some = words[first : first + WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        return pa.concat_arrays(parts)
+    def _tokenize_words(self, words: pa.Array) -> pa.ListArray:
+        spelled = words.to_numpy(zero_copy_only=False).tolist()
+        lots = (spelled[first : first + WORDS_PER_CALL] for first in range(0, len(spelled), WORDS_PER_CALL))
+        ids = self._tokenize(_SEPARATOR.join([*lot, ""]) for lot in lots).values.to_numpy()
+        ends = np.flatnonzero(ids == self._separator_id)
+        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(spelled))), np.delete(ids, ends))
 
     def _recall(self, distinct: pa.Array) -> pa.ListArray:
         while self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
@@ -102,7 +116,7 @@ class Encoder:
         new = distinct.filter(rows < 0)
         rows[rows < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(new)])
+        self._ids = pa.concat_arrays([self._ids, self._tokenize_words(new)])
         return self._ids.take(rows)
 
 
