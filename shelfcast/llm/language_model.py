@@ -30,8 +30,8 @@ from shelfcast.session import materialize
 # The weight of the vocabulary's own scores against the corpus, in pieces.
 PRIOR_PIECES = 10_000
 MAX_BROADCAST_BYTES = 16 << 20
-LATTICE_BYTES = 1 << 17
-MAX_WAITING_COUNTS = 1_000_000
+LATTICE_BYTES = 1 << 16
+MAX_WAITING_COUNTS = 400_000
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, max_broadcast_bytes:
     frequent = spark.sparkContext.broadcast(_most_frequent(model.words, max_broadcast_bytes))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_sum_frequent_words(batch, frequent.value) for batch in small_batches(batches, max_bytes=4 << 20))
+        return (_sum_frequent_words(batch, frequent.value) for batch in small_batches(batches))
 
     columns = "doc_id long, n_words long, n_known long, log_counts double, log_likelihood double, rest array<string>"
     texts = id_and_text(docs).mapInArrow(look_up, columns)
