@@ -109,7 +109,8 @@ def packing_report(docs: DataFrame) -> DataFrame:
 
 def chat_report(turns: DataFrame) -> DataFrame:
     """Format the conversations, and give checksums of the turns and the trained text as read back from the result."""
-    segments = format_conversations(turns).withColumn("turns", parse_turns(F.col("formatted")))
+    # A checksum runs over a whole conversation, so its segments have to meet. One shuffle then serves both steps.
+    segments = format_conversations(turns.repartition("conv_id")).withColumn("turns", parse_turns(F.col("formatted")))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     read_back = F.struct(
         F.col("segment").isNull(),
