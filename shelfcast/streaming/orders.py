@@ -11,6 +11,7 @@ from shelfcast.operators.narrowing import KeySet
 from shelfcast.operators.orders import flatten_lines, lines_of_months_since
 from shelfcast.operators.scope import Scope
 from shelfcast.operators.tasks import default_settings
+from shelfcast.session import materialize
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.batches import for_each_batch
 
@@ -46,11 +47,11 @@ def configure_new_series(
     order_items: DataFrame, config: DataFrame, scope: Scope, work: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``new_series_config``: default settings for each ordered series that ``config`` does not have."""
-    lines = flatten_lines(order_items).dropna(subset=SERIES)
+    lines, configured = flatten_lines(order_items).dropna(subset=SERIES), materialize(config.select(SERIES).distinct())
     first_orders = lines.groupBy(SERIES).agg(F.min("order_date").alias("first_order_date"))
 
     def save(changed: DataFrame, work: Warehouse) -> None:
-        unknown = scope.apply(changed).join(config.select(SERIES).distinct(), SERIES, "left_anti")
+        unknown = scope.apply(changed).join(configured, SERIES, "left_anti")
         work.table("new_series_config").merge(unknown.withColumns(default_settings()))
 
     return for_each_batch(first_orders, "new_series_config", work, save, interval)
