@@ -48,6 +48,8 @@ def maintain_panel(
     A new day can move the fills back to the last observed day before it, and every fill and position after it.
     Only those rows of its series are prepared and written again.
     """
+    if (saved := work.table("panel")).exists() and saved.properties() != preparation_settings(cutoff):
+        raise ValueError(f"{saved.path} holds no panel that was filled series by series up to {cutoff}")
     sales = clean_sales(sales.where(F.col(DATE) < cutoff).dropna(subset=SERIES))
 
     def update(batch: DataFrame, work: Warehouse) -> None:

@@ -123,6 +123,22 @@ def test_a_batch_of_one_product_rewrites_only_its_series(awkward, work, tmp_path
     awkward.assert_matches(panel.read(), replays_sql.STREAM_PREPARE_FEATURES)
 
 
+def test_sales_that_arrive_in_date_order_continue_the_panel_from_its_last_observed_days(awkward, work, tmp_path):
+    sold, calendar = awkward.source.read("daily_sales"), awkward.source.read("promo_calendar")
+    period = F.expr("int(forecast_dt >= '2024-12-20') + int(forecast_dt >= '2025-01-15')")
+    landing = str(tmp_path / "landing")
+    for number in range(3):
+        sold.where(period == number).write.parquet(landing, mode="append")
+        stream = watch(awkward.spark, landing, "daily_sales")
+        sales.maintain_panel(stream, calendar, planned_scope(awkward.source), CUTOFF, work).awaitTermination()
+
+    panel = work.table("panel")
+    awkward.assert_matches(panel.read(), replays_sql.STREAM_PREPARE_FEATURES)
+    assert 0 < panel.read_commit(panel.commits()[-1]).count() < panel.read().count() / 2
+    with pytest.raises(ValueError, match="holds no panel"):
+        sales.maintain_panel(stream, calendar, planned_scope(awkward.source), january(1), work)
+
+
 def test_a_new_day_rewrites_no_older_row_and_shuffles_only_its_own(spark, work, tmp_path):
     days = spark.range(400 * 30).selectExpr(
         "'c' AS customer_id",
