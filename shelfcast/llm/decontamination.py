@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.staging import broadcast_up_to, keyed_rows, row_key, staged
+from shelfcast.llm.staging import broadcast_up_to, row_key, staged, without_keys
 from shelfcast.llm.texts import ascii_lower, text_or_empty
 from shelfcast.session import materialize
 
@@ -64,8 +64,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The rows of ``docs`` in which ``find_contamination`` finds nothing."""
-    contaminated = find_contamination(docs, benchmark, **settings).where(F.col("n_hit") > 0)
-    return keyed_rows(docs).join(contaminated, "key", "left_anti").select("row.*")
+    return without_keys(docs, find_contamination(docs, benchmark, **settings).where(F.col("n_hit") > 0))
 
 
 def _words() -> Column:

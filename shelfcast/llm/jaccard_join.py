@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.shingles import BLOCK_BYTES, ordered_sets
-from shelfcast.llm.staging import keyed_rows, staged
+from shelfcast.llm.staging import MAX_BROADCAST_KEYS, broadcast_up_to, keyed_rows, staged
 from shelfcast.llm.texts import id_and_text
 from shelfcast.session import materialize
 
@@ -78,10 +78,11 @@ def remove_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     groups = near_duplicate_groups(docs, **settings).where(F.col("doc_id").isNotNull())
     ids = groups.groupBy("doc_id").agg(F.count("*").alias("n_rows"), F.min("component_id").alias("component_id"))
     leads, repeated = F.col("doc_id") == F.col("component_id"), F.col("n_rows") > 1
+    doubtful = broadcast_up_to(materialize(ids.where(~leads | repeated)), MAX_BROADCAST_KEYS)
     rows, same_id = keyed_rows(docs), F.col("key.doc_id") == F.col("doc_id")
 
-    kept = rows.join(ids.where(~leads | repeated), same_id, "left_anti").select("row")
-    if not (contested := ids.where(leads & repeated)).isEmpty():
+    kept = rows.join(doubtful, same_id, "left_anti").select("row")
+    if not (contested := doubtful.where(leads)).isEmpty():
         chosen = rows.join(contested, same_id).groupBy("doc_id").agg(F.min_by("row", "key.content").alias("row"))
         kept = kept.union(chosen.select("row"))
     return kept.select("row.*")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfcast.llm import quantile_sketch
-from shelfcast.llm.staging import broadcast_up_to, keyed_rows, row_key, staged
+from shelfcast.llm.staging import broadcast_up_to, row_key, staged, without_keys
 from shelfcast.llm.texts import Words, small_batches, split_words, sums_between, text_or_empty, utf8_bytes
 from shelfcast.session import materialize
 
@@ -150,8 +150,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
 def remove_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of ``docs`` that ``assess_quality`` keeps."""
-    rejected = assess_quality(docs, rules).where(~F.col("kept"))
-    return keyed_rows(docs, _DECIDING_COLUMNS).join(rejected, "key", "left_anti").select("row.*")
+    return without_keys(docs, assess_quality(docs, rules).where(~F.col("kept")), _DECIDING_COLUMNS)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from shelfcast.llm.texts import text_or_empty
 from shelfcast.session import materialize, short_lived_stages
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 STEP_SETTINGS = {
     # A step ends in a written table, after which its shuffle files only take up disk.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -76,3 +78,9 @@ def row_key(columns: Sequence[str] = ("text",)) -> Column:
 def keyed_rows(docs: DataFrame, columns: Sequence[str] = ("text",)) -> DataFrame:
     """Each row as a struct ``row`` beside its ``key``, so that no name of the caller's can clash in a join."""
     return docs.select(row_key(columns), F.struct("*").alias("row"))
+
+
+def without_keys(docs: DataFrame, unwanted: DataFrame, columns: Sequence[str] = ("text",)) -> DataFrame:
+    """The rows whose ``key`` is not in the written table ``unwanted``. If that is short, no text is shuffled."""
+    keys = broadcast_up_to(unwanted.select("key"), MAX_BROADCAST_KEYS)
+    return keyed_rows(docs, columns).join(keys, "key", "left_anti").select("row.*")
