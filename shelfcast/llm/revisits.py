@@ -68,7 +68,9 @@ def _is_full_response() -> Column:
 
 def _body_key() -> Column:
     """What tells full responses apart, even if their record ids are missing or were used twice."""
-    return F.struct("record_id", F.xxhash64("target_uri", "warc_date", "payload").alias("hash")).alias("body")
+    key = F.struct("record_id", F.xxhash64("target_uri", "warc_date", "payload"))
+    # With the very type that it has in a written table, a join on it needs no cast and so no further shuffle.
+    return key.cast("struct<record_id: string, hash: bigint>").alias("body")
 
 
 @staged
