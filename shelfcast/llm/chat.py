@@ -6,6 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.staging import MAX_BROADCAST_KEYS, broadcast_up_to, staged
+from shelfcast.operators.ordering import LargeGroups
+from shelfcast.session import materialize
+
+_TURN_ORDER = ["is_unnumbered", "turn", "role", "text"]
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: long, length: long>>"
 
@@ -49,38 +54,32 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of (``conv_id``, ``turn``, ``role``, ``text``). Adjacent turns of one role become one message.
 
-    A row of the result is a ``segment`` of a conversation, the turns whose number divided by ``turns_per_segment`` is
-    the same. Ordinary conversations are one segment, and one of any length is spread over tasks. Beside ``conv_id``
-    and ``segment`` there are ``n_turns``, ``n_messages``, the ``formatted`` text and its ``loss_spans``: the start
-    (in code points, from 0) and length of each text of ``trained_role``.
+    A row of the result is a ``segment`` (from 0) of ``turns_per_segment`` consecutive turns, or of those that are
+    left. An ordinary conversation is one segment and ``is_whole``; a longer one is sorted and formatted across tasks.
+    Beside ``conv_id`` there are also ``n_turns``, ``n_messages``, the ``formatted`` text and its ``loss_spans``: the
+    start (in code points, from 0) and length of each text of ``trained_role``.
 
     A null role or text is empty. Turns with the same number are ordered by role and text, and repeated rows all
-    stay. Turns without a number are a last segment, whose number is null. A null ``conv_id`` is one conversation.
+    stay. Turns without a number come last. A null ``conv_id`` is one conversation. Other columns are ignored, and an
+    empty table gives no rows.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    segment = F.floor(F.col("turn") / turns_per_segment).alias("segment")
-    collected = (
-        turns.select("conv_id", segment, F.struct("turn", role, text).alias("entry"))
-        .groupBy("conv_id", "segment")
-        .agg(F.sort_array(F.collect_list("entry")).alias("turns"))
-    )
+    # Inside a struct, a null id equals itself in a join.
+    conversation = F.struct("conv_id").alias("conversation")
+    rows = turns.select(conversation, F.isnull("turn").alias("is_unnumbered"), "turn", role, text)
+    sizes = turns.groupBy("conv_id").agg(F.count("*").alias("n_turns"))
+    too_long = materialize(sizes.where(F.col("n_turns") > turns_per_segment).select(conversation))
 
-    def escaped(turn: Column) -> Column:
-        return _message(template.escape(turn["role"]), F.array(template.escape(turn["text"])))
+    def formatted(placed: DataFrame, is_whole: bool) -> DataFrame:
+        return _format_segments(placed, template, trained_role).withColumn("is_whole", F.lit(is_whole))
 
-    def rendered(message: Column) -> Column:
-        texts = F.array_join(message["texts"], template.more)
-        return F.concat(F.lit(template.start), message["role"], F.lit(template.body), texts, F.lit(template.end))
-
-    merged = F.aggregate(F.transform("turns", escaped), F.array().cast(_MESSAGES), _append_or_merge)
-    return collected.withColumn("messages", merged).select(
-        "conv_id",
-        "segment",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.size("messages").cast("long").alias("n_messages"),
-        F.array_join(F.transform("messages", rendered), "").alias("formatted"),
-        _loss_spans(F.col("messages"), template, trained_role).alias("loss_spans"),
-    )
+    whole = rows.withColumn("segment", F.lit(0).cast("long"))
+    if too_long.isEmpty():
+        return formatted(whole, is_whole=True)
+    too_long = broadcast_up_to(too_long, MAX_BROADCAST_KEYS)
+    whole = whole.join(too_long, "conversation", "left_anti")
+    cut = _in_segments(rows.join(too_long, "conversation", "left_semi"), turns_per_segment)
+    return formatted(whole, is_whole=True).union(formatted(cut, is_whole=False))
 
 
 def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -102,6 +101,35 @@ def masked_text(formatted: Column, loss_spans: Column, template: ChatTemplate =
     return template.unescape(F.array_join(texts, ""))
 
 
+@staged
+def _in_segments(rows: DataFrame, turns_per_segment: int) -> DataFrame:
+    """Cut by position, which bounds a segment even where turn numbers repeat or are missing."""
+    numbered = LargeGroups(["conversation"]).numbered(rows, _TURN_ORDER, "position", ties=True)
+    return numbered.select(*rows.columns, F.floor((F.col("position") - 1) / turns_per_segment).alias("segment"))
+
+
+def _format_segments(rows: DataFrame, template: ChatTemplate, trained_role: str) -> DataFrame:
+    turns = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns")
+    collected = rows.groupBy(F.col("conversation.conv_id").alias("conv_id"), "segment").agg(turns)
+
+    def escaped(turn: Column) -> Column:
+        return _message(template.escape(turn["role"]), F.array(template.escape(turn["text"])))
+
+    def rendered(message: Column) -> Column:
+        texts = F.array_join(message["texts"], template.more)
+        return F.concat(F.lit(template.start), message["role"], F.lit(template.body), texts, F.lit(template.end))
+
+    merged = F.aggregate(F.transform("turns", escaped), F.array().cast(_MESSAGES), _append_or_merge)
+    return collected.withColumn("messages", merged).select(
+        "conv_id",
+        "segment",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.size("messages").cast("long").alias("n_messages"),
+        F.array_join(F.transform("messages", rendered), "").alias("formatted"),
+        _loss_spans(F.col("messages"), template, trained_role).alias("loss_spans"),
+    )
+
+
 def _literal(text: str) -> str:
     """A Java regular expression for exactly this text."""
     return re.sub(r"[^A-Za-z0-9]", lambda found: f"\\x{{{ord(found[0]):x}}}", text)

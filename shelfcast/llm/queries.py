@@ -6,7 +6,8 @@ Texts, ids and lists are reduced to checksums, so that the reports of two runs a
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.chat import format_conversations, masked_text, parse_turns
+from shelfcast.llm.chat import format_conversations
+from shelfcast.llm.chat_digests import conversation_digests
 from shelfcast.llm.decontamination import find_contamination
 from shelfcast.llm.jaccard_join import near_duplicate_groups
 from shelfcast.llm.language_model import fit_language_model, score_documents
@@ -109,30 +110,7 @@ def packing_report(docs: DataFrame) -> DataFrame:
 
 def chat_report(turns: DataFrame) -> DataFrame:
     """Format the conversations, and give checksums of the turns and the trained text as read back from the result."""
-    # A checksum runs over a whole conversation, so its segments have to meet. One shuffle then serves both steps.
-    segments = format_conversations(turns.repartition("conv_id")).withColumn("turns", parse_turns(F.col("formatted")))
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    read_back = F.struct(
-        F.col("segment").isNull(),
-        "segment",
-        F.array_join(lines, "").alias("turns"),
-        masked_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),
-    )
-    conversations = segments.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read_back)).alias("parts"),
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
-        F.sum("n_messages").alias("n_messages"),
-    )
-    return conversations.withColumn("loss", F.array_join("parts.loss", "")).select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_messages",
-    )
+    return conversation_digests(format_conversations(turns))
 
 
 def revisit_report(records: DataFrame) -> DataFrame:

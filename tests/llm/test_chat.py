@@ -1,5 +1,6 @@
 """Formatted conversations give back their turns, whatever the texts hold. All turns are made up."""
 
+import hashlib
 import random
 from itertools import groupby
 
@@ -7,12 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm.chat import ChatTemplate, format_conversations, masked_text, parse_turns
-from tests.helpers import physical_plan
+from shelfcast.llm.chat_digests import conversation_digests
+from tests.helpers import assert_same_rows, physical_plan, settings
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns
 
 TURN = "conv_id long, turn long, role string, text string"
 
 
+def in_order(rows):
+    """Each conversation's (role, text) pairs."""
+    conversations = {}
+    for conv_id, _, role, text in sorted(rows, key=lambda r: (r[1] is None, r[1] or 0, r[2] or "", r[3] or "")):
+        conversations.setdefault(conv_id, []).append((role or "", text or ""))
+    return conversations
+
+
 def test_adjacent_turns_of_one_role_become_one_message(spark):
     rows = [(1, 2, "assistant", "B"), (1, 0, "user", "<s>hé"), (1, 1, "assistant", "A\\"), (1, 3, "user", None)]
     formatted = format_conversations(spark.createDataFrame(rows, TURN))
@@ -34,26 +44,47 @@ def test_turns_and_trained_text_are_read_back_exactly(spark, template):
     roles = ["user", "assistant", "assistant", None, f"tool{template.body}"]
     rows = [(*map(chance.choice, ([None, *range(20)], [None, *range(9)], roles)), text) for text in texts]
     rows += rows[:20]
-
-    def segment_of(row):
-        return row[0], None if row[1] is None else row[1] // 5
+    rows += [(20, -1, "user", "far"), (20, 10**12, "user", "apart")]
+    conversations = in_order(rows)
+    expected = {(key, at // 5): own[at : at + 5] for key, own in conversations.items() for at in range(0, len(own), 5)}
 
     formatted = format_conversations(with_clashing_columns(spark.createDataFrame(rows, TURN)), template, "assistant", 5)
     text, spans = F.col("formatted"), F.col("loss_spans")
     found = formatted.withColumns({"turns": parse_turns(text, template), "loss": masked_text(text, spans, template)})
     segments = {(row.conv_id, row.segment): row for row in found.collect()}
-    assert segments.keys() == set(map(segment_of, rows))
+    assert segments.keys() == expected.keys()
     for key, row in segments.items():
-        inside = (given for given in rows if segment_of(given) == key)
-        ordered = sorted((turn or 0, role or "", own or "") for _, turn, role, own in inside)
-        assert list(map(tuple, row.turns)) == [turn[1:] for turn in ordered]
-        assert row.loss == "".join(own for _, role, own in ordered if role == "assistant")
-        assert row.formatted.count(template.end) == row.n_messages == len(list(groupby(turn[1] for turn in ordered)))
+        ordered = expected[key]
+        assert list(map(tuple, row.turns)) == ordered and row.is_whole == (len(conversations[row.conv_id]) <= 5)
+        assert row.loss == "".join(own for role, own in ordered if role == "assistant")
+        assert row.formatted.count(template.end) == row.n_messages == len(list(groupby(role for role, _ in ordered)))
         assert not any(control in row.formatted for control in template.reserved)
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_huge_conversation_is_spread_even_if_its_turn_numbers_repeat_or_are_missing(spark, hot_id):
+    roles = ["user", "assistant", "assistant"]
+    rows = [(hot_id, [i, 0, None][i % 3], roles[i % 7 % 3], f"é{i % 50}\\") for i in range(3000)]
+    rows += [(100 + i // 4, i % 4, roles[i % 3], f"text {i}") for i in range(400)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        segments = format_conversations(spark.createDataFrame(rows, TURN), turns_per_segment=50)
+        tasks = segments.groupBy(F.spark_partition_id()).agg(F.max("n_turns"), F.sum("n_turns")).collect()
+    assert all(longest <= 50 and n_turns < len(rows) / 3 for _, longest, n_turns in tasks)
+
+    def digests(own):
+        turns = "".join(f"{role}\n{text}\n" for role, text in own)
+        loss = "".join(text for role, text in own if role == "assistant")
+        turns_sha256, loss_sha256 = (hashlib.sha256(text.encode()).hexdigest() for text in (turns, loss))
+        return len(own), turns_sha256, len(loss), loss_sha256
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = conversation_digests(segments).drop("formatted_chars", "n_messages")
+        assert_same_rows(found, [(conv_id, *digests(own)) for conv_id, own in in_order(rows).items()])
+
+
 def test_no_turns_and_ambiguous_templates(spark):
-    assert format_conversations(spark.createDataFrame([], TURN)).isEmpty()
+    nothing = format_conversations(spark.createDataFrame([], TURN))
+    assert nothing.isEmpty() and conversation_digests(nothing).isEmpty()
     for markers in ({"end": "<|im_sep|>"}, {"end": "<<>"}, {"more": "\\n"}, {"reserved": ("#",)}):
         with pytest.raises(ValueError):
             ChatTemplate(**markers)
