@@ -40,21 +40,13 @@ def near_duplicate_groups(
     lead to. A text that is null or has no words links to nothing. Rows that share a ``doc_id`` are one document,
     with the links of all its texts. A row without a ``doc_id`` links to nothing and has no ``component_id``.
     """
-    if n_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1")
-    exact = Fraction(threshold).limit_denominator(1_000_000)
-    sets = materialize(ordered_sets(id_and_text(docs), n_words, exact, block_bytes))
-    linkable = sets.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
-
-    described = F.struct("doc_id", "size", "n_shared", "matches", "typicality", "prefix")
-    heads = linkable.groupBy("digest").agg(F.min_by(described, "doc_id").alias("head")).select("digest", "head.*")
-    heads = materialize(heads)
-    copies = linkable.select("digest", F.col("doc_id").alias("a")).join(heads, "digest")
-    links = copies.select("a", F.col("doc_id").alias("b"))
+    exact = _as_fraction(threshold)
+    sets, linkable, heads = _sets_and_heads(docs, n_words, exact, block_bytes)
+    links = _copies(linkable, heads)
 
     postings = waiting = _with_pivots(_postings(heads, exact), min_holders=2)
     for _ in range(MAX_PIVOT_ROUNDS):
-        found = materialize(_verify(_pivot_pairs(waiting), heads, linkable, exact))
+        found = materialize(_verify(_pivot_pairs(waiting), heads, linkable, exact).select("a", "b"))
         roots = connected_components(links.union(found))
         links = roots.toDF("a", "b")
         crowded = waiting.where(F.col("n_holders") >= CROWD)
@@ -64,12 +56,31 @@ def near_duplicate_groups(
         if waiting.isEmpty():
             break
 
-    found = materialize(_verify(_unconnected_pairs(postings, roots), heads, linkable, exact))
+    placed = _with_component(postings, roots)
+    found = materialize(_verify(_unconnected_pairs(placed), heads, linkable, exact).select("a", "b"))
     if not found.isEmpty():
         roots = connected_components(links.union(found))
     return _with_component(sets.select("doc_id", F.col("size").alias("n_shingles")), roots)
 
 
+@staged
+def similar_pairs(
+    docs: DataFrame, n_words: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The links behind ``near_duplicate_groups``: ``doc_id``, the smaller ``other_doc_id`` and their ``jaccard``.
+
+    Documents with equal sets are represented by their smallest id, to which each of the others has one link of
+    similarity 1. Between representatives every link is listed, so a large group of near copies gives many rows.
+    Rows without words or an id have no link. Of texts that share an id, the most similar one counts.
+    """
+    exact = _as_fraction(threshold)
+    _, linkable, heads = _sets_and_heads(docs, n_words, exact, block_bytes)
+    alone = _with_pivots(_postings(heads, exact), min_holders=2).withColumn("component_id", F.col("doc_id"))
+    copies = _copies(linkable, heads).withColumn("jaccard", F.lit(1.0))
+    links = _verify(_unconnected_pairs(alone), heads, linkable, exact).union(copies)
+    return links.groupBy("a", "b").agg(F.max("jaccard")).toDF("doc_id", "other_doc_id", "jaccard")
+
+
 def remove_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """Keep one row of each group of ``near_duplicate_groups``, that with the smallest ``doc_id``.
 
@@ -88,6 +99,31 @@ def remove_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     return kept.select("row.*")
 
 
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _sets_and_heads(
+    docs: DataFrame, n_words: int, threshold: Fraction, block_bytes: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's set, those that can have a link, and each different one of these under its smallest ``doc_id``."""
+    if n_words < 1:
+        raise ValueError("Shingles need at least one word")
+    sets = materialize(ordered_sets(id_and_text(docs), n_words, threshold, block_bytes))
+    linkable = sets.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
+    described = F.struct("doc_id", "size", "n_shared", "matches", "typicality", "prefix")
+    heads = linkable.groupBy("digest").agg(F.min_by(described, "doc_id").alias("head")).select("digest", "head.*")
+    return sets, linkable, materialize(heads)
+
+
+def _copies(sets: DataFrame, heads: DataFrame) -> DataFrame:
+    """The link (``a``, ``b``) from each copy of a set to its head."""
+    copies = sets.select("digest", F.col("doc_id").alias("a")).join(heads, "digest")
+    return copies.select("a", F.col("doc_id").alias("b")).where(F.col("a") != F.col("b"))
+
+
 def _floor_times(value: Column, factor: Fraction) -> Column:
     return F.call_function("div", value * factor.numerator, F.lit(factor.denominator))
 
@@ -139,13 +175,13 @@ def _apart_from_pivot(postings: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.where(F.col("component_id") != F.col("pivot_component")).select(_POSTING)
 
 
-def _unconnected_pairs(postings: DataFrame, roots: DataFrame) -> DataFrame:
+def _unconnected_pairs(postings: DataFrame) -> DataFrame:
     """All candidates from different components, found without looking at any pair within one.
 
     The smaller set of a pair is the indexed one. A posting is first held against a summary of each other component's
     indexed postings of its shingle, and goes on to their members only if one of them can be in reach.
     """
-    placed = materialize(_with_component(postings.select("shingle", "doc_id", "size", "reach"), roots))
+    placed = materialize(postings.select("shingle", "doc_id", "size", "reach", "component_id"))
     indexed = placed.where(F.col("size") <= F.col("reach")).select(
         "shingle", *(F.col(name).alias(f"other_{name}") for name in ("component_id", "doc_id", "size", "reach"))
     )
@@ -161,7 +197,7 @@ def _unconnected_pairs(postings: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _verify(pairs: DataFrame, heads: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs (``a``, ``b``) that have enough matches in their prefixes, and then enough overlap."""
+    """The pairs (``a``, ``b``) with enough matches in their prefixes and then enough overlap, and their ``jaccard``."""
 
     def with_both(rows: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
         for end, name in ("a", "x"), ("b", "y"):
@@ -177,5 +213,6 @@ def _verify(pairs: DataFrame, heads: DataFrame, sets: DataFrame, threshold: Frac
 
     matched = with_both(pairs, heads, "size", "n_shared", "matches", "prefix")
     matched = matched.where(F.size(F.array_intersect(prefix("x"), prefix("y"))) >= matches).select("a", "b")
-    similar = with_both(matched, sets, "size", "shared")
-    return similar.where(F.size(F.array_intersect("x.shared", "y.shared")) >= overlap).select("a", "b")
+    common = F.size(F.array_intersect("x.shared", "y.shared"))
+    similar = with_both(matched, sets, "size", "shared").where(common >= overlap)
+    return similar.select("a", "b", (common / (F.col("x.size") + F.col("y.size") - common)).alias("jaccard"))

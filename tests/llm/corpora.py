@@ -67,6 +67,11 @@ def windows(words: list[str], size: int) -> list[tuple[str, ...]]:
     return [tuple(words[at : at + size]) for at in range(len(words) - size + 1)]
 
 
+def shingle_set(text: str | None, n_words: int) -> frozenset[tuple[str, ...]]:
+    words = spaced_words(lower(text))
+    return frozenset(windows(words, min(n_words, len(words))) if words else ())
+
+
 def token_ids(name: str, texts: Iterable[str | None], end_id: int) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     tokenizer.encode_special_tokens = True
@@ -75,8 +80,7 @@ def token_ids(name: str, texts: Iterable[str | None], end_id: int) -> list[list[
 
 def groups_by_all_pairs(rows: list[tuple], n_words: int, threshold: Fraction) -> list[tuple]:
     """(doc_id, n_shingles, component_id) of each row, from comparing every pair."""
-    words = [spaced_words(lower(text)) for _, text in rows]
-    sets = [(row[0], set(windows(own, min(n_words, len(own)))) if own else set()) for row, own in zip(rows, words)]
+    sets = [(doc_id, shingle_set(text, n_words)) for doc_id, text in rows]
     parent = {doc_id: doc_id for doc_id, _ in rows}
 
     def root(doc_id: int | None) -> int | None:

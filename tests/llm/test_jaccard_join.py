@@ -2,16 +2,17 @@
 
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from shelfcast.llm import jaccard_join
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.jaccard_join import near_duplicate_groups, remove_near_duplicates
+from shelfcast.llm.jaccard_join import near_duplicate_groups, remove_near_duplicates, similar_pairs
 from shelfcast.llm.shingles import MAX_MATCHES, cheapest_matches
 from tests.helpers import assert_same_rows
-from tests.llm.corpora import documents, groups_by_all_pairs, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import documents, groups_by_all_pairs, odd_rows, prose, shingle_set, with_clashing_columns
 
 
 def families(seed, n_texts=400):
@@ -33,6 +34,19 @@ def test_groups_equal_those_of_all_pairs(spark, n_words, percent):
     assert_same_rows(found, groups_by_all_pairs(rows, n_words, Fraction(percent, 100)))
 
 
+def test_every_link_between_different_sets_is_listed_and_each_copy_once(spark):
+    rows = [*families(3, n_texts=300), *odd_rows()]
+    heads, copies = {}, set()
+    for doc_id, text in sorted(row for row in rows if row[0] is not None and shingle_set(row[1], 5)):
+        if (head := heads.setdefault(shingle_set(text, 5), doc_id)) != doc_id:
+            copies.add((doc_id, head, 1.0))
+    compared = ((a, b, len(x & y), len(x | y)) for (y, b), (x, a) in combinations(heads.items(), 2) if x & y)
+    links = [(a, b, overlap / union) for a, b, overlap, union in compared if 5 * overlap >= 4 * union]
+    assert copies and len(links) > 100
+    assert_same_rows(similar_pairs(with_clashing_columns(documents(spark, rows))), [*copies, *links])
+    assert similar_pairs(documents(spark, [])).isEmpty()
+
+
 def test_further_pivots_change_no_group(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "CROWD", 4)
     monkeypatch.setattr(jaccard_join, "MAX_PIVOT_ROUNDS", 2)
