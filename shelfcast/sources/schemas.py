@@ -20,6 +20,7 @@ class TableSpec:
         key: The columns by which a merge replaces rows.
         lookup_by: The columns by which rows are laid out, so that one value can be read without the rest.
         n_shards: The number of folders into which those values are hashed.
+        rows_per_shard: If given, each write takes only as many of the folders as its rows need, in powers of two.
         is_export: The table is meant for other tools, and is a plain folder of files.
     """
 
@@ -28,6 +29,7 @@ class TableSpec:
     key: Sequence[str] = ()
     lookup_by: Sequence[str] = ()
     n_shards: int = 16
+    rows_per_shard: int | None = None
     file_format: FileFormat = PARQUET
     is_export: bool = False
 
@@ -151,6 +153,8 @@ TABLES = {
         optional=_MODEL_EXTRAS,
         key=[*SERIES, "model_version"],
         lookup_by=SERIES,
+        n_shards=1 << 16,
+        rows_per_shard=2000,
         file_format=MODEL_PARQUET,
     ),
     "unstored_versions": TableSpec(_VERSION),

@@ -86,8 +86,8 @@ class Table:
         return self._scan([commit]).select(self.spec.schema.names)
 
     def lookup(self, *values: str) -> DataFrame:
-        """The rows with these values in the ``lookup_by`` columns. Only their shard is opened."""
-        is_wanted = F.col("shard") == self._shard(*map(F.lit, values))
+        """The rows with these values in the ``lookup_by`` columns. Only shards that can hold them are opened."""
+        is_wanted = F.col("shard").isin([_shard(n_shards, *map(F.lit, values)) for n_shards in self._shard_counts()])
         for name, value in zip(self.spec.lookup_by, values, strict=True):
             is_wanted &= F.col(name) == value
         return self.read(lambda rows: rows.where(is_wanted))
@@ -166,13 +166,20 @@ class Table:
     def _write(self, rows: DataFrame, commit: Commit) -> None:
         stored, shards = self.spec.file_format, []
         if self.spec.lookup_by:
-            shards = ["shard"]
-            rows = rows.withColumn("shard", self._shard(*self.spec.lookup_by)).hint("rebalance", "shard")
+            shards, shard = ["shard"], _shard(self._shards_for(rows), *self.spec.lookup_by)
+            rows = rows.withColumn("shard", shard).hint("rebalance", "shard")
             rows = rows.sortWithinPartitions("shard", *self.spec.lookup_by)
         rows.write.save(self._new_folder(commit), stored.name, partitionBy=shards, **stored.write_options)
 
-    def _shard(self, *values: Column | str) -> Column:
-        return F.pmod(F.xxhash64(*values), self.spec.n_shards).cast("int")
+    def _shard_counts(self) -> list[int]:
+        """The numbers of shards that a commit can have, in ascending order."""
+        most = self.spec.n_shards
+        return [1 << bits for bits in range(most.bit_length())] if self.spec.rows_per_shard else [most]
+
+    def _shards_for(self, rows: DataFrame) -> int:
+        *fewer, most = self._shard_counts()
+        needed = rows.count() / self.spec.rows_per_shard if fewer else most
+        return next((n_shards for n_shards in fewer if n_shards >= needed), most)
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         schema = StructType(list(self.spec.schema)).add("commit", "integer")
@@ -225,6 +232,10 @@ class Export(Table):
         return self.spark.read.load(self._own_files(), stored.name, self.spec.schema, **stored.read_options)
 
 
+def _shard(n_shards: int, *values: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*values), n_shards).cast("int")
+
+
 def _in_force(commits: list[Commit]) -> list[Commit]:
     """The commits that hold the current rows: the last replacement, and what follows it from the last fold on."""
 

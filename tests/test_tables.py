@@ -103,6 +103,16 @@ def test_a_stopped_write_is_invisible_and_a_labelled_one_happens_once(table, thi
     assert_same_rows(table.read(), [("a", 1.0), ("b", 2.0)])
 
 
+def test_each_write_takes_the_shards_that_its_size_needs_and_lookup_finds_rows_in_all(spark, tmp_path, things):
+    spec = TableSpec(COLUMNS, lookup_by=["name"], n_shards=32, rows_per_shard=10)
+    table, sizes = Table(spark, str(tmp_path / "things"), spec), [10, 35, 1000, 0]
+    commits = [table.append(things(*((f"item {i}", float(size)) for i in range(size)))) for size in sizes]
+    assert [len(list(tmp_path.glob(f"things/commit={c.number}/shard=*"))) for c in commits] == [1, 4, 32, 0]
+    for i in (0, 3, 9, 20, 34, 999, 1000):
+        assert_same_rows(table.lookup(f"item {i}"), [(f"item {i}", float(size)) for size in sizes if i < size])
+    assert "PartitionFilters: [shard" in physical_plan(table.lookup("item 3"))
+
+
 def test_lookup_opens_only_one_shard(spark, tmp_path, things):
     table = Table(spark, str(tmp_path / "things"), TableSpec(COLUMNS, lookup_by=["name"]))
     table.replace(things(*((sku, 1.0) for sku in SKUS)))
