@@ -9,17 +9,17 @@ An oversized series gets the same models from ``long_fits``, and its validation
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast.columns import DATE, OBSERVED_DATES, SERIES, WINDOW
+from shelfcast.columns import DATE, OBSERVED_DATES, WINDOW
 from shelfcast.functions import errors
-from shelfcast.functions.naming import model_name
 from shelfcast.functions.numbers import denoised
 from shelfcast.models.catalog import ModelCatalog
 from shelfcast.models.runner import FIT_FAILED, NOT_FINITE, OK, TASKS_PER_BATCH, TaskRunner
+from shelfcast.operators.dispatch import with_estimator
 from shelfcast.operators.long_fits import fit_long_series
 from shelfcast.operators.ordering import join_summary
 from shelfcast.operators.scoring import score
@@ -37,33 +37,6 @@ _RESULT = f"""
     row_no array<bigint>, epoch_day array<int>, y array<double>, yhat array<double>"""
 
 
-def estimator_number(catalog: ModelCatalog) -> Column:
-    """The place in ``catalog.estimators``, from 1, of the estimator that a task asks for. Null if none."""
-
-    def place(values: Column, wanted: Column) -> Column:
-        return F.nullif(F.array_position(values, wanted), F.lit(0)).cast("int")
-
-    choices = [place(F.lit(list(catalog.named)).cast("array<string>"), F.col("model_type"))]
-    asks_for_own = F.col("model_type") == model_name()
-    if catalog.own:
-        owners = F.lit([list(series) for series in catalog.own])
-        choices.append(F.when(asks_for_own, len(catalog.named) + place(owners, F.array(*SERIES))))
-    if catalog.default_own:
-        choices.append(F.when(asks_for_own, len(catalog.estimators)))
-    return F.coalesce(*choices)
-
-
-def logged_type(catalog: ModelCatalog) -> Column:
-    """The model type under which a task's run is logged."""
-    types = F.lit([estimator.logged_type for estimator in catalog.estimators])
-    return F.coalesce(F.try_element_at(types, estimator_number(catalog)), "model_type")
-
-
-def settings(catalog: ModelCatalog) -> Column:
-    """The settings of a task's estimator, as text."""
-    return F.try_element_at(F.lit([repr(estimator) for estimator in catalog.estimators]), estimator_number(catalog))
-
-
 def fit_tasks(
     rows: SeriesFrame,
     tasks: DataFrame,
@@ -82,7 +55,7 @@ def fit_tasks(
         needs_validation: Skip the tasks that have no validation rows.
     """
     keys, features = list(rows.keys), catalog.features
-    numbered = rows.alike(tasks.withColumn("estimator", estimator_number(catalog)))
+    numbered = rows.alike(with_estimator(tasks, catalog).withColumn("estimator", F.col("chosen.number")).drop("chosen"))
     result_schema = to_arrow_schema(StructType.fromDDL(_RESULT))
     runner = TaskRunner(catalog.estimators, features, keep_models, needs_validation, result_schema)
     regular = _fit_by_series(rows.regular, numbered.regular, keys, runner)
@@ -158,13 +131,9 @@ def _fit_by_series(rows: DataFrame, tasks: DataFrame, keys: list[str], runner: T
 
 
 def _models_of(fitted: DataFrame, catalog: ModelCatalog) -> DataFrame:
-    inputs = F.array(*(F.lit(list(estimator.features)).cast("array<string>") for estimator in catalog.estimators))
-    stored = {
-        "logged_type": logged_type(catalog),
-        "feature_cols": F.try_element_at(inputs, "estimator"),
-        "trees": F.lit(None).cast(TREES),
-    }
-    return fitted.where(F.col("outcome") == OK).withColumns(stored).drop("estimator", *_PER_ROW)
+    stored = {name: F.col("chosen")[name] for name in ("logged_type", "feature_cols")}
+    models = with_estimator(fitted.where(F.col("outcome") == OK), catalog)
+    return models.withColumns(stored | {"trees": F.lit(None).cast(TREES)}).drop("chosen", "estimator", *_PER_ROW)
 
 
 def _fail_where_unscored(fitted: DataFrame, scored: DataFrame, task: list[str]) -> DataFrame:

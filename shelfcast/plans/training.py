@@ -14,6 +14,7 @@ from shelfcast.jobs.reproduce import reproduce_experiment
 from shelfcast.models.catalog import ModelCatalog
 from shelfcast.models.runner import OK
 from shelfcast.operators import fitting, forecasting, orders, regression
+from shelfcast.operators.dispatch import with_estimator
 from shelfcast.operators.global_forest import global_forest_backtest
 from shelfcast.operators.splits import complete_rows
 from shelfcast.plans import inputs
@@ -98,9 +99,9 @@ def forecast_custom_models(spark: SparkSession, data_dir: str, catalog: ModelCat
     source = Warehouse.tuned(spark, data_dir)
     tasks = materialize(inputs.planned_tasks(source).where(~F.col("model_type").isin(*BUILT_IN_TYPES)))
     experiment = backtest.Experiment.on_saved_panel("custom-models", _with_saved_panel(source, only=tasks))
-    results = {"logged_type": fitting.logged_type(catalog), "n_val": F.col("n_val"), "mse": F.col("mse")}
+    results = {"logged_type": F.col("chosen.logged_type"), "n_val": F.col("n_val"), "mse": F.col("mse")}
     if_fitted = (F.when(F.col("status") == OK, value).alias(name) for name, value in results.items())
-    return experiment.run(tasks, catalog).select(*TASK, "status", *if_fitted)
+    return with_estimator(experiment.run(tasks, catalog), catalog).select(*TASK, "status", *if_fitted)
 
 
 def forecast_pooled_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:

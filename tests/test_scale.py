@@ -11,6 +11,8 @@ from shelfcast.models.catalog import ModelCatalog
 from shelfcast.models.custom import UserModel
 from shelfcast.models.forest import RandomForest
 from shelfcast.models.trees import LEAF, Trees
+from shelfcast.operators import global_forest
+from shelfcast.operators.dispatch import with_estimator
 from shelfcast.operators.fitting import fit_tasks
 from shelfcast.operators.joins import salted_left_join
 from shelfcast.operators.ordering import LargeGroups
@@ -104,6 +106,39 @@ def test_rows_after_the_window_change_no_prediction_and_users_models_get_the_rea
     assert_same_rows(fits.failures.select("model_type"), [("infinite",), ("raising",)])
 
 
+def test_many_own_models_are_found_by_their_series_and_do_not_grow_the_plan(spark):
+    own = {("c", "s", f"{i}"): UserModel(object, f"own {i}") for i in range(20_000)}
+    own["c", "s_x", "y"] = UserModel(object, "namesake", features=[])
+    catalog = ModelCatalog(ModelCatalog.standard().named, own, UserModel(object, "stand-in"))
+    expected = [
+        ("c", "s", "0", "c_s_0", 4, "own 0"),
+        ("c", "s", "19999", "c_s_19999", 20_003, "own 19999"),
+        ("c", "s_x", "y", "c_s_x_y", 20_004, "namesake"),
+        ("c", "s", "x_y", "c_s_x_y", 20_005, "stand-in"),
+        ("c", "s", "7", "seasonal", 3, "seasonal"),
+        ("c", "s", "7", "c_s_8", None, "c_s_8"),
+        ("c", None, "7", None, None, None),
+    ]
+    tasks = with_estimator(spark.createDataFrame([row[:4] for row in expected], [*SERIES, "model_type"]), catalog)
+    assert_same_rows(tasks.select(*SERIES, "model_type", "chosen.number", "chosen.logged_type"), expected)
+    assert len(physical_plan(tasks)) < 10_000
+
+
+def test_the_global_forest_does_not_depend_on_how_rows_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(global_forest, "ROWS_PER_PARTITION", 100)
+    rows = noisy_series(spark, 390, per_day=3).withColumns({"customer_id": F.lit("c"), "store_id": F.lit("s")})
+
+    def predictions(n_tasks):
+        names = "spark.sql.shuffle.partitions", "spark.sql.leafNodeDefaultParallelism"
+        with settings(spark, dict.fromkeys(names, str(n_tasks))):
+            window = january(101), january(131)
+            return global_forest.global_forest_backtest(rows.repartition(n_tasks), *window, ["sellout"]).collect()
+
+    few, many = predictions(2), predictions(16)
+    assert len({row.yhat for row in few}) > 10
+    assert_same_rows(many, few)
+
+
 def test_a_forest_on_a_fold_too_long_for_one_task_keeps_leaves_of_one_row(spark):
     rows, forest = noisy_series(spark, 21_500, per_day=500), RandomForest(["sellout"], n_trees=6)
     tasks = spark.createDataFrame([("tea", january(43), january(44), "forest")], ["sku", *WINDOW, "model_type"])
