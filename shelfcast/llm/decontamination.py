@@ -2,7 +2,8 @@
 
 Of the k-grams inside each window of words, the one with the smallest hash is a fingerprint (Schleimer, Wilkerson
 and Aiken, 2003). Equal windows choose the same one, so joining fingerprints misses no shared window. Each hit is then
-extended word by word, so a chance hit or a hash collision never counts.
+extended to the windows around it, whose words have to agree, so a chance hit or a hash collision never counts. Both
+sides are extended before they meet: a stock phrase of many items and many documents never pairs them all.
 """
 
 from collections.abc import Callable
@@ -39,17 +40,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     windows = sorted(items.agg(F.collect_set("own_window")).first()[0]) or [window]
 
     item_prints = _fingerprints(items, windows, gram).where(F.col("window") == F.col("own_window"))
-    item_prints = materialize(item_prints.select("fingerprint", "item_id", F.col("around").alias("in_item")).distinct())
-    wanted = materialize(item_prints.select("fingerprint").distinct()).withColumn("is_seed", F.lit(True))
+    holders = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    passages = materialize(_extend(item_prints).groupBy("fingerprint", "passage").agg(holders))
+    wanted = materialize(passages.select("fingerprint").distinct()).withColumn("is_seed", F.lit(True))
 
     # One pass over the corpus keeps the fingerprints that the benchmark has too, and each row's first for its count.
     scanned = materialize(
         _fingerprints(docs.select(row_key(), _words()), windows, gram)
-        .select("key", F.size("words").alias("n_words"), "is_first", "fingerprint", "window", "position", "around")
+        .select("key", F.size("words").alias("n_words"), "is_first", "fingerprint", "window", "start", "around")
         .join(broadcast_up_to(wanted, MAX_BROADCAST_FINGERPRINTS), "fingerprint", "left")
         .where(F.col("is_first") | F.col("is_seed"))
     )
-    hits = _extend(scanned.where("is_seed").join(item_prints, "fingerprint"))
+    hits = _by_document(_extend(scanned.where("is_seed")).join(passages, ["fingerprint", "passage"]))
     rows = scanned.where("is_first").select("key", "n_words").join(hits, "key", "left")
     rows = rows.withColumn("hit", F.coalesce("hit", F.array()))
     return rows.select(
@@ -103,7 +105,7 @@ def _window_minima(grams: Column, width: int) -> Column:
 def _fingerprints(texts: DataFrame, windows: list[int], gram: int) -> DataFrame:
     """A row for each fingerprint of ``words``, at each window length, and one of nulls for a text without any.
 
-    ``around`` holds the words that a window with this fingerprint can reach, read outwards from its ``position``.
+    ``around`` holds the words that a window with this fingerprint can reach, from word ``start`` on.
     """
     sizes = {window: min(gram, window) for window in windows}
     hashed = texts.withColumns({f"grams_{k}": _ranked_grams(k) for k in set(sizes.values())})
@@ -114,44 +116,31 @@ def _fingerprints(texts: DataFrame, windows: list[int], gram: int) -> DataFrame:
     ends = [sum(map(F.size, list(chosen)[: i + 1])) for i in range(len(windows))]
     window = F.coalesce(*(F.when(F.col("number") < end, length) for end, length in zip(ends, windows, strict=True)))
     position, k = F.col("minimum").bitwiseAND(_POSITION_BITS).cast("int"), F.least(window, F.lit(gram))
-    n_before = F.least(position, window - k)
+    start = position - F.least(position, window - k)
     return prints.select(
         *texts.columns,
         F.coalesce(F.col("number") == 0, F.lit(True)).alias("is_first"),
         window.alias("window"),
-        position.alias("position"),
+        start.alias("start"),
         F.when(position.isNotNull(), F.xxhash64(window, F.slice("words", position + 1, k))).alias("fingerprint"),
-        F.struct(
-            F.reverse(F.slice("words", position - n_before + 1, n_before)).alias("backwards"),
-            F.slice("words", position + 1, window).alias("forwards"),
-        ).alias("around"),
+        F.slice("words", start + 1, position - start + window).alias("around"),
     )
 
 
-def _equal_words(direction: str) -> Column:
-    """How far document and item agree, going from the fingerprint in this direction."""
-    agree = F.zip_with(f"around.{direction}", f"in_item.{direction}", lambda ours, theirs: ours.eqNullSafe(theirs))
-    return F.array_position(F.array_append(agree, False), False) - 1
+def _extend(prints: DataFrame) -> DataFrame:
+    """Grow each fingerprint both ways into every window that holds it: the ``passage`` from ``first`` to ``last``."""
+    shifted = prints.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("around") - F.col("window"))))
+    passage = F.array_join(F.slice("around", F.col("shift") + 1, F.col("window")), " ")
+    first = F.col("start") + F.col("shift")
+    return shifted.withColumns({"passage": passage, "first": first, "last": first + F.col("window") - 1})
 
 
-def _extend(seeds: DataFrame) -> DataFrame:
-    """Grow each seed both ways, and gather by document the words of those that reach a window's length."""
-    grown = seeds.select(
-        "key",
-        "item_id",
-        "window",
-        (F.col("position") - _equal_words("backwards")).alias("first"),
-        (F.col("position") + _equal_words("forwards") - 1).alias("last"),
-    )
+def _by_document(shared: DataFrame) -> DataFrame:
+    """The words that each row's shared windows cover, and the items that hold those windows."""
     covered = F.transform(F.collect_set(F.struct("first", "last")), lambda run: F.sequence(run["first"], run["last"]))
-    return (
-        grown.where(F.col("last") - F.col("first") + 1 >= F.col("window"))
-        .groupBy("key")
-        .agg(
-            F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
-    )
+    lists = {"hit": covered, "item_ids": F.collect_set("item_ids")}
+    united = (F.sort_array(F.array_distinct(F.flatten(own))).alias(name) for name, own in lists.items())
+    return shared.groupBy("key").agg(*united)
 
 
 def _runs(ascending: Column) -> Column:

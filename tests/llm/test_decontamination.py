@@ -62,3 +62,15 @@ def test_removal_returns_the_other_rows_as_they_were(spark):
         spark.createDataFrame([(0, prose(5, 12))], ITEM),
     )
     assert_same_rows(kept, with_clashing_columns(documents(spark, clean)))
+
+
+def test_a_stock_phrase_does_not_pair_all_its_items_with_all_its_documents(spark):
+    # Made-up texts that share nine words, one short of a window. Their pairs would be 2.5 billion.
+    phrase, n = "which of the following best describes the role of", 50_000
+    items = spark.range(n).selectExpr("id AS item_id", f"concat('{phrase} part', id) AS text")
+    ending = "IF(id < 3, 'part', 'other')"
+    docs = spark.range(n).selectExpr("id AS doc_id", f"concat('so {phrase} ', {ending}, id) AS text")
+    found = find_contamination(docs, items)
+    assert found.count() == n
+    hits = found.where("n_hit > 0").select("doc_id", "spans", "item_ids").collect()
+    assert sorted(hits) == [(doc_id, [(1, 10)], [doc_id]) for doc_id in range(3)]
