@@ -22,12 +22,14 @@ from shelfcast.sources import files
 from shelfcast.sources.conform import conform
 from shelfcast.sources.schemas import TableSpec
 
-MAX_MERGES = 24
+MAX_SMALL_COMMITS = 24
+# The kind of commit that stands for a whole run of merges, or of appends.
+_FOLDED = {"merge": "fold", "append": "bundle"}
 _PROPERTIES = "_properties.json"
 
 
 class Commit(NamedTuple):
-    """One finished write. Its ``kind`` is 'replace', 'append', 'merge', or 'fold' for all merges before it in one."""
+    """One finished write. Its ``kind`` is 'replace', 'append', 'merge', or one of those in ``_FOLDED``."""
 
     number: int
     kind: str
@@ -70,8 +72,8 @@ class Table:
         ``narrow`` picks rows by their key. It is applied to the scans, so that no other row is held against the merges.
         """
         commits = _in_force(self.commits())
-        rows, merges = narrow(self._scan(commits)), [commit for commit in commits[1:] if commit.kind != "append"]
-        if merges:
+        rows = narrow(self._scan(commits))
+        if merges := [commit for commit in commits[1:] if commit.kind in ("merge", "fold")]:
             newest = (
                 narrow(self._scan(merges))
                 .groupBy([F.col(name).alias(f"merged_{name}") for name in self.spec.key])
@@ -105,7 +107,8 @@ class Table:
         return self._commit(rows, "replace", properties)
 
     def append(self, rows: DataFrame) -> Commit:
-        return self._commit(rows, "append")
+        """Add ``rows`` to those that the table has."""
+        return self._add(rows, "append")
 
     def append_missing(self, rows: DataFrame) -> Commit:
         """Append the rows whose key the table does not have yet."""
@@ -114,24 +117,10 @@ class Table:
         return self.append(rows)
 
     def merge(self, rows: DataFrame) -> Commit:
-        """Put ``rows`` in place of all earlier rows with the same key.
-
-        Only ``rows`` are written. Each merge makes reading dearer, so ``MAX_MERGES`` of them are folded into one.
-        The rest of the table is written again only once they have grown as large as it.
-        """
+        """Put ``rows`` in place of all earlier rows with the same key. Only ``rows`` are written."""
         if not self.spec.key:
             raise ValueError(f"{self.path} has no key to merge by")
-        commits = self.commits()
-        merged = self._commit(rows, "merge", commits=commits)
-        base, *later = _in_force(sorted({*commits, merged}))
-        if sum(commit.kind == "merge" for commit in later) >= MAX_MERGES:
-            base_size, *sizes = (files.size_bytes(self.spark, self.folder(commit)) for commit in (base, *later))
-            unlabelled = dataclasses.replace(self, label="")
-            if sum(sizes) >= base_size or any(commit.kind == "append" for commit in later):
-                unlabelled.compact()
-            else:
-                unlabelled._commit(self.read(lambda rows: rows.where(F.col("commit") > base.number)), "fold")
-        return merged
+        return self._add(rows, "merge")
 
     def compact(self) -> Commit:
         """Fold all commits into one, so that reading is a plain scan again."""
@@ -139,6 +128,23 @@ class Table:
             raise FileNotFoundError(f"Nothing has been committed to {self.path}")
         return self.replace(self.read(), self.properties())
 
+    def _add(self, rows: DataFrame, kind: str) -> Commit:
+        """Append or merge. Each commit makes reading dearer, so ``MAX_SMALL_COMMITS`` of them are folded into one.
+
+        The rest of the table is written again only once they have grown as large as it, or are of both kinds.
+        """
+        commits = self.commits()
+        added = self._commit(rows, kind, commits=commits)
+        base, *later = _in_force(sorted({*commits, added}))
+        if sum(commit.kind == kind for commit in later) >= MAX_SMALL_COMMITS:
+            base_size, *sizes = (files.size_bytes(self.spark, self.folder(commit)) for commit in (base, *later))
+            unlabelled = dataclasses.replace(self, label="")
+            if sum(sizes) >= base_size or any(commit.kind not in (kind, _FOLDED[kind]) for commit in later):
+                unlabelled.compact()
+            else:
+                unlabelled._commit(self.read(lambda rows: rows.where(F.col("commit") > base.number)), _FOLDED[kind])
+        return added
+
     def _commit(
         self,
         rows: DataFrame,
@@ -239,8 +245,8 @@ def _shard(n_shards: int, *values: Column | str) -> Column:
 def _in_force(commits: list[Commit]) -> list[Commit]:
     """The commits that hold the current rows: the last replacement, and what follows it from the last fold on."""
 
-    def since_last(kind: str, commits: list[Commit]) -> list[Commit]:
-        return commits[max((i for i, commit in enumerate(commits) if commit.kind == kind), default=0) :]
+    def since_last(commits: list[Commit], *kinds: str) -> list[Commit]:
+        return commits[max((i for i, commit in enumerate(commits) if commit.kind in kinds), default=0) :]
 
-    commits = since_last("replace", commits)
-    return commits[:1] + since_last("fold", commits[1:])
+    commits = since_last(commits, "replace")
+    return commits[:1] + since_last(commits[1:], *_FOLDED.values())

@@ -60,7 +60,7 @@ def test_append_merge_replace_and_compact(table, things):
 
 def test_a_run_of_merges_is_compacted_and_a_repeated_one_still_skipped(table, things):
     table.replace(things(("a", 0.0), ("b", 0.0)), {"made": "by hand"})
-    with mock.patch("shelfcast.sources.tables.MAX_MERGES", 3):
+    with mock.patch("shelfcast.sources.tables.MAX_SMALL_COMMITS", 3):
         for batch in (1, 2, 3, 2):
             table.once(f"batch {batch}").merge(things(("a", float(batch))))
     assert [commit.kind for commit in table.commits()] == ["replace", "merge", "merge", "merge", "replace"]
@@ -70,7 +70,7 @@ def test_a_run_of_merges_is_compacted_and_a_repeated_one_still_skipped(table, th
 
 def test_small_merges_are_folded_without_writing_the_large_table_again(spark, table, things):
     table.replace(spark.range(20_000).selectExpr("string(id) AS name", "0D AS value"))
-    with mock.patch("shelfcast.sources.tables.MAX_MERGES", 2):
+    with mock.patch("shelfcast.sources.tables.MAX_SMALL_COMMITS", 2):
         for value, name in enumerate(["1", "2", "1", "new", "2"], start=1):
             table.merge(things((name, float(value))))
     assert [commit.kind for commit in table.commits()] == ["replace", *["merge", "merge", "fold"] * 2, "merge"]
@@ -78,6 +78,29 @@ def test_small_merges_are_folded_without_writing_the_large_table_again(spark, ta
     assert_same_rows(table.read().where("value > 0"), [("1", 3.0), ("new", 4.0), ("2", 5.0)])
 
 
+def test_a_run_of_appends_is_read_from_few_folders_and_hides_no_row_with_the_same_key(spark, table, things):
+    table.append(spark.range(20_000).selectExpr("string(id) AS name", "0D AS value"))
+    with mock.patch("shelfcast.sources.tables.MAX_SMALL_COMMITS", 2):
+        commits = [table.once(f"batch {n}").append(things(("1", float(n)))) for n in (1, 2, 3, 4, 5, 2)]
+    assert [commit.kind for commit in table.commits()] == ["append", *["append", "append", "bundle"] * 2, "append"]
+    assert len({Path(name).parent for name in table.read().inputFiles()}) == 3
+    assert table.read().count() == 20_005 and "Join" not in physical_plan(table.read())
+    assert_same_rows(table.read().where("name = '1'"), [("1", float(n)) for n in range(6)])
+    assert_same_rows(table.read_commit(commits[-1]), [("1", 2.0)])
+
+
+@pytest.mark.parametrize(
+    ("first", "then", "values"), [("merge", "append", [2.0, 3.0, 4.0]), ("append", "merge", [4.0])]
+)
+def test_runs_of_appends_and_merges_keep_their_order_when_folded(spark, table, things, first, then, values):
+    table.replace(spark.range(20_000).selectExpr("string(id) AS name", "0D AS value"))
+    with mock.patch("shelfcast.sources.tables.MAX_SMALL_COMMITS", 2):
+        for value, write in enumerate([first, first, then, then], start=1):
+            getattr(table, write)(things(("1", float(value)), (f"new {value}", 0.0)))
+    assert table.commits()[-1].kind == "replace" and table.read().count() == 20_003 + len(values)
+    assert_same_rows(table.read().where("name = '1'"), [("1", value) for value in values])
+
+
 @pytest.mark.parametrize("stored", [CSV, JSON_LINES], ids=lambda stored: stored.name)
 def test_any_tool_finds_only_the_last_export_and_other_files_are_left_alone(spark, tmp_path, things, stored):
     folder = tmp_path / "an export, to replace"
