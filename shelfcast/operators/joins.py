@@ -22,7 +22,7 @@ def left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
 
 def left_join_series(left: SeriesFrame, right: SeriesFrame, on: Sequence[str]) -> SeriesFrame:
     """A left join of two tables that are divided alike. Regular series end up partitioned by series."""
-    regular = left_join(left.regular.repartition(*left.keys), right.regular.repartition(*left.keys), on)
+    regular = left_join(left.by_series(left.regular), left.by_series(right.regular), on)
     oversized = None if left.oversized is None else salted_left_join(left.oversized, right.oversized, on)
     return dataclasses.replace(left, regular=regular, oversized=oversized)
 

@@ -11,7 +11,7 @@ from shelfcast.functions.numbers import finite, finite_columns, is_finite
 from shelfcast.operators import joins
 from shelfcast.operators.ordering import Groups
 from shelfcast.operators.scope import Scope
-from shelfcast.operators.series import SeriesFrame, find_oversized, series_hash
+from shelfcast.operators.series import SeriesFrame, layout, series_hash
 from shelfcast.session import materialize
 
 
@@ -33,12 +33,11 @@ def observed_panel(calendar: DataFrame, sales: DataFrame, scope: Scope, cutoff:
 
 def calendar_with_sales(calendar: DataFrame, sales: DataFrame, series: DataFrame | None = None) -> SeriesFrame:
     """Give each calendar row the sales rows of its series and day, if any. ``series`` limits it to those."""
-    sizes = _joined_size_bounds(calendar, sales)
+    days = SeriesFrame.divide(calendar, *layout(_joined_size_bounds(calendar, sales), load="n_sorted"))
+    sold = days.alike(sales)
     if series is not None:
-        calendar, sales = (rows.join(series, SERIES, "left_semi") for rows in (calendar, sales))
-        sizes = sizes.join(series.select(series_hash()), "series_hash", "left_semi")
-    hashes = find_oversized(sizes)
-    return joins.left_join_series(SeriesFrame.divide(calendar, hashes), SeriesFrame.divide(sales, hashes), SERIES_DAY)
+        days, sold = days.only(series), sold.only(series)
+    return joins.left_join_series(days, sold, SERIES_DAY)
 
 
 def panel_series(calendar: DataFrame, scope: Scope, cutoff: datetime.date) -> DataFrame:
@@ -70,7 +69,8 @@ def _joined_size_bounds(calendar: DataFrame, sales: DataFrame) -> DataFrame:
     """An upper bound on each series' rows after the join, found without joining.
 
     Each calendar row gives one row. Each repeat of a sales day adds one more for every calendar row of that
-    day, and no day has more of those than one plus all the calendar's repeats nearby.
+    day, and no day has more of those than one plus all the calendar's repeats nearby. ``n_sorted`` is that bound
+    or the rows of both sides, whichever is more.
     """
     day = [series_hash(), day_block(DATE).alias("block"), day_bit(DATE).alias("bit")]
     days = calendar.select(*day, F.lit(True).alias("in_calendar")).union(sales.select(*day, F.lit(False)))
@@ -80,8 +80,9 @@ def _joined_size_bounds(calendar: DataFrame, sales: DataFrame) -> DataFrame:
 
     in_calendar = F.col("in_calendar")
     bound = F.count_if(in_calendar) + (repeats(in_calendar) + 1.0) * repeats(~in_calendar)
-    blocks = days.groupBy("series_hash", "block").agg(bound.alias("n_rows"))
-    return blocks.groupBy("series_hash").agg(F.sum("n_rows").alias("n_rows"))
+    blocks = days.groupBy("series_hash", "block").agg(bound.alias("n_rows"), F.count("*").alias("n_read"))
+    n_sorted = F.greatest(F.sum("n_rows"), F.sum("n_read"))
+    return blocks.groupBy("series_hash").agg(F.sum("n_rows").alias("n_rows"), n_sorted.alias("n_sorted"))
 
 
 def fill_within_series(observed: SeriesFrame) -> SeriesFrame:

@@ -3,6 +3,7 @@
 A daily series is normally a few thousand rows, and the cheapest plan gives each series to one task. But
 nothing stops a faulty feed from repeating one series millions of times. So series are measured first, and
 those above ``spark.shelfcast.maxGroupRows`` take a path that splits them. All others pay nothing for it.
+The same measurement says how many tasks the others need.
 """
 
 import dataclasses
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES
 from shelfcast.operators.ordering import Groups, LargeGroups, SmallGroups
-from shelfcast.session import materialize, max_group_rows
+from shelfcast.session import in_partitions, materialize, max_group_rows, partitions_for
 
 # Up to this many oversized series are kept as a list. More of them are saved as a table.
 MAX_LISTED_SERIES = 100
@@ -26,51 +27,78 @@ def series_hash(keys: Sequence[str] = SERIES) -> Column:
     return F.xxhash64(*keys).alias("series_hash")
 
 
-def find_oversized(sizes: DataFrame) -> DataFrame | None:
-    """The ``series_hash`` values whose ``n_rows`` is too many for one task, or None if there are none."""
+def layout(sizes: DataFrame, load: str = "n_rows") -> tuple[DataFrame | None, int | None]:
+    """The ``series_hash`` values whose ``n_rows`` is too many for one task, and the partitions for all other series.
+
+    The first is None if there are no such series. ``load`` names the rows that a series brings to a shuffle.
+    """
     spark = sizes.sparkSession
-    hashes = sizes.where(F.col("n_rows") > max_group_rows(spark)).select("series_hash")
-    first = [row.series_hash for row in hashes.take(MAX_LISTED_SERIES + 1)]
+    is_oversized = F.col("n_rows") > max_group_rows(spark)
+    totals = sizes.groupBy(F.when(is_oversized, F.col("series_hash")).alias("oversized")).agg(F.sum(load))
+    first = dict(totals.orderBy(F.asc_nulls_first("oversized")).take(MAX_LISTED_SERIES + 2))
+    n_partitions = partitions_for(spark, first.pop(None, 0))
     if len(first) > MAX_LISTED_SERIES:
-        return materialize(hashes)
-    return spark.tvf.explode(F.lit(first).cast("array<bigint>")).toDF("series_hash") if first else None
+        return materialize(sizes.where(is_oversized).select("series_hash")), n_partitions
+    hashes = spark.tvf.explode(F.lit(list(first)).cast("array<bigint>")).toDF("series_hash") if first else None
+    return hashes, n_partitions
 
 
 @dataclass(frozen=True)
 class SeriesFrame:
-    """The rows of ``regular`` series, and those of ``oversized`` series if there are any."""
+    """The rows of ``regular`` series, and those of ``oversized`` series if there are any.
+
+    ``n_partitions`` is what a shuffle of the regular series needs, or None if that is left to Spark.
+    """
 
     regular: DataFrame
     oversized: DataFrame | None = None
     oversized_hashes: DataFrame | None = None
     keys: Sequence[str] = tuple(SERIES)
+    n_partitions: int | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str] = tuple(SERIES)) -> Self:
         """Count the rows of each series, in a job that reads only the keys, and divide them accordingly."""
         sizes = rows.groupBy(series_hash(keys)).agg(F.count("*").alias("n_rows"))
-        return cls.divide(rows, find_oversized(sizes), keys)
+        return cls.divide(rows, *layout(sizes), keys)
 
     @classmethod
-    def divide(cls, rows: DataFrame, hashes: DataFrame | None, keys: Sequence[str] = tuple(SERIES)) -> Self:
+    def divide(
+        cls, rows: DataFrame, hashes: DataFrame | None, n_partitions: int | None, keys: Sequence[str] = tuple(SERIES)
+    ) -> Self:
         if hashes is None:
-            return cls(rows, keys=keys)
+            return cls(rows, keys=keys, n_partitions=n_partitions)
         listed = F.xxhash64(*keys) == F.col("series_hash")
-        return cls(rows.join(hashes, listed, "left_anti"), rows.join(hashes, listed, "left_semi"), hashes, keys)
+        regular, oversized = (rows.join(hashes, listed, how) for how in ("left_anti", "left_semi"))
+        return cls(regular, oversized, hashes, keys, n_partitions)
 
     def alike(self, other: DataFrame) -> Self:
         """Divide another table with the same keys in the same way."""
-        return self.divide(other, self.oversized_hashes, self.keys)
+        return self.divide(other, self.oversized_hashes, self.n_partitions, self.keys)
 
     def also_oversized(self, other: Self) -> Self:
-        """Treat the series that are oversized in ``other`` as oversized here too."""
+        """Treat the series that are oversized in ``other`` as oversized here too, with enough partitions for either."""
+        n_partitions = max(self.n_partitions or 0, other.n_partitions or 0) or None
         if other.oversized_hashes is None:
-            return self
+            return dataclasses.replace(self, n_partitions=n_partitions)
+        moved = self.divide(self.regular, other.oversized_hashes, n_partitions, self.keys)
         if self.oversized_hashes is None:
-            return other.alike(self.regular)
-        moved = other.alike(self.regular)
+            return moved
         hashes = self.oversized_hashes.union(other.oversized_hashes)
-        return type(self)(moved.regular, self.oversized.unionByName(moved.oversized), hashes, self.keys)
+        return type(self)(moved.regular, self.oversized.unionByName(moved.oversized), hashes, self.keys, n_partitions)
+
+    def by_series(self, rows: DataFrame) -> DataFrame:
+        """Partition rows of the regular series by series."""
+        return rows.repartition(self.n_partitions, *self.keys) if self.n_partitions else rows.repartition(*self.keys)
+
+    def only(self, series: DataFrame) -> Self:
+        """Keep the rows of the given series."""
+        keys = list(self.keys)
+        return dataclasses.replace(
+            self,
+            regular=self.regular.join(in_partitions(series, self.n_partitions, keys), keys, "left_semi"),
+            oversized=None if self.oversized is None else self.oversized.join(series, keys, "left_semi"),
+        )
 
     @property
     def rows(self) -> DataFrame:

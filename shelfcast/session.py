@@ -1,6 +1,7 @@
 """Session settings, and scratch space in the cluster's shared folder."""
 
 import atexit
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -17,6 +18,7 @@ from shelfcast.sources import files
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_GROUP_ROWS = "spark.shelfcast.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.shelfcast.maxBroadcastBytes"
+ROWS_PER_TASK = "spark.shelfcast.rowsPerTask"
 
 # These change how work is done, never its results.
 RUNTIME_DEFAULTS = {
@@ -72,6 +74,33 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 << 20)))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """About how many rows of a daily table one task is given to sort, join or pack."""
+    return int(spark.conf.get(ROWS_PER_TASK, "500000"))
+
+
+def partitions_for(spark: SparkSession, n_rows: float) -> int | None:
+    """The partitions that a shuffle of so many rows needs, or None if they are few enough to leave it to Spark.
+
+    Spark's own number is fixed, and adaptive execution only lowers it, going by compressed bytes. Daily rows are
+    dozens of times larger in a sort than in a shuffle, so a task's memory would grow with the table.
+    """
+    needed, n_cores = math.ceil(n_rows / rows_per_task(spark)), spark.sparkContext.defaultParallelism
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if needed <= min(n_cores, usual):
+        return None
+    # A join would shuffle its sides again if they had fewer partitions than usual.
+    return max(usual, math.ceil(needed / n_cores) * n_cores)
+
+
+def in_partitions(rows: DataFrame, n_partitions: int | None, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys`` as ``partitions_for`` advised.
+
+    In a join, this is needed on the smaller side only. The other side follows it, or stays put if it is broadcast.
+    """
+    return rows.repartition(n_partitions, *keys) if n_partitions else rows
+
+
 def spread(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> DataFrame:
     """Partition by ``keys`` over all cores, for work that is heavy beside the bytes it reads.
 

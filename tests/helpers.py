@@ -120,3 +120,25 @@ def shuffle_counter(spark: SparkSession) -> Callable[[], int]:
         return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
     return shuffled_rows
+
+
+def largest_task_counter(spark: SparkSession) -> Callable[[], int]:
+    """Returns a function that tells the most rows that one task has read from shuffles since this call."""
+    context = spark.sparkContext._jsc.sc()
+    first_job = context.dagScheduler().numTotalJobs()
+
+    def rows_read(stage: int) -> Iterator[int]:
+        attempt = context.statusStore().lastStageAttempt(stage)
+        if attempt.shuffleReadRecords():
+            tasks = context.statusStore().taskList(stage, attempt.attemptId(), attempt.numTasks())
+            metrics = (tasks.apply(at).taskMetrics() for at in range(tasks.size()))
+            yield from (found.get().shuffleReadMetrics().recordsRead() for found in metrics if found.isDefined())
+
+    def most_rows() -> int:
+        context.listenerBus().waitUntilEmpty()
+        jobs = range(first_job, context.dagScheduler().numTotalJobs())
+        tracker = spark.sparkContext.statusTracker()
+        stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds})
+        return max((n_rows for stage in stages for n_rows in rows_read(stage)), default=0)
+
+    return most_rows
