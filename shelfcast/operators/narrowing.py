@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.session import max_broadcast_bytes
+from shelfcast.session import in_partitions, max_broadcast_bytes, partitions_for
 
 # What a key takes in a broadcast beside its text.
 KEY_OVERHEAD_BYTES = 64
@@ -49,19 +49,24 @@ class KeySet:
                 in_range.append(F.col(name) >= lowest)
         return cls(keys, in_range, (n_bytes or 0) <= max_broadcast_bytes(keys.sparkSession), lower_bound, skewed)
 
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """Exactly the rows that have one of the keys."""
+    def matching(self, rows: DataFrame, n_days: int | None = None) -> DataFrame:
+        """Exactly the rows that have one of the keys. With ``n_days``, a lower bound matches only so many days."""
         columns, rows = rows.columns, self._within_range(rows)
         wanted, matches = self.keys.toDF(*(f"wanted_{name}" for name in self.keys.columns)), []
         for name in self.keys.columns:
             key = F.col(f"wanted_{name}")
             matches.append(key.isNull() | (F.col(name) >= key) if name == self.lower_bound else F.col(name) == key)
+        if n_days is not None:
+            matches.append(F.col(self.lower_bound) < F.date_add(f"wanted_{self.lower_bound}", n_days))
         if self.is_small:
             wanted = F.broadcast(wanted)
         elif self.skewed:
             n_salts = min(MAX_SALTS, int(self.keys.sparkSession.conf.get("spark.sql.shuffle.partitions")))
             wanted = wanted.withColumn("wanted_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
             matches.append(F.pmod(F.xxhash64(*columns), n_salts) == F.col("wanted_salt"))
+        elif not rows.isStreaming:
+            equal = [f"wanted_{name}" for name in self.keys.columns if name != self.lower_bound]
+            wanted = in_partitions(wanted, partitions_for(rows.sparkSession, rows.count()), equal)
         return rows.join(wanted, matches, "left_semi")
 
     def around(self, rows: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.session import partitions_for, rows_per_task
 from shelfcast.sources import files
 from shelfcast.sources.conform import conform
 from shelfcast.sources.schemas import TableSpec
@@ -74,12 +75,16 @@ class Table:
         commits = _in_force(self.commits())
         rows = narrow(self._scan(commits))
         if merges := [commit for commit in commits[1:] if commit.kind in ("merge", "fold")]:
-            newest = (
-                narrow(self._scan(merges))
-                .groupBy([F.col(name).alias(f"merged_{name}") for name in self.spec.key])
-                .agg(F.max("commit").alias("merged_in"))
-            )
+            merged, key = narrow(self._scan(merges)), list(self.spec.key)
+            if n_partitions := self._partitions_for(rows, commits):
+                # A null-safe join makes no use of partitions by its own columns, but does of those by their hash.
+                rows, merged = (side.withColumn("key_hash", F.xxhash64(*key)) for side in (rows, merged))
+                merged, key = merged.repartition(n_partitions, "key_hash"), [*key, "key_hash"]
+            by_key = merged.groupBy([F.col(name).alias(f"merged_{name}") for name in key])
+            newest = by_key.agg(F.max("commit").alias("merged_in"))
             same_key = [F.col(name).eqNullSafe(F.col(f"merged_{name}")) for name in self.spec.key]
+            if n_partitions:
+                same_key.append(F.col("key_hash") == F.col("merged_key_hash"))
             rows = rows.join(newest, [*same_key, F.col("commit") < F.col("merged_in")], "left_anti")
         return rows.select(self.spec.schema.names)
 
@@ -128,6 +133,11 @@ class Table:
             raise FileNotFoundError(f"Nothing has been committed to {self.path}")
         return self.replace(self.read(), self.properties())
 
+    def _partitions_for(self, rows: DataFrame, commits: list[Commit]) -> int | None:
+        """The partitions for holding ``rows`` against their merges. A table of few bytes is not worth a count."""
+        n_bytes = sum(files.size_bytes(self.spark, self.folder(commit)) for commit in commits)
+        return partitions_for(self.spark, 2 * rows.count()) if n_bytes > rows_per_task(self.spark) else None
+
     def _add(self, rows: DataFrame, kind: str) -> Commit:
         """Append or merge. Each commit makes reading dearer, so ``MAX_SMALL_COMMITS`` of them are folded into one.
 

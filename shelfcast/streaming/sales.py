@@ -1,6 +1,7 @@
 """Jobs on the streams of daily sales and of their corrections."""
 
 import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,8 +72,8 @@ def _last_observed_days(batch: DataFrame, received: DataFrame, panel: Table) ->
     """For each series of the batch, the last panel day before it with both measures, and the rows before that day."""
     changed = batch.groupBy(SERIES).agg(F.min(DATE).alias("changed_dt"))
     recent = KeySet.of(changed.select(*SERIES, F.date_sub("changed_dt", LOOK_BACK_DAYS).alias(DATE)), lower_bound=DATE)
-    observed = recent.matching(received.dropna()).join(changed, SERIES).where(F.col(DATE) < F.col("changed_dt"))
-    days = panel.read(recent.matching).join(observed, SERIES_DAY, "left_semi").groupBy(SERIES)
+    just_before = partial(recent.matching, n_days=LOOK_BACK_DAYS)
+    days = panel.read(just_before).join(just_before(received.dropna()), SERIES_DAY, "left_semi").groupBy(SERIES)
     last = days.agg(F.max(F.struct(DATE, (1 - F.col("row_no")).alias("back"))).alias("last"))
     return changed.join(last, SERIES, "left").select(
         *SERIES,

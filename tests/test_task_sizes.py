@@ -3,7 +3,7 @@
 import pytest
 
 from shelfcast.columns import LINEAR
-from shelfcast.plans import exploration, inputs, preparation_sql
+from shelfcast.plans import exploration, inputs, preparation_sql, replays
 from shelfcast.session import MAX_BROADCAST_BYTES, ROWS_PER_TASK
 from shelfcast.sources.warehouse import Warehouse
 from tests.helpers import january, largest_task_counter, rows_of, settings
@@ -58,3 +58,15 @@ def test_a_table_of_wanted_series_is_joined_in_small_tasks(spark, shop):
 def test_small_tasks_change_no_row_of_the_panel(awkward, short_series_limit):
     with settings(awkward.spark, SMALL_TASKS | {ROWS_PER_TASK: "300"}):
         awkward.assert_matches(inputs.filled_panel(awkward.source).rows, preparation_sql.PREPARE_FEATURES)
+
+
+def test_the_panel_stream_runs_in_small_tasks(spark, shop):
+    assert_small_tasks(spark, lambda: replays.stream_prepare_features(spark, shop.root))
+
+
+def test_merges_replace_rows_with_null_keys_in_small_tasks_too(spark, work):
+    sales = work.table("daily_sales")
+    sales.replace(rows_of(spark, "daily_sales", [("acme", None, "tea", january(day), 1.0, 1.0) for day in (1, 1, 2)]))
+    sales.merge(rows_of(spark, "daily_sales", [("acme", None, "tea", january(1), 5.0, 5.0)]))
+    with settings(spark, SMALL_TASKS | {ROWS_PER_TASK: "2"}):
+        assert sorted((row.forecast_dt.day, row.sellout) for row in sales.read().collect()) == [(1, 5.0), (2, 1.0)]
