@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -57,15 +58,14 @@ class TaskRunner:
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn series, each with its ``rows`` and ``tasks``, into one row for each task and its result."""
         for batch in batches:
-            histories = [_in_date_order(rows) for rows in unpack_blocks(batch["rows"])]
+            histories = _history_of_each_task(batch)
             all_tasks = pa.RecordBatch.from_struct_array(batch["tasks"].flatten())
-            series_of_task = batch["tasks"].value_parent_indices().to_numpy()
             for first in range(0, all_tasks.num_rows, TASKS_PER_BATCH):
                 tasks = all_tasks.slice(first, TASKS_PER_BATCH)
                 windows = zip(*(tasks[bound].cast(pa.int32()).to_pylist() for bound in WINDOW))
                 results = [
-                    self._run_task(histories[series], number, window)
-                    for series, number, window in zip(series_of_task[first:], tasks["estimator"].to_pylist(), windows)
+                    self._run_task(next(histories), number, window)
+                    for number, window in zip(tasks["estimator"].to_pylist(), windows)
                 ]
                 for at in (at for at, result in enumerate(results) if result["outcome"] == FIT_FAILED):
                     log.warning("The fit of %s failed: %s", *tasks.slice(at, 1).to_pylist(), results[at]["reason"])
@@ -99,6 +99,12 @@ class TaskRunner:
         return result | attempt(fit)
 
 
+def _history_of_each_task(batch: pa.RecordBatch) -> Iterator[History]:
+    """Ordering a series copies it, so that is done only when its turn comes."""
+    for rows, n_tasks in zip(unpack_blocks(batch["rows"]), batch["tasks"].value_lengths().to_pylist()):
+        yield from repeat(_in_date_order(rows), n_tasks)
+
+
 def _in_date_order(rows: History) -> History:
     order = np.lexsort([rows["row_no"], rows["epoch_day"]])
     return {name: values[order] for name, values in rows.items()}

@@ -25,7 +25,7 @@ from shelfcast.operators.ordering import join_summary
 from shelfcast.operators.scoring import score
 from shelfcast.operators.series import SeriesFrame
 from shelfcast.operators.splits import in_validation
-from shelfcast.session import materialize, spread
+from shelfcast.session import in_partitions, materialize, spread
 from shelfcast.sources.schemas import MODEL_PARAMETERS, TREES
 
 _SUMMARY = ["outcome", "reason", "n_train", "n_val", *OBSERVED_DATES]
@@ -58,7 +58,7 @@ def fit_tasks(
     numbered = rows.alike(with_estimator(tasks, catalog).withColumn("estimator", F.col("chosen.number")).drop("chosen"))
     result_schema = to_arrow_schema(StructType.fromDDL(_RESULT))
     runner = TaskRunner(catalog.estimators, features, keep_models, needs_validation, result_schema)
-    regular = _fit_by_series(rows.regular, numbered.regular, keys, runner)
+    regular = _fit_by_series(rows, numbered.regular, keys, runner)
     if keep_models:
         regular = materialize(regular)
     if rows.oversized is None or (long_tasks := materialize(numbered.oversized)).isEmpty():
@@ -113,11 +113,12 @@ class Fits:
         return lines if self.oversized_lines is None else lines.unionByName(self.oversized_lines)
 
 
-def _fit_by_series(rows: DataFrame, tasks: DataFrame, keys: list[str], runner: TaskRunner) -> DataFrame:
-    """``rows`` must be those of series that have been measured to fit into a task."""
+def _fit_by_series(rows: SeriesFrame, tasks: DataFrame, keys: list[str], runner: TaskRunner) -> DataFrame:
+    """Fit the regular series. Their number of partitions bounds what a Python worker is sent at once."""
+    tasks = in_partitions(tasks, rows.n_partitions, keys)
     row = F.struct("row_no", F.unix_date(DATE).alias("epoch_day"), "y", *runner.features)
     lots = tasks.groupBy(keys).agg(F.ceil(F.count("*") / TASKS_PER_BATCH).alias("n_lots"))
-    histories = rows.join(lots, keys, "left_semi").repartition(*keys).groupBy(keys)
+    histories = rows.by_series(rows.regular.join(lots, keys, "left_semi")).groupBy(keys)
     series = (
         tasks.join(lots, keys)
         .groupBy(*keys, F.pmod(F.xxhash64(*WINDOW, "model_type"), F.col("n_lots")).alias("lot"))
@@ -125,7 +126,7 @@ def _fit_by_series(rows: DataFrame, tasks: DataFrame, keys: list[str], runner: T
         .join(histories.agg(F.collect_list(row).alias("rows")).hint("merge"), keys, "left")
     )
     if any(estimator.is_costly for estimator in runner.estimators):
-        series = spread(series, [*keys, "lot"], tasks_per_core=4)
+        series = spread(series, [*keys, "lot"], tasks_per_core=4, at_least=rows.n_partitions)
     schema = StructType([*tasks.schema, *StructType.fromDDL(_RESULT)])
     return series.select("rows", "tasks").mapInArrow(runner.run, schema)
 

@@ -101,14 +101,14 @@ def in_partitions(rows: DataFrame, n_partitions: int | None, keys: Sequence[str]
     return rows.repartition(n_partitions, *keys) if n_partitions else rows
 
 
-def spread(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 1, at_least: int | None = None) -> DataFrame:
     """Partition by ``keys`` over all cores, for work that is heavy beside the bytes it reads.
 
     Adaptive execution sizes partitions by bytes, and would merge them unless their number is given.
     """
     spark = rows.sparkSession
     busy = tasks_per_core * spark.sparkContext.defaultParallelism
-    return rows.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), busy), *keys)
+    return rows.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), busy, at_least or 0), *keys)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

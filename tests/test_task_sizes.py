@@ -3,7 +3,7 @@
 import pytest
 
 from shelfcast.columns import LINEAR
-from shelfcast.plans import exploration, inputs, preparation_sql, replays
+from shelfcast.plans import exploration, inputs, preparation_sql, replays, training
 from shelfcast.session import MAX_BROADCAST_BYTES, ROWS_PER_TASK
 from shelfcast.sources.warehouse import Warehouse
 from tests.helpers import january, largest_task_counter, rows_of, settings
@@ -70,3 +70,7 @@ def test_merges_replace_rows_with_null_keys_in_small_tasks_too(spark, work):
     sales.merge(rows_of(spark, "daily_sales", [("acme", None, "tea", january(1), 5.0, 5.0)]))
     with settings(spark, SMALL_TASKS | {ROWS_PER_TASK: "2"}):
         assert sorted((row.forecast_dt.day, row.sellout) for row in sales.read().collect()) == [(1, 5.0), (2, 1.0)]
+
+
+def test_a_rolling_backtest_packs_its_series_in_small_tasks(spark, shop):
+    assert_small_tasks(spark, lambda: training.rolling_origin_backtest(spark, shop.root))
