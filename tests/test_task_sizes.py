@@ -74,3 +74,7 @@ def test_merges_replace_rows_with_null_keys_in_small_tasks_too(spark, work):
 
 def test_a_rolling_backtest_packs_its_series_in_small_tasks(spark, shop):
     assert_small_tasks(spark, lambda: training.rolling_origin_backtest(spark, shop.root))
+
+
+def test_a_backtest_of_a_saved_panel_runs_in_small_tasks(spark, shop):
+    assert_small_tasks(spark, lambda: training.backtest_experiment(spark, shop.root))
