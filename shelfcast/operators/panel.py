@@ -12,7 +12,7 @@ from shelfcast.operators import joins
 from shelfcast.operators.ordering import Groups
 from shelfcast.operators.scope import Scope
 from shelfcast.operators.series import SeriesFrame, layout, series_hash
-from shelfcast.session import materialize
+from shelfcast.session import materialize, partitions_for
 
 
 def build_panel(calendar: DataFrame, sales: DataFrame, scope: Scope, cutoff: datetime.date) -> SeriesFrame:
@@ -135,5 +135,8 @@ def upcoming_days(calendar: DataFrame, scope: Scope, cutoff: datetime.date) -> D
 
 
 def in_date_order(panel: DataFrame) -> DataFrame:
-    """Sort by date, and within a day by series, so that a busy day can span many tasks."""
-    return panel.orderBy(DATE, *SERIES, "row_no")
+    """Sort a saved panel by date, and within a day by series, so that a busy day can span many tasks."""
+    order = [DATE, *SERIES, "row_no"]
+    if n_partitions := partitions_for(panel.sparkSession, panel.count()):
+        return panel.repartitionByRange(n_partitions, *order).sortWithinPartitions(*order)
+    return panel.orderBy(*order)

@@ -1,8 +1,12 @@
 """More series make more tasks and not larger ones, whatever number of partitions the session has."""
 
+import csv
+from pathlib import Path
+
 import pytest
 
 from shelfcast.columns import LINEAR
+from shelfcast.jobs import prepare
 from shelfcast.plans import exploration, inputs, preparation_sql, replays, training
 from shelfcast.session import MAX_BROADCAST_BYTES, ROWS_PER_TASK
 from shelfcast.sources.warehouse import Warehouse
@@ -78,3 +82,11 @@ def test_a_rolling_backtest_packs_its_series_in_small_tasks(spark, shop):
 
 def test_a_backtest_of_a_saved_panel_runs_in_small_tasks(spark, shop):
     assert_small_tasks(spark, lambda: training.backtest_experiment(spark, shop.root))
+
+
+def test_the_export_is_sorted_in_small_tasks_and_stays_in_date_order(spark, shop, work):
+    plan = shop.read("experiment_plan")
+    assert_small_tasks(spark, lambda: prepare.prepare_panel(shop, plan, inputs.CUTOFF, work).rows)
+    parts = sorted(Path(work.table("panel_csv").path).glob("part-*.csv"))
+    dates = [row["forecast_dt"] for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+    assert dates == [day.isoformat() for day in DAYS for _ in SHOP_SERIES]
