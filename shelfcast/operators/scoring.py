@@ -20,7 +20,7 @@ from shelfcast.models.custom import FittedUserModel
 from shelfcast.models.runner import EXECUTOR_ERRORS, NOT_FINITE, reason_of
 from shelfcast.models.trees import Trees
 from shelfcast.operators.series import SeriesFrame
-from shelfcast.session import materialize, max_group_rows, spread
+from shelfcast.session import in_partitions, materialize, max_group_rows, spread
 
 
 def with_stored_models(versions: DataFrame, store: DataFrame, how: str = "inner") -> DataFrame:
@@ -53,7 +53,8 @@ def score(
     row = F.struct(*dict.fromkeys([*from_rows, *features]), F.unix_date(DATE).alias("epoch_day"))
     terms = _formula_terms(features)
     models = models.withColumns(terms).hint("merge")
-    blocks = rows.regular.groupBy(on).agg(F.collect_list(row).alias("row")).join(models, on)
+    regular = in_partitions(rows.regular, rows.n_partitions, rows.keys)
+    blocks = regular.groupBy(on).agg(F.collect_list(row).alias("row")).join(models, on)
     if rows.oversized is not None:
         part, part_no = [*on, "part"], F.floor(F.monotonically_increasing_id() / max_group_rows(models.sparkSession))
         # The parts are saved first, as a retried task would draw other ids.

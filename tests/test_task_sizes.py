@@ -90,3 +90,7 @@ def test_the_export_is_sorted_in_small_tasks_and_stays_in_date_order(spark, shop
     parts = sorted(Path(work.table("panel_csv").path).glob("part-*.csv"))
     dates = [row["forecast_dt"] for part in parts for row in csv.DictReader(part.read_text().splitlines())]
     assert dates == [day.isoformat() for day in DAYS for _ in SHOP_SERIES]
+
+
+def test_a_whole_cycle_runs_in_small_tasks(spark, shop):
+    assert_small_tasks(spark, lambda: training.forecast_cycle(spark, shop.root))
