@@ -11,8 +11,9 @@ from shelfcast.columns import DATE, FEATURES, FOLD, LABEL, PANEL, SERIES, SERIES
 from shelfcast.jobs import prepare
 from shelfcast.operators import splits
 from shelfcast.operators.fingerprint import fingerprint
-from shelfcast.operators.joins import left_join
+from shelfcast.operators.joins import left_join_series
 from shelfcast.operators.panel import with_prices
+from shelfcast.operators.series import SeriesFrame
 from shelfcast.plans import inputs
 from shelfcast.plans.inputs import CUTOFF
 from shelfcast.session import concurrently, materialize
@@ -86,9 +87,11 @@ def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     old = prepare.save_panel(source, plan, CUTOFF, work)
     refreshed = prepare.refresh_panel(source, plan, inputs.accepted_corrections(source), work)
 
-    old_labels = old.groupBy(SERIES_DAY).agg(F.avg(LABEL).alias("old_sellout_raw"))
-    marked = work.read("panel").join(refreshed.withColumn("refreshed", F.lit(True)), SERIES, "left")
-    compared = left_join(marked.fillna(False, ["refreshed"]), old_labels, SERIES_DAY)
+    before, marks = SeriesFrame.measure(old), refreshed.withColumn("refreshed", F.lit(True))
+    old_label = F.avg(LABEL).alias("old_sellout_raw")
+    old_labels = before.partitioned().map(lambda rows: rows.groupBy(SERIES_DAY).agg(old_label))
+    marked = left_join_series(before.alike(work.read("panel")), before.alike(marks), SERIES)
+    compared = left_join_series(marked, old_labels, SERIES_DAY).rows.fillna(False, ["refreshed"])
     return compared.select(*old.columns, "old_sellout_raw", "refreshed")
 
 

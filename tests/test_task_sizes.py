@@ -1,13 +1,14 @@
 """More series make more tasks and not larger ones, whatever number of partitions the session has."""
 
 import csv
+import datetime
 from pathlib import Path
 
 import pytest
 
 from shelfcast.columns import LINEAR
 from shelfcast.jobs import prepare
-from shelfcast.plans import exploration, inputs, preparation_sql, replays, training
+from shelfcast.plans import exploration, inputs, preparation, preparation_sql, replays, training
 from shelfcast.session import MAX_BROADCAST_BYTES, ROWS_PER_TASK
 from shelfcast.sources.warehouse import Warehouse
 from tests.helpers import january, largest_task_counter, rows_of, settings
@@ -28,6 +29,7 @@ SMALL_TASKS = {
 def shop(spark, tmp_path_factory):
     """One store with many series of equal length, made up for these tests."""
     days = [(*series, day) for series in SHOP_SERIES for day in DAYS]
+    sent = datetime.datetime(2025, 2, 3)
     tables = {
         "promo_calendar": [(*day, 0, 0, 0.0) for day in days],
         "daily_sales": [(*day, at / 7, float(at % 13)) for at, day in enumerate(days) if at % 11],
@@ -35,7 +37,7 @@ def shop(spark, tmp_path_factory):
         "experiment_plan": [("acme", "web", True, [], [(january(28), january(32))])],
         "series_config": [(*series, [LINEAR], None) for series in SHOP_SERIES],
         "store_items": SHOP_SERIES,
-        "sales_extract": [],
+        "sales_extract": [(at, sent, *series, "2025-01-30", "4", "4") for at, series in enumerate(SHOP_SERIES[:40])],
         "run_log": [],
     }
     folder = tmp_path_factory.mktemp("shop")
@@ -94,3 +96,7 @@ def test_the_export_is_sorted_in_small_tasks_and_stays_in_date_order(spark, shop
 
 def test_a_whole_cycle_runs_in_small_tasks(spark, shop):
     assert_small_tasks(spark, lambda: training.forecast_cycle(spark, shop.root))
+
+
+def test_a_refresh_runs_in_small_tasks(spark, shop):
+    assert_small_tasks(spark, lambda: preparation.refresh_features(spark, shop.root))
