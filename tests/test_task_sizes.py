@@ -100,3 +100,7 @@ def test_a_whole_cycle_runs_in_small_tasks(spark, shop):
 
 def test_a_refresh_runs_in_small_tasks(spark, shop):
     assert_small_tasks(spark, lambda: preparation.refresh_features(spark, shop.root))
+
+
+def test_runs_are_reproduced_in_small_tasks(spark, shop):
+    assert_small_tasks(spark, lambda: training.reproduce_runs(spark, shop.root))
