@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from shelfcast.columns import LINEAR
+from shelfcast.columns import LINEAR, PRICE_PREPARATION
 from shelfcast.jobs import prepare
 from shelfcast.plans import exploration, inputs, preparation, preparation_sql, replays, training
 from shelfcast.session import MAX_BROADCAST_BYTES, ROWS_PER_TASK
@@ -104,3 +104,9 @@ def test_a_refresh_runs_in_small_tasks(spark, shop):
 
 def test_runs_are_reproduced_in_small_tasks(spark, shop):
     assert_small_tasks(spark, lambda: training.reproduce_runs(spark, shop.root))
+
+
+def test_prices_are_added_in_small_tasks(spark, shop):
+    panels, series = inputs.planned_panels(shop), shop.read("series_config")
+    with_prices = inputs.SITE_PREPARATIONS[PRICE_PREPARATION]
+    assert_small_tasks(spark, lambda: panels.prepare(series, with_prices, inputs.CUTOFF).panel.rows)
