@@ -11,7 +11,7 @@ from shelfcast.operators import fitting
 from shelfcast.operators.panel import build_panel
 from shelfcast.operators.scope import Scope
 from shelfcast.sources.snapshots import PanelArchive
-from tests.helpers import january, rows_of
+from tests.helpers import january, rows_of, settings, shuffle_counter
 
 
 def test_only_folds_with_other_rows_are_fitted_on_the_latest_version_too(spark, work):
@@ -36,3 +36,18 @@ def test_only_folds_with_other_rows_are_fitted_on_the_latest_version_too(spark,
     assert {run.sku for run in runs if run.latest_mse != run.reproduced_mse} == on_latest
     assert {run.sku for run in runs if run.data_changed} == {"training", "window"}
     assert [(run.latest_n_train, run.latest_n_val) for run in runs] == [(19, 5)] * len(changes)
+
+
+def test_rows_with_new_keys_are_appended_without_being_shuffled(spark, work):
+    def predictions(*runs):
+        lines = [(run, "acme", "web", "tea", at, january(1), 1.0, 1.0) for run in runs for at in range(1000)]
+        return rows_of(spark, "validation_predictions", lines)
+
+    table = work.table("validation_predictions")
+    table.append_missing(predictions("first"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled_rows = shuffle_counter(spark)
+        table.append_missing(predictions("second"))
+        assert shuffled_rows() < 500
+    table.append_missing(predictions("second", "third"))
+    assert dict(table.read().groupBy("run_id").count().collect()) == {"first": 1000, "second": 1000, "third": 1000}

@@ -110,3 +110,8 @@ def test_prices_are_added_in_small_tasks(spark, shop):
     panels, series = inputs.planned_panels(shop), shop.read("series_config")
     with_prices = inputs.SITE_PREPARATIONS[PRICE_PREPARATION]
     assert_small_tasks(spark, lambda: panels.prepare(series, with_prices, inputs.CUTOFF).panel.rows)
+
+
+def test_gaps_are_filled_along_the_table_in_small_tasks(spark, shop):
+    scope = inputs.planned_scope(shop)
+    assert_small_tasks(spark, lambda: prepare.filled_panel(shop, scope, inputs.CUTOFF, "table").rows)
