@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import DATE, LABEL, LINEAR
 from shelfcast.jobs.backtest import run_backtest
+from shelfcast.jobs.publish import copy_models
 from shelfcast.jobs.reproduce import reproduce_experiment
 from shelfcast.operators import fitting
 from shelfcast.operators.panel import build_panel
@@ -51,3 +52,17 @@ def test_rows_with_new_keys_are_appended_without_being_shuffled(spark, work):
         assert shuffled_rows() < 500
     table.append_missing(predictions("second", "third"))
     assert dict(table.read().groupBy("run_id").count().collect()) == {"first": 1000, "second": 1000, "third": 1000}
+
+
+def test_publishing_shuffles_only_the_models_that_it_copies(spark, work):
+    store, published = work.table("model_store"), work.table("published_models")
+    blank = spark.range(1000).withColumns({f.name: F.lit(None).cast(f.dataType) for f in store.spec.schema})
+    store.append(blank.withColumns({"run_id": F.col("id").cast("string"), "intercept": F.col("id").cast("double")}))
+    versions = spark.createDataFrame(
+        [("acme", "web", "tea", 1, "0"), ("acme", "web", "jam", 1, "999")],
+        "customer_id string, store_id string, sku string, model_version int, run_id string",
+    )
+    shuffled_rows = shuffle_counter(spark)
+    copied = copy_models(versions, store.read(), published, published.read())
+    assert shuffled_rows() < 500
+    assert {model.sku: model.intercept for model in copied.collect()} == {"tea": 0.0, "jam": 999.0}
