@@ -8,6 +8,7 @@ import pytest
 
 from shelfcast.columns import LINEAR, PRICE_PREPARATION
 from shelfcast.jobs import prepare
+from shelfcast.operators.fingerprint import fingerprint
 from shelfcast.plans import exploration, inputs, preparation, preparation_sql, replays, training
 from shelfcast.session import MAX_BROADCAST_BYTES, ROWS_PER_TASK
 from shelfcast.sources.warehouse import Warehouse
@@ -115,3 +116,7 @@ def test_prices_are_added_in_small_tasks(spark, shop):
 def test_gaps_are_filled_along_the_table_in_small_tasks(spark, shop):
     scope = inputs.planned_scope(shop)
     assert_small_tasks(spark, lambda: prepare.filled_panel(shop, scope, inputs.CUTOFF, "table").rows)
+
+
+def test_the_panel_is_fingerprinted_in_small_tasks(spark, shop):
+    assert_small_tasks(spark, lambda: fingerprint(inputs.filled_panel(shop).rows))
