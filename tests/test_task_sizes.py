@@ -120,3 +120,7 @@ def test_gaps_are_filled_along_the_table_in_small_tasks(spark, shop):
 
 def test_the_panel_is_fingerprinted_in_small_tasks(spark, shop):
     assert_small_tasks(spark, lambda: fingerprint(inputs.filled_panel(shop).rows))
+
+
+def test_a_random_split_runs_in_small_tasks(spark, shop):
+    assert_small_tasks(spark, lambda: preparation.random_split(spark, shop.root))
