@@ -124,3 +124,7 @@ def test_the_panel_is_fingerprinted_in_small_tasks(spark, shop):
 
 def test_a_random_split_runs_in_small_tasks(spark, shop):
     assert_small_tasks(spark, lambda: preparation.random_split(spark, shop.root))
+
+
+def test_a_csv_round_trip_runs_in_small_tasks(spark, shop):
+    assert_small_tasks(spark, lambda: preparation.panel_csv_round_trip(spark, shop.root))
