@@ -128,3 +128,7 @@ def test_a_random_split_runs_in_small_tasks(spark, shop):
 
 def test_a_csv_round_trip_runs_in_small_tasks(spark, shop):
     assert_small_tasks(spark, lambda: preparation.panel_csv_round_trip(spark, shop.root))
+
+
+def test_panel_versions_are_made_in_small_tasks(spark, shop):
+    assert_small_tasks(spark, lambda: preparation.read_panel_snapshot(spark, shop.root))
