@@ -132,3 +132,7 @@ def test_a_csv_round_trip_runs_in_small_tasks(spark, shop):
 
 def test_panel_versions_are_made_in_small_tasks(spark, shop):
     assert_small_tasks(spark, lambda: preparation.read_panel_snapshot(spark, shop.root))
+
+
+def test_a_backtest_is_resumed_in_small_tasks(spark, shop):
+    assert_small_tasks(spark, lambda: training.resume_backtest(spark, shop.root))
