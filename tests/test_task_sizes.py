@@ -136,3 +136,7 @@ def test_panel_versions_are_made_in_small_tasks(spark, shop):
 
 def test_a_backtest_is_resumed_in_small_tasks(spark, shop):
     assert_small_tasks(spark, lambda: training.resume_backtest(spark, shop.root))
+
+
+def test_rows_with_missing_values_are_found_in_small_tasks(spark, shop):
+    assert_small_tasks(spark, lambda: exploration.rows_with_missing_values(spark, shop.root))
