@@ -140,3 +140,7 @@ def test_a_backtest_is_resumed_in_small_tasks(spark, shop):
 
 def test_rows_with_missing_values_are_found_in_small_tasks(spark, shop):
     assert_small_tasks(spark, lambda: exploration.rows_with_missing_values(spark, shop.root))
+
+
+def test_series_are_fingerprinted_in_small_tasks(spark, shop):
+    assert_small_tasks(spark, lambda: preparation.series_fingerprints(spark, shop.root))
