@@ -8,6 +8,7 @@ import pytest
 
 from shelfcast.columns import LINEAR, PRICE_PREPARATION
 from shelfcast.jobs import prepare
+from shelfcast.operators import global_forest
 from shelfcast.operators.fingerprint import fingerprint
 from shelfcast.plans import exploration, inputs, preparation, preparation_sql, replays, training
 from shelfcast.session import MAX_BROADCAST_BYTES, ROWS_PER_TASK
@@ -144,3 +145,8 @@ def test_rows_with_missing_values_are_found_in_small_tasks(spark, shop):
 
 def test_series_are_fingerprinted_in_small_tasks(spark, shop):
     assert_small_tasks(spark, lambda: preparation.series_fingerprints(spark, shop.root))
+
+
+def test_the_global_forest_gets_its_rows_from_small_tasks(spark, shop, monkeypatch):
+    monkeypatch.setattr(global_forest, "ROWS_PER_PARTITION", TASK_ROWS)
+    assert_small_tasks(spark, lambda: training.forecast_global_forest(spark, shop.root, january(1), january(32)))
