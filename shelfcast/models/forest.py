@@ -7,7 +7,7 @@ and a task grows all trees of one forest together, level by level, in array oper
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import zip_longest
+from itertools import pairwise, zip_longest
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -20,10 +20,14 @@ from shelfcast.models.trees import LEAF, Trees
 BATCH_ROWS = 60_000
 # A histogram with more cells than this for each entry is slower to scan than the entries are to sort.
 MAX_CELLS_PER_ENTRY = 24
+# Splits are sought in slices of about this many cells and entries, which stay in the processor's cache.
+SLICE_CELLS = 131_072
 
 
 # The split features, and the thresholds or leaf values, of each level of a batch of trees.
 Levels = list[tuple[np.ndarray, np.ndarray]]
+# The nodes and the entries of each few trees of one level.
+Slices = list[tuple[slice, slice]]
 
 
 class CountedRows(NamedTuple):
@@ -85,65 +89,75 @@ class RandomForest:
         """Yield each level's split features, and its thresholds or, for leaves, mean labels."""
         node, row = np.nonzero(times_drawn)
         weight, n_nodes = times_drawn[node, row].astype(float), len(times_drawn)
+        first_nodes, just_under = np.arange(n_nodes + 1), np.nextafter(bins.value, -np.inf)
         for depth in range(self.max_depth + 1):
             # Measured from one of a node's own labels, those of a pure node are exactly zero.
             labels, origin = y[row], np.empty(n_nodes)
             origin[node] = labels
             offset = (labels - origin[node]) * weight
-            size = np.bincount(node, weight)
-            mean_offset = np.bincount(node, offset) / size
+            size = _sums(node, weight, n_nodes)
+            mean_offset = _sums(node, offset, n_nodes) / size
             feature, value = np.full(n_nodes, LEAF, np.int16), origin + mean_offset
 
-            spread = np.bincount(node, np.abs(offset))
+            spread = _sums(node, np.abs(offset), n_nodes)
             is_open = (spread > 0) & (size >= 2 * self.min_leaf_rows) & (depth < self.max_depth)
+            opened = np.flatnonzero(is_open)
+            if not len(opened):
+                yield feature, value
+                return
             node, row, weight, offset = _within(is_open, node, row, weight, offset)
-            residual = (offset - weight * mean_offset[is_open][node]) / (4 * spread[is_open])[node]
-            left_bin, right_bin = self._best_splits(bins, node, row, weight + residual, size[is_open])
+            residual = (offset - weight * mean_offset[opened][node]) / (4 * spread[opened])[node]
+            slices = _slices(bins, node, opened.searchsorted(first_nodes))
+            found = self._best_splits(bins, slices, node, row, weight + residual, size[opened])
+            left_bin, right_bin = map(np.concatenate, zip(*found))
 
             splits = left_bin >= 0
-            left_bin, right_bin, parents = left_bin[splits], right_bin[splits], np.flatnonzero(is_open)[splits]
-            below, above = bins.value[left_bin], bins.value[right_bin]
+            left_bin, right_bin, parents = left_bin[splits], right_bin[splits], opened[splits]
             feature[parents] = bins.feature[left_bin]
-            value[parents] = np.minimum(below / 2 + above / 2, np.nextafter(above, -np.inf))
+            value[parents] = np.minimum(bins.value[left_bin] / 2 + bins.value[right_bin] / 2, just_under[right_bin])
             yield feature, value
             if not len(parents):
                 return
             node, row, weight = _within(splits, node, row, weight)
             goes_right = bins.of_row.take((bins.feature[left_bin] * len(y))[node] + row) > left_bin[node]
-            node, n_nodes = 2 * node + goes_right, 2 * len(parents)
+            node, n_nodes, first_nodes = 2 * node + goes_right, 2 * len(parents), 2 * parents.searchsorted(first_nodes)
 
     def _best_splits(
-        self, bins: _Bins, node: np.ndarray, row: np.ndarray, amount: np.ndarray, size: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """For each node, the bins on either side of its best split. The first is -1 if it has no split.
+        self, bins: _Bins, slices: Slices, node: np.ndarray, row: np.ndarray, amount: np.ndarray, sizes: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each node, slice by slice, the bins on either side of its best split. The first is -1 if it has none.
 
         ``amount`` is a row's weight plus its weighted residual. Weights are whole numbers, and a node's
-        residuals are scaled so that no sum of them exceeds a quarter, so one pass adds up both.
+        residuals are scaled so that no sum of them exceeds a quarter, so one pass adds up both. Rounding decides
+        between equally good splits, so the running sum goes on across slices, and their size changes no tree.
         """
-        n_features, n_bins, n_nodes = len(bins.of_row), len(bins.value), len(size)
-        if not n_nodes:
-            return node, node
-        entries = bins.of_row.take(row, axis=1)
-        entries += node * n_bins
-        cells, sums = _histogram(entries.ravel(), np.tile(amount, n_features), n_nodes * n_bins)
-        bounds = np.searchsorted(cells, np.arange(n_nodes + 1) * n_bins)
-        starts, n_cells = bounds[:-1], np.diff(bounds)
-
-        # Over one feature of a node the residuals add up to zero and the weights to the node's size. So one
-        # running sum over all cells gives the left side of every split, once whole sizes are taken off.
-        sums[starts[1:]] -= n_features * size[:-1]
-        running, total = np.cumsum(sums), np.repeat(size, n_cells)
-        left = np.rint(running)
-        gain = np.square(running - left)
-        left -= total * np.floor(left / total)
-        right = total - left
-        barred = np.minimum(left, right) < self.min_leaf_rows
-        gain = gain * ~barred / np.maximum(left * right, 1) - barred
-
-        best_gain = np.maximum.reduceat(gain, starts)
-        ties = np.flatnonzero(gain == np.repeat(best_gain, n_cells))
-        best = ties[np.searchsorted(ties, starts)]
-        return np.where(best_gain >= 0, cells[best] % n_bins, -1), cells.take(best + 1, mode="clip") % n_bins
+        n_features, n_bins, carried, last_size = len(bins.of_row), len(bins.value), 0.0, 0.0
+        for nodes, entries in slices:
+            size = sizes[nodes]
+            cells, sums = _histogram(bins, node[entries] - nodes.start, row[entries], amount[entries], len(size))
+            first_cells = np.arange(len(size) + 1) * n_bins
+            bounds = cells.searchsorted(first_cells)
+            starts, n_cells = bounds[:-1], bounds[1:] - bounds[:-1]
+
+            # Over one feature of a node the residuals add up to zero and the weights to the node's size. So one
+            # running sum over all cells gives the left side of every split, once whole sizes are taken off.
+            sums[starts[1:]] -= n_features * size[:-1]
+            sums[0] = carried + (sums[0] - n_features * last_size)
+            gain, total = sums.cumsum(out=sums), size.repeat(n_cells)
+            carried, last_size = gain[-1], size[-1]
+            left = np.rint(gain)
+            gain -= left
+            gain *= gain
+            left -= total * np.floor(left / total)
+            right = total - left
+            barred = np.minimum(left, right) < self.min_leaf_rows
+            gain = gain * ~barred / np.maximum(left * right, 1) - barred
+
+            best_gain = np.maximum.reduceat(gain, starts)
+            ties = np.flatnonzero(gain == best_gain.repeat(n_cells))
+            best = ties[ties.searchsorted(starts)]
+            left_bin, right_bin = (cells.take(at, mode="clip") - first_cells[:-1] for at in (best, best + 1))
+            yield np.where(best_gain >= 0, left_bin, -1), right_bin
 
 
 def _bin(matrix: np.ndarray) -> _Bins:
@@ -161,12 +175,32 @@ def _within(chosen: np.ndarray, node: np.ndarray, *columns: np.ndarray) -> tuple
     return (np.cumsum(chosen) - 1)[node[kept]], *(column[kept] for column in columns)
 
 
-def _histogram(entries: np.ndarray, amounts: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """The occupied cells in ascending order, and the sum of the amounts in each."""
-    if n_cells > MAX_CELLS_PER_ENTRY * len(entries):
-        cells, entries = np.unique(entries, return_inverse=True)
-        return cells, _histogram(entries, amounts, len(cells))[1]
+def _slices(bins: _Bins, node: np.ndarray, first_nodes: np.ndarray) -> Slices:
+    """Cut a level between trees. ``first_nodes`` has each tree's first node, and then the number of nodes."""
+    # Entries are in the order of their trees, so bisection finds a tree's first one although nodes are not sorted.
+    first_entries = node.searchsorted(first_nodes)
+    part = (first_nodes * len(bins.value) + first_entries * len(bins.of_row)) // SLICE_CELLS
+    cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1), -1]
+    bounds = dict(zip(first_nodes[cuts].tolist(), first_entries[cuts].tolist()))
+    return [(slice(*nodes), slice(*entries)) for nodes, entries in zip(pairwise(bounds), pairwise(bounds.values()))]
+
+
+def _sums(index: np.ndarray, amounts: np.ndarray, length: int) -> np.ndarray:
+    sums = np.zeros(length)
+    np.add.at(sums, index, amounts)
+    return sums
+
+
+def _histogram(
+    bins: _Bins, node: np.ndarray, row: np.ndarray, amount: np.ndarray, n_nodes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The occupied cells, each a bin of a node, in ascending order, and the sum of the amounts in each."""
+    first_cell, n_cells = node * len(bins.value), n_nodes * len(bins.value)
+    if n_cells > MAX_CELLS_PER_ENTRY * len(row) * len(bins.of_row):
+        cells, entries = np.unique((bins.of_row.take(row, axis=1) + first_cell).ravel(), return_inverse=True)
+        return cells, _sums(entries, np.tile(amount, len(bins.of_row)), len(cells))
     sums = np.zeros(n_cells)
-    np.add.at(sums, entries, amounts)
+    for of_row in bins.of_row:
+        np.add.at(sums, of_row[row] + first_cell, amount)
     cells = np.flatnonzero(sums > 0)
-    return cells, sums.take(cells)
+    return cells, sums[cells]
