@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES
+from shelfcast.operators.narrowing import KeySet
 from shelfcast.operators.ordering import Groups, LargeGroups, SmallGroups
-from shelfcast.session import in_partitions, materialize, max_group_rows, partitions_for
+from shelfcast.session import materialize, max_group_rows, partitions_for
 
 # Up to this many oversized series are kept as a list. More of them are saved as a table.
 MAX_LISTED_SERIES = 100
@@ -96,11 +97,19 @@ class SeriesFrame:
         return dataclasses.replace(self, regular=self.by_series(self.regular))
 
     def only(self, series: DataFrame) -> Self:
-        """Keep the rows of the given series."""
-        keys = list(self.keys)
+        """Keep the rows of the given series, which should be cheap to read again.
+
+        For a large table the kind of join is fixed beforehand. If Spark chose to broadcast the series only once the
+        rows were shuffled, it would merge their partitions by bytes, and each task would sort a core's share of them.
+        """
+        keys, wanted = list(self.keys), series
+        if self.n_partitions:
+            measured = KeySet.of(series.select(keys))
+            wanted = measured.keys
+            wanted = F.broadcast(wanted) if measured.is_small else self.by_series(wanted).hint("shuffle_hash")
         return dataclasses.replace(
             self,
-            regular=self.regular.join(in_partitions(series, self.n_partitions, keys), keys, "left_semi"),
+            regular=self.regular.join(wanted, keys, "left_semi"),
             oversized=None if self.oversized is None else self.oversized.join(series, keys, "left_semi"),
         )
 

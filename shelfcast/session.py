@@ -97,6 +97,7 @@ def in_partitions(rows: DataFrame, n_partitions: int | None, keys: Sequence[str]
     """Partition by ``keys`` as ``partitions_for`` advised.
 
     In a join, this is needed on the smaller side only. The other side follows it, or stays put if it is broadcast.
+    Unless a hint fixes the kind of join, Spark may still turn to a broadcast and merge the other side's partitions.
     """
     return rows.repartition(n_partitions, *keys) if n_partitions else rows
 

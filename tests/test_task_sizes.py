@@ -2,14 +2,17 @@
 
 import csv
 import datetime
+import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.columns import LINEAR, PRICE_PREPARATION
 from shelfcast.jobs import prepare
 from shelfcast.operators import global_forest
 from shelfcast.operators.fingerprint import fingerprint
+from shelfcast.operators.scope import MAX_LISTED_IDS
 from shelfcast.plans import exploration, inputs, preparation, preparation_sql, replays, training
 from shelfcast.session import MAX_BROADCAST_BYTES, ROWS_PER_TASK
 from shelfcast.sources.warehouse import Warehouse
@@ -150,3 +153,26 @@ def test_series_are_fingerprinted_in_small_tasks(spark, shop):
 def test_the_global_forest_gets_its_rows_from_small_tasks(spark, shop, monkeypatch):
     monkeypatch.setattr(global_forest, "ROWS_PER_PARTITION", TASK_ROWS)
     assert_small_tasks(spark, lambda: training.forecast_global_forest(spark, shop.root, january(1), january(32)))
+
+
+@pytest.fixture
+def long_plan(spark, shop, tmp_path):
+    """The shop among more made-up customers than a filter can list, while Spark may turn joins into broadcasts."""
+    folder = shutil.copytree(shop.root, tmp_path / "shop", ignore=shutil.ignore_patterns("experiment_plan.parquet"))
+    customers = F.lit(["acme", *(f"brand-{number}" for number in range(MAX_LISTED_IDS))])
+    plan = shop.read("experiment_plan").withColumn("customer_id", F.explode(customers))
+    plan.write.parquet(f"{folder}/experiment_plan.parquet")
+    with settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"}):
+        yield str(folder)
+
+
+def test_a_long_plan_is_split_at_random_in_small_tasks(spark, long_plan):
+    assert_small_tasks(spark, lambda: preparation.random_split(spark, long_plan))
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_repeated_and_null_wanted_series_add_no_rows(spark, shop, broadcast_bytes):
+    wanted = [(*series, [LINEAR], None) for series in (*SHOP_SERIES[:2], SHOP_SERIES[0], ("acme", "web", None))]
+    with settings(spark, SMALL_TASKS | {MAX_BROADCAST_BYTES: broadcast_bytes}):
+        panel = inputs.filled_panel(shop, only=rows_of(spark, "series_config", wanted)).rows
+        assert dict(panel.groupBy("sku").count().collect()) == {"sku-0": len(DAYS), "sku-1": len(DAYS)}
