@@ -13,11 +13,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.columns import DATE
 from shelfcast.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_GROUP_ROWS = "spark.shelfcast.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.shelfcast.maxBroadcastBytes"
+MIN_SPLITS = "spark.sql.files.minPartitionNum"
 ROWS_PER_TASK = "spark.shelfcast.rowsPerTask"
 
 # These change how work is done, never its results.
@@ -112,6 +114,29 @@ def spread(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 1, at_lea
     return rows.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), busy, at_least or 0), *keys)
 
 
+def scan_by_rows(spark: SparkSession, locations: Sequence[str], load: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """What ``load`` reads from columnar files at ``locations``, in tasks sized by rows if it is a large daily table.
+
+    Spark gives each core one split of up to 128 MB, which can be a hundred million daily rows. A task that feeds a
+    shuffle of over 200 partitions sorts all of its rows in memory. No split is smaller than a row group of the files.
+    """
+    rows, n_cores = load(spark), spark.sparkContext.defaultParallelism
+    if DATE not in rows.columns:
+        return rows
+    # A table of few bytes is not worth a count.
+    if sum(files.size_bytes(spark, location) for location in locations) <= n_cores * rows_per_task(spark):
+        return rows
+    if (n_splits := math.ceil(rows.count() / rows_per_task(spark))) <= n_cores:
+        return rows
+    # Splits follow the settings of the session that opened the files, so a session of its own changes no other scan.
+    reader = spark.newSession()
+    for name, value in spark.conf.getAll.items() - reader.conf.getAll.items():
+        reader.conf.set(name, value)
+    reader.conf.set(MIN_SPLITS, max(n_splits, int(spark.conf.get(MIN_SPLITS, "1"))))
+    # The union hands the rows back to the caller's session, and the optimizer drops its empty side.
+    return rows.limit(0).union(load(reader))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder that every executor can reach and that outlives any of them.
 
@@ -134,7 +159,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     folder = scratch_folder(spark, "stage")
     rows.write.parquet(folder, mode="errorifexists")
     _own_stages.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return scan_by_rows(spark, [folder], lambda reader: reader.read.schema(rows.schema).parquet(folder))
 
 
 @contextmanager

@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.session import partitions_for, rows_per_task
+from shelfcast.session import partitions_for, rows_per_task, scan_by_rows
 from shelfcast.sources import files
 from shelfcast.sources.conform import conform
+from shelfcast.sources.formats import PARQUET
 from shelfcast.sources.schemas import TableSpec
 
 MAX_SMALL_COMMITS = 24
@@ -213,7 +214,14 @@ class Table:
             return nothing.select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
         stored = self.spec.file_format
         folders = [self.folder(commit) for commit in commits]
-        return self.spark.read.load(folders, stored.name, schema, basePath=self.path, **stored.read_options)
+
+        def load(reader: SparkSession) -> DataFrame:
+            return reader.read.load(folders, stored.name, schema, basePath=self.path, **stored.read_options)
+
+        # A count would open every shard of a table that is laid out for lookups, and parse all of a text table.
+        if self.spec.lookup_by or stored is not PARQUET:
+            return load(self.spark)
+        return scan_by_rows(self.spark, folders, load)
 
 
 class Export(Table):

@@ -8,7 +8,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.session import concurrently, scratch_folder, tune
+from shelfcast.session import concurrently, scan_by_rows, scratch_folder, tune
 from shelfcast.sources import files
 from shelfcast.sources.conform import conform
 from shelfcast.sources.formats import CSV, ORC, PARQUET, FileFormat
@@ -65,7 +65,9 @@ class Warehouse:
         if not (delivery := self.delivery(name)):
             raise FileNotFoundError(f"{self.root} has no table {name}")
         location, stored = delivery
-        return conform(stored.load(self.spark, location), table.spec, name)
+        load = partial(stored.load, location=location)
+        rows = load(self.spark) if stored is CSV else scan_by_rows(self.spark, [location], load)
+        return conform(rows, table.spec, name)
 
     def copy_from(self, source: "Source", *names: str) -> Self:
         """Start these tables as copies of those in ``source``. Tables that already exist are left alone."""

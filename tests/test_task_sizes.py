@@ -8,13 +8,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.columns import LINEAR, PRICE_PREPARATION
+from shelfcast.columns import DATE, LINEAR, MEASURES, PRICE_PREPARATION, SERIES
 from shelfcast.jobs import prepare
 from shelfcast.operators import global_forest
 from shelfcast.operators.fingerprint import fingerprint
 from shelfcast.operators.scope import MAX_LISTED_IDS
 from shelfcast.plans import exploration, inputs, preparation, preparation_sql, replays, training
-from shelfcast.session import MAX_BROADCAST_BYTES, ROWS_PER_TASK
+from shelfcast.session import MAX_BROADCAST_BYTES, ROWS_PER_TASK, materialize
 from shelfcast.sources.warehouse import Warehouse
 from tests.helpers import january, largest_task_counter, rows_of, settings
 
@@ -176,3 +176,22 @@ def test_repeated_and_null_wanted_series_add_no_rows(spark, shop, broadcast_byte
     with settings(spark, SMALL_TASKS | {MAX_BROADCAST_BYTES: broadcast_bytes}):
         panel = inputs.filled_panel(shop, only=rows_of(spark, "series_config", wanted)).rows
         assert dict(panel.groupBy("sku").count().collect()) == {"sku-0": len(DAYS), "sku-1": len(DAYS)}
+
+
+@pytest.mark.parametrize("kept_as", ["delivery", "table", "stage"])
+def test_daily_rows_are_scanned_in_small_tasks(spark, work, kept_as):
+    n_files, values = 6 * spark.sparkContext.defaultParallelism, {DATE: F.lit(january(1))}
+    values |= dict.fromkeys(SERIES, F.col("id").cast("string")) | dict.fromkeys(MEASURES, F.lit(1.0))
+    sales = spark.range(500 * n_files, numPartitions=n_files).withColumns(values)
+    if kept_as == "delivery":
+        sales.write.parquet(f"{work.root}/daily_sales.parquet")
+    elif kept_as == "table":
+        work.table("daily_sales").replace(sales)
+    with settings(spark, {ROWS_PER_TASK: "500"}):
+        chosen = spark.conf.getAll
+        read = materialize(sales) if kept_as == "stage" else work.read("daily_sales")
+        sizes = dict(read.groupBy(F.spark_partition_id()).count().collect()).values()
+        assert spark.conf.getAll == chosen
+    assert read.sparkSession is spark
+    assert sum(sizes) == 500 * n_files
+    assert max(sizes) <= 1000
