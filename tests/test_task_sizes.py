@@ -195,3 +195,7 @@ def test_daily_rows_are_scanned_in_small_tasks(spark, work, kept_as):
     assert read.sparkSession is spark
     assert sum(sizes) == 500 * n_files
     assert max(sizes) <= 1000
+
+
+def test_a_long_plan_makes_its_csv_round_trip_in_small_tasks(spark, long_plan):
+    assert_small_tasks(spark, lambda: preparation.panel_csv_round_trip(spark, long_plan))
