@@ -199,3 +199,7 @@ def test_daily_rows_are_scanned_in_small_tasks(spark, work, kept_as):
 
 def test_a_long_plan_makes_its_csv_round_trip_in_small_tasks(spark, long_plan):
     assert_small_tasks(spark, lambda: preparation.panel_csv_round_trip(spark, long_plan))
+
+
+def test_a_long_plan_gets_its_panel_versions_in_small_tasks(spark, long_plan):
+    assert_small_tasks(spark, lambda: preparation.read_panel_snapshot(spark, long_plan))
