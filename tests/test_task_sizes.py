@@ -203,3 +203,7 @@ def test_a_long_plan_makes_its_csv_round_trip_in_small_tasks(spark, long_plan):
 
 def test_a_long_plan_gets_its_panel_versions_in_small_tasks(spark, long_plan):
     assert_small_tasks(spark, lambda: preparation.read_panel_snapshot(spark, long_plan))
+
+
+def test_a_long_plan_is_resumed_in_small_tasks(spark, long_plan):
+    assert_small_tasks(spark, lambda: training.resume_backtest(spark, long_plan))
