@@ -207,3 +207,7 @@ def test_a_long_plan_gets_its_panel_versions_in_small_tasks(spark, long_plan):
 
 def test_a_long_plan_is_resumed_in_small_tasks(spark, long_plan):
     assert_small_tasks(spark, lambda: training.resume_backtest(spark, long_plan))
+
+
+def test_a_long_plan_is_searched_for_missing_values_in_small_tasks(spark, long_plan):
+    assert_small_tasks(spark, lambda: exploration.rows_with_missing_values(spark, long_plan))
