@@ -211,3 +211,7 @@ def test_a_long_plan_is_resumed_in_small_tasks(spark, long_plan):
 
 def test_a_long_plan_is_searched_for_missing_values_in_small_tasks(spark, long_plan):
     assert_small_tasks(spark, lambda: exploration.rows_with_missing_values(spark, long_plan))
+
+
+def test_a_long_plan_has_its_series_fingerprinted_in_small_tasks(spark, long_plan):
+    assert_small_tasks(spark, lambda: preparation.series_fingerprints(spark, long_plan))
