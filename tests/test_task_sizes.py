@@ -215,3 +215,8 @@ def test_a_long_plan_is_searched_for_missing_values_in_small_tasks(spark, long_p
 
 def test_a_long_plan_has_its_series_fingerprinted_in_small_tasks(spark, long_plan):
     assert_small_tasks(spark, lambda: preparation.series_fingerprints(spark, long_plan))
+
+
+def test_a_long_plan_feeds_the_global_forest_from_small_tasks(spark, long_plan, monkeypatch):
+    monkeypatch.setattr(global_forest, "ROWS_PER_PARTITION", TASK_ROWS)
+    assert_small_tasks(spark, lambda: training.forecast_global_forest(spark, long_plan, january(1), january(32)))
