@@ -2,15 +2,19 @@
 
 from unittest import mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.columns import DATE, LABEL, LINEAR
 from shelfcast.jobs.backtest import run_backtest
+from shelfcast.jobs.preparations import Preparation
 from shelfcast.jobs.publish import copy_models
 from shelfcast.jobs.reproduce import reproduce_experiment
-from shelfcast.operators import fitting
+from shelfcast.operators import fitting, joins
 from shelfcast.operators.panel import build_panel
 from shelfcast.operators.scope import Scope
+from shelfcast.plans import inputs, preparation_sql
+from shelfcast.session import MAX_GROUP_ROWS
 from shelfcast.sources.snapshots import PanelArchive
 from tests.helpers import january, rows_of, settings, shuffle_counter
 
@@ -39,6 +43,19 @@ def test_only_folds_with_other_rows_are_fitted_on_the_latest_version_too(spark,
     assert [(run.latest_n_train, run.latest_n_val) for run in runs] == [(19, 5)] * len(changes)
 
 
+@pytest.mark.parametrize("longest_series", ["20000", "120"])
+def test_both_fills_start_from_one_join_of_calendar_and_sales(awkward, longest_series):
+    panels, series = inputs.planned_panels(awkward.source), inputs.panel_series(awkward.source)
+    expected = {"table": preparation_sql.PREPARE_FEATURES_TABLE_FILL, "series": preparation_sql.PREPARE_FEATURES}
+    with (
+        settings(awkward.spark, {MAX_GROUP_ROWS: longest_series}),
+        mock.patch.object(joins, "left_join_series", wraps=joins.left_join_series) as join,
+    ):
+        for fill, sql in expected.items():
+            awkward.assert_matches(panels.prepare(series, Preparation(fill=fill), inputs.CUTOFF).panel.rows, sql)
+    assert join.call_count == 1
+
+
 def test_rows_with_new_keys_are_appended_without_being_shuffled(spark, work):
     def predictions(*runs):
         lines = [(run, "acme", "web", "tea", at, january(1), 1.0, 1.0) for run in runs for at in range(1000)]
